@@ -113,6 +113,16 @@ def dim_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.article_models(read_table(spark, tables_dir, "feed_items"))["dim_articles"]
 
 
+def hot_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``stg_hot_articles`` staging model as a query."""
+    return A.article_models(read_table(spark, tables_dir, "feed_items"))["stg_hot_articles"]
+
+
+def newest_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``stg_newest_articles`` staging model as a query."""
+    return A.article_models(read_table(spark, tables_dir, "feed_items"))["stg_newest_articles"]
+
+
 def article_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The surrogate key of every distinct guid (null included) of the raw items."""
     items = read_table(spark, tables_dir, "feed_items")

@@ -14,14 +14,20 @@ Everything around it (status filter, routing, loading) stays in Spark.
 
 from __future__ import annotations
 
+import sys
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+# Executors may not have this package installed: the code that runs inside
+# tasks is shipped with them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DC_CREATOR = "{http://purl.org/dc/elements/1.1/}creator"
 BOM = "﻿"
 
