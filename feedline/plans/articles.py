@@ -145,3 +145,71 @@ def article_test_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifteen article column tests, one result row each."""
     staged = A.staged_articles(read_table(spark, tables_dir, "feed_items"))
     return Q.article_test_results(A.distinct_articles_with_counts(staged))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# The same results stated as plain SQL over the input tables; the tests
+# compare each query with its statement.
+
+ARTICLE_MODELS_SQL = """
+WITH items AS (
+  SELECT *, string_split(feed_name, '-')[-1] || '_items' AS raw_table FROM feed_items
+),
+stg_hot_articles AS (
+  SELECT md5(coalesce(guid, '_dbt_utils_surrogate_key_null_')) AS uid, title, author AS username,
+         guid AS url, link AS redirect_url, published AS published_at
+  FROM items WHERE raw_table = 'frontpage_items'
+),
+stg_newest_articles AS (
+  SELECT md5(coalesce(guid, '_dbt_utils_surrogate_key_null_')) AS uid, title, author AS username,
+         guid AS url, link AS redirect_url, published AS published_at
+  FROM items WHERE raw_table = 'newest_items'
+),
+dim_articles AS (
+  SELECT * FROM stg_hot_articles UNION SELECT * FROM stg_newest_articles
+),
+models AS (
+  SELECT 'stg_hot_articles' AS model, * FROM stg_hot_articles
+  UNION ALL SELECT 'stg_newest_articles', * FROM stg_newest_articles
+  UNION ALL SELECT 'dim_articles', * FROM dim_articles
+)
+"""
+
+DIM_ARTICLES_SQL = ARTICLE_MODELS_SQL + "SELECT * FROM dim_articles"
+HOT_ARTICLES_SQL = ARTICLE_MODELS_SQL + "SELECT * FROM stg_hot_articles"
+NEWEST_ARTICLES_SQL = ARTICLE_MODELS_SQL + "SELECT * FROM stg_newest_articles"
+
+ARTICLE_KEYS_SQL = """
+SELECT DISTINCT guid, md5(coalesce(guid, '_dbt_utils_surrogate_key_null_')) AS uid FROM feed_items
+"""
+
+NULL_TEST_FAILURES_SQL = ARTICLE_MODELS_SQL + """
+SELECT m.model, c.column_name, m.uid, m.title, m.username, m.url, m.redirect_url, m.published_at
+FROM models m, (VALUES ('uid'), ('title'), ('username'), ('url')) AS c(column_name)
+WHERE (c.column_name = 'uid' AND m.uid IS NULL) OR (c.column_name = 'title' AND m.title IS NULL)
+   OR (c.column_name = 'username' AND m.username IS NULL) OR (c.column_name = 'url' AND m.url IS NULL)
+"""
+
+UNIQUE_TEST_FAILURES_SQL = ARTICLE_MODELS_SQL + """
+SELECT model, uid, count(*) AS occurrences FROM models WHERE uid IS NOT NULL
+GROUP BY model, uid HAVING count(*) > 1
+"""
+
+ARTICLE_TEST_RESULTS_SQL = ARTICLE_MODELS_SQL + """
+, names AS (SELECT * FROM (VALUES ('stg_hot_articles'), ('stg_newest_articles'), ('dim_articles')) AS t(model)),
+nulls AS (
+  SELECT n.model, c.column_name, 'not_null' AS test,
+         (SELECT count(*) FROM models m WHERE m.model = n.model AND CASE c.column_name
+            WHEN 'uid' THEN m.uid IS NULL WHEN 'title' THEN m.title IS NULL
+            WHEN 'username' THEN m.username IS NULL ELSE m.url IS NULL END) AS failures
+  FROM names n, (VALUES ('uid'), ('title'), ('username'), ('url')) AS c(column_name)
+),
+uniq AS (
+  SELECT n.model, 'uid' AS column_name, 'unique' AS test,
+         (SELECT count(*) FROM (SELECT uid FROM models m WHERE m.model = n.model AND uid IS NOT NULL
+                                GROUP BY uid HAVING count(*) > 1)) AS failures
+  FROM names n
+)
+SELECT model, column_name, test, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM (SELECT * FROM nulls UNION ALL SELECT * FROM uniq)
+"""

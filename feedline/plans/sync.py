@@ -189,3 +189,161 @@ def connection_lineage_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     run = ingest_connection_lineage(spark, tables_dir, new_work_dir(spark, "connection_lineage_ingest"))
     return run.edges
 
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# The same results stated as plain SQL over the input tables; the tests
+# compare each query with its statement.
+
+SYNC_BASE_SQL = """
+WITH current AS (
+  SELECT kind, object_id, export_id, exported_at, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY kind, object_id ORDER BY exported_at DESC, export_id DESC) AS rn
+    FROM sync_exports WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+  ) WHERE rn = 1
+),
+conns AS (
+  SELECT object_id AS connection_id, body->>'$.name' AS name, body->>'$.status' AS status,
+         body->>'$.sourceId' AS source_id, body->>'$.destinationId' AS destination_id,
+         body->>'$.workspaceId' AS workspace_id, body->>'$.namespaceDefinition' AS namespace_definition,
+         body->>'$.namespaceFormat' AS namespace_format, body->>'$.prefix' AS prefix,
+         CASE WHEN json_type(body, '$.configurations.streams') = 'ARRAY'
+              THEN json_extract(body, '$.configurations.streams') END AS streams
+  FROM current WHERE kind = 'connection'
+),
+dests AS (
+  SELECT object_id AS destination_id, body->>'$.destinationType' AS destination_type,
+         body->>'$.configuration.project_id' AS project_id, body->>'$.configuration.dataset_id' AS dataset_id,
+         body->>'$.configuration.dataset_location' AS dataset_location
+  FROM current WHERE kind = 'destination'
+),
+srcs AS (
+  SELECT object_id AS source_id, body->>'$.name' AS name, body->>'$.sourceType' AS source_type
+  FROM current WHERE kind = 'source'
+),
+streams AS (
+  SELECT c.*, i AS position,
+         json_extract_string(c.streams, '$[' || (i - 1) || '].name') AS stream_name,
+         json_extract_string(c.streams, '$[' || (i - 1) || '].syncMode') AS sync_mode,
+         json_extract_string(c.streams, '$[' || (i - 1) || '].destinationObjectName') AS destination_object_name
+  FROM conns c, range(1::BIGINT, (coalesce(json_array_length(c.streams), 0) + 1)::BIGINT) r(i)
+),
+fqns AS (
+  SELECT s.*, d.destination_id IS NOT NULL AS has_dest, d.destination_type, d.dataset_location,
+         d.project_id || '.' || d.dataset_id || '.' || coalesce(s.prefix, '')
+           || coalesce(nullif(s.stream_name, ''), nullif(s.destination_object_name, '')) AS table_fqn,
+         d.project_id || '.' || d.dataset_id || '.' || coalesce(s.prefix, '')
+           || coalesce(nullif(s.destination_object_name, ''), nullif(s.stream_name, '')) AS inventory_table
+  FROM streams s LEFT JOIN dests d ON s.destination_id = d.destination_id
+),
+ws AS (
+  SELECT workspace_id, name,
+         regexp_replace(regexp_replace(lower(replace(replace(strip_accents(name), 'Ø', 'O'), 'ø', 'o')),
+                        '[^a-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g') AS slug
+  FROM workspaces
+),
+bind AS (
+  SELECT binding_id, config,
+    json_valid(config) AND json_type(config) = 'OBJECT'
+    AND json_type(config, '$.airflow_dag') IS NOT DISTINCT FROM 'VARCHAR'
+    AND json_type(config, '$.airflow_task') IS NOT DISTINCT FROM 'VARCHAR'
+    AND json_type(config, '$.airbyte_connection_id') IS NOT DISTINCT FROM 'VARCHAR'
+    AND json_type(config, '$.airbyte_client_id') IS NOT DISTINCT FROM 'VARCHAR'
+    AND json_type(config, '$.airbyte_client_secret') IS NOT DISTINCT FROM 'VARCHAR'
+    AND coalesce(json_type(config, '$.airbyte_server_url'), 'VARCHAR') = 'VARCHAR'
+    AND coalesce(json_type(config, '$.environment'), 'VARCHAR') = 'VARCHAR'
+    AND list_has_all(['airflow_dag', 'airflow_task', 'airbyte_connection_id', 'airbyte_client_id',
+                      'airbyte_client_secret', 'airbyte_server_url', 'environment'], json_keys(config)) AS valid
+  FROM task_bindings
+),
+valid_bindings AS (
+  SELECT binding_id, config->>'$.airflow_dag' AS dag_id, config->>'$.airflow_task' AS task_id,
+         config->>'$.airbyte_connection_id' AS connection_id,
+         coalesce(config->>'$.airbyte_server_url', 'https://api.airbyte.com/v1') AS server_url,
+         coalesce(config->>'$.environment', 'prod') AS environment
+  FROM bind WHERE valid
+),
+resolution AS (
+  SELECT c.connection_id, c.workspace_id, w.slug AS workspace_slug,
+         CASE WHEN d.destination_id IS NULL THEN [] ELSE coalesce((
+           SELECT list(f.table_fqn ORDER BY f.position) FROM fqns f
+           WHERE f.connection_id = c.connection_id AND f.table_fqn IS NOT NULL), []) END AS tables,
+         CASE WHEN d.destination_id IS NULL THEN 'missing destination'
+              WHEN w.workspace_id IS NULL THEN 'missing workspace' END AS error
+  FROM conns c LEFT JOIN dests d ON c.destination_id = d.destination_id
+               LEFT JOIN ws w ON c.workspace_id = w.workspace_id
+),
+bound AS (
+  SELECT b.*, r.connection_id IS NOT NULL AS has_conn, r.workspace_slug,
+         CASE WHEN r.connection_id IS NOT NULL THEN
+           regexp_extract(b.server_url, '^([A-Za-z][A-Za-z0-9+.\\-]*)://', 1) || '://'
+           || regexp_extract(b.server_url, '^[A-Za-z][A-Za-z0-9+.\\-]*://(?:[^@/?#]*@)?([^/?#]*)', 1)
+           || '/workspaces/' || r.workspace_id || '/connections/' || b.connection_id END AS job_url,
+         CASE WHEN r.connection_id IS NOT NULL THEN
+           list_transform(r.tables, lambda t: 'urn:li:dataset:(urn:li:dataPlatform:bigquery,' || t || ',PROD)') END AS dataset_urns,
+         CASE WHEN r.connection_id IS NULL THEN 'missing connection' ELSE r.error END AS error,
+         'urn:li:dataFlow:(airflow,' || b.dag_id || ',' || b.environment || ')' AS orchestrator_flow_urn,
+         'urn:li:dataFlow:(airbyte,' || r.workspace_slug || ',' || b.environment || ')' AS sync_flow_urn
+  FROM valid_bindings b LEFT JOIN resolution r ON b.connection_id = r.connection_id
+),
+bound_urns AS (
+  SELECT *, 'urn:li:dataJob:(' || orchestrator_flow_urn || ',' || task_id || ')' AS task_job_urn,
+         'urn:li:dataJob:(' || sync_flow_urn || ',' || connection_id || ')' AS sync_job_urn
+  FROM bound
+)
+"""
+
+CURRENT_SYNC_RECORDS_SQL = SYNC_BASE_SQL + "SELECT * FROM current"
+VALIDATED_BINDINGS_SQL = SYNC_BASE_SQL + """
+SELECT b.binding_id, b.valid, v.dag_id, v.task_id, v.connection_id, v.server_url, v.environment
+FROM bind b LEFT JOIN valid_bindings v USING (binding_id)
+"""
+CONNECTION_STREAMS_SQL = SYNC_BASE_SQL + """
+SELECT connection_id, position, stream_name, destination_object_name,
+       coalesce(prefix, '') || coalesce(nullif(stream_name, ''), nullif(destination_object_name, '')) AS table_name
+FROM streams
+"""
+STREAM_DESTINATION_TABLES_SQL = SYNC_BASE_SQL + "SELECT connection_id, position, table_fqn FROM fqns"
+STREAM_DATASET_URNS_SQL = SYNC_BASE_SQL + """
+SELECT connection_id, position, 'urn:li:dataset:(urn:li:dataPlatform:bigquery,' || table_fqn || ',PROD)' AS urn
+FROM fqns WHERE table_fqn IS NOT NULL
+"""
+SOURCE_TABLE_PREFIXES_SQL = SYNC_BASE_SQL + "SELECT source_id, name, string_split(name, '-')[-1] || '_' AS prefix FROM srcs"
+WORKSPACE_SLUGS_SQL = SYNC_BASE_SQL + "SELECT workspace_id, name, slug FROM ws"
+BINDING_URLS_SQL = SYNC_BASE_SQL + "SELECT binding_id, job_url AS url FROM bound WHERE has_conn"
+DETAILS_SQL = SYNC_BASE_SQL + """
+SELECT connection_id, workspace_id,
+       'http://localhost:8000/workspaces/' || workspace_id || '/connections/' || connection_id AS url,
+       workspace_slug, tables, error
+FROM resolution
+"""
+INVENTORY_SQL = SYNC_BASE_SQL + """
+SELECT f.connection_id, f.position, f.name AS connection_name, f.status, f.namespace_definition, f.namespace_format,
+       f.sync_mode, s.source_type, f.destination_type, f.dataset_location, f.inventory_table AS table_name
+FROM fqns f LEFT JOIN srcs s ON f.source_id = s.source_id
+"""
+TASK_CONNECTIONS_SQL = SYNC_BASE_SQL + """
+SELECT binding_id, dag_id, task_id, connection_id, environment, job_url, workspace_slug, dataset_urns, error FROM bound
+"""
+BINDING_FLOW_URNS_SQL = SYNC_BASE_SQL + "SELECT binding_id, orchestrator_flow_urn, sync_flow_urn FROM bound"
+BINDING_JOB_URNS_SQL = SYNC_BASE_SQL + "SELECT binding_id, task_job_urn, sync_job_urn FROM bound_urns"
+SYNC_FLOWS_SQL = SYNC_BASE_SQL + """
+SELECT DISTINCT sync_flow_urn AS flow_urn, 'airbyte' AS orchestrator, workspace_slug AS flow_id, environment AS env
+FROM bound WHERE error IS NULL
+"""
+SYNC_JOBS_SQL = SYNC_BASE_SQL + """
+, ok AS (SELECT * FROM bound_urns WHERE error IS NULL),
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sync_job_urn ORDER BY task_id, binding_id) AS rn FROM ok) WHERE rn = 1
+),
+ups AS (SELECT sync_job_urn, list_sort(list(DISTINCT task_job_urn)) AS upstream_urns FROM ok GROUP BY sync_job_urn)
+SELECT f.sync_job_urn AS job_urn, f.sync_flow_urn AS flow_urn, f.connection_id, f.task_id AS name, f.job_url AS url,
+       u.upstream_urns, list_filter(f.dataset_urns, lambda x, i: list_position(f.dataset_urns, x) = i) AS outlet_urns
+FROM firsts f JOIN ups u USING (sync_job_urn)
+"""
+CONNECTION_LINEAGE_SQL = SYNC_BASE_SQL + """
+, ok AS (SELECT * FROM bound_urns WHERE error IS NULL)
+SELECT DISTINCT task_job_urn AS src_urn, sync_job_urn AS dst_urn, 'consumes' AS edge_type FROM ok
+UNION
+SELECT DISTINCT sync_job_urn, unnest(dataset_urns), 'produces' FROM ok
+"""
