@@ -192,3 +192,133 @@ def columns_compared(spark, tables_dir):
         "relation", F.col("ordinal_position").alias("position"), F.col("column_name").alias("tiebreak"), "column_name", "data_type", "description"
     )
     return K.column_catalog(declared, observed)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# The same results stated as plain SQL over the input tables; the tests
+# compare each query with its statement.
+
+MODEL_CTES_SQL = r"""
+n AS (
+  SELECT *, CASE WHEN target_name = 'prod' THEN '' ELSE 'tmp_' END AS env_prefix,
+         CASE WHEN layer = 'core' THEN target_dataset ELSE coalesce(staging_dataset, 'stg_' || target_dataset) END AS layer_schema
+  FROM model_nodes
+),
+s AS (
+  SELECT *, env_prefix || layer_schema AS default_schema,
+         CASE WHEN custom_schema IS NOT NULL THEN regexp_replace(custom_schema, '^\s+|\s+$', '', 'g')
+              ELSE env_prefix || layer_schema END AS final_schema
+  FROM n
+),
+rel AS (
+  SELECT *, CASE WHEN resource_type = 'test' OR (resource_type = 'model' AND materialized = 'ephemeral') THEN NULL
+                 ELSE database || '.' || (CASE WHEN schema_name IS NOT NULL THEN schema_name
+                                               WHEN resource_type IN ('model', 'seed') THEN final_schema END)
+                      || '.' || coalesce(alias, name) END AS relation
+  FROM s
+),
+rel2 AS (SELECT *, 'urn:li:dataset:(urn:li:dataPlatform:bigquery,' || relation || ',PROD)' AS urn FROM rel),
+wh AS (
+  SELECT 'urn:li:dataset:(urn:li:dataPlatform:bigquery,' || project_id || '.' || dataset_id || '.' || table_name || ',PROD)' AS urn,
+         project_id, dataset_id, table_name, max(table_type) AS table_type,
+         list({'name': column_name, 'data_type': data_type, 'ordinal': ordinal_position}
+              ORDER BY ordinal_position, column_name) AS fields,
+         count(*) AS column_count
+  FROM catalog_columns GROUP BY project_id, dataset_id, table_name
+)
+"""
+MODEL_BASE_SQL = "WITH " + MODEL_CTES_SQL
+
+TARGET_PREFIXES_SQL = MODEL_BASE_SQL + "SELECT DISTINCT target_name, env_prefix FROM n"
+LAYER_SCHEMAS_SQL = MODEL_BASE_SQL + "SELECT node_id, layer_schema FROM n WHERE resource_type = 'model'"
+RESOLVED_SCHEMAS_SQL = MODEL_BASE_SQL + "SELECT node_id, default_schema, final_schema AS schema FROM s WHERE resource_type IN ('model', 'seed')"
+RELATIONS_SQL = MODEL_BASE_SQL + "SELECT node_id, resource_type, relation, urn FROM rel2"
+SOURCE_LINKS_SQL = "SELECT node_id, 'https://git.example/analytics/models/blob/master/dbt/' || original_file_path AS source_url FROM model_nodes"
+DOCUMENTED_COLUMNS_SQL = """
+SELECT node_id, i AS position, columns[i].name AS column_name, columns[i].data_type AS data_type,
+       columns[i].description AS description
+FROM model_nodes, range(1::BIGINT, (len(columns) + 1)::BIGINT) r(i)
+"""
+ENABLED_KINDS_SQL = """
+SELECT node_id, resource_type, package_name FROM model_nodes
+WHERE resource_type IN ('model', 'source', 'seed', 'snapshot', 'test')
+"""
+TAGS_SQL = MODEL_BASE_SQL + """
+SELECT DISTINCT urn AS entity_urn, 'urn:li:tag:' || unnest(tags) AS tag_urn FROM rel2 WHERE urn IS NOT NULL
+UNION
+SELECT DISTINCT 'urn:li:dataJob:(urn:li:dataFlow:(airflow,' || dag_id || ',prod),' || task_id || ')', 'urn:li:tag:' || unnest(dag_tags)
+FROM dag_tasks
+"""
+MODEL_ENTITIES_SQL = MODEL_BASE_SQL + """
+, runs AS (SELECT node_id, count(DISTINCT invocation_id) AS runs FROM run_results GROUP BY node_id),
+last AS (
+  SELECT node_id, arg_max(status, (started_at, invocation_id)) AS last_status
+  FROM run_results WHERE started_at IS NOT NULL GROUP BY node_id
+)
+SELECT r.node_id, r.resource_type, r.relation, r.urn,
+       'https://git.example/analytics/models/blob/master/dbt/' || r.original_file_path AS source_url,
+       list_sort(list_distinct(r.tags)) AS tags, coalesce(u.runs, 0) AS runs, l.last_status
+FROM rel2 r LEFT JOIN runs u USING (node_id) LEFT JOIN last l USING (node_id)
+WHERE r.resource_type IN ('model', 'source', 'seed', 'snapshot', 'test')
+"""
+WAREHOUSE_ENTITIES_SQL = MODEL_BASE_SQL + "SELECT * FROM wh"
+ALLOWED_DATASET_SQL = r"regexp_matches(dataset_id, '(?i)^(?:(?:[a-z0-9]+_[a-z0-9]+_rss)|(?:stg_)|(?:staging_))')"
+WAREHOUSE_TABLES_SQL = f"SELECT DISTINCT project_id, dataset_id, table_name FROM catalog_columns WHERE {ALLOWED_DATASET_SQL}"
+WAREHOUSE_CRAWL_SQL = MODEL_BASE_SQL + f"""
+SELECT urn, project_id, dataset_id, table_name, table_type, fields FROM wh WHERE {ALLOWED_DATASET_SQL}
+"""
+
+
+def _observations_sql() -> str:
+    from feedline.plans.sync import SYNC_BASE_SQL
+
+    return SYNC_BASE_SQL + ", " + MODEL_CTES_SQL + """
+, obs AS (
+  SELECT 'urn:li:dataset:(urn:li:dataPlatform:bigquery,' || table_fqn || ',PROD)' AS urn, 'sync' AS origin
+  FROM fqns WHERE table_fqn IS NOT NULL
+  UNION ALL SELECT urn, 'model_source' FROM rel2 WHERE resource_type = 'source' AND urn IS NOT NULL
+  UNION ALL SELECT urn, 'model' FROM rel2 WHERE resource_type IN ('model', 'seed', 'snapshot') AND urn IS NOT NULL
+  UNION ALL SELECT urn, 'warehouse' FROM wh
+)
+"""
+
+
+SIBLINGS_SQL = _observations_sql() + "SELECT urn, list_sort(list(DISTINCT origin)) AS origins, count(*) AS observations FROM obs GROUP BY urn"
+GAPS_SQL = _observations_sql() + """
+SELECT DISTINCT urn, 'unmodelled_outlet' AS gap FROM obs WHERE origin = 'sync'
+  AND urn NOT IN (SELECT urn FROM obs WHERE origin = 'model_source')
+UNION
+SELECT DISTINCT urn, 'unloaded_source' FROM obs WHERE origin = 'model_source'
+  AND urn NOT IN (SELECT urn FROM obs WHERE origin = 'sync')
+"""
+COLUMNS_COMPARED_SQL = MODEL_BASE_SQL + """
+, declared AS (
+  SELECT relation, lower(columns[i].name) AS column_name,
+         arg_min(columns[i].data_type, (i, node_id)) AS declared_type,
+         arg_min(columns[i].description, (i, node_id)) AS declared_description
+  FROM rel2, range(1::BIGINT, (len(columns) + 1)::BIGINT) r(i)
+  WHERE relation IS NOT NULL GROUP BY 1, 2
+),
+observed AS (
+  SELECT project_id || '.' || dataset_id || '.' || table_name AS relation, lower(column_name) AS column_name,
+         arg_min(data_type, (ordinal_position, column_name)) AS observed_type,
+         arg_min(description, (ordinal_position, column_name)) AS observed_description
+  FROM catalog_columns
+  WHERE project_id || '.' || dataset_id || '.' || table_name IN (SELECT relation FROM rel2 WHERE relation IS NOT NULL)
+  GROUP BY 1, 2
+),
+canon AS (
+  SELECT *, CASE upper(declared_type) WHEN 'INTEGER' THEN 'INT64' WHEN 'FLOAT' THEN 'FLOAT64' WHEN 'BOOLEAN' THEN 'BOOL'
+                 ELSE upper(declared_type) END AS dt,
+            CASE upper(observed_type) WHEN 'INTEGER' THEN 'INT64' WHEN 'FLOAT' THEN 'FLOAT64' WHEN 'BOOLEAN' THEN 'BOOL'
+                 ELSE upper(observed_type) END AS ot,
+            d.relation IS NOT NULL AS in_d, o.relation IS NOT NULL AS in_o,
+            coalesce(d.relation, o.relation) AS rel, coalesce(d.column_name, o.column_name) AS col
+  FROM declared d FULL JOIN observed o USING (relation, column_name)
+)
+SELECT rel AS relation, col AS column_name, declared_type, observed_type,
+       coalesce(declared_description, observed_description) AS description,
+       CASE WHEN NOT in_o THEN 'missing' WHEN NOT in_d THEN 'undocumented'
+            WHEN dt IS DISTINCT FROM ot THEN 'mistyped' ELSE 'ok' END AS status
+FROM canon
+"""

@@ -110,3 +110,126 @@ def send_change_batches(spark: SparkSession, tables_dir: str, batch_size: int =
     return spark.read.schema(
         "entity_urn string, entity_type string, aspect string, change_type string, log_partition int, log_offset bigint, _phase int, _position bigint"
     ).json(f"{out}/sent")
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# The same results stated as plain SQL over the input tables; the tests
+# compare each query with its statement.
+
+CURRENT_ASPECTS_SQL = """
+SELECT entity_urn, aspect, entity_type, payload, emitted_at, log_partition, log_offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity_urn, aspect
+                               ORDER BY emitted_at DESC, log_offset DESC, log_partition DESC) AS rn
+  FROM change_log)
+WHERE rn = 1 AND change_type = 'UPSERT'
+"""
+
+EMIT_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT log_partition, log_offset, entity_type FROM change_log)
+SELECT entity_type, count(*) AS records FROM d GROUP BY entity_type
+UNION ALL SELECT NULL, count(*) FROM d
+"""
+
+_STATE_AT = """
+  SELECT entity_urn, aspect, payload FROM (
+    SELECT *, row_number() OVER (PARTITION BY entity_urn, aspect
+                                 ORDER BY emitted_at DESC, log_offset DESC, log_partition DESC) AS rn
+    FROM change_log WHERE emitted_at <= TIMESTAMPTZ '{t}+00')
+  WHERE rn = 1 AND change_type = 'UPSERT' AND json_valid(payload)
+"""
+
+_EDGES_AT = """
+  SELECT DISTINCT unnest(json_extract_string(payload, '$.upstreams[*].dataset')) AS src_urn, entity_urn AS dst_urn
+  FROM ({state}) WHERE aspect = 'upstreamLineage'
+  UNION
+  SELECT DISTINCT entity_urn, unnest(json_extract_string(payload, '$.outputDatasets[*]')) FROM ({state})
+  WHERE aspect = 'dataJobInputOutput'
+"""
+
+
+def _diff_sql(t1: str, t2: str) -> str:
+    e1 = _EDGES_AT.format(state=_STATE_AT.format(t=t1))
+    e2 = _EDGES_AT.format(state=_STATE_AT.format(t=t2))
+    return f"""
+WITH e1 AS (SELECT * FROM ({e1}) WHERE src_urn IS NOT NULL AND dst_urn IS NOT NULL),
+     e2 AS (SELECT * FROM ({e2}) WHERE src_urn IS NOT NULL AND dst_urn IS NOT NULL)
+SELECT *, 'added' AS change FROM (SELECT * FROM e2 EXCEPT SELECT * FROM e1)
+UNION ALL
+SELECT *, 'removed' FROM (SELECT * FROM e1 EXCEPT SELECT * FROM e2)
+"""
+
+
+LINEAGE_CHANGES_SQL = _diff_sql(DIFF_FROM, DIFF_TO)
+
+_SPEC_CHECKED = """
+WITH docs AS (
+  SELECT spec_id, doc, json_valid(doc) AND json_type(doc) = 'OBJECT' AS obj FROM pipeline_specs
+),
+checked AS (
+  SELECT *, obj
+    AND json_type(doc, '$.workspace.id') IS NOT DISTINCT FROM 'VARCHAR'
+    AND json_type(doc, '$.workspace.name') IS NOT DISTINCT FROM 'VARCHAR'
+    AND json_type(doc, '$.workspace.base_url') IS NOT DISTINCT FROM 'VARCHAR'
+    AND json_type(doc, '$.environment') IS NOT DISTINCT FROM 'VARCHAR'
+    AND json_type(doc, '$.datahub.server') IS NOT DISTINCT FROM 'VARCHAR'
+    AND (json_type(doc, '$.connections') IS NULL OR (json_type(doc, '$.connections') = 'ARRAY'
+         AND NOT EXISTS (
+           SELECT 1 FROM range(0::BIGINT, json_array_length(doc, '$.connections')::BIGINT) r(i)
+           WHERE json_type(doc, '$.connections[' || i || ']') IS DISTINCT FROM 'OBJECT'
+              OR json_type(doc, '$.connections[' || i || '].id') IS DISTINCT FROM 'VARCHAR'
+              OR json_type(doc, '$.connections[' || i || '].name') IS DISTINCT FROM 'VARCHAR'
+              OR json_type(doc, '$.connections[' || i || '].upstream_datajob') IS DISTINCT FROM 'VARCHAR'
+              OR json_type(doc, '$.connections[' || i || '].downstream_dataset') IS DISTINCT FROM 'VARCHAR'))) AS ok
+  FROM docs
+),
+conns AS (
+  SELECT spec_id, i + 1 AS position, doc->>'$.workspace.id' AS workspace_id, doc->>'$.workspace.name' AS workspace_name,
+         doc->>'$.workspace.base_url' AS base_url, doc->>'$.environment' AS environment,
+         doc->>'$.datahub.server' AS datahub_server,
+         json_extract_string(doc, '$.connections[' || i || '].id') AS connection_id,
+         json_extract_string(doc, '$.connections[' || i || '].name') AS connection_name,
+         json_extract_string(doc, '$.connections[' || i || '].upstream_datajob') AS upstream_datajob,
+         json_extract_string(doc, '$.connections[' || i || '].downstream_dataset') AS downstream_dataset
+  FROM checked, range(0::BIGINT, coalesce(json_array_length(doc, '$.connections'), 0)::BIGINT) r(i)
+  WHERE ok
+)
+"""
+DECLARED_CONNECTIONS_SQL = _SPEC_CHECKED + "SELECT * FROM conns"
+
+_PART = "([^,()]+)"
+FLOW_RE = rf"^urn:li:dataFlow:\({_PART},{_PART},{_PART}\)$"
+JOB_RE = rf"^urn:li:dataJob:\(urn:li:dataFlow:\({_PART},{_PART},{_PART}\),{_PART}\)$"
+DATASET_RE = rf"^urn:li:dataset:\(urn:li:dataPlatform:{_PART},{_PART},{_PART}\)$"
+
+URN_PARTS_SQL = _SPEC_CHECKED + f"""
+, urns AS (
+  SELECT entity_urn AS urn FROM change_log
+  UNION SELECT upstream_datajob FROM conns UNION SELECT downstream_dataset FROM conns
+)
+SELECT urn,
+  CASE WHEN regexp_full_match(urn, '{FLOW_RE}') THEN 'dataFlow' WHEN regexp_full_match(urn, '{JOB_RE}') THEN 'dataJob'
+       WHEN regexp_full_match(urn, '{DATASET_RE}') THEN 'dataset' END AS entity_type,
+  CASE WHEN regexp_full_match(urn, '{FLOW_RE}') THEN regexp_extract(urn, '{FLOW_RE}', 1)
+       WHEN regexp_full_match(urn, '{JOB_RE}') THEN regexp_extract(urn, '{JOB_RE}', 1) END AS orchestrator,
+  CASE WHEN regexp_full_match(urn, '{FLOW_RE}') THEN regexp_extract(urn, '{FLOW_RE}', 2)
+       WHEN regexp_full_match(urn, '{JOB_RE}') THEN regexp_extract(urn, '{JOB_RE}', 2) END AS flow_id,
+  CASE WHEN regexp_full_match(urn, '{JOB_RE}') THEN regexp_extract(urn, '{JOB_RE}', 4) END AS job_id,
+  CASE WHEN regexp_full_match(urn, '{DATASET_RE}') THEN regexp_extract(urn, '{DATASET_RE}', 1) END AS platform,
+  CASE WHEN regexp_full_match(urn, '{DATASET_RE}') THEN regexp_extract(urn, '{DATASET_RE}', 2) END AS name,
+  CASE WHEN regexp_full_match(urn, '{FLOW_RE}') THEN regexp_extract(urn, '{FLOW_RE}', 3)
+       WHEN regexp_full_match(urn, '{JOB_RE}') THEN regexp_extract(urn, '{JOB_RE}', 3)
+       WHEN regexp_full_match(urn, '{DATASET_RE}') THEN regexp_extract(urn, '{DATASET_RE}', 3) END AS env
+FROM urns WHERE urn IS NOT NULL
+"""
+
+DECLARED_SPEC_EMIT_SQL = _SPEC_CHECKED + f"""
+SELECT spec_id, position,
+  'urn:li:dataFlow:(airbyte,' || workspace_name || ',' || environment || ')' AS flow_urn,
+  'urn:li:dataJob:(urn:li:dataFlow:(airbyte,' || workspace_name || ',' || environment || '),' || connection_id || ')' AS job_urn,
+  connection_name AS name,
+  base_url || '/workspaces/' || workspace_id || '/connections/' || connection_id AS url,
+  CASE WHEN regexp_full_match(upstream_datajob, '{JOB_RE}') THEN upstream_datajob END AS upstream_urn,
+  CASE WHEN regexp_full_match(downstream_dataset, '{DATASET_RE}') THEN downstream_dataset END AS outlet_urn,
+  regexp_full_match(upstream_datajob, '{JOB_RE}') AND regexp_full_match(downstream_dataset, '{DATASET_RE}') AS valid
+FROM conns
+"""

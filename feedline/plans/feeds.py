@@ -69,3 +69,18 @@ def feed_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return items.groupBy("feed_name").agg(F.count_distinct("record_id").alias("records")).select(
         "feed_name", table_prefix("feed_name").alias("prefix"), raw_table("feed_name").alias("raw_table"), "records"
     )
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+FEED_ROUTES_SQL = """
+SELECT feed_name, string_split(feed_name, '-')[-1] || '_' AS prefix, string_split(feed_name, '-')[-1] || '_items' AS raw_table,
+       count(DISTINCT record_id) AS records
+FROM feed_items GROUP BY feed_name
+"""
+
+RAW_RECORDS_SQL = """
+SELECT DISTINCT record_id, string_split(feed_name, '-')[-1] || '_items' AS raw_table, feed_name, extracted_at, guid, title,
+       author, link, published, comments, description, categories
+FROM feed_items
+"""

@@ -20,3 +20,27 @@ def run_summary(spark, tables_dir):
 
 def run_time_quantiles(spark, tables_dir):
     return P.duration_quantiles(read_table(spark, tables_dir, "run_results"))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# The same results stated as plain SQL over the input tables; the tests
+# compare each query with its statement.
+
+FEED_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count,
+       count(DISTINCT {c}) AS distinct_count, min({c}) AS min_value, max({c}) AS max_value FROM feed_items"""
+    for c in P.FEED_TEXT_COLUMNS
+)
+
+RUN_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT ON (invocation_id, node_id) * FROM run_results)
+SELECT node_id, count(*) AS runs, count(*) FILTER (WHERE status IN ('error', 'fail')) AS errors,
+       count(*) FILTER (WHERE status = 'skipped') AS skipped, sum(execution_time) AS total_seconds,
+       max(execution_time) AS max_seconds, max(completed_at) AS last_completed_at
+FROM r GROUP BY node_id
+"""
+
+RUN_TIMES_SQL = """
+SELECT node_id, list_sort(list(execution_time)) AS times FROM (
+  SELECT DISTINCT ON (invocation_id, node_id) * FROM run_results) WHERE status <> 'skipped' GROUP BY node_id
+"""
