@@ -33,10 +33,17 @@ def routed_items(parsed: DataFrame, fetches: DataFrame) -> DataFrame:
     return rss.feed_items(parsed).join(feeds, "fetch_id").withColumn("raw_table", raw_table("feed_name")).select(*ITEM_COLUMNS)
 
 
+LOAD_MODES = ("overwrite", "append")
+
+
+def _check_mode(mode: str) -> None:
+    if mode not in LOAD_MODES:
+        raise ValueError(f"load mode must be overwrite or append, not {mode}")
+
+
 def load_raw(items: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write items partitioned by ``raw_table``; overwrite touches only the partitions loaded."""
-    if mode not in ("overwrite", "append"):
-        raise ValueError(f"load mode must be overwrite or append, not {mode}")
+    _check_mode(mode)
     (items.write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("raw_table").parquet(path))
 
@@ -47,6 +54,7 @@ def ingest_feeds(spark: SparkSession, fetches_path: str, out_dir: str, mode: str
     Parsing runs once: the parsed documents are persisted for the two
     writes (items and rejects).
     """
+    _check_mode(mode)
     fetches = spark.read.schema(FEED_FETCHES).parquet(fetches_path)
     parsed = rss.parse_fetches(fetches).persist(StorageLevel.MEMORY_AND_DISK)
     try:
