@@ -14,7 +14,7 @@ def one(spark, col, **values):
 
 
 def test_table_prefix(spark):
-    assert one(spark, N.table_prefix("n"), n="hackernews-rss-frontpage") == "frontpage_"
+    assert one(spark, N.table_prefix("n"), n="newsboard-rss-frontpage") == "frontpage_"
     assert one(spark, N.table_prefix("n"), n="solo") == "solo_"
     assert one(spark, N.table_prefix("n"), n="newsboard-rss-") == "_"
     assert one(spark, N.table_prefix("n"), n=None) is None
