@@ -65,13 +65,17 @@ def dim_articles(hot: DataFrame, newest: DataFrame) -> DataFrame:
 
 
 def article_models(items: DataFrame) -> dict[str, DataFrame]:
-    """The three article models built from raw feed items."""
+    """The three article models built from raw feed items.
+
+    The dimension is computed from one scan that reads both raw tables
+    (``staged_articles``), not from the two staging scans.
+    """
     hot = stage_articles(raw_source(items, HOT_RAW_TABLE))
     newest = stage_articles(raw_source(items, NEWEST_RAW_TABLE))
     return {
         "stg_hot_articles": hot,
         "stg_newest_articles": newest,
-        "dim_articles": dim_articles(hot, newest),
+        "dim_articles": staged_articles(items).select(ARTICLE_COLUMNS).distinct(),
     }
 
 

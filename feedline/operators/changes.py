@@ -64,12 +64,23 @@ def distinct_records(log: DataFrame) -> DataFrame:
 
 
 def emit_report(log: DataFrame) -> DataFrame:
-    """Records per entity type plus a total row (entity_type null), present even for an empty log."""
-    per_type = distinct_records(log).groupBy("entity_type").agg(F.count(F.lit(1)).alias("records"))
-    total = per_type.agg(F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("records")).select(
-        F.lit(None).cast("string").alias("entity_type"), "records"
+    """Records per entity type plus a total row (entity_type null), present even for an empty log.
+
+    One rollup gives both the per-type counts and the total; a zero total is
+    merged in so an empty log still reports 0.
+    """
+    spark = log.sparkSession
+    counts = distinct_records(log).rollup("entity_type").agg(
+        F.count(F.lit(1)).alias("records"), F.grouping_id().alias("total")
+    )
+    zero = spark.range(1).select(F.lit(None).cast("string").alias("entity_type"), F.lit(0).cast("bigint").alias("records"),
+                                 F.lit(1).cast(counts.schema["total"].dataType).alias("total"))
+    return (
+        counts.unionByName(zero)
+        .groupBy("entity_type", "total")
+        .agg(F.sum("records").cast("bigint").alias("records"))
+        .select("entity_type", "records")
     )
-    return per_type.unionByName(total)
 
 
 _NEWEST = ["emitted_at", "log_offset", "log_partition", "change_type", "entity_type", "payload"]
@@ -100,27 +111,31 @@ UPSTREAM_LINEAGE = StructType([StructField("upstreams", ArrayType(StructType([St
 JOB_IO = StructType([StructField("outputDatasets", ArrayType(StringType()))])
 
 
-def aspect_lineage_edges(aspects: DataFrame) -> DataFrame:
+def aspect_lineage_edges(aspects: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Lineage edges stated by current aspects.
 
     ``upstreamLineage``: every ``upstreams[].dataset`` to the entity;
     ``dataJobInputOutput``: the entity to every ``outputDatasets[]`` entry.
     Payloads that are not valid JSON, or lack the arrays, give no edges.
+    ``keep`` lists extra columns carried onto each edge.
     """
+    keep = keep or []
     up = aspects.filter(F.col("aspect") == "upstreamLineage").select(
-        "entity_urn", F.from_json("payload", UPSTREAM_LINEAGE, {"mode": "PERMISSIVE"}).alias("p")
-    ).select(F.explode("p.upstreams.dataset").alias("src_urn"), F.col("entity_urn").alias("dst_urn"))
+        "entity_urn", *keep, F.from_json("payload", UPSTREAM_LINEAGE, {"mode": "PERMISSIVE"}).alias("p")
+    ).select(F.explode("p.upstreams.dataset").alias("src_urn"), F.col("entity_urn").alias("dst_urn"), *keep)
     out = aspects.filter(F.col("aspect") == "dataJobInputOutput").select(
-        "entity_urn", F.from_json("payload", JOB_IO, {"mode": "PERMISSIVE"}).alias("p")
-    ).select(F.col("entity_urn").alias("src_urn"), F.explode("p.outputDatasets").alias("dst_urn"))
+        "entity_urn", *keep, F.from_json("payload", JOB_IO, {"mode": "PERMISSIVE"}).alias("p")
+    ).select(F.col("entity_urn").alias("src_urn"), F.explode("p.outputDatasets").alias("dst_urn"), *keep)
     return up.unionByName(out).filter(F.col("src_urn").isNotNull() & F.col("dst_urn").isNotNull()).distinct()
 
 
 def lineage_diff(log: DataFrame, t1, t2) -> DataFrame:
     """Edges present at ``t2`` but not ``t1`` (``added``) and the reverse (``removed``).
 
-    Both states come from one aggregation over the log: each aspect's winner
-    as of ``t1`` and as of ``t2`` are two conditional maxima.
+    One scan of the log: each aspect's winner as of ``t1`` and as of ``t2``
+    are two conditional maxima of one aggregation; both states' edges are
+    extracted together and a second aggregation per edge tells in which
+    state it is present.
     """
     t1c, t2c = F.lit(t1).cast("timestamp"), F.lit(t2).cast("timestamp")
     rec = F.struct(*_NEWEST)
@@ -129,10 +144,20 @@ def lineage_diff(log: DataFrame, t1, t2) -> DataFrame:
         F.max(F.when(F.col("emitted_at") <= t2c, rec)).alias("w2"),
     )
 
-    def state(c):
-        return w.filter(F.col(f"{c}.change_type") == "UPSERT").select("entity_urn", "aspect", F.col(f"{c}.payload").alias("payload"))
-
-    e1, e2 = aspect_lineage_edges(state("w1")), aspect_lineage_edges(state("w2"))
-    added = e2.join(e1, ["src_urn", "dst_urn"], "left_anti").withColumn("change", F.lit("added"))
-    removed = e1.join(e2, ["src_urn", "dst_urn"], "left_anti").withColumn("change", F.lit("removed"))
-    return added.unionByName(removed)
+    def upsert_payload(c):
+        return F.when(F.col(f"{c}.change_type") == "UPSERT", F.col(f"{c}.payload"))
+
+    states = w.select(
+        "entity_urn", "aspect",
+        F.inline(F.array(
+            F.struct(F.lit(1).alias("state"), upsert_payload("w1").alias("payload")),
+            F.struct(F.lit(2).alias("state"), upsert_payload("w2").alias("payload")),
+        )),
+    ).filter(F.col("payload").isNotNull())
+    edges = aspect_lineage_edges(states, keep=["state"])
+    present = edges.groupBy("src_urn", "dst_urn").agg(
+        F.max(F.col("state") == 1).alias("at_t1"), F.max(F.col("state") == 2).alias("at_t2")
+    )
+    return present.filter(F.col("at_t1") != F.col("at_t2")).select(
+        "src_urn", "dst_urn", F.when(F.col("at_t2"), "added").otherwise("removed").alias("change")
+    )

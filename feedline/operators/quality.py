@@ -47,6 +47,28 @@ def failing_rows(models: dict[str, DataFrame], columns: list[str]) -> DataFrame:
     return out
 
 
+def article_null_rows(staged: DataFrame, distinct_rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``not_null`` failures of the three article models from one scan of the raw items.
+
+    Each model row with any tested column null is expanded into one row per
+    null column; the staging rows come from the tagged staging set and the
+    dimension's rows from its distinct rows.
+    """
+    def expand(df: DataFrame, model) -> DataFrame:
+        any_null = F.lit(False)
+        for c in columns:
+            any_null = any_null | F.col(c).isNull()
+        nulls = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]), lambda x: x.isNotNull())
+        return df.filter(any_null).select(model.alias("model"), F.explode(nulls).alias("column_name"), *ARTICLE_ROW)
+
+    staging = expand(staged, F.col("model"))
+    dim = expand(distinct_rows, F.lit("dim_articles"))
+    return staging.unionByName(dim)
+
+
+ARTICLE_ROW = ["uid", "title", "username", "url", "redirect_url", "published_at"]
+
+
 def duplicated_values(models: dict[str, DataFrame], column: str) -> DataFrame:
     out = None
     for name, df in models.items():

@@ -131,8 +131,8 @@ def article_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def null_test_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of each article model whose tested column is null."""
-    models = A.article_models(read_table(spark, tables_dir, "feed_items"))
-    return Q.failing_rows(models, Q.ARTICLE_NOT_NULL)
+    staged = A.staged_articles(read_table(spark, tables_dir, "feed_items"))
+    return Q.article_null_rows(staged, A.distinct_articles_with_counts(staged), Q.ARTICLE_NOT_NULL)
 
 
 def unique_test_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
