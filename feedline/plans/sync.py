@@ -54,6 +54,23 @@ def bound_ok(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bound_tasks(spark, tables_dir).filter(F.col("error").isNull())
 
 
+def merge_sync_exports(spark: SparkSession, current_path: str | None, exports: DataFrame, out_path: str,
+                       quarantine_path: str) -> DataFrame:
+    """Upsert new exports into a stored current table, as a new table at ``out_path``.
+
+    Unparseable bodies go to ``quarantine_path`` with their export id.  The
+    winner rule is an associative maximum, so merging the stored current
+    records with new exports equals recomputing over every export ever seen.
+    """
+    SM.quarantined_exports(exports).write.mode("append").parquet(quarantine_path)
+    candidates = exports
+    if current_path is not None:
+        stored = spark.read.parquet(current_path).select(*exports.columns)
+        candidates = stored.unionByName(exports)
+    SM.current_records(candidates).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 # ------------------------------------------------------------------ queries
 
 
@@ -174,7 +191,10 @@ def ingest_connection_lineage(spark: SparkSession, tables_dir: str, out_dir: str
     C.connection_edges(bound).write.mode("overwrite").parquet(f"{out_dir}/edges")
     records = CH.entity_change_records(spark.read.parquet(f"{out_dir}/flows"), spark.read.parquet(f"{out_dir}/jobs"))
     log_dir = change_log_dir or f"{out_dir}/change_log"
-    CH.append_change_log(records, log_dir)
+    # Flows are appended before jobs, so a reader of the log never sees a job
+    # whose flow is missing.
+    CH.append_change_log(records.filter(F.col("entity_type") == "dataFlow"), log_dir)
+    CH.append_change_log(records.filter(F.col("entity_type") == "dataJob"), log_dir)
     report = CH.record_report(records)
     return ConnectorRun(
         rejects=spark.read.parquet(f"{out_dir}/rejected_bindings"),

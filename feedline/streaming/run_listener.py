@@ -64,6 +64,58 @@ def listen_runs(spark: SparkSession, source_dir: str, checkpoint: str, out_dir:
     return current_runs(spark, out_dir)
 
 
+INSTANCE_SCHEMA = (
+    "dag_id string, run_id string, task_id string, event_ids array<bigint>, first_ts timestamp, last_ts timestamp, "
+    "last struct<event_ts:timestamp,try_number:int,received_at:timestamp,state:string>, tries int"
+)
+
+
+def _instance_partials(events: DataFrame) -> DataFrame:
+    """Per run and task: its distinct event ids, first and last time, latest event, tries."""
+    return events.groupBy("dag_id", "run_id", "task_id").agg(
+        F.array_sort(F.collect_set("event_id")).alias("event_ids"),
+        F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"),
+        F.max(F.struct("event_ts", "try_number", "received_at", "state")).alias("last"),
+        F.max("try_number").alias("tries"),
+    )
+
+
+def _merge_instances(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("dag_id", "run_id", "task_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("event_ids")))).alias("event_ids"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.max("last").alias("last"), F.max("tries").alias("tries"),
+    )
+
+
+def _process_instances(root: str, dag_pattern: str):
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        partial = _instance_partials(R.filter_run_events(batch, True, dag_pattern))
+        previous = S.read_latest(spark, root, INSTANCE_SCHEMA, before=batch_id)
+        S.write_version(_merge_instances(previous.unionByName(partial)), root, batch_id)
+
+    return process
+
+
+def track_run_instances(spark: SparkSession, source_dir: str, checkpoint: str, out_dir: str, dag_pattern: str = ".*",
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run instances kept by a stream.
+
+    State is one snapshot row per run and task holding that instance's own
+    distinct event ids (redeliveries count once across batches), so it grows
+    with the runs tracked, never with the event history of other runs.
+    """
+    stream = read_table_stream(spark, source_dir, "dag_run_events", max_files_per_trigger)
+    q = (stream.writeStream.foreachBatch(_process_instances(f"{out_dir}/instances", dag_pattern))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+    state = S.read_latest(spark, f"{out_dir}/instances", INSTANCE_SCHEMA)
+    return state.select("dag_id", "run_id", "task_id", F.size("event_ids").cast("bigint").alias("events"), "first_ts", "last_ts",
+                        F.col("last.state").alias("final_state"), "tries")
+
+
 def run_listener_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "run_listener_stream")
     return listen_runs(spark, tables_dir, f"{work}/checkpoint", f"{work}/out")

@@ -68,3 +68,24 @@ def test_registered_stream_queries_equal_batch(spark):
     assert_same(raw_load.raw_items_stream_load(spark, d), d, FD.RAW_RECORDS_SQL)
     assert_same(change_apply.change_log_apply(spark, d), d, CH.CURRENT_ASPECTS_SQL)
     assert_same(run_listener.run_listener_stream(spark, d), d, RN.RUN_RECORDS_SQL)
+
+
+@pytest.mark.parametrize("tables_set", ["sf0.001", "odd"])
+def test_run_instances_stream_restart_equals_batch(spark, tmp_path, tables_set):
+    src, add_rest = _split_source(spark, tables_set, "dag_run_events", tmp_path, "event_id")
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+    run_listener.track_run_instances(spark, src, ck, out, max_files_per_trigger=1)
+    add_rest()
+    got = run_listener.track_run_instances(spark, src, ck, out, max_files_per_trigger=1)
+    assert_same(got, tables(tables_set), RN.RUN_INSTANCES_SQL)
+
+
+def test_sync_exports_merge_equals_recompute(spark, tmp_path):
+    from feedline.plans import sync as SY
+
+    exports = read_table(spark, tables("odd"), "sync_exports")
+    early = F.col("export_id") % 2 == 0
+    first = SY.merge_sync_exports(spark, None, exports.filter(early), str(tmp_path / "v1"), str(tmp_path / "q"))
+    assert first.count() > 0
+    merged = SY.merge_sync_exports(spark, str(tmp_path / "v1"), exports.filter(~early), str(tmp_path / "v2"), str(tmp_path / "q"))
+    assert_same(merged, tables("odd"), SY.CURRENT_SYNC_RECORDS_SQL)
