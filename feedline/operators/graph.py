@@ -33,8 +33,9 @@ def reachable(edges: DataFrame, seeds: DataFrame, max_depth: int | None = None)
     while max_depth is None or depth < max_depth:
         depth += 1
         step = frontier.join(e, frontier["node"] == e["_from"]).select("seed", F.col("_to").alias("node")).distinct()
-        for seen in levels:
-            step = step.join(seen.select("seed", "node"), ["seed", "node"], "left_anti")
+        if levels:
+            seen = reduce(DataFrame.unionByName, [lv.select("seed", "node") for lv in levels])
+            step = step.join(seen, ["seed", "node"], "left_anti")
         step = cut_lineage(step)
         if step.isEmpty():
             break
