@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions.keys import NULL_KEY_SENTINEL, surrogate_key
-from feedline.functions.naming import resolved_schema
+from feedline.functions.naming import resolved_schema, schema_override
 from feedline.operators import articles as A
 from feedline.operators import quality as Q
 from feedline.session import new_work_dir
@@ -46,8 +46,10 @@ class ArticleBuild:
     published: bool
 
 
-def _schema_name(spark: SparkSession, target: str, layer: str, dataset: str) -> str:
-    row = spark.range(1).select(resolved_schema(F.lit(target), F.lit(layer), F.lit(dataset), F.lit(None)).alias("s")).first()
+def _schema_name(spark: SparkSession, target: str, layer: str, dataset: str, custom: str | None = None) -> str:
+    """The schema a model of ``layer`` goes to, by the same rule as manifest nodes."""
+    default = resolved_schema(F.lit(target), F.lit(layer), F.lit(dataset), F.lit(None).cast("string"))
+    row = spark.range(1).select(schema_override(F.lit(custom).cast("string"), default).alias("s")).first()
     return row["s"]
 
 
@@ -58,18 +60,22 @@ def build_articles(
     target: str = "prod",
     dataset: str = DEFAULT_DATASET,
     publish=None,
+    custom_schemas: dict[str, str] | None = None,
 ) -> ArticleBuild:
     """Build the article models for ``target`` and run their tests.
 
     Staging views go to the staging schema and ``dim_articles`` (replaced
     whole) to the core schema, both resolved from the target as model schemas
-    are.  Test results are written under ``out_dir``; ``publish`` (a callable
-    taking the build) runs only when all fifteen tests pass.
+    are; ``custom_schemas`` may name a custom schema per layer (``staging``,
+    ``core``), which replaces the resolved one after trimming.  Test results
+    are written under ``out_dir``; ``publish`` (a callable taking the build)
+    runs only when all fifteen tests pass.
     """
     from feedline.sources.schemas import FEED_ITEMS
 
-    stg_schema = _schema_name(spark, target, "staging", dataset)
-    core_schema = _schema_name(spark, target, "core", dataset)
+    custom = custom_schemas or {}
+    stg_schema = _schema_name(spark, target, "staging", dataset, custom.get("staging"))
+    core_schema = _schema_name(spark, target, "core", dataset, custom.get("core"))
     raw_schema = f"{dataset}_raw"
     for schema in (raw_schema, stg_schema, core_schema):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{out_dir}/{schema}.db'")

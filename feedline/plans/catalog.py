@@ -30,10 +30,12 @@ def _nodes(spark, tables_dir):
 
 
 def warehouse_tables(spark: SparkSession, tables_dir: str, projects: list[str] | None = None, patterns: list[str] | None = None) -> DataFrame:
+    """Warehouse tables passing the project and dataset allow list."""
     return K.dataset_filter(read_table(spark, tables_dir, "catalog_columns"), projects, patterns)
 
 
 def warehouse_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One dataset entity per listed warehouse table, with its ordered schema."""
     return K.catalog_entities(read_table(spark, tables_dir, "catalog_columns"))
 
 
@@ -81,38 +83,47 @@ def warehouse_catalog_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def target_prefixes(spark, tables_dir):
+    """Schema prefix of every build target in the manifest."""
     return M.target_prefixes(_nodes(spark, tables_dir))
 
 
 def layer_schemas(spark, tables_dir):
+    """Layer schema of every model node."""
     return M.layer_schemas(_nodes(spark, tables_dir))
 
 
 def resolved_schemas(spark, tables_dir):
+    """Default and final schema of every model and seed node."""
     return M.resolved_schemas(_nodes(spark, tables_dir))
 
 
 def relations(spark, tables_dir):
+    """Physical relation and dataset URN of every manifest node."""
     return M.model_relations(_nodes(spark, tables_dir))
 
 
 def source_links(spark, tables_dir):
+    """Link from every manifest node to its file in the code repository."""
     return M.source_urls(_nodes(spark, tables_dir))
 
 
 def documented_columns(spark, tables_dir):
+    """Every documented column of every manifest node, in order."""
     return M.node_columns(_nodes(spark, tables_dir))
 
 
 def enabled_kinds(spark, tables_dir, kinds=None):
+    """Manifest nodes of the kinds enabled for cataloguing."""
     return M.enabled_nodes(_nodes(spark, tables_dir), kinds).select("node_id", "resource_type", "package_name")
 
 
 def tags(spark, tables_dir):
+    """Tags attached to dataset entities and orchestrator task jobs."""
     return M.entity_tags(_nodes(spark, tables_dir), read_table(spark, tables_dir, "dag_tasks"))
 
 
 def model_entities(spark, tables_dir, kinds=None):
+    """Catalog entity of every enabled manifest node, with run count and latest status."""
     return M.model_entities(_nodes(spark, tables_dir), read_table(spark, tables_dir, "run_results"), kinds)
 
 
@@ -161,6 +172,7 @@ def model_metadata_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sighting of a dataset URN with the origin that saw it."""
     m = load_sync_metadata(spark, tables_dir)
     sync = stream_dataset_urns(m.connections, m.destinations)
     nodes = M.with_relations(_nodes(spark, tables_dir))
@@ -169,10 +181,12 @@ def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def siblings(spark, tables_dir):
+    """One entity per dataset URN seen by sync, models or the warehouse, with who saw it."""
     return K.match_siblings(observations(spark, tables_dir))
 
 
 def gaps(spark, tables_dir):
+    """Sync outlets no model source declares, and model sources no sync loads."""
     m = load_sync_metadata(spark, tables_dir)
     sync = stream_dataset_urns(m.connections, m.destinations)
     nodes = M.with_relations(_nodes(spark, tables_dir))

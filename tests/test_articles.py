@@ -84,3 +84,21 @@ def test_build_publishes_only_when_tests_pass(spark, tmp_path):
     build = P.build_articles(spark, path2, str(tmp_path / "out2"), target="prod", publish=published.append)
     assert not build.passed and not build.published and not published
     assert build.tests.count() == 15
+
+
+def test_generic_tests_agree_with_the_fused_article_tests(spark):
+    from feedline.operators import quality as Q
+
+    d = tables("odd")
+    items = spark.read.parquet(f"{d}/feed_items.parquet")
+    generic = Q.run_tests(A.article_models(items), Q.ARTICLE_TESTS)
+    fused = P.article_test_results(spark, d)
+    assert sorted(generic.collect()) == sorted(fused.select(*generic.columns).collect())
+
+
+def test_custom_schema_replaces_the_resolved_one(spark, tmp_path):
+    clean = _items(spark, [(1, "x-frontpage", "g1", "t", "u", "l", "p")])
+    path = str(tmp_path / "raw")
+    clean.withColumn("extracted_at", F.current_timestamp()).write.parquet(path)
+    build = P.build_articles(spark, path, str(tmp_path / "out"), target="dev", custom_schemas={"core": "  marts \n"})
+    assert build.core_schema == "marts" and build.staging_schema == "tmp_stg_feeds"
