@@ -102,3 +102,16 @@ def test_custom_schema_replaces_the_resolved_one(spark, tmp_path):
     clean.withColumn("extracted_at", F.current_timestamp()).write.parquet(path)
     build = P.build_articles(spark, path, str(tmp_path / "out"), target="dev", custom_schemas={"core": "  marts \n"})
     assert build.core_schema == "marts" and build.staging_schema == "tmp_stg_feeds"
+
+
+def test_generic_failing_rows_agree_with_the_article_queries(spark):
+    from collections import Counter
+
+    from feedline.operators import quality as Q
+
+    d = tables("odd")
+    models = A.article_models(spark.read.parquet(f"{d}/feed_items.parquet"))
+    nulls = Q.failing_rows(models, Q.ARTICLE_NOT_NULL)
+    assert Counter(nulls.collect()) == Counter(P.null_test_failures(spark, d).select(*nulls.columns).collect())
+    dups = Q.duplicated_values(models, "uid")
+    assert Counter(dups.collect()) == Counter(P.unique_test_failures(spark, d).select(*dups.columns).collect())
