@@ -30,9 +30,13 @@ CREATE OR REPLACE VIEW {schema}.{name} AS
 SELECT md5(coalesce(CAST(guid AS STRING), '{null_key}')) AS uid,
        title, author AS username, guid AS url, link AS redirect_url, published AS published_at
 FROM {raw}
-WHERE concat(substring_index(feed_name, '-', -1), '_items') = '{raw_table}'
+WHERE {raw_table_column} = '{raw_table}'
 """
 
+# The raw table a row belongs to, computed from its feed name when the raw
+# files are not partitioned by it.
+RAW_TABLE_EXPR = "concat(substring_index(feed_name, '-', -1), '_items')"
+
 
 @dataclass
 class ArticleBuild:
@@ -61,6 +65,7 @@ def build_articles(
     dataset: str = DEFAULT_DATASET,
     publish=None,
     custom_schemas: dict[str, str] | None = None,
+    raw_partitioned: bool = False,
 ) -> ArticleBuild:
     """Build the article models for ``target`` and run their tests.
 
@@ -70,6 +75,10 @@ def build_articles(
     ``core``), which replaces the resolved one after trimming.  Test results
     are written under ``out_dir``; ``publish`` (a callable taking the build)
     runs only when all fifteen tests pass.
+
+    ``raw_partitioned`` says the raw folder is partitioned by ``raw_table``
+    (as the loaders write it): the views then filter on the partition column,
+    so each staging view reads only its own partition.
     """
     from feedline.sources.schemas import FEED_ITEMS
 
@@ -82,10 +91,17 @@ def build_articles(
     # The raw table is an external table over the loaded files; dropping it
     # first only re-points the catalog entry, it never touches the files.
     spark.sql(f"DROP TABLE IF EXISTS `{raw_schema}`.feed_items")
-    spark.catalog.createTable(f"{raw_schema}.feed_items", path=raw_items_path, source="parquet", schema=FEED_ITEMS)
+    if raw_partitioned:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FEED_ITEMS.fields)
+        spark.sql(f"CREATE TABLE `{raw_schema}`.feed_items ({cols}, raw_table STRING) USING parquet "
+                  f"PARTITIONED BY (raw_table) LOCATION '{raw_items_path}'")
+        spark.sql(f"ALTER TABLE `{raw_schema}`.feed_items RECOVER PARTITIONS")
+    else:
+        spark.catalog.createTable(f"{raw_schema}.feed_items", path=raw_items_path, source="parquet", schema=FEED_ITEMS)
     for name, raw_tbl in (("stg_hot_articles", A.HOT_RAW_TABLE), ("stg_newest_articles", A.NEWEST_RAW_TABLE)):
         spark.sql(STAGING_VIEW_SQL.format(schema=f"`{stg_schema}`", name=name, null_key=NULL_KEY_SENTINEL,
-                                          raw=f"`{raw_schema}`.feed_items", raw_table=raw_tbl))
+                                          raw=f"`{raw_schema}`.feed_items", raw_table=raw_tbl,
+                                          raw_table_column="raw_table" if raw_partitioned else RAW_TABLE_EXPR))
     hot = spark.table(f"`{stg_schema}`.stg_hot_articles")
     newest = spark.table(f"`{stg_schema}`.stg_newest_articles")
     (A.dim_articles(hot, newest).write.mode("overwrite")

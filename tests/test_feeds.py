@@ -123,3 +123,19 @@ def test_ingest_overwrites_only_loaded_tables_and_appends(spark, tmp_path):
     assert per_table == {"frontpage_items": 3, "newest_items": 2}
     with pytest.raises(ValueError):
         FD.ingest_feeds(spark, src1, out, mode="upsert")
+
+
+def test_documents_flow_through_to_the_dimension(spark, tmp_path):
+    from feedline.plans import articles as AP
+
+    d = tables("sf0.01")
+    out = str(tmp_path / "ingest")
+    loaded = FD.ingest_feeds(spark, f"{d}/feed_fetches.parquet", out)
+    build = AP.build_articles(spark, f"{out}/raw", str(tmp_path / "build"), target="dev", raw_partitioned=True)
+    dim = spark.table(f"`{build.core_schema}`.dim_articles")
+    plan = spark.table(f"`{build.staging_schema}`.stg_hot_articles")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(raw_table" in plan and "= frontpage_items)" in plan
+    staged = loaded.filter(F.col("raw_table").isin("frontpage_items", "newest_items"))
+    want = {(r["guid"], r["title"]) for r in staged.collect()}
+    assert {(r["url"], r["title"]) for r in dim.collect()} == want
+    assert build.tests.count() == 15
