@@ -10,6 +10,8 @@ the map side even for a hot entity.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -17,6 +19,19 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from feedline.operators.ordering import with_sequence
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
+
+
+def utc_instant(value):
+    """A timestamp literal for ``value``: a ``datetime`` (naive means UTC) or text read as UTC.
+
+    Casting text in Spark would read it in the session time zone; the change
+    log's history points are UTC whatever the session says.
+    """
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value)
 ENTITY_ORDER = {"dataFlow": 0, "dataJob": 1}
 
 
@@ -93,7 +108,7 @@ def newest_per_aspect(log: DataFrame, as_of=None) -> DataFrame:
     ``as_of`` limits the log to records emitted at or before that time.
     """
     if as_of is not None:
-        log = log.filter(F.col("emitted_at") <= F.lit(as_of).cast("timestamp"))
+        log = log.filter(F.col("emitted_at") <= utc_instant(as_of))
     w = log.groupBy("entity_urn", "aspect").agg(F.max(F.struct(*_NEWEST)).alias("w"))
     return w.select("entity_urn", "aspect", *[F.col(f"w.{c}").alias(c) for c in _NEWEST])
 
@@ -137,7 +152,7 @@ def lineage_diff(log: DataFrame, t1, t2) -> DataFrame:
     extracted together and a second aggregation per edge tells in which
     state it is present.
     """
-    t1c, t2c = F.lit(t1).cast("timestamp"), F.lit(t2).cast("timestamp")
+    t1c, t2c = utc_instant(t1), utc_instant(t2)
     rec = F.struct(*_NEWEST)
     w = log.filter(F.col("aspect").isin("upstreamLineage", "dataJobInputOutput")).groupBy("entity_urn", "aspect").agg(
         F.max(F.when(F.col("emitted_at") <= t1c, rec)).alias("w1"),

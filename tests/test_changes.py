@@ -64,3 +64,18 @@ def test_keyed_log_keeps_one_message_per_record(spark, tmp_path):
     parsed = msgs.select("key", F.from_json("value", "entity_urn string, log_partition int, log_offset bigint").alias("v"))
     assert parsed.count() == log.select("log_partition", "log_offset").distinct().count()
     assert parsed.filter(F.col("key") != F.col("v.entity_urn")).count() == 0
+
+
+def test_history_points_are_utc_whatever_the_session_zone(spark):
+    from oracle import assert_same
+
+    from feedline.plans import changes as P
+
+    d = tables("sf0.001")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        rows = P.lineage_changes(spark, d).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert_same(spark.createDataFrame(rows, "src_urn string, dst_urn string, change string"), d, P.LINEAGE_CHANGES_SQL)
