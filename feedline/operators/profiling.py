@@ -71,3 +71,46 @@ def duration_quantiles(results: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("execution_time", [0.5, 0.95], accuracy).alias("q"),
     )
     return q.select("node_id", "runs", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
+
+
+def feed_freshness(items: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Per raw table: distinct records, newest load, records with a readable date, late records.
+
+    A record is late when it was loaded more than ``late_after_hours`` after
+    the instant its ``published`` text names.  Records are deduplicated by
+    ``record_id`` first (one shuffle spread by record id), then counted per
+    raw table with partial aggregation.
+    """
+    from feedline.functions.dates import rss_instant
+    from feedline.functions.naming import raw_table
+
+    recs = items.dropDuplicates(["record_id"]).select(
+        raw_table("feed_name").alias("raw_table"), "extracted_at", rss_instant("published").alias("published_at")
+    )
+    late = F.col("extracted_at") > F.col("published_at") + F.expr(f"INTERVAL {int(late_after_hours)} HOURS")
+    return recs.groupBy("raw_table").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.max("extracted_at").alias("newest_extracted_at"),
+        F.count("published_at").alias("dated_records"),
+        F.count_if(late).alias("late_records"),
+    )
+
+
+def failure_streaks(results: DataFrame) -> DataFrame:
+    """Nodes whose latest runs failed: failed runs since the last success, and since when.
+
+    Runs are deduplicated per ``(invocation_id, node_id)``; runs without a
+    start time, skipped runs and warnings neither break nor extend a streak.
+    Two aggregations and a node-level join, no per-node sort, so a node with
+    a long history is never sorted in one task.
+    """
+    r = distinct_runs(results).filter(F.col("started_at").isNotNull())
+    ok = F.col("status").isin("success", "pass")
+    failed = F.col("status").isin("error", "fail")
+    last_ok = r.groupBy("node_id").agg(F.max(F.when(ok, F.col("started_at"))).alias("last_success_at"))
+    after = r.join(last_ok, "node_id").filter(
+        failed & (F.col("last_success_at").isNull() | (F.col("started_at") > F.col("last_success_at")))
+    )
+    return after.groupBy("node_id", "last_success_at").agg(
+        F.count(F.lit(1)).alias("streak"), F.min("started_at").alias("failing_since")
+    ).select("node_id", "streak", "failing_since", "last_success_at")

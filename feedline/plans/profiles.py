@@ -44,3 +44,38 @@ RUN_TIMES_SQL = """
 SELECT node_id, list_sort(list(execution_time)) AS times FROM (
   SELECT DISTINCT ON (invocation_id, node_id) * FROM run_results) WHERE status <> 'skipped' GROUP BY node_id
 """
+
+
+def freshness(spark, tables_dir):
+    """Per raw table: records, newest load, records with a readable date, records loaded a day late."""
+    return P.feed_freshness(read_table(spark, tables_dir, "feed_items"))
+
+
+def failing_nodes(spark, tables_dir):
+    """Nodes whose latest runs failed, with the streak length and its start."""
+    return P.failure_streaks(read_table(spark, tables_dir, "run_results"))
+
+
+FRESHNESS_SQL = r"""
+WITH recs AS (
+  SELECT DISTINCT ON (record_id) record_id, string_split(feed_name, '-')[-1] || '_items' AS raw_table, extracted_at,
+         coalesce(
+           try_strptime(regexp_replace(regexp_replace(trim(published), '^[A-Za-z]{3},\s*', ''), '\s(GMT|UTC|Z)$', ' +0000'),
+                        '%d %b %Y %H:%M:%S %z'),
+           try_strptime(trim(published), '%Y-%m-%dT%H:%M:%S%z'),
+           try_strptime(trim(published), '%Y-%m-%dT%H:%M:%SZ')::TIMESTAMPTZ) AS published_at
+  FROM feed_items
+)
+SELECT raw_table, count(*) AS records, max(extracted_at) AS newest_extracted_at, count(published_at) AS dated_records,
+       count(*) FILTER (WHERE extracted_at > published_at + INTERVAL 24 HOURS) AS late_records
+FROM recs GROUP BY raw_table
+"""
+
+FAILING_NODES_SQL = """
+WITH r AS (SELECT DISTINCT ON (invocation_id, node_id) * FROM run_results WHERE started_at IS NOT NULL),
+ok AS (SELECT node_id, max(started_at) FILTER (WHERE status IN ('success', 'pass')) AS last_success_at FROM r GROUP BY node_id)
+SELECT r.node_id, count(*) AS streak, min(r.started_at) AS failing_since, ok.last_success_at
+FROM r JOIN ok USING (node_id)
+WHERE r.status IN ('error', 'fail') AND (ok.last_success_at IS NULL OR r.started_at > ok.last_success_at)
+GROUP BY r.node_id, ok.last_success_at
+"""

@@ -1,5 +1,7 @@
 import math
 
+from pyspark.sql import functions as F
+
 import pytest
 from conftest import tables
 from oracle import assert_same, duck
@@ -75,3 +77,31 @@ def test_approximate_profile_within_five_percent(spark, tables_set):
         assert (a["row_count"], a["null_count"], a["min_value"], a["max_value"]) == (e["row_count"], e["null_count"], e["min_value"], e["max_value"])
         assert abs(a["distinct_estimate"] - e["distinct_count"]) <= 0.05 * e["distinct_count"]
         assert (a["distinct_estimate"] == 0) == (e["distinct_count"] == 0)
+
+
+@pytest.mark.parametrize("query,sql", [(PR.freshness, PR.FRESHNESS_SQL), (PR.failing_nodes, PR.FAILING_NODES_SQL)],
+                         ids=["freshness", "failing_nodes"])
+@pytest.mark.parametrize("tables_set", SETS)
+def test_added_queries_match_reference_sql(spark, query, sql, tables_set):
+    d = tables(tables_set)
+    assert_same(query(spark, d), d, sql)
+
+
+def test_rss_dates(spark):
+    import datetime as dt
+
+    from feedline.functions.dates import rss_instant
+
+    texts = ["Mon, 05 Jan 2026 10:01:03 +0000", "Wed, 14 Jan 2026 14:26:35 GMT", "2026-02-04T07:22:46Z",
+             "2026-02-04T09:22:46+02:00", "", None, "not a date", "5 Jan 2026 10:01:03 -0100"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.unix_timestamp(rss_instant("t")).alias("s"))
+    got = {r["t"]: r["s"] for r in df.collect()}
+
+    def ts(*a):
+        return int(dt.datetime(*a, tzinfo=dt.timezone.utc).timestamp())
+
+    assert got["Mon, 05 Jan 2026 10:01:03 +0000"] == ts(2026, 1, 5, 10, 1, 3)
+    assert got["Wed, 14 Jan 2026 14:26:35 GMT"] == ts(2026, 1, 14, 14, 26, 35)
+    assert got["2026-02-04T07:22:46Z"] == got["2026-02-04T09:22:46+02:00"] == ts(2026, 2, 4, 7, 22, 46)
+    assert got["5 Jan 2026 10:01:03 -0100"] == ts(2026, 1, 5, 11, 1, 3)
+    assert got[""] is None and got[None] is None and got["not a date"] is None
