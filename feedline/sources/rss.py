@@ -47,7 +47,9 @@ def _text(el) -> str | None:
 def _parse_document(fetch_id: int, body: str, out: dict) -> None:
     text = body[1:] if body.startswith(BOM) else body
     try:
-        root = ET.fromstring(text.encode("utf-8"))
+        # The body is already decoded text: parsing the string keeps it right
+        # whatever encoding the XML declaration names.
+        root = ET.fromstring(text)
     except ET.ParseError as exc:
         _reject(out, fetch_id, f"malformed XML: {exc}")
         return

@@ -139,3 +139,9 @@ def test_documents_flow_through_to_the_dimension(spark, tmp_path):
     want = {(r["guid"], r["title"]) for r in staged.collect()}
     assert {(r["url"], r["title"]) for r in dim.collect()} == want
     assert build.tests.count() == 15
+
+
+def test_declared_encoding_does_not_garble_decoded_text(spark):
+    body = '<?xml version="1.0" encoding="ISO-8859-1"?><rss><channel><item><title>Équipe ω</title></item></channel></rss>'
+    items, rejects = parse(spark, [(1, "f", None, 200, "x", body)])
+    assert not rejects and items[0]["title"] == "Équipe ω"
