@@ -60,10 +60,21 @@ def merge_edges(*edge_sets: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [e.select(*EDGE_COLUMNS) for e in edge_sets]).distinct()
 
 
-def graph_nodes(edges: DataFrame, origin_col: str = "edge_type") -> DataFrame:
-    """Each URN of an edge set once, with the sorted edge kinds that touch it."""
-    ends = edges.select(F.col("src_urn").alias("urn"), origin_col).unionByName(edges.select(F.col("dst_urn").alias("urn"), origin_col))
-    return ends.groupBy("urn").agg(F.array_sort(F.collect_set(origin_col)).alias("origins"))
+# The tool whose metadata states each kind of edge.
+EDGE_ORIGINS = {"task": "orchestrator", "consumes": "sync", "produces": "sync", "table": "model"}
+
+
+def graph_nodes(edges: DataFrame) -> DataFrame:
+    """Each URN of an edge set once, with the sorted tools whose edges touch it.
+
+    A table written by a sync and read by models is one node with origins
+    ``[model, sync]``.
+    """
+    origin = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in EDGE_ORIGINS.items() for x in kv]), F.col("edge_type")),
+                        F.col("edge_type"))
+    e = edges.withColumn("origin", origin)
+    ends = e.select(F.col("src_urn").alias("urn"), "origin").unionByName(e.select(F.col("dst_urn").alias("urn"), "origin"))
+    return ends.groupBy("urn").agg(F.array_sort(F.collect_set("origin")).alias("origins"))
 
 
 def column_lineage(nodes: DataFrame) -> DataFrame:

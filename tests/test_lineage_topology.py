@@ -76,3 +76,13 @@ def test_sequence_is_dense_ordered_and_distinct(spark):
     seq = with_sequence(df, [F.col("k")]).collect()
     assert sorted(r["seq"] for r in seq) == list(range(1, 1001))
     assert all(r["seq"] == r["k"] + 1 for r in seq)
+
+
+def test_graph_nodes_list_each_urn_once_with_its_tools(spark):
+    edges = spark.createDataFrame([
+        ("job:task", "job:sync", "consumes"), ("job:sync", "ds:raw", "produces"), ("ds:raw", "ds:stg", "table"),
+        ("job:a", "job:task", "task"), ("ds:raw", "ds:stg", "table"),
+    ], "src_urn string, dst_urn string, edge_type string")
+    nodes = {r["urn"]: r["origins"] for r in L.graph_nodes(L.merge_edges(edges)).collect()}
+    assert nodes == {"job:task": ["orchestrator", "sync"], "job:sync": ["sync"], "ds:raw": ["model", "sync"],
+                     "ds:stg": ["model"], "job:a": ["orchestrator"]}
