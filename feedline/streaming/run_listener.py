@@ -26,7 +26,9 @@ PARTIAL_SCHEMA = "dag_id string, run_id string, started_at timestamp, terminal s
 def _process(root: str, rejects: str, change_log: str, dag_pattern: str, env: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        R.rejected_run_events(batch).write.mode("append").parquet(rejects)
+        # Side outputs go to one folder per batch id, so a batch replayed after
+        # a failure rewrites its own folder instead of adding copies.
+        R.rejected_run_events(batch).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
         ev = R.dag_level(R.filter_run_events(batch, True, dag_pattern))
         partial = R.run_partials(ev)
         previous = S.read_latest(spark, root, PARTIAL_SCHEMA, before=batch_id)
@@ -38,7 +40,10 @@ def _process(root: str, rejects: str, change_log: str, dag_pattern: str, env: st
         ends = records.filter(F.col("result").isNotNull()).select(
             F.col("flow_urn").alias("entity_urn"), F.lit("dataProcessInstanceRunEvent").alias("aspect"),
             F.to_json(F.struct("run_id", F.lit("COMPLETE").alias("status"), "result", F.col("completed_at").alias("timestamp"))).alias("payload"))
-        starts.unionByName(ends).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(change_log)
+        notices = starts.unionByName(ends).select(
+            "entity_urn", F.lit("dataFlow").alias("entity_type"), "aspect", F.lit("UPSERT").alias("change_type"), "payload"
+        )
+        notices.write.mode("overwrite").parquet(f"{change_log}/batch_id={batch_id}")
 
     return process
 
