@@ -26,6 +26,8 @@ PARTIAL_SCHEMA = "dag_id string, run_id string, started_at timestamp, terminal s
 def _process(root: str, rejects: str, change_log: str, dag_pattern: str, env: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The batch feeds three writes; read its files once.
+        batch = batch.persist()
         # Side outputs go to one folder per batch id, so a batch replayed after
         # a failure rewrites its own folder instead of adding copies.
         R.rejected_run_events(batch).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
@@ -44,6 +46,7 @@ def _process(root: str, rejects: str, change_log: str, dag_pattern: str, env: st
             "entity_urn", F.lit("dataFlow").alias("entity_type"), "aspect", F.lit("UPSERT").alias("change_type"), "payload"
         )
         notices.write.mode("overwrite").parquet(f"{change_log}/batch_id={batch_id}")
+        batch.unpersist()
 
     return process
 
