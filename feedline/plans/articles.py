@@ -19,6 +19,7 @@ from feedline.functions.naming import resolved_schema, schema_override
 from feedline.operators import articles as A
 from feedline.operators import quality as Q
 from feedline.session import new_work_dir
+from feedline.sources import warehouse as W
 from feedline.sources.tables import read_table, table_path
 
 DEFAULT_DATASET = "feeds"
@@ -26,7 +27,6 @@ DEFAULT_DATASET = "feeds"
 # The staging model as SQL, for the published view; the same projection as
 # ``stage_articles``.
 STAGING_VIEW_SQL = """
-CREATE OR REPLACE VIEW {schema}.{name} AS
 SELECT md5(coalesce(CAST(guid AS STRING), '{null_key}')) AS uid,
        title, author AS username, guid AS url, link AS redirect_url, published AS published_at
 FROM {raw}
@@ -80,35 +80,22 @@ def build_articles(
     (as the loaders write it): the views then filter on the partition column,
     so each staging view reads only its own partition.
     """
-    from feedline.sources.schemas import FEED_ITEMS
-
     custom = custom_schemas or {}
     stg_schema = _schema_name(spark, target, "staging", dataset, custom.get("staging"))
     core_schema = _schema_name(spark, target, "core", dataset, custom.get("core"))
     raw_schema = f"{dataset}_raw"
     for schema in (raw_schema, stg_schema, core_schema):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{out_dir}/{schema}.db'")
-    # The raw table is an external table over the loaded files; dropping it
-    # first only re-points the catalog entry, it never touches the files.
-    spark.sql(f"DROP TABLE IF EXISTS `{raw_schema}`.feed_items")
-    if raw_partitioned:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FEED_ITEMS.fields)
-        spark.sql(f"CREATE TABLE `{raw_schema}`.feed_items ({cols}, raw_table STRING) USING parquet "
-                  f"PARTITIONED BY (raw_table) LOCATION '{raw_items_path}'")
-        spark.sql(f"ALTER TABLE `{raw_schema}`.feed_items RECOVER PARTITIONS")
-    else:
-        spark.catalog.createTable(f"{raw_schema}.feed_items", path=raw_items_path, source="parquet", schema=FEED_ITEMS)
+        W.ensure_schema(spark, schema, f"{out_dir}/{schema}.db")
+    raw = W.register_raw_items(spark, raw_schema, raw_items_path, raw_partitioned)
+    views = {}
     for name, raw_tbl in (("stg_hot_articles", A.HOT_RAW_TABLE), ("stg_newest_articles", A.NEWEST_RAW_TABLE)):
-        spark.sql(STAGING_VIEW_SQL.format(schema=f"`{stg_schema}`", name=name, null_key=NULL_KEY_SENTINEL,
-                                          raw=f"`{raw_schema}`.feed_items", raw_table=raw_tbl,
-                                          raw_table_column="raw_table" if raw_partitioned else RAW_TABLE_EXPR))
-    hot = spark.table(f"`{stg_schema}`.stg_hot_articles")
-    newest = spark.table(f"`{stg_schema}`.stg_newest_articles")
-    (A.dim_articles(hot, newest).write.mode("overwrite")
-     .option("path", f"{out_dir}/{core_schema}.db/dim_articles")
-     .saveAsTable(f"`{core_schema}`.dim_articles"))
-
-    staged = A.staged_articles(spark.table(f"`{raw_schema}`.feed_items"))
+        views[name] = W.publish_view(spark, stg_schema, name, STAGING_VIEW_SQL.format(
+            null_key=NULL_KEY_SENTINEL, raw=raw, raw_table=raw_tbl,
+            raw_table_column="raw_table" if raw_partitioned else RAW_TABLE_EXPR))
+    W.publish_table(A.dim_articles(views["stg_hot_articles"], views["stg_newest_articles"]),
+                    core_schema, "dim_articles", f"{out_dir}/{core_schema}.db/dim_articles")
+
+    staged = A.staged_articles(spark.table(raw))
     tests = Q.article_test_results(A.distinct_articles_with_counts(staged))
     tests.write.mode("overwrite").parquet(f"{out_dir}/test_results")
     tests = spark.read.parquet(f"{out_dir}/test_results")
@@ -127,7 +114,7 @@ def article_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the production build into a fresh folder and return ``dim_articles``."""
     out = new_work_dir(spark, "article_build")
     build = build_articles(spark, table_path(tables_dir, "feed_items"), out, target="prod")
-    return spark.table(f"`{build.core_schema}`.dim_articles")
+    return W.read_model(spark, build.core_schema, "dim_articles")
 
 
 def dim_articles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -145,3 +145,14 @@ def test_declared_encoding_does_not_garble_decoded_text(spark):
     body = '<?xml version="1.0" encoding="ISO-8859-1"?><rss><channel><item><title>Équipe ω</title></item></channel></rss>'
     items, rejects = parse(spark, [(1, "f", None, 200, "x", body)])
     assert not rejects and items[0]["title"] == "Équipe ω"
+
+
+def test_declared_raw_table_reads_only_its_partition(spark, tmp_path):
+    from feedline.sources.warehouse import read_raw_table
+
+    out = str(tmp_path / "ingest")
+    FD.ingest_feeds(spark, f"{tables('sf0.001')}/feed_fetches.parquet", out)
+    df = read_raw_table(spark, f"{out}/raw", "frontpage_items")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(raw_table" in plan
+    assert {r["raw_table"] for r in df.select("raw_table").distinct().collect()} <= {"frontpage_items"}
