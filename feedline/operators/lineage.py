@@ -70,7 +70,7 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
     A table written by a sync and read by models is one node with origins
     ``[model, sync]``.
     """
-    origin = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in EDGE_ORIGINS.items() for x in kv]), F.col("edge_type")),
+    origin = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for kv in EDGE_ORIGINS.items() for x in kv]), F.col("edge_type")),
                         F.col("edge_type"))
     e = edges.withColumn("origin", origin)
     ends = e.select(F.col("src_urn").alias("urn"), "origin").unionByName(e.select(F.col("dst_urn").alias("urn"), "origin"))
