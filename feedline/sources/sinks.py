@@ -97,12 +97,15 @@ def emit_changes(records: DataFrame, send: Callable[[list[dict]], None], batch_s
     """
     phases = phases or ["dataFlow", "dataJob"]
     order = [c for c in (order or ["entity_urn", "seq", *RECORD_ORDER[1:]]) if c in records.columns]
+    phase_of = F.lit(len(phases))
+    for i, kind in reversed(list(enumerate(phases))):
+        phase_of = F.when(F.col("entity_type") == kind, F.lit(i)).otherwise(phase_of)
+    staged = records.withColumn("_send_phase", phase_of)
+    per_phase = {r["_send_phase"]: r["n"] for r in staged.groupBy("_send_phase").agg(F.count(F.lit(1)).alias("n")).collect()}
     counts: dict[str, int] = {}
-    rest = records.filter(~F.col("entity_type").isin(phases))
     for i, kind in enumerate([*phases, None]):
-        part = records.filter(F.col("entity_type") == kind) if kind else rest
-        part = part.repartition("entity_urn").sortWithinPartitions(*order)
-        part.foreachPartition(_send_partition(send, batch_size, i))
-        counts[kind or "other"] = part.count()
+        part = staged.filter(F.col("_send_phase") == i).drop("_send_phase")
+        part.repartition("entity_urn").sortWithinPartitions(*order).foreachPartition(_send_partition(send, batch_size, i))
+        counts[kind or "other"] = per_phase.get(i, 0)
     counts["total"] = sum(counts.values())
     return counts
