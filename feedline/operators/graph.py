@@ -7,6 +7,12 @@ plan never grows, and a lost executor recomputes one level at most.  It
 starts from seeds, never from all pairs, and a cycle ends the walk because a
 pair is only ever discovered once.  Rounds equal the graph's depth, which
 for model dependencies is small.
+
+The edge table is shuffled again in every round on purpose.  Keeping it
+pre-partitioned by source (cached) would spare that shuffle, but it would pin
+all edges of a shared node that thousands of models depend on to one task in
+every round, where adaptive skew-join splitting cannot reach them; a
+shuffled side can be split.
 """
 
 from __future__ import annotations
