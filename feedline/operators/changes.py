@@ -122,8 +122,11 @@ def current_aspects(log: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-UPSTREAM_LINEAGE = StructType([StructField("upstreams", ArrayType(StructType([StructField("dataset", StringType())])))])
-JOB_IO = StructType([StructField("outputDatasets", ArrayType(StringType()))])
+# The two payload shapes that state lineage, read with one schema.
+LINEAGE_PAYLOAD = StructType([
+    StructField("upstreams", ArrayType(StructType([StructField("dataset", StringType())]))),
+    StructField("outputDatasets", ArrayType(StringType())),
+])
 
 
 def aspect_lineage_edges(aspects: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -132,16 +135,24 @@ def aspect_lineage_edges(aspects: DataFrame, keep: list[str] | None = None) -> D
     ``upstreamLineage``: every ``upstreams[].dataset`` to the entity;
     ``dataJobInputOutput``: the entity to every ``outputDatasets[]`` entry.
     Payloads that are not valid JSON, or lack the arrays, give no edges.
-    ``keep`` lists extra columns carried onto each edge.
+    ``keep`` lists extra columns carried onto each edge.  Both aspects are
+    handled in one projection, so the input is computed once.
     """
     keep = keep or []
-    up = aspects.filter(F.col("aspect") == "upstreamLineage").select(
-        "entity_urn", *keep, F.from_json("payload", UPSTREAM_LINEAGE, {"mode": "PERMISSIVE"}).alias("p")
-    ).select(F.explode("p.upstreams.dataset").alias("src_urn"), F.col("entity_urn").alias("dst_urn"), *keep)
-    out = aspects.filter(F.col("aspect") == "dataJobInputOutput").select(
-        "entity_urn", *keep, F.from_json("payload", JOB_IO, {"mode": "PERMISSIVE"}).alias("p")
-    ).select(F.col("entity_urn").alias("src_urn"), F.explode("p.outputDatasets").alias("dst_urn"), *keep)
-    return up.unionByName(out).filter(F.col("src_urn").isNotNull() & F.col("dst_urn").isNotNull()).distinct()
+    p = F.from_json("payload", LINEAGE_PAYLOAD, {"mode": "PERMISSIVE"})
+    urn = F.col("entity_urn")
+    edges = (
+        F.when(F.col("aspect") == "upstreamLineage",
+               F.transform(p["upstreams"], lambda u: F.struct(u["dataset"].alias("src_urn"), urn.alias("dst_urn"))))
+        .when(F.col("aspect") == "dataJobInputOutput",
+              F.transform(p["outputDatasets"], lambda d: F.struct(urn.alias("src_urn"), d.alias("dst_urn"))))
+    )
+    return (
+        aspects.select(*keep, F.explode(edges).alias("e"))
+        .select("e.src_urn", "e.dst_urn", *keep)
+        .filter(F.col("src_urn").isNotNull() & F.col("dst_urn").isNotNull())
+        .distinct()
+    )
 
 
 def lineage_diff(log: DataFrame, t1, t2) -> DataFrame:
