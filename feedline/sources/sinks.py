@@ -15,6 +15,7 @@ import sys
 import json
 import os
 import uuid
+from urllib.parse import urlparse
 from collections.abc import Callable, Iterable
 
 from pyspark import cloudpickle
@@ -53,10 +54,14 @@ def write_change_log(records: DataFrame, path: str, fmt: str = "json", partition
 
 
 class FileSender:
-    """A sender that writes each batch as one JSON-lines file in a local or mounted folder."""
+    """A sender that writes each batch as one JSON-lines file in a local or mounted folder.
+
+    ``folder`` may be a plain path or a ``file:`` URI (as Spark settings often are).
+    """
 
     def __init__(self, folder: str):
-        self.folder = folder
+        parsed = urlparse(folder)
+        self.folder = parsed.path if parsed.scheme == "file" else folder
 
     def __call__(self, batch: list[dict]) -> None:
         os.makedirs(self.folder, exist_ok=True)
