@@ -1,6 +1,6 @@
 """Command line: run one job.
 
-    spark-submit --py-files feedline.zip -m feedline <job> [options]
+    spark-submit --py-files feedline.zip feedline/__main__.py <job> [options]
     python -m feedline <job> [options]
 
 Jobs read input tables from ``--tables`` (a folder with one ``<table>.parquet``
