@@ -1,16 +1,7 @@
-import os
-
 import pytest
 
 from feedline.session import build_session
 
-TEST_DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def tables(name: str) -> str:
-    """Folder of one of the test table sets (``sf0.001``, ``sf0.01``, ``odd``...)."""
-    return os.path.join(TEST_DATA_DIR, name)
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -1,5 +1,5 @@
 import pytest
-from conftest import tables
+from folders import tables
 from oracle import assert_same
 from pyspark.sql import functions as F
 

@@ -3,7 +3,7 @@
 import glob
 import json
 
-from conftest import tables
+from folders import tables
 from pyspark.sql import functions as F
 
 from feedline.operators import changes as CH

@@ -1,7 +1,7 @@
 import subprocess
 import sys
 
-from conftest import tables
+from folders import tables
 
 
 def test_cli_builds_articles(tmp_path):

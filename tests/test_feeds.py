@@ -7,7 +7,7 @@ are rendered into RSS documents, parsed, and compared with the rows.
 from xml.sax.saxutils import escape
 
 import pytest
-from conftest import tables
+from folders import tables
 from pyspark.sql import functions as F
 
 from feedline.plans import feeds as FD

@@ -3,7 +3,7 @@ import math
 from pyspark.sql import functions as F
 
 import pytest
-from conftest import tables
+from folders import tables
 from oracle import assert_same, duck
 
 from feedline.plans import changes as CH

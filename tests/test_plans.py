@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from conftest import tables
+from folders import tables
 
 from feedline.plans import articles, changes, profiles, runs, sync
 
