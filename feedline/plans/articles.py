@@ -156,7 +156,7 @@ def article_test_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.article_test_results(A.distinct_articles_with_counts(staged))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------------ as SQL (DuckDB)
 # The same results stated as plain SQL over the input tables; the tests
 # compare each query with its statement.
 

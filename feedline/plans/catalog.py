@@ -208,7 +208,7 @@ def columns_compared(spark, tables_dir):
     return K.column_catalog(declared, observed)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------------ as SQL (DuckDB)
 # The same results stated as plain SQL over the input tables; the tests
 # compare each query with its statement.
 

@@ -112,7 +112,7 @@ def send_change_batches(spark: SparkSession, tables_dir: str, batch_size: int =
     ).json(f"{out}/sent")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------------ as SQL (DuckDB)
 # The same results stated as plain SQL over the input tables; the tests
 # compare each query with its statement.
 

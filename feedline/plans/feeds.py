@@ -79,7 +79,7 @@ def feed_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------------ as SQL (DuckDB)
 
 FEED_ROUTES_SQL = """
 SELECT feed_name, string_split(feed_name, '-')[-1] || '_' AS prefix, string_split(feed_name, '-')[-1] || '_items' AS raw_table,

@@ -117,7 +117,7 @@ def lineage_graph_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_lineage_graph(spark, tables_dir, new_work_dir(spark, "lineage_graph_build"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------------ as SQL (DuckDB)
 # The same results stated as plain SQL over the input tables; the tests
 # compare each query with its statement.  Walks are bounded by the node count,
 # which no shortest path can exceed.

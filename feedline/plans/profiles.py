@@ -22,7 +22,7 @@ def run_time_quantiles(spark, tables_dir):
     return P.duration_quantiles(read_table(spark, tables_dir, "run_results"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------------ as SQL (DuckDB)
 # The same results stated as plain SQL over the input tables; the tests
 # compare each query with its statement.
 

@@ -32,7 +32,7 @@ def run_records(spark, tables_dir, dag_pattern: str = ".*"):
     return R.run_records(R.run_partials(ev))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------------ as SQL (DuckDB)
 # The same results stated as plain SQL over the input tables; the tests
 # compare each query with its statement.
 

@@ -211,7 +211,7 @@ def connection_lineage_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------------ as SQL (DuckDB)
 # The same results stated as plain SQL over the input tables; the tests
 # compare each query with its statement.
 

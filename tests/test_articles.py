@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("tables_set", SETS)
-def test_matches_reference_sql(spark, query, sql, tables_set):
+def test_matches_sql(spark, query, sql, tables_set):
     d = tables(tables_set)
     assert_same(query(spark, d), d, sql)
 

@@ -54,7 +54,7 @@ def test_schema_rules(spark):
     assert one(spark, N.schema_override("c", "d"), c="  ", d="d") == ""
 
 
-def test_reference_urns(spark):
+def test_pipeline_urns(spark):
     flow = U.flow_urn("airflow", F.col("f"), F.col("e"))
     job = U.job_urn(flow, F.col("j"))
     row = spark.createDataFrame([("newsboard_rss_sync", "prod", "newsboard_rss_front", "analytics-lab.newsboard_rss_raw.frontpage_items")], "f string, e string, j string, t string")

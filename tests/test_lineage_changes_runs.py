@@ -45,7 +45,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql,json_cols", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("tables_set", SETS)
-def test_matches_reference_sql(spark, query, sql, json_cols, tables_set):
+def test_matches_sql(spark, query, sql, json_cols, tables_set):
     d = tables(tables_set)
     assert_same(query(spark, d), d, sql, json_cols)
 
@@ -82,7 +82,7 @@ def test_approximate_profile_within_five_percent(spark, tables_set):
 @pytest.mark.parametrize("query,sql", [(PR.freshness, PR.FRESHNESS_SQL), (PR.failing_nodes, PR.FAILING_NODES_SQL)],
                          ids=["freshness", "failing_nodes"])
 @pytest.mark.parametrize("tables_set", SETS)
-def test_added_queries_match_reference_sql(spark, query, sql, tables_set):
+def test_added_queries_match_sql(spark, query, sql, tables_set):
     d = tables(tables_set)
     assert_same(query(spark, d), d, sql)
 

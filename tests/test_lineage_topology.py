@@ -1,4 +1,4 @@
-"""The reference pipeline's own topology as small tables made up for the test."""
+"""A small feed pipeline's topology, as tables made up for the test."""
 
 from pyspark.sql import functions as F
 
