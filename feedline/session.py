@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str = "feedline", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(app_name: str = "feedline", master: str | None = None, shuffle_partitions: int | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
@@ -39,6 +40,8 @@ def build_session(app_name: str = "feedline", master: str | None = None, shuffle
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
