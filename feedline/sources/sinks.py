@@ -36,21 +36,24 @@ def keyed_messages(records: DataFrame, key: str = "entity_urn") -> DataFrame:
 
 def write_change_log(records: DataFrame, path: str, fmt: str = "json", partitions: int | None = None,
                      order: list[str] | None = None, **options) -> None:
-    """Publish records as keyed messages.
-
-    Messages are hash-partitioned by key and sorted within partitions by
-    ``order``, so each entity's messages are written in order.  ``fmt`` may
-    be ``kafka`` (with ``topic`` and ``kafka.bootstrap.servers`` options)
-    when the connector is available.
+    """Publish records as keyed messages, each entity's messages in order.
+
+    Files: records are range-partitioned on ``(entity_urn, *order)`` and
+    sorted within partitions, so reading the files in name order gives every
+    entity's messages in order, and an entity holding a large share of the
+    log spans several consecutive files (several tasks) instead of one.
+    Kafka (``fmt="kafka"`` with ``topic`` and ``kafka.bootstrap.servers``):
+    records are hash-partitioned by key, one writing task per key, since the
+    broker orders messages per key only as they arrive.
     """
     order = [c for c in (order or RECORD_ORDER) if c in records.columns]
-    part = records.repartition(partitions, "entity_urn") if partitions else records.repartition("entity_urn")
-    msgs = keyed_messages(part.sortWithinPartitions(*order))
-    writer = msgs.write.format(fmt).options(**options)
     if fmt == "kafka":
-        writer.save()
-    else:
-        writer.mode("append").save(path)
+        part = records.repartition(partitions, "entity_urn") if partitions else records.repartition("entity_urn")
+        keyed_messages(part.sortWithinPartitions(*order)).write.format(fmt).options(**options).save()
+        return
+    cols = ["entity_urn", *[c for c in order if c != "entity_urn"]]
+    part = records.repartitionByRange(partitions, *cols) if partitions else records.repartitionByRange(*cols)
+    keyed_messages(part.sortWithinPartitions(*cols)).write.format(fmt).options(**options).mode("append").save(path)
 
 
 class FileSender:
@@ -97,7 +100,9 @@ def emit_changes(records: DataFrame, send: Callable[[list[dict]], None], batch_s
     ``phases`` lists entity types in sending order (types not listed go
     last); each phase is a separate Spark job, so every flow record is sent
     before any job record.  Within a phase records are partitioned by entity
-    and sorted by ``order``, which preserves each entity's order.  Returns
+    and sorted by ``order``, which preserves each entity's order: one task
+    sends all of an entity's records, as one producer per key does for a
+    keyed log (records of different entities are sent in parallel).  Returns
     record counts per phase and in total.
     """
     phases = phases or ["dataFlow", "dataJob"]

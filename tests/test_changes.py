@@ -79,3 +79,24 @@ def test_history_points_are_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert_same(spark.createDataFrame(rows, "src_urn string, dst_urn string, change string"), d, P.LINEAGE_CHANGES_SQL)
+
+
+def test_keyed_log_files_keep_each_entity_in_order(spark, tmp_path):
+    import os
+
+    # one entity holds most records, made up for the test
+    rows = [("urn:hot", "dataset", "a", "UPSERT", "{}", i, 0) for i in range(300)] + [(f"urn:{i}", "dataset", "a", "UPSERT", "{}", i, 1) for i in range(30)]
+    recs = spark.createDataFrame(rows, "entity_urn string, entity_type string, aspect string, change_type string, payload string, log_offset bigint, log_partition int")
+    recs = recs.withColumn("emitted_at", F.timestamp_seconds(F.col("log_offset")))
+    out = str(tmp_path / "log")
+    SK.write_change_log(recs.repartition(5), out, partitions=6)
+    files = sorted(f for f in os.listdir(out) if f.endswith(".json"))
+    hot_files = [f for f in files if any('"key":"urn:hot"' in line for line in open(os.path.join(out, f)))]
+    assert len(hot_files) > 1
+    seen = []
+    for f in files:
+        for line in open(os.path.join(out, f)):
+            m = json.loads(line)
+            if m["key"] == "urn:hot":
+                seen.append(json.loads(m["value"])["log_offset"])
+    assert seen == list(range(300))
