@@ -18,7 +18,7 @@ import uuid
 from urllib.parse import urlparse
 from collections.abc import Callable, Iterable
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,19 +68,31 @@ class FileSender:
 
     def __call__(self, batch: list[dict]) -> None:
         os.makedirs(self.folder, exist_ok=True)
-        name = os.path.join(self.folder, f"batch-{uuid.uuid4().hex}.json")
-        with open(name, "w", encoding="utf-8") as f:
+        first = batch[0]
+        if "_partition" in first:
+            # Records are partitioned and sorted deterministically, so a
+            # retried task produces the same batches under the same names and
+            # overwrites them: delivery stays exactly once.
+            stem = f"batch-{first['_phase']}-{first['_partition']:06d}-{first['_position']:09d}"
+        else:
+            stem = f"batch-{uuid.uuid4().hex}"
+        tmp = os.path.join(self.folder, f".{stem}.tmp")
+        with open(tmp, "w", encoding="utf-8") as f:
             for rec in batch:
                 f.write(json.dumps(rec, default=str) + "\n")
+        os.replace(tmp, os.path.join(self.folder, f"{stem}.json"))
 
 
 def _send_partition(send: Callable[[list[dict]], None], batch_size: int, phase: int):
     def run(rows: Iterable) -> None:
+        ctx = TaskContext.get()
+        partition = ctx.partitionId() if ctx is not None else 0
         batch: list[dict] = []
         n = 0
         for row in rows:
             rec = row.asDict()
             rec["_phase"] = phase
+            rec["_partition"] = partition
             rec["_position"] = n
             n += 1
             batch.append(rec)
