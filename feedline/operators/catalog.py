@@ -92,19 +92,22 @@ def column_catalog(declared: DataFrame, observed: DataFrame) -> DataFrame:
     )
 
 
-def sibling_observations(sync_urns: DataFrame, model_nodes_with_urns: DataFrame, warehouse: DataFrame) -> DataFrame:
+def sibling_observations(sync_urns: DataFrame, model_nodes_with_urns: DataFrame, warehouse: DataFrame | None = None) -> DataFrame:
     """Every sighting of a dataset URN with the origin that saw it.
 
     ``sync``: sync outlets; ``model_source``: source nodes' relations;
-    ``model``: model, seed and snapshot relations; ``warehouse``: listed tables.
+    ``model``: model, seed and snapshot relations; ``warehouse``: listed
+    tables, when a warehouse listing is given.
     """
     nodes = model_nodes_with_urns.filter(F.col("urn").isNotNull())
-    return (
+    obs = (
         sync_urns.select("urn", F.lit("sync").alias("origin"))
         .unionByName(nodes.filter(F.col("resource_type") == "source").select("urn", F.lit("model_source").alias("origin")))
         .unionByName(nodes.filter(F.col("resource_type").isin("model", "seed", "snapshot")).select("urn", F.lit("model").alias("origin")))
-        .unionByName(warehouse.select("urn", F.lit("warehouse").alias("origin")))
     )
+    if warehouse is not None:
+        obs = obs.unionByName(warehouse.select("urn", F.lit("warehouse").alias("origin")))
+    return obs
 
 
 def match_siblings(observations: DataFrame) -> DataFrame:

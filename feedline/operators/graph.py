@@ -48,7 +48,7 @@ def reachable(edges: DataFrame, seeds: DataFrame, max_depth: int | None = None)
         levels.append(step.withColumn("depth", F.lit(depth)))
         frontier = step
     if not levels:
-        return seeds.select("seed", "node").limit(0).withColumn("depth", F.lit(0))
+        return seeds.select("seed", "node").filter(F.lit(False)).withColumn("depth", F.lit(0))
     return reduce(DataFrame.unionByName, levels)
 
 

@@ -20,6 +20,9 @@ def with_sequence(df: DataFrame, order_cols: list, name: str = "seq", start: int
     ``order_cols`` should form a unique key, so the numbering is deterministic.
     """
     ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    # The partition id and the row's place in its sorted partition are
+    # written into the checkpoint, so they are fixed values from here on and
+    # a recomputation cannot renumber rows.
     ordered = cut_lineage(
         ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_local", F.monotonically_increasing_id())
     )

@@ -190,8 +190,7 @@ def gaps(spark, tables_dir):
     m = load_sync_metadata(spark, tables_dir)
     sync = stream_dataset_urns(m.connections, m.destinations)
     nodes = M.with_relations(_nodes(spark, tables_dir))
-    empty = sync.select("urn").limit(0)
-    return K.sibling_gaps(K.sibling_observations(sync, nodes, empty))
+    return K.sibling_gaps(K.sibling_observations(sync, nodes))
 
 
 def columns_compared(spark, tables_dir):
