@@ -177,3 +177,46 @@ def connection_edges(bound: DataFrame) -> DataFrame:
     consumes = b.select(F.col("task_job_urn").alias("src_urn"), F.col("sync_job_urn").alias("dst_urn"), F.lit("consumes").alias("edge_type"))
     produces = b.select(F.col("sync_job_urn").alias("src_urn"), F.explode("dataset_urns").alias("dst_urn"), F.lit("produces").alias("edge_type"))
     return consumes.unionByName(produces).distinct()
+
+
+# Connection settings whose changes are reported, with the JSON path of each.
+TRACKED_CONNECTION_FIELDS = [
+    ("status", "$.status"),
+    ("prefix", "$.prefix"),
+    ("destinationId", "$.destinationId"),
+    ("namespaceDefinition", "$.namespaceDefinition"),
+    ("streams", "$.configurations.streams"),
+]
+
+
+def connection_history(exports: DataFrame) -> DataFrame:
+    """Every change of a tracked setting between consecutive valid exports of a connection.
+
+    Versions are ordered by ``(exported_at, export_id)`` per connection; the
+    window holds one connection's own versions.  Values are JSON text
+    (``streams`` as a whole array); an absent key and a JSON null both read
+    as null.
+    """
+    from pyspark.sql import Window
+
+    from feedline.sources.sync_metadata import parse_exports
+
+    v = parse_exports(exports).filter((F.col("kind") == "connection") & F.col("doc").isNotNull())
+    def as_json(path):
+        v = F.try_variant_get(F.col("doc"), path, "variant")
+        return F.when(F.schema_of_variant(v) != "VOID", F.to_json(v))
+
+    values = F.struct(*[as_json(path).alias(name) for name, path in TRACKED_CONNECTION_FIELDS])
+    w = Window.partitionBy("object_id").orderBy("exported_at", "export_id")
+    versions = v.select("object_id", "export_id", "exported_at", values.alias("cur")).withColumn(
+        "prev", F.lag(F.struct("export_id", "exported_at", "cur")).over(w)
+    ).filter(F.col("prev").isNotNull())
+    changes = versions.select(
+        F.col("object_id").alias("connection_id"), "export_id", "exported_at",
+        F.col("prev.export_id").alias("previous_export_id"), F.col("prev.exported_at").alias("previous_exported_at"),
+        F.inline(F.array(*[
+            F.struct(F.lit(name).alias("field"), F.col(f"prev.cur.{name}").alias("previous_value"), F.col(f"cur.{name}").alias("value"))
+            for name, _ in TRACKED_CONNECTION_FIELDS
+        ])),
+    )
+    return changes.filter(~F.col("previous_value").eqNullSafe(F.col("value")))

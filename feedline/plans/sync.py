@@ -155,6 +155,11 @@ def sync_change_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CH.entity_change_records(C.flow_entities(bound), C.job_entities(bound))
 
 
+def connection_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each change of a connection's status, prefix, destination, namespace setting or streams between exports."""
+    return C.connection_history(read_table(spark, tables_dir, "sync_exports"))
+
+
 def connection_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.connection_edges(bound_ok(spark, tables_dir))
 
@@ -367,3 +372,25 @@ SELECT DISTINCT task_job_urn AS src_urn, sync_job_urn AS dst_urn, 'consumes' AS
 UNION
 SELECT DISTINCT sync_job_urn, unnest(dataset_urns), 'produces' FROM ok
 """
+
+CONNECTION_CHANGES_SQL = """
+WITH v AS (
+  SELECT object_id, export_id, exported_at, body FROM sync_exports
+  WHERE kind = 'connection' AND json_valid(body) AND json_type(body) = 'OBJECT'
+),
+f AS (
+  SELECT v.*, t.field,
+         CASE WHEN json_type(body, t.path) IS NULL OR json_type(body, t.path) = 'NULL' THEN NULL
+              ELSE json_extract(body, t.path)::VARCHAR END AS value
+  FROM v, (VALUES ('status', '$.status'), ('prefix', '$.prefix'), ('destinationId', '$.destinationId'),
+                  ('namespaceDefinition', '$.namespaceDefinition'), ('streams', '$.configurations.streams')) AS t(field, path)
+),
+l AS (
+  SELECT *, lag(export_id) OVER w AS previous_export_id, lag(exported_at) OVER w AS previous_exported_at,
+         lag(value) OVER w AS previous_value, row_number() OVER w AS rn
+  FROM f WINDOW w AS (PARTITION BY object_id, field ORDER BY exported_at, export_id)
+)
+SELECT object_id AS connection_id, export_id, exported_at, previous_export_id, previous_exported_at, field,
+       previous_value, value
+FROM l WHERE rn > 1 AND previous_value IS DISTINCT FROM value
+"""

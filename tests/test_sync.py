@@ -41,3 +41,9 @@ def test_binding_validation(spark, tables_set):
     bad = df.filter("valid = false")
     assert bad.filter("reason is null").count() == 0
     assert df.filter("valid").filter("reason is not null").count() == 0
+
+
+@pytest.mark.parametrize("tables_set", SETS)
+def test_connection_changes_match_sql(spark, tables_set):
+    d = tables(tables_set)
+    assert_same(P.connection_changes(spark, d), d, P.CONNECTION_CHANGES_SQL, json_cols=("previous_value", "value"))
