@@ -67,23 +67,69 @@ def trim_acyclic(edges: DataFrame) -> DataFrame:
         e, n = kept, k
 
 
+def _max_reaching_label(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per node, the greatest node id among the nodes that reach it (itself included)."""
+    label = cut_lineage(nodes.select("node", F.col("node").alias("label")))
+    while True:
+        pushed = edges.join(label, edges["src"] == label["node"]).select(F.col("dst").alias("node"), "label")
+        new = cut_lineage(label.unionByName(pushed).groupBy("node").agg(F.max("label").alias("label")))
+        changed = new.join(label.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
+        if changed.isEmpty():
+            return new
+        label = new
+
+
+def _components_of_roots(edges: DataFrame, label: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node in the component of a root (a node labelled with itself).
+
+    Members are found walking edges backwards from the root, over edges whose
+    two ends carry the root's label.
+    """
+    ls, ld = label.select(F.col("node").alias("src"), F.col("label").alias("ls")), label.select(F.col("node").alias("dst"), F.col("label").alias("ld"))
+    same = cut_lineage(edges.join(ls, "src").join(ld, "dst").filter(F.col("ls") == F.col("ld"))
+                       .select("src", "dst", F.col("ls").alias("root")))
+    members = cut_lineage(label.filter(F.col("node") == F.col("label")).select("node", F.col("label").alias("root")))
+    frontier = members
+    while True:
+        step = (same.join(frontier, (same["dst"] == frontier["node"]) & (same["root"] == frontier["root"]))
+                .select(F.col("src").alias("node"), same["root"]).distinct()
+                .join(members, ["node", "root"], "left_anti"))
+        step = cut_lineage(step)
+        if step.isEmpty():
+            return members
+        members = cut_lineage(members.unionByName(step))
+        frontier = step
+
+
 def cycle_members(edges: DataFrame) -> DataFrame:
     """``(node, cycle_size)`` for every node that reaches itself.
 
-    Nodes that cannot be on a cycle are trimmed first, so the closure runs
-    only over the cyclic core and the paths between cycles.  ``cycle_size``
-    is the size of the node's strongly connected component: the nodes it both
-    reaches and is reached by, itself included.
+    ``cycle_size`` is the size of the node's strongly connected component.
+    Components are found by colouring, never by listing reachable pairs:
+    nodes that cannot be on a cycle are trimmed; every node takes the
+    greatest id among the nodes reaching it; a node labelled with its own id
+    is a root, and the nodes of its label that reach it backwards form its
+    component.  Found components are removed and the rest is coloured again;
+    each round removes at least the component of the greatest remaining id.
     """
-    core = trim_acyclic(edges)
-    starts = core.select(F.col("src").alias("seed"), F.col("src").alias("node")).distinct()
-    r = reachable(core, starts).select("seed", "node")
-    back = r.select(F.col("seed").alias("node"), F.col("node").alias("seed"))
-    mutual = r.join(back, ["seed", "node"], "left_semi")
-    on_cycle = mutual.filter(F.col("seed") == F.col("node")).select("seed")
+    e = trim_acyclic(edges)
+    found: list[DataFrame] = []
+    while not e.isEmpty():
+        nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
+        members = _components_of_roots(e, _max_reaching_label(e, nodes))
+        found.append(members)
+        done = members.select("node")
+        e = trim_acyclic(
+            e.join(done.withColumnRenamed("node", "src"), "src", "left_anti").join(done.withColumnRenamed("node", "dst"), "dst", "left_anti")
+        )
+    if not found:
+        return edges.select(F.col("src").alias("node")).filter(F.lit(False)).withColumn("cycle_size", F.lit(0).cast("bigint"))
+    members = reduce(DataFrame.unionByName, found)
+    sizes = members.groupBy("root").agg(F.count(F.lit(1)).alias("cycle_size"))
+    self_loops = edges.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("node")).distinct().withColumn("loop", F.lit(True))
     return (
-        mutual.join(on_cycle, "seed", "left_semi")
-        .groupBy("seed")
-        .agg(F.count(F.lit(1)).alias("cycle_size"))
-        .select(F.col("seed").alias("node"), "cycle_size")
+        members.join(sizes, "root")
+        .join(self_loops, "node", "left")
+        .filter((F.col("cycle_size") > 1) | F.col("loop").isNotNull())
+        .select("node", F.col("cycle_size").cast("bigint"))
     )

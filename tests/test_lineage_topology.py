@@ -86,3 +86,26 @@ def test_graph_nodes_list_each_urn_once_with_its_tools(spark):
     nodes = {r["urn"]: r["origins"] for r in L.graph_nodes(L.merge_edges(edges)).collect()}
     assert nodes == {"job:task": ["orchestrator", "sync"], "job:sync": ["sync"], "ds:raw": ["model", "sync"],
                      "ds:stg": ["model"], "job:a": ["orchestrator"]}
+
+
+def test_components_match_a_brute_force_closure(spark):
+    import random
+
+    rnd = random.Random(5)
+    # a random graph made up for the test: chains, a few back edges, self-loops
+    pairs = {(f"n{rnd.randrange(40):02d}", f"n{rnd.randrange(40):02d}") for _ in range(70)}
+    edges = spark.createDataFrame(sorted(pairs), "src string, dst string")
+    reach = {a: set() for a, _ in pairs} | {b: set() for _, b in pairs}
+    for a, b in pairs:
+        reach[a].add(b)
+    changed = True
+    while changed:
+        changed = False
+        for a in reach:
+            new = set().union(*[reach[b] for b in reach[a]]) - reach[a]
+            if new:
+                reach[a] |= new
+                changed = True
+    want = {a: sum(1 for b in reach if (b in reach[a] and a in reach[b])) for a in reach if a in reach[a]}
+    got = {r["node"]: r["cycle_size"] for r in G.cycle_members(edges).collect()}
+    assert got == want
