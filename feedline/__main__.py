@@ -50,6 +50,7 @@ def _jobs():
 
 
 def parser() -> argparse.ArgumentParser:
+    """Command-line options."""
     p = argparse.ArgumentParser(prog="feedline", description="Run one feedline job.")
     p.add_argument("job", choices=sorted(_jobs()))
     p.add_argument("--tables", help="folder holding the input tables")
@@ -63,6 +64,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv=None) -> None:
+    """Run the job named on the command line."""
     args = parser().parse_args(argv)
     spark = build_session(f"feedline-{args.job}")
     _jobs()[args.job](spark, args)

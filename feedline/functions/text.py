@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def col_(c) -> Column:
+    """A column for a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -26,6 +26,7 @@ def _lit_or_col(v) -> Column:
 
 
 def flow_urn(orchestrator, flow_id, env) -> Column:
+    """``urn:li:dataFlow:(<orchestrator>,<flow_id>,<env>)``."""
     return F.concat(
         F.lit("urn:li:dataFlow:("), _lit_or_col(orchestrator), F.lit(","), col_(flow_id),
         F.lit(","), _lit_or_col(env), F.lit(")"),
@@ -33,10 +34,12 @@ def flow_urn(orchestrator, flow_id, env) -> Column:
 
 
 def job_urn(flow, job_id) -> Column:
+    """``urn:li:dataJob:(<flow urn>,<job_id>)``."""
     return F.concat(F.lit("urn:li:dataJob:("), col_(flow), F.lit(","), col_(job_id), F.lit(")"))
 
 
 def dataset_urn(name, platform=DEFAULT_PLATFORM, env=DATASET_ENV) -> Column:
+    """``urn:li:dataset:(urn:li:dataPlatform:<platform>,<name>,<env>)``; env defaults to ``PROD``."""
     return F.concat(
         F.lit("urn:li:dataset:(urn:li:dataPlatform:"), _lit_or_col(platform), F.lit(","),
         col_(name), F.lit(","), _lit_or_col(env), F.lit(")"),
@@ -44,6 +47,7 @@ def dataset_urn(name, platform=DEFAULT_PLATFORM, env=DATASET_ENV) -> Column:
 
 
 def tag_urn(tag) -> Column:
+    """``urn:li:tag:<tag>``."""
     return F.concat(F.lit("urn:li:tag:"), col_(tag))
 
 

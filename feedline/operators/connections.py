@@ -55,6 +55,7 @@ def stream_fqns(conns: DataFrame, dests: DataFrame) -> DataFrame:
 
 
 def stream_dataset_urns(conns: DataFrame, dests: DataFrame) -> DataFrame:
+    """Dataset URN of every stream whose destination table is known."""
     return stream_fqns(conns, dests).filter(F.col("table_fqn").isNotNull()).select(
         "connection_id", "position", dataset_urn("table_fqn").alias("urn")
     )

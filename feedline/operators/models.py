@@ -49,10 +49,12 @@ def relation_column():
 
 
 def with_relations(nodes: DataFrame) -> DataFrame:
+    """Nodes with their physical ``relation`` and dataset ``urn`` (null when they materialise nothing)."""
     return nodes.withColumn("relation", relation_column()).withColumn("urn", dataset_urn("relation"))
 
 
 def model_relations(nodes: DataFrame) -> DataFrame:
+    """``node_id, resource_type, relation, urn`` of every node."""
     return with_relations(nodes).select("node_id", "resource_type", "relation", "urn")
 
 
@@ -70,10 +72,12 @@ def enabled_nodes(nodes: DataFrame, kinds: list[str] | None = None) -> DataFrame
 
 
 def source_urls(nodes: DataFrame, repo: str = DEFAULT_REPO, branch: str = "master", subdir: str = "dbt/") -> DataFrame:
+    """Link from every node to its file in the code repository."""
     return nodes.select("node_id", source_url("original_file_path", repo, branch, subdir).alias("source_url"))
 
 
 def task_job_urn(dag_id, task_id, env: str = "prod"):
+    """Job URN of an orchestrator task in the production environment by default."""
     return job_urn(flow_urn("airflow", dag_id, env), task_id)
 
 

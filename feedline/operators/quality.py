@@ -70,6 +70,7 @@ ARTICLE_ROW = ["uid", "title", "username", "url", "redirect_url", "published_at"
 
 
 def duplicated_values(models: dict[str, DataFrame], column: str) -> DataFrame:
+    """``unique`` failures of every model: each value held by more than one row, with its count."""
     out = None
     for name, df in models.items():
         part = unique_failures(df, column).select(F.lit(name).alias("model"), F.col(column), "occurrences")

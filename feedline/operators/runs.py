@@ -41,6 +41,7 @@ def rejected_run_events(events: DataFrame) -> DataFrame:
 
 
 def dag_level(events: DataFrame) -> DataFrame:
+    """DAG-level events (no task id)."""
     return events.filter(F.col("task_id").isNull())
 
 
@@ -58,6 +59,7 @@ def run_partials(events: DataFrame) -> DataFrame:
 
 
 def merge_run_partials(partials: DataFrame) -> DataFrame:
+    """Fold partial run records of the same run into one (minimum start, latest terminal event)."""
     return partials.groupBy("dag_id", "run_id").agg(F.min("started_at").alias("started_at"), F.max("terminal").alias("terminal"))
 
 

@@ -76,6 +76,7 @@ def crawl_warehouse(spark: SparkSession, tables_dir: str, out_dir: str, projects
 
 
 def warehouse_catalog_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the warehouse crawl into a fresh folder and return the dataset entities."""
     return crawl_warehouse(spark, tables_dir, new_work_dir(spark, "warehouse_catalog_crawl"))
 
 
@@ -165,6 +166,7 @@ def ingest_model_metadata(spark: SparkSession, tables_dir: str, out_dir: str, ki
 
 
 def model_metadata_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the manifest ingestion into a fresh folder and return the entities."""
     return ingest_model_metadata(spark, tables_dir, new_work_dir(spark, "model_metadata_ingest"))
 
 

@@ -23,18 +23,22 @@ def _log(spark, tables_dir):
 
 
 def current_aspects(spark, tables_dir):
+    """Current value of every entity aspect over the whole change log."""
     return CH.current_aspects(_log(spark, tables_dir))
 
 
 def emit_report(spark, tables_dir):
+    """Change records per entity type and in total."""
     return CH.emit_report(_log(spark, tables_dir))
 
 
 def lineage_changes(spark, tables_dir, t1: str = DIFF_FROM, t2: str = DIFF_TO):
+    """Lineage edges added and removed between two points of the change log's history (UTC)."""
     return CH.lineage_diff(_log(spark, tables_dir), t1, t2)
 
 
 def declared_connections(spark, tables_dir):
+    """One row per connection declared in an accepted pipeline document."""
     return SP.spec_connections(read_table(spark, tables_dir, "pipeline_specs"))
 
 
@@ -64,6 +68,7 @@ def declared_jobs(specs: DataFrame) -> DataFrame:
 
 
 def declared_job_records(jobs: DataFrame) -> DataFrame:
+    """Change records of declared flows (one per flow) and jobs (info and inputs/outputs)."""
     flows = jobs.select("flow_urn", "flow_id").distinct()
     j = jobs.groupBy("job_urn").agg(F.min(F.struct("spec_id", "position", "name", "url", "upstream_urn", "outlet_urn")).alias("f"))
     j = j.select(
@@ -93,6 +98,7 @@ def emit_declared_specs(spark: SparkSession, tables_dir: str, out_dir: str, send
 
 
 def declared_spec_emit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the declared-pipeline job into a fresh folder and return the declared jobs."""
     return emit_declared_specs(spark, tables_dir, new_work_dir(spark, "declared_spec_emit"))
 
 

@@ -66,6 +66,7 @@ def ingest_feeds(spark: SparkSession, fetches_path: str, out_dir: str, mode: str
 
 
 def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the feed ingestion into a fresh folder and return the loaded items."""
     from feedline.sources.tables import table_path
 
     return ingest_feeds(spark, table_path(tables_dir, "feed_fetches"), new_work_dir(spark, "feed_ingest"))

@@ -26,14 +26,17 @@ def _nodes(spark, tables_dir):
 
 
 def orchestrator_task_edges(spark, tables_dir, env: str = "prod"):
+    """Task-to-task lineage edges of every DAG."""
     return L.task_edges(read_table(spark, tables_dir, "dag_tasks"), env).select("src_urn", "dst_urn", "edge_type")
 
 
 def warehouse_table_edges(spark, tables_dir):
+    """Dataset-to-dataset edges from declared model dependencies."""
     return L.table_lineage(_nodes(spark, tables_dir))
 
 
 def article_column_edges(spark, tables_dir):
+    """Declared column lineage of the article models."""
     return L.column_lineage(_nodes(spark, tables_dir))
 
 
@@ -94,6 +97,7 @@ def dependency_cycles(spark, tables_dir):
 
 
 def dangling(spark, tables_dir):
+    """Dependency entries that name no manifest node."""
     return L.dangling_dependencies(_nodes(spark, tables_dir))
 
 
@@ -114,6 +118,7 @@ def build_lineage_graph(spark: SparkSession, tables_dir: str, out_dir: str) -> D
 
 
 def lineage_graph_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the lineage graph into a fresh folder and return its edges."""
     return build_lineage_graph(spark, tables_dir, new_work_dir(spark, "lineage_graph_build"))
 
 

@@ -7,18 +7,22 @@ from feedline.sources.tables import read_table
 
 
 def feed_profile(spark, tables_dir):
+    """Exact profile of the raw feed table's text columns."""
     return P.profile(read_table(spark, tables_dir, "feed_items"), P.FEED_TEXT_COLUMNS, exact=True)
 
 
 def feed_profile_estimate(spark, tables_dir):
+    """Profile of the raw feed table's text columns with estimated distinct counts."""
     return P.profile(read_table(spark, tables_dir, "feed_items"), P.FEED_TEXT_COLUMNS, exact=False)
 
 
 def run_summary(spark, tables_dir):
+    """Runs, errors, skips and time spent per node."""
     return P.model_performance(read_table(spark, tables_dir, "run_results"))
 
 
 def run_time_quantiles(spark, tables_dir):
+    """Estimated median and 95th-percentile run time per node."""
     return P.duration_quantiles(read_table(spark, tables_dir, "run_results"))
 
 

@@ -11,18 +11,22 @@ def _events(spark, tables_dir):
 
 
 def processed_events(spark, tables_dir, capture: bool = True, dag_pattern: str = ".*"):
+    """Events the run listener processes."""
     return R.filter_run_events(_events(spark, tables_dir), capture, dag_pattern)
 
 
 def run_starts(spark, tables_dir):
+    """Start record per DAG run."""
     return R.run_started(_events(spark, tables_dir))
 
 
 def run_completions(spark, tables_dir):
+    """Completion record per DAG run."""
     return R.run_completed(_events(spark, tables_dir))
 
 
 def run_instances(spark, tables_dir):
+    """One instance per run and task."""
     return R.run_instances(_events(spark, tables_dir))
 
 

@@ -33,6 +33,7 @@ class SyncMetadata:
 
 
 def load_sync_metadata(spark: SparkSession, tables_dir: str) -> SyncMetadata:
+    """Current sync records as typed connections, destinations and sources, with the workspaces."""
     current = SM.current_records(read_table(spark, tables_dir, "sync_exports"))
     return SyncMetadata(
         current=current,
@@ -51,6 +52,7 @@ def bound_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bound_ok(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bindings whose connection, destination and workspace all exist."""
     return bound_tasks(spark, tables_dir).filter(F.col("error").isNull())
 
 
@@ -80,29 +82,35 @@ def current_sync_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validated_bindings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every binding validated, with defaults applied or a reason."""
     return B.validate_bindings(read_table(spark, tables_dir, "task_bindings"))
 
 
 def connection_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stream of every current connection with its table name."""
     return C.stream_tables(load_sync_metadata(spark, tables_dir).connections)
 
 
 def stream_destination_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fully qualified destination table of every stream."""
     m = load_sync_metadata(spark, tables_dir)
     return C.stream_fqns(m.connections, m.destinations)
 
 
 def stream_dataset_urns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dataset URN of every stream with a known destination table."""
     m = load_sync_metadata(spark, tables_dir)
     return C.stream_dataset_urns(m.connections, m.destinations)
 
 
 def source_table_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Destination table prefix of every current source."""
     src = load_sync_metadata(spark, tables_dir).sources
     return src.select("source_id", "name", table_prefix("name").alias("prefix"))
 
 
 def workspace_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slug of every workspace name."""
     ws = read_table(spark, tables_dir, "workspaces")
     return ws.select("workspace_id", "name", workspace_slug("name").alias("slug"))
 
@@ -117,40 +125,48 @@ def binding_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def details(spark: SparkSession, tables_dir: str, server_url: str = C.DEFAULT_UI_SERVER) -> DataFrame:
+    """UI link, workspace slug, destination tables and error of every current connection."""
     m = load_sync_metadata(spark, tables_dir)
     return C.connection_details(m.connections, m.destinations, m.workspaces, server_url)
 
 
 def inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stream with its connection's settings, types and table name."""
     m = load_sync_metadata(spark, tables_dir)
     return C.connection_inventory(m.connections, m.sources, m.destinations)
 
 
 def task_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid binding with its connection's link, slug, dataset URNs and error."""
     return bound_tasks(spark, tables_dir).select(
         "binding_id", "dag_id", "task_id", "connection_id", "environment", "job_url", "workspace_slug", "dataset_urns", "error"
     )
 
 
 def binding_flow_urns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orchestrator and sync flow URNs of every valid binding."""
     b = C.with_entity_urns(bound_tasks(spark, tables_dir))
     return b.select("binding_id", "orchestrator_flow_urn", "sync_flow_urn")
 
 
 def binding_job_urns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task and sync job URNs of every valid binding."""
     b = C.with_entity_urns(bound_tasks(spark, tables_dir))
     return b.select("binding_id", "task_job_urn", "sync_job_urn")
 
 
 def sync_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One sync flow entity per workspace slug and environment."""
     return C.flow_entities(bound_ok(spark, tables_dir))
 
 
 def sync_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One sync job entity per bound connection."""
     return C.job_entities(bound_ok(spark, tables_dir))
 
 
 def sync_change_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change records of the sync flows and jobs, flows first."""
     bound = bound_ok(spark, tables_dir)
     return CH.entity_change_records(C.flow_entities(bound), C.job_entities(bound))
 
@@ -161,6 +177,7 @@ def connection_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def connection_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``consumes`` and ``produces`` edges of every bound connection."""
     return C.connection_edges(bound_ok(spark, tables_dir))
 
 

@@ -66,4 +66,5 @@ def validate_bindings(bindings: DataFrame) -> DataFrame:
 
 
 def valid_bindings(bindings: DataFrame) -> DataFrame:
+    """Valid bindings only, without the validity columns."""
     return validate_bindings(bindings).filter("valid").drop("valid", "reason")

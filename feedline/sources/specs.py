@@ -39,6 +39,7 @@ def _checked(specs: DataFrame) -> DataFrame:
 
 
 def rejected_specs(specs: DataFrame) -> DataFrame:
+    """Rejected pipeline documents with a reason."""
     return _checked(specs).filter(F.col("reason").isNotNull()).select("spec_id", "reason")
 
 

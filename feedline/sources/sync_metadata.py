@@ -76,6 +76,7 @@ def connections(current: DataFrame) -> DataFrame:
 
 
 def destinations(current: DataFrame) -> DataFrame:
+    """Current destination records as typed columns."""
     doc = F.try_parse_json("body")
     return current.filter(F.col("kind") == "destination").select(
         F.col("object_id").alias("destination_id"),
@@ -89,6 +90,7 @@ def destinations(current: DataFrame) -> DataFrame:
 
 
 def sources(current: DataFrame) -> DataFrame:
+    """Current source records as typed columns."""
     doc = F.try_parse_json("body")
     return current.filter(F.col("kind") == "source").select(
         F.col("object_id").alias("source_id"),

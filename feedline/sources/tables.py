@@ -13,6 +13,7 @@ from feedline.sources.schemas import TABLES
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of one input table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -26,6 +26,7 @@ def read_raw_table(spark: SparkSession, raw_path: str, table: str) -> DataFrame:
 
 
 def ensure_schema(spark: SparkSession, schema: str, location: str) -> None:
+    """Create the catalog schema (database) at ``location`` unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{location}'")
 
 

@@ -36,6 +36,7 @@ def _merge_batch(root: str):
 
 
 def start_change_apply(stream: DataFrame, checkpoint: str, snapshot_root: str, available_now: bool = True):
+    """Start applying a change-log stream into versioned snapshots; returns the query."""
     writer = stream.writeStream.foreachBatch(_merge_batch(snapshot_root)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -49,11 +50,13 @@ def current_from_snapshot(spark: SparkSession, snapshot_root: str) -> DataFrame:
 
 def apply_change_stream(spark: SparkSession, source_dir: str, checkpoint: str, snapshot_root: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Apply everything available in the source and return the current aspects."""
     q = start_change_apply(read_table_stream(spark, source_dir, "change_log", max_files_per_trigger), checkpoint, snapshot_root)
     q.awaitTermination()
     return current_from_snapshot(spark, snapshot_root)
 
 
 def change_log_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the change log as a stream into a fresh folder and return the current aspects."""
     work = new_work_dir(spark, "change_log_apply")
     return apply_change_stream(spark, tables_dir, f"{work}/checkpoint", f"{work}/snapshots")

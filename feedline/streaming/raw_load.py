@@ -50,5 +50,6 @@ def load_raw_stream(spark: SparkSession, source_dir: str, checkpoint: str, outpu
 
 
 def raw_items_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the raw items as a stream into a fresh folder and return the raw tables' contents."""
     work = new_work_dir(spark, "raw_items_stream_load")
     return load_raw_stream(spark, tables_dir, f"{work}/checkpoint", f"{work}/raw")

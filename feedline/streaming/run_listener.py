@@ -53,6 +53,7 @@ def _process(root: str, rejects: str, change_log: str, dag_pattern: str, env: st
 
 def start_run_listener(stream: DataFrame, checkpoint: str, out_dir: str, dag_pattern: str = ".*", env: str = "prod",
                        available_now: bool = True):
+    """Start the run listener stream; returns the query."""
     writer = stream.writeStream.foreachBatch(
         _process(f"{out_dir}/runs", f"{out_dir}/rejected", f"{out_dir}/change_log", dag_pattern, env)
     ).option("checkpointLocation", checkpoint)
@@ -61,11 +62,13 @@ def start_run_listener(stream: DataFrame, checkpoint: str, out_dir: str, dag_pat
 
 
 def current_runs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current run records from the newest snapshot."""
     return R.run_records(S.read_latest(spark, f"{out_dir}/runs", PARTIAL_SCHEMA))
 
 
 def listen_runs(spark: SparkSession, source_dir: str, checkpoint: str, out_dir: str, dag_pattern: str = ".*",
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process everything available in the source and return the current run records."""
     stream = read_table_stream(spark, source_dir, "dag_run_events", max_files_per_trigger)
     q = start_run_listener(stream, checkpoint, out_dir, dag_pattern)
     q.awaitTermination()
@@ -125,5 +128,6 @@ def track_run_instances(spark: SparkSession, source_dir: str, checkpoint: str, o
 
 
 def run_listener_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the listener stream into a fresh folder and return the current run records."""
     work = new_work_dir(spark, "run_listener_stream")
     return listen_runs(spark, tables_dir, f"{work}/checkpoint", f"{work}/out")

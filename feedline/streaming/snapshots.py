@@ -19,6 +19,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions under ``root`` whose write committed, ascending."""
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -32,11 +33,13 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The newest committed version, optionally older than ``before``."""
     versions = [v for v in committed_versions(spark, root) if before is None or v < before]
     return versions[-1] if versions else None
 
 
 def version_path(root: str, version: int) -> str:
+    """Folder of one version."""
     return f"{root}/v={version:012d}"
 
 
