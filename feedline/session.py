@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -75,6 +76,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Iterative jobs call this so the plan does not grow with every round and a
     lost executor recomputes from the checkpoint, not from the first round.
+    The frame is cached while the checkpoint is written, so its plan runs
+    once instead of once for the action and again for the write.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
