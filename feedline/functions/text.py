@@ -40,9 +40,3 @@ def json_object(text) -> Column:
 def json_type(variant, path: str) -> Column:
     """Variant type name at ``path`` (``STRING``, ``BIGINT``, ``VOID``...), null when absent."""
     return F.schema_of_variant(F.try_variant_get(col_(variant), path, "variant"))
-
-
-def json_string(variant, path: str) -> Column:
-    """String value at ``path`` when it is a JSON string, else null."""
-    v = col_(variant)
-    return F.when(json_type(v, path) == "STRING", F.try_variant_get(v, path, "string"))
