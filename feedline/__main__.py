@@ -63,9 +63,17 @@ def parser() -> argparse.ArgumentParser:
     return p
 
 
+STREAM_JOBS = {"load-raw-stream", "apply-changes", "listen-runs"}
+
+
 def main(argv=None) -> None:
     """Run the job named on the command line."""
-    args = parser().parse_args(argv)
+    p = parser()
+    args = p.parse_args(argv)
+    if args.job in STREAM_JOBS and not args.checkpoint:
+        p.error(f"{args.job} needs --checkpoint (a folder that survives restarts)")
+    if args.tables is None and not (args.input and args.job in {"ingest-feeds", "build-articles"}):
+        p.error(f"{args.job} needs --tables")
     spark = build_session(f"feedline-{args.job}")
     _jobs()[args.job](spark, args)
 
