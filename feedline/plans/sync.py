@@ -176,6 +176,26 @@ def connection_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.connection_history(read_table(spark, tables_dir, "sync_exports"))
 
 
+def binding_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid resubmission that points a task at a different connection than before.
+
+    Valid bindings of one ``(dag_id, task_id)`` are ordered by
+    ``(submitted_at, binding_id)``; the first counts as a change from none.
+    The window holds one task's own resubmissions.
+    """
+    from pyspark.sql import Window
+
+    raw = read_table(spark, tables_dir, "task_bindings")
+    valid = B.valid_bindings(raw).join(raw.select("binding_id", "submitted_at"), "binding_id")
+    w = Window.partitionBy("dag_id", "task_id").orderBy("submitted_at", "binding_id")
+    with_prev = valid.withColumn("previous_connection_id", F.lag("connection_id").over(w)).withColumn(
+        "n", F.row_number().over(w)
+    )
+    return with_prev.filter((F.col("n") == 1) | ~F.col("previous_connection_id").eqNullSafe(F.col("connection_id"))).select(
+        "dag_id", "task_id", "binding_id", "submitted_at", "previous_connection_id", "connection_id"
+    )
+
+
 def connection_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``consumes`` and ``produces`` edges of every bound connection."""
     return C.connection_edges(bound_ok(spark, tables_dir))
@@ -411,3 +431,14 @@ SELECT object_id AS connection_id, export_id, exported_at, previous_export_id, p
        previous_value, value
 FROM l WHERE rn > 1 AND previous_value IS DISTINCT FROM value
 """
+
+BINDING_CHANGES_SQL = SYNC_BASE_SQL + """
+, v AS (
+  SELECT b.*, t.submitted_at,
+         lag(b.connection_id) OVER w AS previous_connection_id, row_number() OVER w AS n
+  FROM valid_bindings b JOIN task_bindings t USING (binding_id)
+  WINDOW w AS (PARTITION BY b.dag_id, b.task_id ORDER BY t.submitted_at, b.binding_id)
+)
+SELECT dag_id, task_id, binding_id, submitted_at, previous_connection_id, connection_id
+FROM v WHERE n = 1 OR previous_connection_id IS DISTINCT FROM connection_id
+"""

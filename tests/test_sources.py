@@ -97,3 +97,17 @@ def test_spec_documents(spark):
     rows = SP.spec_connections(specs).collect()
     assert sorted((r["spec_id"], r["position"], r["connection_id"]) for r in rows) == [(0, 1, "c"), (0, 2, "c2")]
     assert sorted(r["spec_id"] for r in SP.rejected_specs(specs).collect()) == [2, 3, 4]
+
+
+def test_binding_history_reports_re_pointed_tasks(spark, tmp_path):
+    from feedline.plans import sync as SY
+
+    def cfg(conn):
+        return json.dumps({**BASE, "airbyte_connection_id": conn})
+
+    rows = [(1, T, cfg("c1")), (2, T + dt.timedelta(days=1), cfg("c1")), (3, T + dt.timedelta(days=2), cfg("c2")),
+            (4, T + dt.timedelta(days=3), "{bad"), (5, T + dt.timedelta(days=4), cfg("c2"))]
+    spark.createDataFrame(rows, TASK_BINDINGS).write.parquet(str(tmp_path / "task_bindings.parquet"))
+    got = [(r["binding_id"], r["previous_connection_id"], r["connection_id"])
+           for r in SY.binding_changes(spark, str(tmp_path)).orderBy("binding_id").collect()]
+    assert got == [(1, None, "c1"), (3, "c1", "c2")]

@@ -47,3 +47,9 @@ def test_binding_validation(spark, tables_set):
 def test_connection_changes_match_sql(spark, tables_set):
     d = tables(tables_set)
     assert_same(P.connection_changes(spark, d), d, P.CONNECTION_CHANGES_SQL, json_cols=("previous_value", "value"))
+
+
+@pytest.mark.parametrize("tables_set", SETS)
+def test_binding_changes_match_sql(spark, tables_set):
+    d = tables(tables_set)
+    assert_same(P.binding_changes(spark, d), d, P.BINDING_CHANGES_SQL)
