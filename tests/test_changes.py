@@ -100,3 +100,14 @@ def test_keyed_log_files_keep_each_entity_in_order(spark, tmp_path):
             if m["key"] == "urn:hot":
                 seen.append(json.loads(m["value"])["log_offset"])
     assert seen == list(range(300))
+
+
+def test_change_record_payloads_keep_null_fields(spark):
+    flows = spark.createDataFrame([("urn:f", "slug")], "flow_urn string, flow_id string")
+    jobs = spark.createDataFrame([("urn:j", "task", None, ["urn:u2", "urn:u1"], [])],
+                                 "job_urn string, name string, url string, upstream_urns array<string>, outlet_urns array<string>")
+    recs = {r["aspect"]: r for r in CH.entity_change_records(flows, jobs).collect()}
+    assert json.loads(recs["dataFlowInfo"]["payload"]) == {"name": "slug"}
+    assert json.loads(recs["dataJobInfo"]["payload"]) == {"name": "task", "type": "COMMAND", "externalUrl": None}
+    assert json.loads(recs["dataJobInputOutput"]["payload"]) == {"inputDatajobs": ["urn:u2", "urn:u1"], "outputDatasets": []}
+    assert recs["dataFlowInfo"]["seq"] < min(recs["dataJobInfo"]["seq"], recs["dataJobInputOutput"]["seq"])
