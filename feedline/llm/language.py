@@ -181,7 +181,7 @@ def identify(df: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
                 [*batch.columns, pa.array(names, pa.string()), pa.array(chances, pa.float64())],
                 names=[*batch.schema.names, "lang_pred", "score"])
 
-    schema = T.StructType(df.schema.fields).add("lang_pred", "string").add("score", "double")
+    schema = T.StructType([*df.schema.fields]).add("lang_pred", "string").add("score", "double")
     return df.mapInArrow(predict, schema)
 
 
