@@ -21,7 +21,7 @@ from feedline.llm.tables import read_documents
 from feedline.llm.workers import bounded, worker_state
 
 MARK = "▁"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 #: A word with the spaces before it, or the spaces that end a text.
 WORDS = re.compile(r" *[^ ]+| +")
 
@@ -45,9 +45,11 @@ class PieceCodec:
         self.byte_ids = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes = {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         self.controls = {i for i in special if library.is_control(i)}
+        self.special = special
         if any(MARK in piece.lstrip(MARK) for piece in self.ids):
             raise ValueError("pieces with a word mark inside are not supported")
         self.words: dict[str, tuple[str, str]] = {}
+        self.rare: dict[str, tuple[str, str]] = {}  # of the present batch only
 
     def merge(self, text: str) -> list[int]:
         """Ids of ``text``, whose spaces are already word marks."""
@@ -79,20 +81,25 @@ class PieceCodec:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``: marks become spaces, the one before the first word goes."""
+        if self.special.isdisjoint(ids):
+            return "".join([self.pieces[i] for i in ids]).replace(MARK, " ").removeprefix(" ")
         parts = [self.bytes.get(i) or self.pieces[i].encode() for i in ids if i not in self.controls]
         return b"".join(parts).decode(errors="replace").replace(MARK, " ").removeprefix(" ")
 
     def learn(self, words: set[str]) -> None:
-        """Encode ``words``, check them against the library and keep them."""
+        """Encode ``words``, check them against the library and keep them.
+
+        Frequent words come early; once the cache is full, further words
+        last for one batch.
+        """
         new = [word for word in words if word not in self.words]
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words.clear()
-            new = list(words)
+        self.rare = {}
         for word, expected in zip(new, self.library.encode(new, num_threads=1)):
             ids = self.merge(MARK + word.replace(" ", MARK)) if word else [self.ids[MARK]]
             if word and ids != expected:
                 raise ValueError(f"encoded {word!r} as {ids}, the library as {expected}")
-            self.words[word] = " ".join(map(str, ids)), self.decode(ids)
+            kept = self.words if len(self.words) < CACHED_WORDS else self.rare
+            kept[word] = " ".join(map(str, ids)), self.decode(ids)
 
     def encode_batch(self, texts: list[str | None]) -> Iterator[tuple[str, str]]:
         """For each text its ids in decimal, joined by spaces, and what they decode to."""
@@ -103,7 +110,7 @@ class PieceCodec:
             split.append([x[1:] for x in WORDS.findall(" " + text)] if text and "" in words else words)
         self.learn({word for words in split for word in words})
         for words in split:
-            found = [self.words[word] for word in words]
+            found = [self.words.get(word) or self.rare[word] for word in words]
             yield " ".join([x[0] for x in found]), " ".join([x[1] for x in found])
 
 
