@@ -9,8 +9,8 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 
-_BASE = 0x9E3779B97F4A7C15
-_BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
+HASH_BASE = 0x9E3779B97F4A7C15
+BYTE_HASHES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 #: For loose comparison: lower case, any digit as 0, punctuation as a space.
 _LOOSE = np.array([ord(chr(b).lower()) if chr(b).isalpha() and b < 128 else 48 if 48 <= b < 58 else b if b > 127 else 32
@@ -32,7 +32,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(n: int, base: int = _BASE) -> np.ndarray:
+def powers(n: int, base: int = HASH_BASE) -> np.ndarray:
     """``base ** 0`` to ``base ** (n - 1)``, modulo 2 ** 64."""
     result = np.full(n, base, np.uint64)
     result[:1] = 1
@@ -67,8 +67,8 @@ def hash_words(data: np.ndarray, starts: np.ndarray, loose: bool = False) -> Wor
     begins = np.flatnonzero(inside & (edge[:-1] | np.append(True, ~inside[:-1])[:len(data)]))
     ends = np.flatnonzero(inside & (edge[1:] | np.append(~inside[1:], True)[:len(data)])) + 1
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTES[data] * powers(len(data)), out=total[1:])
-    back = powers(len(data) + 1, pow(_BASE, -1, 1 << 64))
+    np.cumsum(BYTE_HASHES[data] * powers(len(data)), out=total[1:])
+    back = powers(len(data) + 1, pow(HASH_BASE, -1, 1 << 64))
     hashes = mix((total[ends] - total[begins]) * back[begins])
     return Words(hashes, np.searchsorted(starts[:-1], begins, side="right") - 1, len(starts) - 1)
 
