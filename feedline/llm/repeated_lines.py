@@ -33,17 +33,21 @@ def line_ids(words: Words) -> np.ndarray:
     return mix(total[ends] - total[ends - counts] + counts.astype(np.uint64)).view(np.int64)
 
 
-def simhash_keys(words: Words, some: np.ndarray) -> np.ndarray:
-    """Keys of the items ``some``: every two of the blocks of their 64-bit SimHash."""
-    counts = np.bincount(words.items, minlength=words.n_items)
-    starts = (np.cumsum(counts) - counts)[some]
+def simhash(words: Words, some: np.ndarray) -> np.ndarray:
+    """The 64-bit SimHash of the items ``some``, which have words: the majority of their words' hashes, bit by bit."""
     if not len(some):
-        return np.zeros((0, 6), np.int64)
+        return np.zeros(0, np.uint64)
+    counts = np.bincount(words.items, minlength=words.n_items)
     picked = np.isin(words.items, some)
     bits = np.unpackbits(words.hashes[picked].view(np.uint8).reshape(-1, 8), axis=1)
     starts = np.cumsum(counts[some]) - counts[some]
     ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-    blocks = np.packbits(2 * ones > counts[some][:, None], axis=1).view(np.uint16).astype(np.uint64)
+    return np.packbits(2 * ones > counts[some][:, None], axis=1).view(np.uint64).ravel()
+
+
+def simhash_keys(words: Words, some: np.ndarray) -> np.ndarray:
+    """Keys of the items ``some``: every two of the blocks of their SimHash."""
+    blocks = simhash(words, some).view(np.uint16).reshape(-1, SIMHASH_BLOCKS).astype(np.uint64)
     return np.column_stack([
         mix((blocks[:, a] << np.uint64(16) | blocks[:, b]) + np.uint64((4 * a + b) << 32)).view(np.int64)
         for a, b in combinations(range(SIMHASH_BLOCKS), 2)])
@@ -63,7 +67,17 @@ def minhash_keys(words: Words, some: np.ndarray) -> np.ndarray:
 
 
 def similar_lines(compared: DataFrame, least: float) -> DataFrame:
-    """The pairs whose edit distance is at most ``1 - least`` of the longer text's length."""
+    """The pairs whose SimHashes differ in few bits and whose edit distance is at most ``1 - least`` of the longer text."""
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = []
+            for side in ("text_a", "text_b"):
+                words = hash_words(*text_bytes(batch[side]), loose=True)
+                hashes.append(simhash(words, np.arange(batch.num_rows)))
+            yield batch.filter(pa.array(np.bitwise_count(hashes[0] ^ hashes[1]) <= SIMHASH_BLOCKS - 2))
+
+    compared = compared.mapInArrow(close, "a bigint, b bigint, text_a string, text_b string")
     longer = F.greatest(F.length("text_a"), F.length("text_b"))
     compared = compared.withColumn("_most", F.floor(longer * (1 - least)).cast("int"))
     return compared.where("levenshtein(text_a, text_b, _most) >= 0").select("a", "b")
@@ -91,8 +105,8 @@ def drop_repeats(docs: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndar
     def sign(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         *_, words, some = lines(batch["text"])
         ids, first = np.unique(line_ids(words)[some], return_index=True)
-        order = np.sort(first)
-        return line_ids(words)[some[order]], keys_of(words, some[order])
+        order = np.argsort(first)
+        return ids[order], keys_of(words, some[first[order]])
 
     def with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):

@@ -24,7 +24,7 @@ from feedline.llm.shingles import HASH_BASE, BYTE_HASHES, mix, powers, text_byte
 from feedline.llm.tables import read_documents
 from feedline.llm.workers import BATCH_BYTES, bounded
 
-ANCHOR_BYTES = 64
+ANCHOR_BYTES = 32
 PLACE_BITS = np.uint64(32)
 
 
@@ -67,8 +67,8 @@ def repeated_starts(rows: list[bytes], before: np.ndarray, length: int) -> np.nd
     sizes = np.fromiter(map(len, rows), np.int64, len(rows))
     columns = int((shift + sizes).max())
     symbols = np.zeros((columns, len(rows)), np.uint8)
-    inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    symbols[np.repeat(shift, sizes) + inside, np.repeat(np.arange(len(rows)), sizes)] = np.frombuffer(b"".join(rows), np.uint8)
+    for row, part in enumerate(rows):
+        symbols[shift[row]:shift[row] + sizes[row], row] = np.frombuffer(part, np.uint8)
     order = np.arange(len(rows))
     shared = np.full(len(rows) + 1, 0, np.int32)  # with the row before in order; the last entry is a sentinel
     found = np.zeros((max(0, columns - length + 1), len(rows)), bool)
@@ -90,7 +90,7 @@ def repeated_starts(rows: list[bytes], before: np.ndarray, length: int) -> np.nd
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """``text_id, copies, spans`` of the texts with repeats: byte spans ``start, stop``, possibly overlapping.
 
-    ``docs`` has ``text_id, text``; rows of one ``text_id`` are copies, whose
+    ``docs`` has ``text_id, row_id, text``; rows of one ``text_id`` are copies, whose
     whole text is a repeat if it has ``length`` bytes.  Such texts have
     ``copies`` above 1.
     """
@@ -120,48 +120,58 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
                 names=["key", "text_id", "start", "before", "part"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by key; those of one key are compared together, small keys many at a time."""
-        held: list[pa.RecordBatch] = []
+        """Rows come sorted by key; those of one key are compared together, small keys many at a time.
+
+        Equal parts are held once, so a group of copies takes a few numbers per row.
+        """
+        parts: dict[tuple[int, bytes], int] = {}
+        owners, texts, starts, held, last = [], [], [], 0, None
 
         def spans() -> pa.RecordBatch:
-            table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            before = table["before"].to_numpy()
-            found = repeated_starts(table["part"].to_pylist(), before, length)
+            befores = np.fromiter((before for before, _ in parts), np.int64, len(parts))
+            found = repeated_starts([part for _, part in parts], befores, length)
+            shift = int(befores.max()) - befores
+            copied = np.bincount(owners, minlength=len(parts)) > 1
+            for i, (_, part) in enumerate(parts):
+                if copied[i]:
+                    found[shift[i]:shift[i] + len(part) - length + 1, i] = True
             row, column = np.nonzero(found.T)
             new = np.flatnonzero(np.append(True, (np.diff(row) > 0) | (np.diff(column) > 1))[:len(row)])
             end = np.append(new[1:], len(row)) - 1 if len(new) else new
-            left = table["start"].to_numpy()[row[new]] - (int(before.max()) - before[row[new]])
+            # Runs of each different part, then of each place that has it.
+            runs = np.bincount(row[new], minlength=len(parts))
+            owner = np.array(owners)
+            place = np.repeat(np.arange(len(owner)), runs[owner])
+            within = np.arange(len(place)) - np.repeat(np.cumsum(runs[owner]) - runs[owner], runs[owner])
+            run = (np.cumsum(runs) - runs)[owner[place]] + within
+            left = np.array(starts)[place] - shift[owner[place]]
             return pa.RecordBatch.from_arrays(
-                [table["text_id"].take(pa.array(row[new])), pa.array(left + column[new]), pa.array(left + column[end] + length)],
+                [pa.array(np.array(texts)[place]), pa.array(left + column[new][run]), pa.array(left + column[end][run] + length)],
                 names=["text_id", "start", "stop"])
 
         for batch in batches:
-            keys = batch["key"].to_numpy()
-            # The last key of a batch may go on in the next one.
-            cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            if held and cut:
-                held.append(batch.slice(0, cut))
-                if sum(x.nbytes for x in held) >= BATCH_BYTES:
+            for key, text, start, before, part in zip(*(column.to_pylist() for column in batch.columns)):
+                if key != last and held >= BATCH_BYTES:
                     yield spans()
-                    held.clear()
-                held.append(batch.slice(cut))
-            elif held and len(keys) and held[-1]["key"][-1].as_py() != keys[0] and sum(x.nbytes for x in held) >= BATCH_BYTES:
-                yield spans()
-                held[:] = [batch]
-            else:
-                held.append(batch)
-        held[:] = [x for x in held if x.num_rows]
-        if held:
+                    parts, owners, texts, starts, held = {}, [], [], [], 0
+                last = key
+                owner = parts.setdefault((before, part), len(parts))
+                held += len(part) if owner == len(parts) - 1 else 24
+                owners.append(owner)
+                texts.append(text)
+                starts.append(start)
+        if parts:
             yield spans()
 
-    # A copy's anchors are its text's: one place per text is enough.
-    place = F.struct("text_id", "at")
     found = docs.select("text_id", "text").mapInArrow(find, "key bigint, text_id bigint, at bigint")
+    place = F.xxhash64("text_id", "at")
     repeated = found.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high")
     places = found.join(repeated.select("key"), "key", "left_semi").groupBy("text_id").agg(F.collect_set("at").alias("places"))
-    copies = docs.groupBy("text_id").agg(F.count(F.lit(1)).alias("copies"), F.min("row_id").alias("row_id"))
-    wanted = copies.join(places, "text_id")
-    parts = docs.join(wanted.select("text_id", "row_id", "places"), ["text_id", "row_id"]).select(
+    row = F.coalesce("row_id", F.lit((1 << 63) - 1))
+    copies = docs.groupBy("text_id").agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("first_row"))
+    # One copy speaks for all.  No equality here: the texts are then dealt out by text_id alone, as in cut_repeats,
+    # and Spark shuffles them once for both joins.
+    parts = docs.join(copies.join(places, "text_id"), "text_id").where(row <= F.col("first_row")).select(
         "text_id", "text", "places").mapInArrow(gather, "key bigint, text_id bigint, start bigint, before bigint, part binary")
     spans = parts.repartition("key").sortWithinPartitions("key").mapInArrow(
         compare, "text_id bigint, start bigint, stop bigint")
@@ -177,21 +187,19 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     input, so no occurrence is spared.  A null text counts as empty.  Columns
     of these names are replaced.
     """
-    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    keyed = docs.withColumn("_text", F.coalesce("text", F.lit(""))).withColumn("_text_id", F.xxhash64("_text"))
-    repeats = repeated_spans(
-        keyed.select(F.col("_text_id").alias("text_id"), F.col("_text").alias("text"), F.col("doc_id").alias("row_id")), length)
-    joined = keyed.join(repeats.withColumnRenamed("text_id", "_text_id"), "_text_id", "left")
+    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "text_id", "row_id")
+    keyed = docs.withColumn("text_id", F.xxhash64(F.coalesce("text", F.lit("")))).withColumn("row_id", F.col("doc_id"))
+    joined = keyed.join(repeated_spans(keyed, length), "text_id", "left")
     columns = docs.columns
-    size = F.octet_length("_text")
+    size = F.octet_length("text")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), size.cast("long").alias("stop")))
     spans = F.when((F.col("copies") > 1) & (size >= length), whole).otherwise(
         F.coalesce(F.array_sort("spans"), F.array().cast("array<struct<start:bigint,stop:bigint>>")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "_text"):
+        for batch in bounded(batches, "text"):
             kept, counts = [], []
-            for text, spans in zip(batch["_text"].cast(pa.binary()).to_pylist(), batch["_spans"].to_pylist()):
+            for text, spans in zip(batch["text"].fill_null("").cast(pa.binary()).to_pylist(), batch["_spans"].to_pylist()):
                 parts, end, merged = [], 0, 0
                 for span in spans:
                     if span["start"] > end or not merged:
@@ -206,7 +214,7 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 names=[*columns, "kept", "n_bytes", "n_removed", "n_spans"])
 
     schema = ", ".join(f"`{c}` {kind}" for c, kind in docs.dtypes)
-    return joined.select(*columns, "_text", spans.alias("_spans")).mapInArrow(
+    return joined.select(*columns, spans.alias("_spans")).mapInArrow(
         cut, f"{schema}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
 
 

@@ -7,6 +7,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from feedline.llm.workers import BATCH_BYTES, worker_state
+
 SHINGLE_WORDS = 5
 
 HASH_BASE = 0x9E3779B97F4A7C15
@@ -34,9 +36,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def powers(n: int, base: int = HASH_BASE) -> np.ndarray:
     """``base ** 0`` to ``base ** (n - 1)``, modulo 2 ** 64."""
-    result = np.full(n, base, np.uint64)
-    result[:1] = 1
-    return np.cumprod(result)
+    known = worker_state("powers", dict)
+    if len(known.get(base, "")) < n:
+        result = np.full(max(n, BATCH_BYTES + 2), base, np.uint64)
+        result[0] = 1
+        known[base] = np.cumprod(result)
+    return known[base][:n]
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

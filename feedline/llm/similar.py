@@ -24,8 +24,12 @@ def candidate_pairs(keys: DataFrame) -> DataFrame:
     Within the items of one key, each is paired with the smallest and the
     largest, so the pairs grow with the items and not with their square; as an
     item has many keys, it meets others there.  The two ends of a key are found
-    by a grouping with map-side combining.
+    by a grouping with map-side combining.  The keys are stored first, as they
+    are read twice and may be costly to make.
     """
+    stored = new_work_dir(keys.sparkSession, "keys")
+    keys.write.parquet(stored)
+    keys = keys.sparkSession.read.schema("id bigint, key bigint").parquet(stored)
     ends = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     met = keys.join(ends, "key").select("id", F.explode(F.array("low", "high")).alias("end")).where("id <> end")
     return met.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
