@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm.shingles import Words, band_keys, hash_words, line_starts, mix, powers, shingles, text_bytes
+from feedline.llm.shingles import Words, band_keys, distinct, hash_words, line_starts, mix, powers, shingles, text_bytes
 from feedline.llm.similar import candidate_pairs, connected_components, item_keys, similar_shingles, with_texts
 from feedline.llm.tables import read_documents
 from feedline.llm.workers import bounded
@@ -34,9 +34,14 @@ def line_ids(words: Words) -> np.ndarray:
 
 
 def simhash(words: Words, some: np.ndarray) -> np.ndarray:
-    """The 64-bit SimHash of the items ``some``, which have words: the majority of their words' hashes, bit by bit."""
+    """The 64-bit SimHash of the items ``some``, which have words: the majority of their words' hashes, bit by bit.
+
+    Each different word counts once.  Otherwise the frequent words of a
+    language would make all of its long lines look alike.
+    """
     if not len(some):
         return np.zeros(0, np.uint64)
+    words, _ = distinct(words)
     counts = np.bincount(words.items, minlength=words.n_items)
     picked = np.isin(words.items, some)
     bits = np.unpackbits(words.hashes[picked].view(np.uint8).reshape(-1, 8), axis=1)
