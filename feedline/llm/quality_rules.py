@@ -66,7 +66,7 @@ def text_measures(df: DataFrame, text: str = "text") -> DataFrame:
     windows = F.transform(F.slice("_words", 1, F.greatest(size - 2, F.lit(0))), lambda word, i: F.xxhash64(
         word, F.get("_words", i + 1), F.get("_words", i + 2)))
     df = df.withColumn("_windows", windows)
-    return df.withColumns({
+    measures = {
         "n_words": size.cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": F.regexp_count(body, F.lit(SYMBOLS)).cast("long"),
@@ -75,7 +75,12 @@ def text_measures(df: DataFrame, text: str = "text") -> DataFrame:
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": F.when(F.size(F.array_distinct("_windows")) == F.size("_windows"), 0)
         .otherwise(_covered_by_repeats(F.col("_windows"))).cast("long"),
-    }).drop("_words", "_lines", "_windows")
+    }
+    # A generator of one row: filters on a measure stay above it. Below, Spark would
+    # put the measures' whole expressions into the filter and split the text for every word.
+    row = F.inline(F.array(F.struct(*[value.alias(name) for name, value in measures.items()])))
+    others = [c for c in df.columns if c not in measures]
+    return df.select(*others, row).drop("_words", "_lines", "_windows")
 
 
 def _covered_by_repeats(windows: Column) -> Column:
