@@ -57,7 +57,7 @@ def stream_table_name(prefix, name, object_name) -> Column:
 def _latin_folding() -> tuple[str, str]:
     """Latin letters with diacritics and their base letters, from Unicode decomposition."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
@@ -65,7 +65,9 @@ def _latin_folding() -> tuple[str, str]:
             dst.append(base)
     # Letters whose diacritic is a stroke have no decomposition.
     strokes_from, strokes_to = "ØøĐđŁłĦħŦŧƀƗɨ", "OoDdLlHhTtbIi"
-    return "".join(src) + strokes_from, "".join(dst) + strokes_to
+    # Combining marks have no counterpart, so translate() drops them.
+    marks = "".join(map(chr, range(0x0300, 0x0370)))
+    return "".join(src) + strokes_from + marks, "".join(dst) + strokes_to
 
 
 _FOLD_FROM, _FOLD_TO = _latin_folding()
@@ -90,7 +92,7 @@ def workspace_slug(name) -> Column:
 
 # ------------------------------------------------------------------- links
 
-_ORIGIN = r"^([A-Za-z][A-Za-z0-9+.\-]*)://(?:[^@/?#]*@)?([^/?#]*)"
+_ORIGIN = r"^([A-Za-z][A-Za-z0-9+.\-]*)://(?:[^/?#]*@)?([^/?#]*)"
 
 
 def url_origin(url) -> Column:

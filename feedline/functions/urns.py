@@ -53,9 +53,9 @@ def tag_urn(tag) -> Column:
 
 # A URN part: non-empty, without ',', '(' or ')'.
 _PART = r"([^,()]+)"
-FLOW_PATTERN = rf"^urn:li:dataFlow:\({_PART},{_PART},{_PART}\)$"
-JOB_PATTERN = rf"^urn:li:dataJob:\(urn:li:dataFlow:\({_PART},{_PART},{_PART}\),{_PART}\)$"
-DATASET_PATTERN = rf"^urn:li:dataset:\(urn:li:dataPlatform:{_PART},{_PART},{_PART}\)$"
+FLOW_PATTERN = rf"^urn:li:dataFlow:\({_PART},{_PART},{_PART}\)\z"
+JOB_PATTERN = rf"^urn:li:dataJob:\(urn:li:dataFlow:\({_PART},{_PART},{_PART}\),{_PART}\)\z"
+DATASET_PATTERN = rf"^urn:li:dataset:\(urn:li:dataPlatform:{_PART},{_PART},{_PART}\)\z"
 
 
 def parse_urn(urn) -> Column:

@@ -68,7 +68,7 @@ def node_columns(nodes: DataFrame) -> DataFrame:
 
 def enabled_nodes(nodes: DataFrame, kinds: list[str] | None = None) -> DataFrame:
     """Nodes whose kind is enabled for cataloguing (all five kinds by default)."""
-    return nodes.filter(F.col("resource_type").isin(kinds or ALL_KINDS))
+    return nodes.filter(F.col("resource_type").isin(ALL_KINDS if kinds is None else kinds))
 
 
 def source_urls(nodes: DataFrame, repo: str = DEFAULT_REPO, branch: str = "master", subdir: str = "dbt/") -> DataFrame:

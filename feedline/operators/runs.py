@@ -26,7 +26,8 @@ def filter_run_events(events: DataFrame, capture: bool = True, dag_pattern: str
     if not capture:
         return events.filter(F.lit(False))
     d = F.col("dag_id")
-    return events.filter(d.isNotNull() & (d != "") & d.rlike(f"^(?:{dag_pattern})$"))
+    present = events.filter(d.isNotNull() & (d != ""))
+    return present if dag_pattern == ".*" else present.filter(d.rlike(rf"\A(?:{dag_pattern})\z"))
 
 
 def rejected_run_events(events: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def read_table_stream(
     its parent folder for files of that name.
     """
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(TABLES[name])
+    # A file counts as new whenever it was last modified; by default a week-old one would be skipped.
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_dir(spark, path):
