@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm.shingles import Words, band_keys, distinct, hash_words, line_starts, mix, powers, shingles, text_bytes
-from feedline.llm.similar import candidate_pairs, connected_components, item_keys, similar_shingles, with_texts
+from feedline.llm.similar import candidate_pairs, connected_components, similar_shingles, stored, with_texts
 from feedline.llm.tables import read_documents
 from feedline.llm.workers import bounded
 
@@ -51,11 +51,8 @@ def simhash(words: Words, some: np.ndarray) -> np.ndarray:
 
 
 def simhash_keys(words: Words, some: np.ndarray) -> np.ndarray:
-    """Keys of the items ``some``: every two of the blocks of their SimHash."""
-    blocks = simhash(words, some).view(np.uint16).reshape(-1, SIMHASH_BLOCKS).astype(np.uint64)
-    return np.column_stack([
-        mix((blocks[:, a] << np.uint64(16) | blocks[:, b]) + np.uint64((4 * a + b) << 32)).view(np.int64)
-        for a, b in combinations(range(SIMHASH_BLOCKS), 2)])
+    """The SimHash of each of the items ``some``, as their one key."""
+    return simhash(words, some).view(np.int64).reshape(-1, 1)
 
 
 def minhash_keys(words: Words, some: np.ndarray) -> np.ndarray:
@@ -71,68 +68,70 @@ def minhash_keys(words: Words, some: np.ndarray) -> np.ndarray:
     return band_keys(signatures, BAND_ROWS)
 
 
-def similar_lines(compared: DataFrame, least: float) -> DataFrame:
-    """The pairs whose SimHashes differ in few bits and whose edit distance is at most ``1 - least`` of the longer text."""
+def simhash_pairs(hashes: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of lines to compare, from rows ``id, key`` whose key is a SimHash: few of its bits differ.
+
+    Different SimHashes meet under every two of their blocks.  The lines of one SimHash are then
+    compared with the smallest and the largest id that has the same or a close one.
+    """
+    ends = stored(hashes.groupBy(F.col("key").alias("hash")).agg(F.min("id").alias("low"), F.max("id").alias("high")), "hashes")
+    masks = [(0xFFFF << 16 * a) | (0xFFFF << 16 * b) for a, b in combinations(range(SIMHASH_BLOCKS), 2)]
+    blocks = F.array(*[F.xxhash64(F.lit(i), F.col("hash").bitwiseAND(F.lit(mask - (mask >> 63 << 64)).cast("long")))
+                       for i, mask in enumerate(masks)])
+    close = candidate_pairs(ends.select(F.col("hash").alias("id"), F.explode(blocks).alias("key")),
+                            F.bit_count(F.col("id").bitwiseXOR(F.col("end"))) <= SIMHASH_BLOCKS - 2)
+    close = stored(close, "close")
+    near = close.union(close.select("b", "a")).join(ends.withColumnRenamed("hash", "b"), "b").select(
+        F.col("a").alias("key"), "low", "high")
+    near = near.union(ends.where("low < high").select("hash", "low", "high"))
+    met = hashes.join(near, "key").select("id", F.explode(F.array("low", "high")).alias("end")).where("id <> end")
+    return met.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
 
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = []
-            for side in ("text_a", "text_b"):
-                words = hash_words(*text_bytes(batch[side]), loose=True)
-                hashes.append(simhash(words, np.arange(batch.num_rows)))
-            yield batch.filter(pa.array(np.bitwise_count(hashes[0] ^ hashes[1]) <= SIMHASH_BLOCKS - 2))
 
-    compared = compared.mapInArrow(close, "a bigint, b bigint, text_a string, text_b string")
+def similar_lines(compared: DataFrame, least: float) -> DataFrame:
+    """The pairs whose edit distance is at most ``1 - least`` of the longer text."""
     longer = F.greatest(F.length("text_a"), F.length("text_b"))
     compared = compared.withColumn("_most", F.floor(longer * (1 - least)).cast("int"))
     return compared.where("levenshtein(text_a, text_b, _most) >= 0").select("a", "b")
 
 
 def drop_repeats(docs: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndarray],
-                 verify: Callable[[DataFrame], DataFrame], least_words: int, loose: bool) -> DataFrame:
+                 pairs_of: Callable[[DataFrame], DataFrame], verify: Callable[[DataFrame], DataFrame],
+                 least_words: int, loose: bool) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, in order of ``doc_id`` and line.
 
-    ``keys_of`` gives candidate keys, ``verify`` keeps the pairs that are
-    alike.  Lines under ``least_words`` words stay.  Adds ``n_lines`` and
-    ``n_removed``.  Rows equal in id and text are treated alike; a null text
-    stays null.
+    ``keys_of`` gives the keys of lines, ``pairs_of`` the candidates among
+    rows ``id, key``, and ``verify`` keeps the pairs that are alike.  Lines
+    under ``least_words`` words stay.  Adds ``n_lines`` and ``n_removed``.
+    Rows equal in id and text are treated alike; a null text stays null.
     """
     docs = docs.withColumn("_text_id", F.xxhash64("text"))
-    texts = docs.where("text is not null").select("doc_id", "_text_id", "text")
-
-    def lines(column: pa.Array) -> tuple:
-        data, offsets = text_bytes(column)
-        starts, rows, numbers = line_starts(data, offsets)
-        words = hash_words(data, starts, loose)
-        some = np.flatnonzero(np.bincount(words.items, minlength=words.n_items) >= least_words)
-        return data, starts, rows, numbers, words, some
-
-    def sign(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        *_, words, some = lines(batch["text"])
-        ids, first = np.unique(line_ids(words)[some], return_index=True)
-        order = np.argsort(first)
-        return ids[order], keys_of(words, some[first[order]])
-
-    def with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
-            data, starts, _, _, words, some = lines(batch["text"])
-            whole = data.tobytes()
-            found = [whole[starts[i]:starts[i + 1]].decode().removesuffix("\n") for i in some]
-            yield pa.RecordBatch.from_arrays([pa.array(line_ids(words)[some]), pa.array(found, pa.string())], names=["id", "text"])
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every line; the first of equal lines in a batch also has its text and keys."""
         for batch in bounded(batches, "text"):
-            _, _, rows, numbers, words, some = lines(batch["text"])
-            row = pa.array(rows[some])
+            data, offsets = text_bytes(batch["text"])
+            starts, rows, numbers = line_starts(data, offsets)
+            words = hash_words(data, starts, loose)
+            some = np.flatnonzero(np.bincount(words.items, minlength=words.n_items) >= least_words)
+            ids, row = line_ids(words)[some], pa.array(rows[some])
+            new = np.zeros(len(some), bool)
+            new[np.unique(ids, return_index=True)[1]] = True
+            keys = keys_of(words, some[new])
+            ends = np.append(0, np.cumsum(new * keys.shape[1])).astype(np.int32)
+            texts = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+            texts = pa.compute.utf8_rtrim(texts.take(pa.array(some, mask=~new)), "\n").cast(pa.string())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(line_ids(words)[some]), batch["doc_id"].take(row), batch["_text_id"].take(row), pa.array(numbers[some])],
-                names=["id", "doc_id", "_text_id", "line"])
-
-    candidates = candidate_pairs(item_keys(texts.select("text"), sign))
-    compared = with_texts(candidates, texts.select("text").mapInArrow(with_text, "id bigint, text string"))
+                [pa.array(ids), batch["doc_id"].take(row), batch["_text_id"].take(row), pa.array(numbers[some]), texts,
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel()))],
+                names=["id", "doc_id", "_text_id", "line", "text", "keys"])
+
+    lines = stored(docs.where("text is not null").select("doc_id", "_text_id", "text").mapInArrow(
+        sign, "id bigint, doc_id bigint, _text_id bigint, line bigint, text string, keys array<bigint>"), "lines")
+    candidates = pairs_of(lines.select("id", F.explode("keys").alias("key")))
+    compared = with_texts(candidates, lines.where("text is not null").select("id", "text"))
     roots = connected_components(verify(compared))
-    found = texts.mapInArrow(places, "id bigint, doc_id bigint, _text_id bigint, line bigint")
-    found = found.join(roots, "id", "left").select(
+    found = lines.join(roots, "id", "left").select(
         F.coalesce("root", "id").alias("root"), F.struct("doc_id", "_text_id", "line").alias("place"))
     first = found.groupBy("root").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last")
     removed = found.join(first.select("root", "first"), "root").where("place <> first").select("place.*").groupBy(
@@ -154,12 +153,12 @@ def drop_repeats(docs: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndar
 
 def drop_fuzzy_lines(docs: DataFrame, least: float = 0.9) -> DataFrame:
     """``docs`` without repeated lines of three words or more, alike up to case, digits, punctuation and small edits."""
-    return drop_repeats(docs, simhash_keys, lambda pairs: similar_lines(pairs, least), 3, loose=True)
+    return drop_repeats(docs, simhash_keys, simhash_pairs, lambda pairs: similar_lines(pairs, least), 3, loose=True)
 
 
 def drop_repeated_paragraphs(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``docs`` without repeated paragraphs (lines of 20 words or more) whose shingle sets have similarity ``least``."""
-    return drop_repeats(docs, minhash_keys, lambda pairs: similar_shingles(pairs, least), 20, loose=False)
+    return drop_repeats(docs, minhash_keys, candidate_pairs, lambda pairs: similar_shingles(pairs, least), 20, loose=False)
 
 
 def documents_without_fuzzy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

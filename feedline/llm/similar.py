@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedline.llm.shingles import jaccard
@@ -18,32 +18,34 @@ from feedline.llm.workers import bounded
 from feedline.session import cut_lineage, new_work_dir
 
 
-def candidate_pairs(keys: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of items to compare, from rows ``id, key``.
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared work folder and read again, for what is costly to make and read more than once."""
+    folder = new_work_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def candidate_pairs(keys: DataFrame, close: Column | None = None) -> DataFrame:
+    """Pairs ``a < b`` of items to compare, from rows ``id, key``, which are read twice.
 
     Within the items of one key, each is paired with the smallest and the
     largest, so the pairs grow with the items and not with their square; as an
     item has many keys, it meets others there.  The two ends of a key are found
-    by a grouping with map-side combining.  The keys are stored first, as they
-    are read twice and may be costly to make.
+    by a grouping with map-side combining.  ``close`` may test the columns
+    ``id`` and ``end`` of a pair.
     """
-    stored = new_work_dir(keys.sparkSession, "keys")
-    keys.write.parquet(stored)
-    keys = keys.sparkSession.read.schema("id bigint, key bigint").parquet(stored)
     ends = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     met = keys.join(ends, "key").select("id", F.explode(F.array("low", "high")).alias("end")).where("id <> end")
+    if close is not None:
+        met = met.where(close)
     return met.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
 
 
 def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``a, b, text_a, text_b``: the pairs with one text ``id, text`` for each side."""
-    spark = pairs.sparkSession
-    stored, involved = new_work_dir(spark, "pairs"), new_work_dir(spark, "compared")
-    pairs.write.parquet(stored)
-    pairs = spark.read.schema("a bigint, b bigint").parquet(stored)
+    pairs = stored(pairs, "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts.join(ids, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text")).write.parquet(involved)
-    texts = spark.read.schema("id bigint, text string").parquet(involved)
+    texts = stored(texts.join(ids, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text")), "compared")
     return pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a").join(
         texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b").select("a", "b", "text_a", "text_b")
 
