@@ -22,19 +22,27 @@ def last_token(name, sep: str = "-") -> Column:
     return F.substring_index(col_(name), sep, -1)
 
 
+def is_json_object(text) -> Column:
+    """Whether the whole text is one well-formed JSON object, of any size; false for null.
+
+    JSON functions stop at the end of the first value.  Here the text is the
+    first element of an array whose second is a hash of the text, so anything
+    after the object would make the array another one.
+    """
+    text = col_(text)
+    mark = F.xxhash64(text).cast("string")
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>",
+                        {"maxStringLen": "2147483647", "allowSingleQuotes": "false"})
+    return F.coalesce(text.rlike(r"^\s*\{") & (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark), F.lit(False))
+
+
 def json_object(text) -> Column:
-    """The text parsed as a variant when it is a well-formed JSON object, else null.
+    """The text parsed as a variant when it is a JSON object, else null.
 
-    ``try_parse_json`` stops at the end of the first value, so a document
-    with trailing text is caught by requiring the text to end with ``}``.
+    Objects that repeat a key or exceed the size of a variant are null too.
     """
     text = col_(text)
-    parsed = F.try_parse_json(text)
-    return F.when(
-        F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT"))
-        & text.rlike(r"\}\s*$"),
-        parsed,
-    )
+    return F.when(is_json_object(text), F.try_parse_json(text))
 
 
 def json_type(variant, path: str) -> Column:

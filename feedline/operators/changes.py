@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from feedline.functions.text import is_json_object
 from feedline.operators.ordering import with_sequence
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -139,7 +140,7 @@ def aspect_lineage_edges(aspects: DataFrame, keep: list[str] | None = None) -> D
     handled in one projection, so the input is computed once.
     """
     keep = keep or []
-    p = F.from_json("payload", LINEAGE_PAYLOAD, {"mode": "PERMISSIVE"})
+    p = F.when(is_json_object("payload"), F.from_json("payload", LINEAGE_PAYLOAD))
     urn = F.col("entity_urn")
     edges = (
         F.when(F.col("aspect") == "upstreamLineage",

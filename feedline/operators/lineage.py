@@ -85,21 +85,21 @@ def column_lineage(nodes: DataFrame) -> DataFrame:
     mapping from that source's raw columns; one that depends on article
     nodes gets same-name edges from each of them.
     """
-    rel = with_relations(nodes).filter(F.col("urn").isNotNull())
+    rel = with_relations(nodes)
     names = F.array_sort(F.transform("columns", lambda c: c["name"]))
     rel = rel.withColumn("is_article", names == F.array_sort(F.array(*[F.lit(c) for c in ARTICLE_COLUMNS])))
-    articles = rel.filter("is_article").select("node_id", F.col("urn").alias("dst_urn"), F.explode(F.array_distinct("depends_on")).alias("dep_id"))
+    articles = rel.filter("is_article and urn is not null").select("node_id", F.col("urn").alias("dst_urn"), F.explode(F.array_distinct("depends_on")).alias("dep_id"))
     deps = rel.select(F.col("node_id").alias("dep_id"), F.col("urn").alias("src_urn"), "resource_type", "is_article")
     j = articles.join(deps, "dep_id")
 
     sources = j.filter(F.col("resource_type") == "source")
-    one_source = sources.groupBy("node_id").agg(F.count(F.lit(1)).alias("n"), F.first("src_urn").alias("src_urn"), F.first("dst_urn").alias("dst_urn")).filter("n = 1")
+    one_source = sources.groupBy("node_id").agg(F.count(F.lit(1)).alias("n"), F.first("src_urn").alias("src_urn"), F.first("dst_urn").alias("dst_urn")).filter("n = 1 and src_urn is not null")
     mapping = F.array(*[F.struct(F.lit(src).alias("s"), F.lit(dst).alias("d")) for dst, src in STAGING_COLUMN_SOURCES])
     from_source = one_source.select("src_urn", "dst_urn", F.explode(mapping).alias("m")).select(
         "src_urn", F.col("m.s").alias("src_column"), "dst_urn", F.col("m.d").alias("dst_column")
     )
     same = F.array(*[F.lit(c) for c in ARTICLE_COLUMNS])
-    from_articles = j.filter("is_article").select("src_urn", "dst_urn", F.explode(same).alias("c")).select(
+    from_articles = j.filter("is_article and src_urn is not null").select("src_urn", "dst_urn", F.explode(same).alias("c")).select(
         "src_urn", F.col("c").alias("src_column"), "dst_urn", F.col("c").alias("dst_column")
     )
     return from_source.unionByName(from_articles).distinct()

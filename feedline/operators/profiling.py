@@ -36,7 +36,10 @@ def profile(df: DataFrame, columns: list[str], exact: bool = True, rsd: float =
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),
     )
-    return out.select("column_name", "row_count", "null_count", out.columns[3], "min_value", "max_value")
+    # Every column has its row, also in an empty table.
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    counts = ["row_count", "null_count", out.columns[3]]
+    return names.join(out, "column_name", "left").fillna(0, counts).select("column_name", *counts, "min_value", "max_value")
 
 
 def distinct_runs(results: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ so loading one feed never drops another feed's table; append adds files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +29,10 @@ def parsed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rss.feed_items(parsed)
 
 
-def routed_items(parsed: DataFrame, fetches: DataFrame) -> DataFrame:
+def routed_items(parsed: DataFrame) -> DataFrame:
     """Items with their feed and the raw table the feed loads into."""
-    feeds = fetches.select("fetch_id", "feed_name")
-    return rss.feed_items(parsed).join(feeds, "fetch_id").withColumn("raw_table", raw_table("feed_name")).select(*ITEM_COLUMNS)
+    items = parsed.filter(F.col("reject_reason").isNull())
+    return items.withColumn("raw_table", raw_table("feed_name")).select(*ITEM_COLUMNS)
 
 
 LOAD_MODES = ("overwrite", "append")
@@ -44,7 +46,8 @@ def _check_mode(mode: str) -> None:
 def load_raw(items: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write items partitioned by ``raw_table``; overwrite touches only the partitions loaded."""
     _check_mode(mode)
-    (items.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    # Files of even size: tasks get whole raw tables or parts of a large one.
+    (items.hint("rebalance", F.col("raw_table")).write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("raw_table").parquet(path))
 
 
@@ -52,17 +55,19 @@ def ingest_feeds(spark: SparkSession, fetches_path: str, out_dir: str, mode: str
     """Parse, route and load fetched feeds; rejected documents go to ``<out_dir>/rejected``.
 
     Parsing runs once: the parsed documents are persisted for the two
-    writes (items and rejects).
+    writes (items and rejects).  Every load keeps its own rejects, in a
+    folder ``load=<id>``.
     """
     _check_mode(mode)
     fetches = spark.read.schema(FEED_FETCHES).parquet(fetches_path)
     parsed = rss.parse_fetches(fetches).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rss.rejected_documents(parsed).write.mode(mode).parquet(f"{out_dir}/rejected")
-        load_raw(routed_items(parsed, fetches), f"{out_dir}/raw", mode)
+        rss.rejected_documents(parsed).write.parquet(f"{out_dir}/rejected/load={uuid.uuid4().hex}")
+        items = routed_items(parsed)
+        load_raw(items, f"{out_dir}/raw", mode)
     finally:
         parsed.unpersist()
-    return spark.read.parquet(f"{out_dir}/raw").select(*ITEM_COLUMNS)
+    return spark.read.schema(items.schema).parquet(f"{out_dir}/raw").select(*ITEM_COLUMNS)
 
 
 def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

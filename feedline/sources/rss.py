@@ -34,7 +34,7 @@ BOM = "﻿"
 ITEM_FIELDS = ["guid", "title", "author", "link", "published", "comments", "description"]
 
 PARSED = StructType(
-    [StructField("fetch_id", LongType()), StructField("item_index", IntegerType())]
+    [StructField("fetch_id", LongType()), StructField("feed_name", StringType()), StructField("item_index", IntegerType())]
     + [StructField(f, StringType()) for f in ITEM_FIELDS]
     + [StructField("categories", ArrayType(StringType())), StructField("reject_reason", StringType())]
 )
@@ -89,8 +89,12 @@ def _reject(out: dict, fetch_id: int, reason: str) -> None:
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = {f.name: [] for f in PARSED.fields}
-        for fetch_id, body in zip(batch["fetch_id"], batch["body"]):
-            _parse_document(int(fetch_id), body, out)
+        for fetch_id, feed, body, reason in zip(batch["fetch_id"], batch["feed_name"], batch["body"], batch["reason"]):
+            if isinstance(reason, str):
+                _reject(out, int(fetch_id), reason)
+            else:
+                _parse_document(int(fetch_id), body, out)
+            out["feed_name"] += [feed] * (len(out["fetch_id"]) - len(out["feed_name"]))
         yield pd.DataFrame(out, columns=[f.name for f in PARSED.fields]).astype(
             {"item_index": "Int32", "fetch_id": "int64"}
         )
@@ -101,26 +105,20 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
 
     Rows with a null ``reject_reason`` are items; the others carry the
     ``fetch_id`` and reason of a rejected document.  Documents that were not
-    fetched (status other than 200, or no body) are rejected in Spark without
-    parsing.
+    fetched (status other than 200, or no body) are rejected without parsing,
+    in the same scan.
     """
-    fetched = (F.col("http_status") == 200) & F.col("body").isNotNull()
-    parsed = fetches.filter(fetched).select("fetch_id", "body").mapInPandas(_parse_batches, PARSED)
-    skipped = fetches.filter(~F.coalesce(fetched, F.lit(False))).select(
-        "fetch_id",
-        F.lit(None).cast("int").alias("item_index"),
-        *[F.lit(None).cast("string").alias(f) for f in ITEM_FIELDS],
-        F.lit(None).cast("array<string>").alias("categories"),
-        F.when(F.col("body").isNull(), F.concat(F.lit("no body, http status "), F.col("http_status").cast("string")))
-        .otherwise(F.concat(F.lit("http status "), F.col("http_status").cast("string")))
-        .alias("reject_reason"),
-    )
-    return parsed.unionByName(skipped)
+    status, body = F.col("http_status"), F.col("body")
+    fetched = F.coalesce((status == 200) & body.isNotNull(), F.lit(False))
+    reason = F.concat(F.when(body.isNull(), "no body, ").otherwise(""), F.lit("http status "), F.coalesce(status.cast("string"), F.lit("unknown")))
+    return fetches.select(
+        "fetch_id", "feed_name", F.when(fetched, body).alias("body"), F.when(~fetched, reason).alias("reason")
+    ).mapInPandas(_parse_batches, PARSED)
 
 
 def feed_items(parsed: DataFrame) -> DataFrame:
     """Item rows of parsed documents."""
-    return parsed.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    return parsed.filter(F.col("reject_reason").isNull()).drop("reject_reason", "feed_name")
 
 
 def rejected_documents(parsed: DataFrame) -> DataFrame:

@@ -25,19 +25,20 @@ STATE_SCHEMA = (
 CURRENT_COLUMNS = ["entity_urn", "aspect", "entity_type", "payload", "emitted_at", "log_partition", "log_offset"]
 
 
-def _merge_batch(root: str):
+def _merge_batch(root: str, checkpoint: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = S.read_latest(spark, root, STATE_SCHEMA, before=batch_id)
+        writer = S.batch_writer(spark, checkpoint, batch_id)
+        previous = S.read_latest(spark, root, STATE_SCHEMA, before=writer)
         merged = newest_per_aspect(previous.unionByName(newest_per_aspect(batch)))
-        S.write_version(merged, root, batch_id)
+        S.write_version(merged, root, writer)
 
     return merge
 
 
 def start_change_apply(stream: DataFrame, checkpoint: str, snapshot_root: str, available_now: bool = True):
     """Start applying a change-log stream into versioned snapshots; returns the query."""
-    writer = stream.writeStream.foreachBatch(_merge_batch(snapshot_root)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(_merge_batch(snapshot_root, checkpoint)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -6,7 +6,7 @@ failing the query, and every micro-batch's per-run partial (earliest start,
 latest terminal event) is merged into the previous snapshot with the same
 min/max fold.  The fold ignores order and duplicates, so the final snapshot
 equals the batch result; state is the snapshot itself, one row per run.
-Run start and completion records are appended to a change log per batch.
+Start and completion records of the runs that a batch changed go to a change log.
 """
 
 from __future__ import annotations
@@ -23,29 +23,43 @@ from feedline.streaming import snapshots as S
 PARTIAL_SCHEMA = "dag_id string, run_id string, started_at timestamp, terminal struct<ts:timestamp,failed:boolean>"
 
 
-def _process(root: str, rejects: str, change_log: str, dag_pattern: str, env: str):
+RUN_RECORD = ["dag_id", "run_id", "started_at", "completed_at", "result"]
+
+
+def run_notices(now: DataFrame, before: DataFrame, env: str = "prod") -> DataFrame:
+    """Start and completion records of the runs whose record differs between two states.
+
+    Every run is an entity of its own, and its start and completion are two
+    aspects, so a reader that keeps the newest record of each has both.
+    """
+    changed = now.select(*RUN_RECORD).subtract(before.select(*RUN_RECORD))
+    flow = flow_urn("airflow", F.col("dag_id"), env)
+    start = F.struct(F.lit("dataProcessInstanceProperties").alias("aspect"), F.to_json(F.struct(
+        flow.alias("flow"), "run_id", F.lit("STARTED").alias("status"), F.col("started_at").alias("timestamp"))).alias("payload"))
+    end = F.struct(F.lit("dataProcessInstanceRunEvent").alias("aspect"), F.to_json(F.struct(
+        flow.alias("flow"), "run_id", F.lit("COMPLETE").alias("status"), "result", F.col("completed_at").alias("timestamp"))).alias("payload"))
+    notices = F.array_compact(F.array(F.when(F.col("started_at").isNotNull(), start), F.when(F.col("result").isNotNull(), end)))
+    return changed.select(
+        F.concat(F.lit("urn:li:dataProcessInstance:"), F.md5(F.to_json(F.array(flow, F.col("run_id"))))).alias("entity_urn"),
+        F.lit("dataProcessInstance").alias("entity_type"), F.lit("UPSERT").alias("change_type"), F.inline(notices))
+
+
+def _process(root: str, rejects: str, change_log: str, checkpoint: str, dag_pattern: str, env: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The batch feeds three writes; read its files once.
+        writer = S.batch_writer(spark, checkpoint, batch_id)
+        # The batch feeds two writes; read its files once.
         batch = batch.persist()
-        # Side outputs go to one folder per batch id, so a batch replayed after
+        # Side outputs go to one folder per batch, so a batch replayed after
         # a failure rewrites its own folder instead of adding copies.
-        R.rejected_run_events(batch).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
-        ev = R.dag_level(R.filter_run_events(batch, True, dag_pattern))
-        partial = R.run_partials(ev)
-        previous = S.read_latest(spark, root, PARTIAL_SCHEMA, before=batch_id)
-        S.write_version(R.merge_run_partials(previous.unionByName(partial)), root, batch_id)
-        records = R.run_records(partial).withColumn("flow_urn", flow_urn("airflow", F.col("dag_id"), env))
-        starts = records.filter(F.col("started_at").isNotNull()).select(
-            F.col("flow_urn").alias("entity_urn"), F.lit("dataProcessInstanceRunEvent").alias("aspect"),
-            F.to_json(F.struct("run_id", F.lit("STARTED").alias("status"), F.col("started_at").alias("timestamp"))).alias("payload"))
-        ends = records.filter(F.col("result").isNotNull()).select(
-            F.col("flow_urn").alias("entity_urn"), F.lit("dataProcessInstanceRunEvent").alias("aspect"),
-            F.to_json(F.struct("run_id", F.lit("COMPLETE").alias("status"), "result", F.col("completed_at").alias("timestamp"))).alias("payload"))
-        notices = starts.unionByName(ends).select(
-            "entity_urn", F.lit("dataFlow").alias("entity_type"), "aspect", F.lit("UPSERT").alias("change_type"), "payload"
-        )
-        notices.write.mode("overwrite").parquet(f"{change_log}/batch_id={batch_id}")
+        R.rejected_run_events(batch).write.mode("overwrite").parquet(f"{rejects}/batch_id={writer}")
+        partial = R.run_partials(R.dag_level(R.filter_run_events(batch, True, dag_pattern)))
+        previous = S.read_latest(spark, root, PARTIAL_SCHEMA, before=writer)
+        S.write_version(R.merge_run_partials(previous.unionByName(partial)), root, writer)
+        # From the merged state: a late event that changes nothing is not reported.
+        state = S.read_latest(spark, root, PARTIAL_SCHEMA)
+        notices = run_notices(R.run_records(state), R.run_records(previous), env)
+        notices.write.mode("overwrite").parquet(f"{change_log}/batch_id={writer}")
         batch.unpersist()
 
     return process
@@ -55,7 +69,7 @@ def start_run_listener(stream: DataFrame, checkpoint: str, out_dir: str, dag_pat
                        available_now: bool = True):
     """Start the run listener stream; returns the query."""
     writer = stream.writeStream.foreachBatch(
-        _process(f"{out_dir}/runs", f"{out_dir}/rejected", f"{out_dir}/change_log", dag_pattern, env)
+        _process(f"{out_dir}/runs", f"{out_dir}/rejected", f"{out_dir}/change_log", checkpoint, dag_pattern, env)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -100,12 +114,13 @@ def _merge_instances(partials: DataFrame) -> DataFrame:
     )
 
 
-def _process_instances(root: str, dag_pattern: str):
+def _process_instances(root: str, checkpoint: str, dag_pattern: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         partial = _instance_partials(R.filter_run_events(batch, True, dag_pattern))
-        previous = S.read_latest(spark, root, INSTANCE_SCHEMA, before=batch_id)
-        S.write_version(_merge_instances(previous.unionByName(partial)), root, batch_id)
+        writer = S.batch_writer(spark, checkpoint, batch_id)
+        previous = S.read_latest(spark, root, INSTANCE_SCHEMA, before=writer)
+        S.write_version(_merge_instances(previous.unionByName(partial)), root, writer)
 
     return process
 
@@ -119,7 +134,7 @@ def track_run_instances(spark: SparkSession, source_dir: str, checkpoint: str, o
     with the runs tracked, never with the event history of other runs.
     """
     stream = read_table_stream(spark, source_dir, "dag_run_events", max_files_per_trigger)
-    q = (stream.writeStream.foreachBatch(_process_instances(f"{out_dir}/instances", dag_pattern))
+    q = (stream.writeStream.foreachBatch(_process_instances(f"{out_dir}/instances", checkpoint, dag_pattern))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     state = S.read_latest(spark, f"{out_dir}/instances", INSTANCE_SCHEMA)

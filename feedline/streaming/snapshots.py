@@ -1,59 +1,57 @@
 """Versioned snapshots: each micro-batch writes a new version folder.
 
-A version is ``<root>/v=<batch_id>``, committed when Spark writes its
+A version is ``<root>/v=<number>.<writer>``, committed when Spark writes its
 ``_SUCCESS`` marker.  Readers take the newest committed version, so a
-snapshot being read is never overwritten; a batch replayed after a failure
-finds its version committed and skips the write, which makes the sink
-idempotent per batch id.
+snapshot being read is never overwritten.  The writer names the stream's
+checkpoint and the batch: a batch replayed after a failure finds its own
+version committed and skips the write, while a stream with a new checkpoint,
+whose batches count from 0 again, continues from the newest state.  One
+stream at a time may write to a root.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+def batch_writer(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Name of one batch of the stream that owns ``checkpoint``, the same on every replay."""
+    stream = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+    return f"{stream}.{batch_id}"
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions under ``root`` whose write committed, ascending."""
-    fs, p, jvm = _fs(spark, root)
-    if not fs.exists(p):
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Names of the versions under ``root`` whose write committed, oldest first."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
         return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The newest committed version, optionally older than ``before``."""
-    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
-    return versions[-1] if versions else None
+    found = [status.getPath() for status in fs.listStatus(folder) if status.isDirectory()]
+    return sorted(p.getName() for p in found if p.getName().startswith("v=") and fs.exists(path(p, "_SUCCESS")))
 
 
-def version_path(root: str, version: int) -> str:
-    """Folder of one version."""
-    return f"{root}/v={version:012d}"
+def _written_by(version: str, writer: str) -> bool:
+    return version.partition(".")[2] == writer
 
 
-def read_latest(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    """The newest committed snapshot (optionally older than ``before``), or an empty frame."""
-    v = latest_version(spark, root, before)
-    if v is None:
+def read_latest(spark: SparkSession, root: str, schema: str, before: str | None = None) -> DataFrame:
+    """The newest committed snapshot, or an empty frame; ``before`` leaves out that writer's version and later ones."""
+    versions = committed_versions(spark, root)
+    if before is not None:
+        own = [i for i, version in enumerate(versions) if _written_by(version, before)]
+        versions = versions[:own[0]] if own else versions
+    if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, v))
+    return spark.read.schema(schema).parquet(f"{root}/{versions[-1]}")
 
 
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write one version unless it is already committed."""
-    spark = df.sparkSession
-    if version in committed_versions(spark, root):
+def write_version(df: DataFrame, root: str, writer: str) -> None:
+    """Write the next version unless ``writer`` has committed one."""
+    versions = committed_versions(df.sparkSession, root)
+    if any(_written_by(version, writer) for version in versions):
         return
-    df.write.mode("overwrite").parquet(version_path(root, version))
+    number = int(versions[-1][2:].partition(".")[0]) + 1 if versions else 0
+    df.write.mode("overwrite").parquet(f"{root}/v={number:012d}.{writer}")

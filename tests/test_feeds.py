@@ -156,3 +156,14 @@ def test_declared_raw_table_reads_only_its_partition(spark, tmp_path):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(raw_table" in plan
     assert {r["raw_table"] for r in df.select("raw_table").distinct().collect()} <= {"frontpage_items"}
+
+
+def test_rejects_of_every_load_are_kept(spark, tmp_path):
+    out = str(tmp_path / "out")
+    for number, body in enumerate(["<rss><channel>", "no markup", render(ITEMS[:1])]):
+        source = str(tmp_path / f"f{number}")
+        status = None if number == 1 else 200
+        fetches(spark, [(number, "x-frontpage", None, status, "x", body)]).write.parquet(source)
+        loaded = FD.ingest_feeds(spark, source, out)
+        assert loaded.count() == (1 if number == 2 else 0)
+    assert {r.fetch_id for r in spark.read.parquet(f"{out}/rejected").collect()} == {0, 1}

@@ -1,6 +1,8 @@
 """Streams end equal to the batch result, including after a stop and restart
 with redelivered and late records."""
 
+import datetime as dt
+
 import pytest
 from folders import tables
 from oracle import assert_same
@@ -89,3 +91,24 @@ def test_sync_exports_merge_equals_recompute(spark, tmp_path):
     assert first.count() > 0
     merged = SY.merge_sync_exports(spark, str(tmp_path / "v1"), exports.filter(~early), str(tmp_path / "v2"), str(tmp_path / "q"))
     assert_same(merged, tables("odd"), SY.CURRENT_SYNC_RECORDS_SQL)
+
+
+def test_new_checkpoint_continues_from_stored_state(spark, tmp_path):
+    src, add_rest = _split_source(spark, "sf0.001", "change_log", tmp_path, "log_offset")
+    snaps = str(tmp_path / "snapshots")
+    change_apply.apply_change_stream(spark, src, str(tmp_path / "first"), snaps)
+    add_rest()
+    got = change_apply.apply_change_stream(spark, src, str(tmp_path / "second"), snaps)
+    assert_same(got, tables("sf0.001"), CH.CURRENT_ASPECTS_SQL)
+
+
+def test_only_changed_runs_are_reported(spark):
+    schema = "dag_id string, run_id string, started_at timestamp, completed_at timestamp, result string"
+    # Runs made up for the test.
+    rows = [("d", "1", None, None, None), ("d", "2", None, None, "SUCCESS"), ("d", "3", None, None, "FAILURE")]
+    rows = [(d, r, dt.datetime(2026, 1, 5), end, result) for d, r, _, end, result in rows]
+    now, before = spark.createDataFrame(rows, schema), spark.createDataFrame(rows[1:2], schema)
+    found = run_listener.run_notices(now, before).collect()
+    assert sorted(r.aspect for r in found) == ["dataProcessInstanceProperties"] * 2 + ["dataProcessInstanceRunEvent"]
+    assert len({r.entity_urn for r in found}) == 2
+    assert run_listener.run_notices(now, now).count() == 0
