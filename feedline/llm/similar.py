@@ -21,7 +21,7 @@ from feedline.session import cut_lineage, new_work_dir
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to the shared work folder and read again, for what is costly to make and read more than once."""
     folder = new_work_dir(df.sparkSession, job)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
