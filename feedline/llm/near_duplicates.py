@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm.shingles import Words, band_keys, distinct, hash_words, mix, shingles, text_bytes
-from feedline.llm.similar import candidate_pairs, connected_components, item_keys, similar_shingles, stored, with_texts
+from feedline.llm.similar import item_keys, similar_text_groups, stored
 from feedline.llm.tables import read_documents
 
 BANDS, BAND_ROWS = 25, 5  # finds 99.99 % of the pairs of similarity 0.8
@@ -58,8 +58,7 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
         return ids[some], band_keys(prob_minhash(elements, counts)[some], BAND_ROWS)
 
     keys = stored(item_keys(docs.select("text_id", "text"), sign), "keys")
-    compared = with_texts(candidate_pairs(keys), docs.select(F.col("text_id").alias("id"), "text"))
-    roots = connected_components(similar_shingles(compared, least))
+    roots = similar_text_groups(keys, docs.select(F.col("text_id").alias("id"), "text"), least)
     grouped = docs.join(roots.withColumnRenamed("id", "text_id"), "text_id", "left")
     return grouped.withColumn("group_id", F.when(F.col("_words"), F.coalesce("root", "text_id"))).drop("root", "_words")
 

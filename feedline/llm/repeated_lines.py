@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm.shingles import Words, band_keys, distinct, hash_words, line_starts, mix, powers, shingles, text_bytes
-from feedline.llm.similar import candidate_pairs, connected_components, similar_shingles, stored, with_texts
+from feedline.llm.similar import candidate_pairs, connected_components, similar_text_groups, stored, with_texts
 from feedline.llm.tables import read_documents
 from feedline.llm.workers import bounded
 
@@ -89,20 +89,27 @@ def simhash_pairs(hashes: DataFrame) -> DataFrame:
 
 
 def similar_lines(compared: DataFrame, least: float) -> DataFrame:
-    """The pairs whose edit distance is at most ``1 - least`` of the longer text."""
+    """The pairs whose edit distance is at most ``1 - least`` of the longer text.
+
+    The cost is the length times the distance allowed, so a small distance is
+    tried first: it settles most pairs of long lines.  The pairs are few bytes
+    but much work, so they are dealt out to all tasks.
+    """
+    compared = compared.repartition(int(compared.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
     longer = F.greatest(F.length("text_a"), F.length("text_b"))
     compared = compared.withColumn("_most", F.floor(longer * (1 - least)).cast("int"))
-    return compared.where("levenshtein(text_a, text_b, _most) >= 0").select("a", "b")
+    return compared.where(
+        "levenshtein(text_a, text_b, least(_most, 20)) >= 0 or (_most > 20 and levenshtein(text_a, text_b, _most) >= 0)"
+    ).select("a", "b")
 
 
 def drop_repeats(docs: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndarray],
-                 pairs_of: Callable[[DataFrame], DataFrame], verify: Callable[[DataFrame], DataFrame],
-                 least_words: int, loose: bool) -> DataFrame:
+                 groups_of: Callable[[DataFrame, DataFrame], DataFrame], least_words: int, loose: bool) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, in order of ``doc_id`` and line.
 
-    ``keys_of`` gives the keys of lines, ``pairs_of`` the candidates among
-    rows ``id, key``, and ``verify`` keeps the pairs that are alike.  Lines
-    under ``least_words`` words stay.  Adds ``n_lines`` and ``n_removed``.
+    ``keys_of`` gives the keys of lines, and ``groups_of`` the groups
+    ``id, root`` of those that are alike, from rows ``id, key`` and ``id, text``.
+    Lines under ``least_words`` words stay.  Adds ``n_lines`` and ``n_removed``.
     Rows equal in id and text are treated alike; a null text stays null.
     """
     docs = docs.withColumn("_text_id", F.xxhash64("text"))
@@ -128,9 +135,7 @@ def drop_repeats(docs: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndar
 
     lines = stored(docs.where("text is not null").select("doc_id", "_text_id", "text").mapInArrow(
         sign, "id bigint, doc_id bigint, _text_id bigint, line bigint, text string, keys array<bigint>"), "lines")
-    candidates = pairs_of(lines.select("id", F.explode("keys").alias("key")))
-    compared = with_texts(candidates, lines.where("text is not null").select("id", "text"))
-    roots = connected_components(verify(compared))
+    roots = groups_of(lines.select("id", F.explode("keys").alias("key")), lines.where("text is not null").select("id", "text"))
     found = lines.join(roots, "id", "left").select(
         F.coalesce("root", "id").alias("root"), F.struct("doc_id", "_text_id", "line").alias("place"))
     first = found.groupBy("root").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last")
@@ -153,12 +158,16 @@ def drop_repeats(docs: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndar
 
 def drop_fuzzy_lines(docs: DataFrame, least: float = 0.9) -> DataFrame:
     """``docs`` without repeated lines of three words or more, alike up to case, digits, punctuation and small edits."""
-    return drop_repeats(docs, simhash_keys, simhash_pairs, lambda pairs: similar_lines(pairs, least), 3, loose=True)
+
+    def groups(hashes: DataFrame, texts: DataFrame) -> DataFrame:
+        return connected_components(similar_lines(with_texts(simhash_pairs(hashes), texts), least))
+
+    return drop_repeats(docs, simhash_keys, groups, 3, loose=True)
 
 
 def drop_repeated_paragraphs(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``docs`` without repeated paragraphs (lines of 20 words or more) whose shingle sets have similarity ``least``."""
-    return drop_repeats(docs, minhash_keys, candidate_pairs, lambda pairs: similar_shingles(pairs, least), 20, loose=False)
+    return drop_repeats(docs, minhash_keys, lambda keys, texts: similar_text_groups(keys, texts, least), 20, loose=False)
 
 
 def documents_without_fuzzy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

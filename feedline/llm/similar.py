@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedline.llm.shingles import jaccard
+from feedline.llm.shingles import distinct, hash_words, jaccard, shingles, text_bytes
 from feedline.llm.workers import bounded
-from feedline.session import cut_lineage, new_work_dir
+from feedline.session import new_work_dir
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -28,24 +28,31 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def candidate_pairs(keys: DataFrame, close: Column | None = None) -> DataFrame:
     """Pairs ``a < b`` of items to compare, from rows ``id, key``, which are read twice.
 
-    Within the items of one key, each is paired with the smallest and the
-    largest, so the pairs grow with the items and not with their square; as an
-    item has many keys, it meets others there.  The two ends of a key are found
-    by a grouping with map-side combining.  ``close`` may test the columns
+    Within the items of one key, each is paired with the first and the last,
+    so the pairs grow with the items and not with their square.  Every key has
+    an order of its own (ids with the key's bits flipped), so an item meets
+    other partners under each of its keys.  The two ends of a key are found by
+    a grouping with map-side combining.  ``close`` may test the columns
     ``id`` and ``end`` of a pair.
     """
-    ends = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    met = keys.join(ends, "key").select("id", F.explode(F.array("low", "high")).alias("end")).where("id <> end")
+    place = F.col("id").bitwiseXOR(F.col("key"))
+    ends = keys.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high")
+    met = keys.join(ends, "key").select(
+        "id", F.explode(F.array(*[F.col(c).bitwiseXOR(F.col("key")) for c in ("low", "high")])).alias("end")).where("id <> end")
     if close is not None:
         met = met.where(close)
     return met.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
 
 
+def text_of_each(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """``id, text``: one text for each of the distinct ``ids``, stored."""
+    return stored(texts.join(ids, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text")), "texts")
+
+
 def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``a, b, text_a, text_b``: the pairs with one text ``id, text`` for each side."""
     pairs = stored(pairs, "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(texts.join(ids, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text")), "compared")
+    texts = text_of_each(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), texts)
     return pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a").join(
         texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b").select("a", "b", "text_a", "text_b")
 
@@ -62,16 +69,22 @@ def similar_shingles(compared: DataFrame, least: float) -> DataFrame:
     return compared.mapInArrow(verify, "a bigint, b bigint")
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every node of the edges ``a -> b`` has either one edge to its root or only edges from others."""
+    ends = edges.select(F.explode(F.array(F.struct("a", F.lit(1).alias("up")), F.struct(F.col("b").alias("a"), F.lit(0).alias("up"))))
+                        .alias("x")).select("x.*")
+    return ends.groupBy("a").agg(F.sum("up").alias("up"), F.count(F.lit(1)).alias("n")).where("up > 0 and n > 1").isEmpty()
+
+
 def connected_components(pairs: DataFrame) -> DataFrame:
     """``id, root``: the smallest id connected with each id that occurs in the pairs ``a, b``.
 
-    Alternates large-star and small-star steps until the edges stay as they
-    are.  Each step is a grouping and a join; only a count and a checksum
-    reach the driver.
+    Alternates large-star and small-star steps until every id points at its
+    root.  Each step is a grouping and a join; only one truth value a round
+    reaches the driver.
     """
-    edges = cut_lineage(pairs.select("a", "b").where("a <> b"))
-    before = None
-    while True:
+    edges = stored(pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "links")
+    while not _is_star_forest(edges):
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -79,15 +92,62 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         small = large.join(low, "a").select(
             F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
             .alias("x")).select("x.*").where("a <> b").distinct()
-        edges = cut_lineage(small)
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before or not now[0]:
-            break
-        before = now
+        edges = stored(small, "links")
     roots = edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
     return roots.union(roots.select("root", "root").distinct())
 
 
+def unsettled(keys: DataFrame, roots: DataFrame) -> DataFrame:
+    """``id, root`` of the items that share a key with an item of another root."""
+    rooted = keys.join(roots, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
+    mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return stored(rooted.join(mixed, "key", "left_semi").select("id", "root").distinct(), "unsettled")
+
+
+def rare_shingle_pairs(items: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Every pair ``a < b`` of ``items`` with different roots that can have a Jaccard similarity of ``least``.
+
+    Two such sets share a shingle among the rarest of each: of n shingles,
+    the first ``n - least * n + 1``.  Near
+    copies of one text differ in their rare shingles, so few of them meet.
+    """
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            found = distinct(shingles(hash_words(*text_bytes(batch["text"]))))[0]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(pa.array(found.items)), pa.array(found.hashes.view(np.int64))], names=["id", "shingle"])
+
+    held = text_of_each(items, texts).mapInArrow(emit, "id bigint, shingle bigint")
+    common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    ordered = held.join(common, "shingle").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("all"))
+    size = F.size("all")
+    rare = ordered.join(items, "id").select("id", "root", size.alias("size"), F.posexplode(
+        F.slice("all", F.lit(1), size - F.ceil(size * least - 1e-6).cast("int") + 1)).alias("at", "x"))
+    rare = stored(rare.select("id", "root", "size", "at", "x.shingle"), "rare")
+    a, b = rare.alias("a"), rare.alias("b")
+    # What follows the first shared shingle in both orders bounds how many they share.
+    met = a.join(b, "shingle").where("a.id < b.id and a.root <> b.root").where(
+        (F.least(F.expr("a.size - a.at"), F.expr("b.size - b.at")) + 1e-6) * (1 + least) >= least * F.expr("a.size + b.size"))
+    return met.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
+def similar_text_groups(keys: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``id, root`` of the texts ``id, text`` linked by a Jaccard similarity of word shingles of at least ``least``.
+
+    Rows ``id, key`` say which texts may be alike.  Most links come from
+    comparing each with two others of its key.  Where a key then still holds
+    several groups, links between them are searched by rare shingles, so no
+    link between texts of one key is missed.
+    """
+    roots = connected_components(similar_shingles(with_texts(candidate_pairs(keys), texts), least))
+    rest = rare_shingle_pairs(unsettled(keys, roots), texts, least)
+    links = stored(similar_shingles(with_texts(rest, texts), least), "late-links")
+    if links.isEmpty():
+        return roots
+    return connected_components(links.union(roots.select("id", "root")))
+
+
 def item_keys(df: DataFrame, sign: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """Rows ``id, key`` from ``sign``, which gives the ids of the items of a batch of texts and a row of keys for each."""
 

@@ -4,11 +4,12 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 from llm.rows import ODD_TEXTS, documents, given_documents
+from pyspark.sql import functions as F
 
 from feedline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from feedline.llm.repeated_lines import drop_fuzzy_lines, drop_repeated_paragraphs
 from feedline.llm.shingles import jaccard
-from feedline.llm.similar import connected_components
+from feedline.llm.similar import connected_components, rare_shingle_pairs
 
 RNG = random.Random(5)
 
@@ -77,6 +78,23 @@ def test_near_duplicates_against_all_pairs(spark):
     assert {r.doc_id for r in drop_near_duplicates(docs).collect()} == set(together)
 
 
+def test_no_link_is_missed_among_many_edited_copies(spark):
+    words = prose(150)
+    texts = [" ".join(edited(words, RNG.randint(1, 9))) for _ in range(80)]
+    links = [(i, j) for i, a in enumerate(texts) for j, b in enumerate(texts[:i]) if similarity(a, b) >= 0.8]
+    expected = closed(links, range(len(texts)))
+    assert 1 < len(set(expected.values())) < len(texts)
+    assert {r.doc_id for r in drop_near_duplicates(documents(spark, texts)).collect()} == set(expected.values())
+
+
+def test_rare_shingles_find_every_similar_pair(spark):
+    words = prose(100)
+    texts = [" ".join(edited(words, RNG.randint(1, 4))) for _ in range(40)] + ["one two", "one", " ".join(prose(9))]
+    items = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string").withColumn("root", F.col("id"))
+    found = {tuple(r) for r in rare_shingle_pairs(items.select("id", "root"), items.select("id", "text"), 0.8).collect()}
+    assert {(j, i) for i, a in enumerate(texts) for j, b in enumerate(texts[:i]) if similarity(a, b) >= 0.8} <= found
+
+
 def test_fuzzy_lines(spark):
     line = "Terms of use, version 12: all rights are reserved by us and ours."
     same = "terms of use version 98 all rights are reserved by us and ours"
