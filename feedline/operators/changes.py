@@ -12,14 +12,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from feedline.functions.text import is_json_object
 from feedline.operators.ordering import with_sequence
+from feedline.sources.schemas import CHANGE_LOG
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
+#: The log partition of each job that writes change records.
+LOG_PARTITIONS = {"connections": 0, "warehouse": 1, "models": 2, "runs": 3}
 
 
 def utc_instant(value):
@@ -60,9 +63,41 @@ def entity_change_records(flows: DataFrame, jobs: DataFrame) -> DataFrame:
     return with_sequence(records.withColumn("_kind", kind_rank), [F.col("_kind"), F.col("entity_urn"), F.col("aspect")]).drop("_kind")
 
 
-def append_change_log(records: DataFrame, log_dir: str, fmt: str = "parquet") -> None:
-    """Append records to a change log folder, one file set per run."""
-    records.write.mode("append").format(fmt).save(log_dir)
+def read_change_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """All records of a change log folder; none if the folder does not exist yet."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log_dir)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], CHANGE_LOG)
+    return spark.read.schema(CHANGE_LOG).parquet(log_dir)
+
+
+def log_records(records: DataFrame, log: DataFrame, emitter: str, run_id: str, emitted_at: dt.datetime | None = None) -> DataFrame:
+    """``records`` with all columns of a change log, to follow those of ``log``.
+
+    ``records`` has ``entity_urn, entity_type, aspect, payload``, one row per
+    entity and aspect.  Every emitter has a log partition of its own, whose
+    offsets continue from its last record.  All records are upserts of one
+    time.  What the same run has in the log already is left out, so a job
+    retried under its run id adds only what is missing.
+    """
+    mine = log.where(F.col("log_partition") == LOG_PARTITIONS[emitter])
+    last = mine.agg(F.max("log_offset")).first()[0]
+    missing = records.join(mine.where(F.col("run_id") == run_id).select("entity_urn", "aspect"), ["entity_urn", "aspect"], "left_anti")
+    numbered = with_sequence(missing.select("entity_urn", "entity_type", "aspect", "payload"), ["entity_urn", "aspect"],
+                             "log_offset", 0 if last is None else last + 1)
+    return numbered.withColumns({
+        "log_partition": F.lit(LOG_PARTITIONS[emitter]), "change_type": F.lit("UPSERT"), "run_id": F.lit(run_id),
+        "emitter": F.lit(emitter), "emitted_at": F.lit(emitted_at or dt.datetime.now(dt.timezone.utc)),
+    }).select(CHANGE_LOG.fieldNames())
+
+
+def append_change_log(records: DataFrame, log_dir: str, emitter: str, run_id: str, emitted_at: dt.datetime | None = None) -> None:
+    """Append records to a change log folder, in the form of :func:`log_records`.
+
+    Different emitters may append at the same time; each should run once at a time.
+    """
+    log = read_change_log(records.sparkSession, log_dir)
+    log_records(records, log, emitter, run_id, emitted_at).write.mode("append").parquet(log_dir)
 
 
 def record_report(records: DataFrame) -> DataFrame:

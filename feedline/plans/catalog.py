@@ -7,6 +7,8 @@ their steps as queries over a tables folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def crawl_entities(columns: DataFrame, projects: list[str] | None = None, patter
     return K.catalog_entities(columns.filter(K.allowed(projects, patterns))).drop("column_count")
 
 
-def dataset_change_records(entities: DataFrame, run_id: str) -> DataFrame:
+def dataset_change_records(entities: DataFrame) -> DataFrame:
     """``datasetProperties`` and ``schemaMetadata`` records for each dataset entity."""
     props = entities.select(
         F.col("urn").alias("entity_urn"), F.lit("dataset").alias("entity_type"), F.lit("datasetProperties").alias("aspect"),
@@ -55,20 +57,21 @@ def dataset_change_records(entities: DataFrame, run_id: str) -> DataFrame:
         F.col("urn").alias("entity_urn"), F.lit("dataset").alias("entity_type"), F.lit("schemaMetadata").alias("aspect"),
         F.to_json(F.struct(F.col("fields")), KEEP_NULLS).alias("payload"),
     )
-    return props.unionByName(schema).withColumn("change_type", F.lit("UPSERT")).withColumn("run_id", F.lit(run_id))
+    return props.unionByName(schema)
 
 
 def crawl_warehouse(spark: SparkSession, tables_dir: str, out_dir: str, projects=None, patterns=None,
-                    profile_columns: bool = False, run_id: str = "warehouse-crawl") -> DataFrame:
+                    profile_columns: bool = False, change_log_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Crawl the warehouse listing into dataset entities and append their change records.
 
     Column profiling stays off unless ``profile_columns`` is set, as it reads
-    whole tables.
+    whole tables.  The log is ``change_log_dir`` or ``<out_dir>/change_log``; a
+    retry should pass the ``run_id`` of the run it repeats.
     """
     entities = crawl_entities(read_table(spark, tables_dir, "catalog_columns"), projects, patterns)
     entities.write.mode("overwrite").parquet(f"{out_dir}/datasets")
     entities = spark.read.parquet(f"{out_dir}/datasets")
-    CH.append_change_log(dataset_change_records(entities, run_id), f"{out_dir}/change_log")
+    CH.append_change_log(dataset_change_records(entities), change_log_dir or f"{out_dir}/change_log", "warehouse", run_id or uuid.uuid4().hex)
     if profile_columns:
         items = read_table(spark, tables_dir, "feed_items")
         P.profile(items, P.FEED_TEXT_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/profiles")
@@ -128,7 +131,7 @@ def model_entities(spark, tables_dir, kinds=None):
     return M.model_entities(_nodes(spark, tables_dir), read_table(spark, tables_dir, "run_results"), kinds)
 
 
-def model_change_records(entities: DataFrame, results: DataFrame, run_id: str) -> DataFrame:
+def model_change_records(entities: DataFrame, results: DataFrame) -> DataFrame:
     """Entity, test definition, test result and performance records for model nodes.
 
     Aspects are written whole, so a newer record replaces an older one of the
@@ -136,7 +139,7 @@ def model_change_records(entities: DataFrame, results: DataFrame, run_id: str) -
     """
     base = entities.filter(F.col("urn").isNotNull())
     props = base.select(
-        F.col("urn").alias("entity_urn"), F.lit("dataset").alias("entity_type"), F.lit("datasetProperties").alias("aspect"),
+        F.col("urn").alias("entity_urn"), F.lit("dataset").alias("entity_type"), F.lit("modelProperties").alias("aspect"),
         F.to_json(F.struct("node_id", "resource_type", "relation", F.col("source_url").alias("externalUrl"), "tags"), KEEP_NULLS).alias("payload"),
     )
     tests = entities.filter(F.col("resource_type") == "test")
@@ -152,16 +155,20 @@ def model_change_records(entities: DataFrame, results: DataFrame, run_id: str) -
         F.col("urn").alias("entity_urn"), F.lit("dataset").alias("entity_type"), F.lit("datasetProfile").alias("aspect"),
         F.to_json(F.struct("runs", "errors", "skipped", "total_seconds", "max_seconds", "last_completed_at"), KEEP_NULLS).alias("payload"),
     )
-    return props.unionByName(test_defs).unionByName(test_runs).unionByName(perf).withColumn("change_type", F.lit("UPSERT")).withColumn("run_id", F.lit(run_id))
+    return props.unionByName(test_defs).unionByName(test_runs).unionByName(perf)
 
 
-def ingest_model_metadata(spark: SparkSession, tables_dir: str, out_dir: str, kinds=None, run_id: str = "model-ingest") -> DataFrame:
-    """Catalog entities of enabled manifest nodes, with change records appended."""
+def ingest_model_metadata(spark: SparkSession, tables_dir: str, out_dir: str, kinds=None, change_log_dir: str | None = None,
+                          run_id: str | None = None) -> DataFrame:
+    """Catalog entities of enabled manifest nodes, with change records appended.
+
+    The log and ``run_id`` are as in :func:`crawl_warehouse`.
+    """
     results = read_table(spark, tables_dir, "run_results")
     entities = M.model_entities(_nodes(spark, tables_dir), results, kinds)
     entities.write.mode("overwrite").parquet(f"{out_dir}/entities")
     entities = spark.read.parquet(f"{out_dir}/entities")
-    CH.append_change_log(model_change_records(entities, results, run_id), f"{out_dir}/change_log")
+    CH.append_change_log(model_change_records(entities, results), change_log_dir or f"{out_dir}/change_log", "models", run_id or uuid.uuid4().hex)
     return entities
 
 

@@ -9,6 +9,8 @@ queries over a tables folder.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -212,13 +214,15 @@ class ConnectorRun:
     report: DataFrame
 
 
-def ingest_connection_lineage(spark: SparkSession, tables_dir: str, out_dir: str, change_log_dir: str | None = None) -> ConnectorRun:
+def ingest_connection_lineage(spark: SparkSession, tables_dir: str, out_dir: str, change_log_dir: str | None = None,
+                              run_id: str | None = None) -> ConnectorRun:
     """Register every valid binding's sync connection as a job with its edges.
 
     Rejected bindings are kept with their reason; flow and job entities carry
     the connection link; change records for flows, then jobs, are appended to
     ``change_log_dir`` (default ``<out_dir>/change_log``); the report counts
-    flow, job and total records.
+    flow, job and total records.  A retry should pass the ``run_id`` of the
+    run it repeats.
     """
     bindings = read_table(spark, tables_dir, "task_bindings")
     checked = B.validate_bindings(bindings)
@@ -235,8 +239,9 @@ def ingest_connection_lineage(spark: SparkSession, tables_dir: str, out_dir: str
     log_dir = change_log_dir or f"{out_dir}/change_log"
     # Flows are appended before jobs, so a reader of the log never sees a job
     # whose flow is missing.
-    CH.append_change_log(records.filter(F.col("entity_type") == "dataFlow"), log_dir)
-    CH.append_change_log(records.filter(F.col("entity_type") == "dataJob"), log_dir)
+    run_id, now = run_id or uuid.uuid4().hex, dt.datetime.now(dt.timezone.utc)
+    for kind in ("dataFlow", "dataJob"):
+        CH.append_change_log(records.filter(F.col("entity_type") == kind), log_dir, "connections", run_id, now)
     report = CH.record_report(records)
     return ConnectorRun(
         rejects=spark.read.parquet(f"{out_dir}/rejected_bindings"),

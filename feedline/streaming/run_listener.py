@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions.urns import flow_urn
+from feedline.operators import changes as CH
 from feedline.operators import runs as R
 from feedline.session import new_work_dir
 from feedline.sources.tables import read_table_stream
@@ -41,7 +42,7 @@ def run_notices(now: DataFrame, before: DataFrame, env: str = "prod") -> DataFra
     notices = F.array_compact(F.array(F.when(F.col("started_at").isNotNull(), start), F.when(F.col("result").isNotNull(), end)))
     return changed.select(
         F.concat(F.lit("urn:li:dataProcessInstance:"), F.md5(F.to_json(F.array(flow, F.col("run_id"))))).alias("entity_urn"),
-        F.lit("dataProcessInstance").alias("entity_type"), F.lit("UPSERT").alias("change_type"), F.inline(notices))
+        F.lit("dataProcessInstance").alias("entity_type"), F.inline(notices))
 
 
 def _process(root: str, rejects: str, change_log: str, checkpoint: str, dag_pattern: str, env: str):
@@ -59,7 +60,8 @@ def _process(root: str, rejects: str, change_log: str, checkpoint: str, dag_patt
         # From the merged state: a late event that changes nothing is not reported.
         state = S.read_latest(spark, root, PARTIAL_SCHEMA)
         notices = run_notices(R.run_records(state), R.run_records(previous), env)
-        notices.write.mode("overwrite").parquet(f"{change_log}/batch_id={writer}")
+        earlier = CH.read_change_log(spark, change_log).where(F.col("run_id") != writer)
+        CH.log_records(notices, earlier, "runs", writer).write.mode("overwrite").parquet(f"{change_log}/batch_id={writer}")
         batch.unpersist()
 
     return process
