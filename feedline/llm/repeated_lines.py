@@ -1,26 +1,27 @@
 """Removal of lines that occur before, exactly or nearly: one occurrence of each group stays.
 
-Two ways to find lines that are alike: SimHash with edit similarity for short
-lines, and MinHash of word shingles for whole paragraphs.
+Two ways to find lines that are alike: MinHash of word pairs with edit similarity
+for lines, and MinHash of longer word shingles for whole paragraphs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm.shingles import Words, band_keys, distinct, hash_words, line_starts, mix, powers, shingles, text_bytes
+from feedline.llm.shingles import (SHINGLE_WORDS, Words, band_keys, hash_words, line_starts, mix, powers, shingles,
+                                   text_bytes)
 from feedline.llm.similar import candidate_pairs, connected_components, similar_text_groups, stored, with_texts
 from feedline.llm.tables import read_documents
 from feedline.llm.workers import bounded
 
-SIMHASH_BLOCKS = 4  # of 16 bits; two differing bits leave at least two blocks equal
 BANDS, BAND_ROWS = 8, 3  # finds 99.7 % of the pairs of similarity 0.8
+LINE_BANDS = 16  # finds 99.8 % of the lines of 13 words that differ in one; shorter ones share a key for certain
+SHORT_WORDS = 12
 
 
 def line_ids(words: Words) -> np.ndarray:
@@ -33,61 +34,47 @@ def line_ids(words: Words) -> np.ndarray:
     return mix(total[ends] - total[ends - counts] + counts.astype(np.uint64)).view(np.int64)
 
 
-def simhash(words: Words, some: np.ndarray) -> np.ndarray:
-    """The 64-bit SimHash of the items ``some``, which have words: the majority of their words' hashes, bit by bit.
+def left_out_keys(words: Words, some: np.ndarray) -> np.ndarray:
+    """Keys of the items ``some`` that have few words: all of them, and all but one, for each word.
 
-    Each different word counts once.  Otherwise the frequent words of a
-    language would make all of its long lines look alike.
+    Two such lines that differ in one word, changed or added, have a key in common.  The rest is 0.
     """
-    if not len(some):
-        return np.zeros(0, np.uint64)
-    words, _ = distinct(words)
+    keys = np.zeros((len(some), SHORT_WORDS + 1), np.uint64)
     counts = np.bincount(words.items, minlength=words.n_items)
-    picked = np.isin(words.items, some)
-    bits = np.unpackbits(words.hashes[picked].view(np.uint8).reshape(-1, 8), axis=1)
-    starts = np.cumsum(counts[some]) - counts[some]
-    ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-    return np.packbits(2 * ones > counts[some][:, None], axis=1).view(np.uint64).ravel()
-
-
-def simhash_keys(words: Words, some: np.ndarray) -> np.ndarray:
-    """The SimHash of each of the items ``some``, as their one key."""
-    return simhash(words, some).view(np.int64).reshape(-1, 1)
-
-
-def minhash_keys(words: Words, some: np.ndarray) -> np.ndarray:
-    """Keys of the items ``some``: bands of the MinHash of their word shingles."""
+    starts = (np.cumsum(counts) - counts)[some]
+    short = np.flatnonzero(counts[some] <= SHORT_WORDS)
+    if len(short):
+        places = np.arange(SHORT_WORDS)
+        held = places < counts[some[short]][:, None]
+        hashes = np.where(held, words.hashes[np.minimum(starts[short][:, None] + places, len(words.hashes) - 1)], np.uint64(0))
+        factors = powers(SHORT_WORDS)
+        there = hashes * factors
+        moved = hashes * np.append(np.uint64(0), factors[:-1])  # one place further to the front
+        before = np.cumsum(there, axis=1) - there
+        after = moved.sum(axis=1, keepdims=True) - np.cumsum(moved, axis=1)
+        keys[short, :-1] = np.where(held, mix(before + after), np.uint64(0))
+        keys[short, -1] = mix(there.sum(axis=1))
+    return keys.view(np.int64)
+
+
+def line_keys(words: Words, some: np.ndarray) -> np.ndarray:
+    """Keys of the items ``some``, of which lines with small edits share one: bands of word pairs, and more for short lines."""
+    return np.hstack([minhash_keys(words, some, 2, LINE_BANDS), left_out_keys(words, some)])
+
+
+def minhash_keys(words: Words, some: np.ndarray, size: int = SHINGLE_WORDS, bands: int = BANDS) -> np.ndarray:
+    """Keys of the items ``some``: bands of the MinHash of their shingles of ``size`` words."""
     if not len(some):
-        return np.zeros((0, BANDS), np.int64)
-    elements = shingles(words)
+        return np.zeros((0, bands), np.int64)
+    elements = shingles(words, size)
     picked = np.isin(elements.items, some)
     hashes = elements.hashes[picked]
     counts = np.bincount(elements.items, minlength=elements.n_items)[some]
-    factors = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+    factors = mix(np.arange(1, bands * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     signatures = np.column_stack([np.minimum.reduceat(hashes * f, np.cumsum(counts) - counts) for f in factors])
     return band_keys(signatures, BAND_ROWS)
 
 
-def simhash_pairs(hashes: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of lines to compare, from rows ``id, key`` whose key is a SimHash: few of its bits differ.
-
-    Different SimHashes meet under every two of their blocks.  The lines of one SimHash are then
-    compared with the smallest and the largest id that has the same or a close one.
-    """
-    ends = stored(hashes.groupBy(F.col("key").alias("hash")).agg(F.min("id").alias("low"), F.max("id").alias("high")), "hashes")
-    masks = [(0xFFFF << 16 * a) | (0xFFFF << 16 * b) for a, b in combinations(range(SIMHASH_BLOCKS), 2)]
-    blocks = F.array(*[F.xxhash64(F.lit(i), F.col("hash").bitwiseAND(F.lit(mask - (mask >> 63 << 64)).cast("long")))
-                       for i, mask in enumerate(masks)])
-    close = candidate_pairs(ends.select(F.col("hash").alias("id"), F.explode(blocks).alias("key")),
-                            F.bit_count(F.col("id").bitwiseXOR(F.col("end"))) <= SIMHASH_BLOCKS - 2)
-    close = stored(close, "close")
-    near = close.union(close.select("b", "a")).join(ends.withColumnRenamed("hash", "b"), "b").select(
-        F.col("a").alias("key"), "low", "high")
-    near = near.union(ends.where("low < high").select("hash", "low", "high"))
-    met = hashes.join(near, "key").select("id", F.explode(F.array("low", "high")).alias("end")).where("id <> end")
-    return met.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
-
-
 def similar_lines(compared: DataFrame, least: float) -> DataFrame:
     """The pairs whose edit distance is at most ``1 - least`` of the longer text.
 
@@ -107,7 +94,7 @@ def drop_repeats(docs: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndar
                  groups_of: Callable[[DataFrame, DataFrame], DataFrame], least_words: int, loose: bool) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, in order of ``doc_id`` and line.
 
-    ``keys_of`` gives the keys of lines, and ``groups_of`` the groups
+    ``keys_of`` gives the keys of lines (0 is none), and ``groups_of`` the groups
     ``id, root`` of those that are alike, from rows ``id, key`` and ``id, text``.
     Lines under ``least_words`` words stay.  Adds ``n_lines`` and ``n_removed``.
     Rows equal in id and text are treated alike; a null text stays null.
@@ -125,12 +112,14 @@ def drop_repeats(docs: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndar
             new = np.zeros(len(some), bool)
             new[np.unique(ids, return_index=True)[1]] = True
             keys = keys_of(words, some[new])
-            ends = np.append(0, np.cumsum(new * keys.shape[1])).astype(np.int32)
+            sizes = np.zeros(len(some), np.int64)
+            sizes[new] = (keys != 0).sum(axis=1)
+            ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
             texts = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
             texts = pa.compute.utf8_rtrim(texts.take(pa.array(some, mask=~new)), "\n").cast(pa.string())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), batch["doc_id"].take(row), batch["_text_id"].take(row), pa.array(numbers[some]), texts,
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel()))],
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[keys != 0]))],
                 names=["id", "doc_id", "_text_id", "line", "text", "keys"])
 
     lines = stored(docs.where("text is not null").select("doc_id", "_text_id", "text").mapInArrow(
@@ -159,10 +148,10 @@ def drop_repeats(docs: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndar
 def drop_fuzzy_lines(docs: DataFrame, least: float = 0.9) -> DataFrame:
     """``docs`` without repeated lines of three words or more, alike up to case, digits, punctuation and small edits."""
 
-    def groups(hashes: DataFrame, texts: DataFrame) -> DataFrame:
-        return connected_components(similar_lines(with_texts(simhash_pairs(hashes), texts), least))
+    def groups(keys: DataFrame, texts: DataFrame) -> DataFrame:
+        return connected_components(similar_lines(with_texts(candidate_pairs(keys), texts), least))
 
-    return drop_repeats(docs, simhash_keys, groups, 3, loose=True)
+    return drop_repeats(docs, line_keys, groups, 3, loose=True)
 
 
 def drop_repeated_paragraphs(docs: DataFrame, least: float = 0.8) -> DataFrame:

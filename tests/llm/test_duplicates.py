@@ -105,6 +105,19 @@ def test_fuzzy_lines(spark):
                      3: (None, 0, 0), 4: ("", 1, 0), 5: ("x\nx", 2, 0)}
 
 
+def test_lines_with_one_edited_word_are_found(spark):
+    lines = []
+    for size in [n for n in range(8, 61) for _ in range(3)]:
+        words = prose(size)
+        at = RNG.randrange(size)
+        words[at] = "some"
+        lines.append((" ".join(words), " ".join([*words[:at], "any", *words[at + 1:]])))
+    lines = [(a, b) for a, b in lines if len(a) >= 40]
+    docs = documents(spark, ["\n".join(a for a, _ in lines), "\n".join(b for _, b in lines)])
+    found = {r.doc_id: r.n_removed for r in drop_fuzzy_lines(docs).collect()}
+    assert found == {0: 0, 1: len(lines)}
+
+
 def test_repeated_paragraphs(spark):
     passage = prose(60)
     own = [" ".join(prose(30)) for _ in range(3)]
