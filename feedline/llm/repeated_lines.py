@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm.shingles import (SHINGLE_WORDS, Words, band_keys, hash_words, line_starts, mix, powers, shingles,
+from feedline.llm.shingles import (SHINGLE_WORDS, Words, band_keys, distinct, hash_words, line_starts, mix, powers, shingles,
                                    text_bytes)
-from feedline.llm.similar import candidate_pairs, connected_components, similar_text_groups, stored, with_texts
+from feedline.llm.similar import (candidate_pairs, connected_components, mixed_keys, pairs_between_roots, rarest_first,
+                                  similar_text_groups, stored, text_of_each, with_texts)
 from feedline.llm.tables import read_documents
 from feedline.llm.workers import bounded
 
@@ -90,6 +91,57 @@ def similar_lines(compared: DataFrame, least: float) -> DataFrame:
     ).select("a", "b")
 
 
+def character_grams(column: pa.Array, size: int) -> Words:
+    """Hashes of all runs of ``size`` characters of each text; the second of two equal runs has another hash than the first."""
+    texts = column.fill_null("").to_pylist()
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    found = shingles(Words(mix(points + np.uint64(1)), np.repeat(np.arange(len(texts)), list(map(len, texts))), len(texts)), size)
+    grams, times = distinct(found)
+    number = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    return Words(mix(np.repeat(grams.hashes, times) + number.astype(np.uint64)), np.repeat(grams.items, times), len(texts))
+
+
+def missed_pairs(keys: DataFrame, roots: DataFrame, texts: DataFrame, least: float, few: int = 100) -> DataFrame:
+    """Every pair ``a < b`` of lines with a common key and different roots that can have the edit similarity ``least``.
+
+    All pairs of a key with up to ``few`` lines are given.  Under other keys, lines must also share one of their
+    rare runs of characters: an edit changes at most ``size`` runs, so one is left among the first
+    ``size * edits + 1`` of each line.  This holds for ``least`` above 0.5.
+    """
+    mixed = stored(mixed_keys(keys, roots), "mixed")
+    small = pairs_between_roots(mixed.where(F.col("n") <= few))
+    large = mixed.where(F.col("n") > few)
+    if large.isEmpty():
+        return small
+    edits = (1 - least) / least  # of the shorter line's length, at most
+    size = max(1, int(0.45 / edits))
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            found = character_grams(batch["text"], size)
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(pa.array(found.items)), pa.array(found.hashes.view(np.int64))], names=["id", "shingle"])
+
+    held = text_of_each(large.select("id").distinct(), texts).mapInArrow(emit, "id bigint, shingle bigint")
+    most = F.floor((F.size("all") + size - 1) * edits + 1e-6).cast("int")
+    rare = rarest_first(held).select("id", F.explode(F.slice("all", F.lit(1), most * size + 1)).alias("x"))
+    met = large.join(rare, "id").select(F.xxhash64("key", "x.shingle").alias("key"), "id", "root")
+    return small.union(pairs_between_roots(stored(met, "rare"))).distinct()
+
+
+def similar_line_groups(keys: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``id, root`` of the lines ``id, text`` linked by an edit similarity of at least ``least``.
+
+    Rows ``id, key`` say which lines may be alike.  Each is compared with two others of its key first; where a key
+    then still holds several groups, all links between them are searched.
+    """
+    roots = connected_components(similar_lines(with_texts(candidate_pairs(keys), texts), least))
+    links = stored(similar_lines(with_texts(missed_pairs(keys, roots, texts, least), texts), least), "late-links")
+    if links.isEmpty():
+        return roots
+    return connected_components(links.union(roots.select("id", "root")))
+
+
 def drop_repeats(docs: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndarray],
                  groups_of: Callable[[DataFrame, DataFrame], DataFrame], least_words: int, loose: bool) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, in order of ``doc_id`` and line.
@@ -147,11 +199,7 @@ def drop_repeats(docs: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndar
 
 def drop_fuzzy_lines(docs: DataFrame, least: float = 0.9) -> DataFrame:
     """``docs`` without repeated lines of three words or more, alike up to case, digits, punctuation and small edits."""
-
-    def groups(keys: DataFrame, texts: DataFrame) -> DataFrame:
-        return connected_components(similar_lines(with_texts(candidate_pairs(keys), texts), least))
-
-    return drop_repeats(docs, line_keys, groups, 3, loose=True)
+    return drop_repeats(docs, line_keys, lambda keys, texts: similar_line_groups(keys, texts, least), 3, loose=True)
 
 
 def drop_repeated_paragraphs(docs: DataFrame, least: float = 0.8) -> DataFrame:

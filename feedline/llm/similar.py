@@ -97,11 +97,34 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     return roots.union(roots.select("root", "root").distinct())
 
 
+def mixed_keys(keys: DataFrame, roots: DataFrame) -> DataFrame:
+    """``key, id, root, n`` of the keys whose ``n`` items have several roots."""
+    rooted = keys.join(roots, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
+    mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
+    return rooted.join(mixed.where("low < high").select("key", "n"), "key")
+
+
 def unsettled(keys: DataFrame, roots: DataFrame) -> DataFrame:
     """``id, root`` of the items that share a key with an item of another root."""
-    rooted = keys.join(roots, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
-    mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return stored(rooted.join(mixed, "key", "left_semi").select("id", "root").distinct(), "unsettled")
+    return stored(mixed_keys(keys, roots).select("id", "root").distinct(), "unsettled")
+
+
+def pairs_between_roots(items: DataFrame) -> DataFrame:
+    """Every pair ``a < b`` of the items ``key, id, root`` that have one key and different roots.
+
+    The roots of a key are paired first, so the items of a large group never meet each other.
+    """
+    roots = items.select("key", "root").distinct()
+    both = roots.withColumnRenamed("root", "low").join(roots.withColumnRenamed("root", "high"), "key").where("low < high")
+    left = both.join(items.select("key", F.col("root").alias("low"), F.col("id").alias("a")), ["key", "low"])
+    met = left.join(items.select("key", F.col("root").alias("high"), F.col("id").alias("b")), ["key", "high"])
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def rarest_first(held: DataFrame) -> DataFrame:
+    """``id, all``: the different elements of each item, from rows ``id, shingle``, as structs in one order for all items."""
+    common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    return held.join(common, "shingle").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("all"))
 
 
 def rare_shingle_pairs(items: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -119,8 +142,7 @@ def rare_shingle_pairs(items: DataFrame, texts: DataFrame, least: float) -> Data
                 [batch["id"].take(pa.array(found.items)), pa.array(found.hashes.view(np.int64))], names=["id", "shingle"])
 
     held = text_of_each(items, texts).mapInArrow(emit, "id bigint, shingle bigint")
-    common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
-    ordered = held.join(common, "shingle").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("all"))
+    ordered = rarest_first(held)
     size = F.size("all")
     rare = ordered.join(items, "id").select("id", "root", size.alias("size"), F.posexplode(
         F.slice("all", F.lit(1), size - F.ceil(size * least - 1e-6).cast("int") + 1)).alias("at", "x"))

@@ -7,7 +7,7 @@ from llm.rows import ODD_TEXTS, documents, given_documents
 from pyspark.sql import functions as F
 
 from feedline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from feedline.llm.repeated_lines import drop_fuzzy_lines, drop_repeated_paragraphs
+from feedline.llm.repeated_lines import drop_fuzzy_lines, drop_repeated_paragraphs, missed_pairs, similar_line_groups
 from feedline.llm.shingles import jaccard
 from feedline.llm.similar import connected_components, rare_shingle_pairs
 
@@ -118,6 +118,30 @@ def test_lines_with_one_edited_word_are_found(spark):
     assert found == {0: 0, 1: len(lines)}
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_no_alike_lines_under_one_key_are_missed(spark):
+    words = prose(12)
+    lines = [" ".join(edited(words, RNG.randint(1, 3))) + f" {RNG.choice(words)}" for _ in range(70)]
+    links = {(i, j) for j, b in enumerate(lines) for i, a in enumerate(lines[:j])
+             if edit_distance(a, b) <= int(max(len(a), len(b)) * 0.1 + 1e-9)}
+    expected = closed(links, range(len(lines)))
+    assert 1 < len(set(expected.values())) < len(lines)
+    texts = spark.createDataFrame(list(enumerate(lines)), "id bigint, text string")
+    keys = texts.select("id", F.lit(7).cast("long").alias("key"))
+    found = {r.id: r.root for r in similar_line_groups(keys, texts, 0.9).collect()}
+    assert {i: found.get(i, i) for i in expected} == expected
+    alone = texts.select("id", F.col("id").alias("root"))
+    assert links <= {tuple(r) for r in missed_pairs(keys, alone, texts, 0.9, few=1).collect()}
+
+
 def test_repeated_paragraphs(spark):
     passage = prose(60)
     own = [" ".join(prose(30)) for _ in range(3)]
