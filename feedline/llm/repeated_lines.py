@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm.shingles import (SHINGLE_WORDS, Words, band_keys, distinct, hash_words, line_starts, mix, powers, shingles,
-                                   text_bytes)
+from feedline.llm.shingles import (HASH_BASE, SHINGLE_WORDS, Words, band_keys, distinct, hash_words, line_starts, mix, powers,
+                                   shingles, text_bytes, word_edges)
 from feedline.llm.similar import (candidate_pairs, connected_components, mixed_keys, pairs_between_roots, rarest_first,
                                   similar_text_groups, stored, text_of_each, with_texts)
 from feedline.llm.tables import read_documents
@@ -23,6 +23,7 @@ from feedline.llm.workers import bounded
 BANDS, BAND_ROWS = 8, 3  # finds 99.7 % of the pairs of similarity 0.8
 LINE_BANDS = 16  # finds 99.8 % of the lines of 13 words that differ in one; shorter ones share a key for certain
 SHORT_WORDS = 12
+PASSAGE_WORDS = 20
 
 
 def line_ids(words: Words) -> np.ndarray:
@@ -197,14 +198,112 @@ def drop_repeats(docs: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndar
     }).drop("_text_id", "_doc_id", "_removed_id", "_removed", "_split")
 
 
+def passages(data: np.ndarray, starts: np.ndarray, least_words: int) -> tuple[np.ndarray, ...]:
+    """Overlapping passages of the lines at ``starts``: a hash of their words, their line, first byte and end.
+
+    Lines are cut before each word whose hash, taken with the next word, is the smallest among three neighbours on
+    either side, so equal texts are cut alike wherever they stand.  A passage goes from a cut to the first one that is
+    ``least_words`` or more words away.
+    """
+    words = hash_words(data, starts)
+    begins, ends = word_edges(data, starts)
+    n = len(begins)
+    pairs = mix(words.hashes + mix(np.append(words.hashes[1:], np.uint64(0))[:n]))
+    cut = np.ones(n, bool)
+    for k in range(1, min(4, n)):
+        cut[k:] &= pairs[k:] < pairs[:-k]
+        cut[:-k] &= pairs[:-k] <= pairs[k:]
+    cut |= np.append(True, words.items[1:] != words.items[:-1])[:n]
+    cuts = np.append(np.flatnonzero(cut), n)
+    first = cuts[:-1]
+    line_end = np.cumsum(np.bincount(words.items, minlength=words.n_items))[words.items[first]]
+    last = cuts[np.minimum(np.searchsorted(cuts, first + least_words), len(cuts) - 1)]
+    keep = (last <= line_end) & (last - first >= least_words)
+    first, last, line_end = first[keep], last[keep], line_end[keep]
+    total = np.append(np.zeros(1, np.uint64), np.cumsum(words.hashes * powers(n), dtype=np.uint64))
+    hashes = mix((total[last] - total[first]) * powers(n + 1, pow(HASH_BASE, -1, 1 << 64))[first] + (last - first).astype(np.uint64))
+    stop = np.where(last == line_end, ends[last - 1], np.append(begins, len(data))[last])
+    return hashes.view(np.int64), words.items[first], begins[first], stop
+
+
+def without_spans(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
+    """``text`` without the sorted ``spans``, and how many separate ones they are; a line with nothing left goes too."""
+    kept, end, merged = bytearray(), 0, []
+    for span in spans:
+        if merged and span["start"] <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], span["stop"])
+        else:
+            merged.append([span["start"], span["stop"]])
+    for start, stop in merged:
+        kept += text[end:start]
+        end = stop
+        if text[stop:stop + 1] in (b"", b"\n"):
+            kept = kept.rstrip(b" ")
+            if not kept or kept.endswith(b"\n"):
+                end += 1
+                if stop == len(text):
+                    kept = kept[:-1]
+    return bytes(kept + text[end:]), len(merged)
+
+
+def drop_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
+    """``docs``, which are read twice, without passages inside lines that occur before, word for word.
+
+    Of a repeated text of 50 words or more, all but a few words at its ends goes.  What goes counts in ``n_removed``.
+    """
+    docs = docs.withColumn("_text_id", F.xxhash64("text"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            data, offsets = text_bytes(batch["text"])
+            starts, rows, _ = line_starts(data, offsets)
+            ids, lines, start, stop = passages(data, starts, least_words)
+            row = rows[lines]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), batch["doc_id"].take(pa.array(row)), batch["_text_id"].take(pa.array(row)),
+                 pa.array(start - offsets[row]), pa.array(stop - offsets[row])],
+                names=["id", "doc_id", "_text_id", "start", "stop"])
+
+    found = stored(docs.where("text is not null").select("doc_id", "_text_id", "text").mapInArrow(
+        find, "id bigint, doc_id bigint, _text_id bigint, start bigint, stop bigint"), "passages")
+    place = F.struct("doc_id", "_text_id", "start")
+    first = found.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    spans = found.join(first.select("id", "first"), "id").where(place != F.col("first")).groupBy(
+        F.col("doc_id").alias("_doc_id"), F.col("_text_id").alias("_cut_id")).agg(
+        F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("_spans"))
+    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text_id") == F.col("_cut_id")), "left")
+    columns = [c for c in docs.columns if c not in ("text", "n_removed", "_text_id")]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            texts, counts = batch["text"].cast(pa.binary()).to_pylist(), batch["n_removed"].to_pylist()
+            for i, spans in enumerate(batch["_spans"].to_pylist()):
+                if spans:
+                    texts[i], n = without_spans(texts[i], spans)
+                    counts[i] += n
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(columns).columns, pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())],
+                names=[*columns, "text", "n_removed"])
+
+    kinds = dict(docs.dtypes)
+    schema = "".join(f"`{c}` {kinds[c]}, " for c in columns)
+    return joined.select(*columns, "text", "n_removed", "_spans").mapInArrow(
+        cut, f"{schema}text string, n_removed bigint").select([c for c in docs.columns if c != "_text_id"])
+
+
 def drop_fuzzy_lines(docs: DataFrame, least: float = 0.9) -> DataFrame:
     """``docs`` without repeated lines of three words or more, alike up to case, digits, punctuation and small edits."""
     return drop_repeats(docs, line_keys, lambda keys, texts: similar_line_groups(keys, texts, least), 3, loose=True)
 
 
 def drop_repeated_paragraphs(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """``docs`` without repeated paragraphs (lines of 20 words or more) whose shingle sets have similarity ``least``."""
-    return drop_repeats(docs, minhash_keys, lambda keys, texts: similar_text_groups(keys, texts, least), 20, loose=False)
+    """``docs`` without repeated paragraphs and passages.
+
+    Paragraphs are lines of 20 words or more and repeat when their shingle sets have similarity ``least``.  Then
+    passages repeated inside the lines left go, so long lines and texts without line breaks are covered as well.
+    """
+    kept = drop_repeats(docs, minhash_keys, lambda keys, texts: similar_text_groups(keys, texts, least), 20, loose=False)
+    return drop_repeated_passages(stored(kept, "paragraphs"))
 
 
 def documents_without_fuzzy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,15 +62,21 @@ def line_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.append(starts, len(data)), rows, np.arange(len(rows)) - first[rows]
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, loose: bool = False) -> Words:
-    """Words of the items that begin at ``starts`` (whose last entry is the end of the data)."""
-    if loose:
-        data = _LOOSE[data]
+def word_edges(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends; a word also ends where an item does."""
     inside = ~_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[starts] = True
     begins = np.flatnonzero(inside & (edge[:-1] | np.append(True, ~inside[:-1])[:len(data)]))
     ends = np.flatnonzero(inside & (edge[1:] | np.append(~inside[1:], True)[:len(data)])) + 1
+    return begins, ends
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, loose: bool = False) -> Words:
+    """Words of the items that begin at ``starts`` (whose last entry is the end of the data)."""
+    if loose:
+        data = _LOOSE[data]
+    begins, ends = word_edges(data, starts)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_HASHES[data] * powers(len(data)), out=total[1:])
     back = powers(len(data) + 1, pow(HASH_BASE, -1, 1 << 64))

@@ -150,6 +150,20 @@ def test_repeated_paragraphs(spark):
     assert found == {0: (f"{own[0]}\n{' '.join(passage)}", 0), 1: (own[1], 1), 2: (own[2], 0), 3: (None, 0)}
 
 
+def test_passages_repeated_inside_long_lines(spark):
+    shared = [prose(50) for _ in range(40)]
+    texts = [" ".join(prose(200) + passage + prose(150)) for passage in shared for _ in range(2)]
+    docs = documents(spark, texts + [" ".join(prose(30))])
+    found = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_paragraphs(docs).collect()}
+    assert found[80][1] == 0
+    for i, passage in enumerate(shared):
+        assert found[2 * i] == (texts[2 * i], 0)
+        text, removed = found[2 * i + 1]
+        left = text.split()
+        assert removed == 1 and 350 <= len(left) <= 380
+        assert left[:200] + left[-150:] == texts[2 * i + 1].split()[:200] + texts[2 * i + 1].split()[-150:]
+
+
 def test_given_documents_keep_their_rows(spark):
     docs = given_documents(spark)
     for drop in (drop_fuzzy_lines, drop_repeated_paragraphs):
