@@ -299,10 +299,11 @@ def drop_fuzzy_lines(docs: DataFrame, least: float = 0.9) -> DataFrame:
 def drop_repeated_paragraphs(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``docs`` without repeated paragraphs and passages.
 
-    Paragraphs are lines of 20 words or more and repeat when their shingle sets have similarity ``least``.  Then
+    Paragraphs are lines of five words or more and repeat when their shingle sets have similarity ``least``.  Then
     passages repeated inside the lines left go, so long lines and texts without line breaks are covered as well.
     """
-    kept = drop_repeats(docs, minhash_keys, lambda keys, texts: similar_text_groups(keys, texts, least), 20, loose=False)
+    kept = drop_repeats(docs, minhash_keys, lambda keys, texts: similar_text_groups(keys, texts, least), SHINGLE_WORDS,
+                        loose=False)
     return drop_repeated_passages(stored(kept, "paragraphs"))
 
 

@@ -150,6 +150,13 @@ def test_repeated_paragraphs(spark):
     assert found == {0: (f"{own[0]}\n{' '.join(passage)}", 0), 1: (own[1], 1), 2: (own[2], 0), 3: (None, 0)}
 
 
+def test_short_paragraphs_repeat_too(spark):
+    line = " ".join(prose(5))
+    docs = documents(spark, [f"{line}\nown words", f"{line}\nother words"])
+    found = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_paragraphs(docs).collect()}
+    assert found == {0: (f"{line}\nown words", 0), 1: ("other words", 1)}
+
+
 def test_passages_repeated_inside_long_lines(spark):
     shared = [prose(50) for _ in range(40)]
     texts = [" ".join(prose(200) + passage + prose(150)) for passage in shared for _ in range(2)]
