@@ -1,7 +1,7 @@
-"""Near-duplicate documents: weighted MinHash, banding, exact verification and grouping.
+"""Near-duplicate documents: MinHash, banding, exact verification and grouping.
 
 Signatures follow ProbMinHash: the shingles of a text arrive in Poisson
-processes whose rates are their counts, every arrival goes to a random
+processes whose rates are their weights, every arrival goes to a random
 register, and a register keeps its first arrival.  A shingle stops once its
 next arrival is later than all registers, so most are looked at once.  Two
 registers agree with the probability Jaccard similarity of the texts.
@@ -52,10 +52,11 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     docs = docs.withColumn("text_id", F.xxhash64("text")).withColumn("_words", F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
     def sign(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        elements, counts = distinct(shingles(hash_words(*text_bytes(batch["text"]))))
+        elements = distinct(shingles(hash_words(*text_bytes(batch["text"]))))[0]
         some = np.unique(elements.items)
         ids = batch["text_id"].to_numpy()
-        return ids[some], band_keys(prob_minhash(elements, counts)[some], BAND_ROWS)
+        # Links are defined by sets, so a shingle weighs the same however often it occurs.
+        return ids[some], band_keys(prob_minhash(elements, np.ones(len(elements.hashes)))[some], BAND_ROWS)
 
     keys = stored(item_keys(docs.select("text_id", "text"), sign), "keys")
     roots = similar_text_groups(keys, docs.select(F.col("text_id").alias("id"), "text"), least)

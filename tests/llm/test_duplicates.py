@@ -87,6 +87,15 @@ def test_no_link_is_missed_among_many_edited_copies(spark):
     assert {r.doc_id for r in drop_near_duplicates(documents(spark, texts)).collect()} == set(expected.values())
 
 
+def test_a_passage_repeated_many_times_changes_no_link(spark):
+    texts = []
+    for _ in range(12):
+        words = prose(500)
+        texts += [" ".join(words), " ".join(words + words[-60:] * 20)]
+    assert all(similarity(a, b) >= 0.8 for a, b in zip(texts[::2], texts[1::2]))
+    assert {r.doc_id for r in drop_near_duplicates(documents(spark, texts)).collect()} == set(range(0, 24, 2))
+
+
 def test_rare_shingles_find_every_similar_pair(spark):
     words = prose(100)
     texts = [" ".join(edited(words, RNG.randint(1, 4))) for _ in range(40)] + ["one two", "one", " ".join(prose(9))]
