@@ -66,9 +66,9 @@ def repeated_starts(rows: list[bytes], before: np.ndarray, length: int) -> np.nd
     shift = int(before.max()) - before
     sizes = np.fromiter(map(len, rows), np.int64, len(rows))
     columns = int((shift + sizes).max())
-    symbols = np.zeros((columns, len(rows)), np.uint8)
+    symbols = np.zeros((columns, len(rows)), np.uint16)  # bytes plus one; 0 is padding
     for row, part in enumerate(rows):
-        symbols[shift[row]:shift[row] + sizes[row], row] = np.frombuffer(part, np.uint8)
+        symbols[shift[row]:shift[row] + sizes[row], row] = np.frombuffer(part, np.uint8) + np.uint16(1)
     order = np.arange(len(rows))
     shared = np.full(len(rows) + 1, 0, np.int32)  # with the row before in order; the last entry is a sentinel
     found = np.zeros((max(0, columns - length + 1), len(rows)), bool)

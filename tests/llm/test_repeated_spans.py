@@ -1,9 +1,10 @@
 import random
 from collections import Counter
 
+import numpy as np
 from llm.rows import ODD_TEXTS, documents, given_documents
 
-from feedline.llm.repeated_spans import cut_repeats
+from feedline.llm.repeated_spans import cut_repeats, repeated_starts
 
 
 def expected(texts, length):
@@ -46,5 +47,10 @@ def test_given_documents(spark):
     assert check(given_documents(spark), 200)
 
 
+def test_a_nul_byte_is_part_of_a_repeat():
+    rows = [b"x" + b"abc\0defg" + b"y", b"z" + b"abc\0defg" + b"w"]
+    assert repeated_starts(rows, np.array([1, 1]), 8).tolist() == [[False, False], [True, True], [False, False]]
+
+
 def test_empty_table(spark):
     assert cut_repeats(documents(spark, ["x"]).where("false")).count() == 0
