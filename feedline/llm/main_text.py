@@ -196,12 +196,12 @@ def extract(pages: DataFrame, model: PageModel) -> DataFrame:
 
 
 def labelled_pages(pages: DataFrame, docs: DataFrame, most: int = 300) -> list[tuple[str, str]]:
-    """About ``most`` pages with the document that their address ends in, picked by a hash of the address."""
+    """About ``most`` pages with the document that their address ends in, picked by a hash of the page; never over twice as many."""
     number = F.regexp_extract("url", r"/(\d+)(?:[?#].*)?$", 1).try_cast("bigint")
-    pages = pages.where("html is not null").select("url", "html", number.alias("doc_id"))
+    pages = pages.where("html is not null").select("page_id", "url", "html", number.alias("doc_id"))
     pages = pages.where("doc_id is not null")
     share = most / max(most, pages.count())
-    picked = pages.where(F.pmod(F.xxhash64("url", "doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    picked = pages.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 20)) < share * (1 << 20)).limit(2 * most)
     texts = docs.where("text is not null").select("doc_id", F.col("text").alias("main"))
     return [(r["html"], r["main"]) for r in picked.join(texts, "doc_id").select("html", "main").collect()]
 

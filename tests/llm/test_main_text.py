@@ -2,7 +2,7 @@ from itertools import product
 
 import pytest
 
-from feedline.llm.main_text import PageModel, Tree, extract, main_text, marginals, train
+from feedline.llm.main_text import PageModel, Tree, extract, labelled_pages, main_text, marginals, train
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="</p>no";</script></head><body>
 <nav><ul><li><a href="/a">Menu one</a><li><a href="/b">Menu two</a></ul></nav><div class="ad">Buy this now.</div>
@@ -43,3 +43,9 @@ def test_odd_pages(spark):
     assert [result[i].text for i in (0, 1, 2, 4, 7)] == [""] * 5
     assert result[5].text == pages[5] and result[5].n_chars == len(pages[5])
     assert isinstance(train([]), PageModel)
+
+
+def test_pages_of_one_address_are_sampled_one_by_one(spark):
+    pages = spark.range(2000).selectExpr("id as page_id", "'http://made-up.example/7' as url", "'<p>text</p>' as html")
+    docs = spark.createDataFrame([(7, "text")], "doc_id bigint, text string")
+    assert 50 < len(labelled_pages(pages, docs, 100)) < 200
