@@ -16,3 +16,13 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``page_id, url, html``: one row per raw web page."""
     return spark.read.schema("page_id bigint, url string, html string").parquet(table_path(tables_dir, "pages"))
+
+
+def read_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``item_id, text``: one row per item of an evaluation set."""
+    return spark.read.schema("item_id bigint, text string").parquet(table_path(tables_dir, "benchmark"))
+
+
+def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, toxic``: judgements of some documents, 1 for toxic ones."""
+    return spark.read.schema("doc_id bigint, toxic int").parquet(table_path(tables_dir, "labels"))
