@@ -37,7 +37,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def powers(n: int, base: int = HASH_BASE) -> np.ndarray:
     """``base ** 0`` to ``base ** (n - 1)``, modulo 2 ** 64."""
     known = worker_state("powers", dict)
-    if len(known.get(base, "")) < n:
+    if base not in known or len(known[base]) < n:
         result = np.full(max(n, BATCH_BYTES + 2), base, np.uint64)
         result[0] = 1
         known[base] = np.cumprod(result)
