@@ -22,7 +22,7 @@ from feedline.sources.schemas import CHANGE_LOG
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 #: The log partition of each job that writes change records.
-LOG_PARTITIONS = {"connections": 0, "warehouse": 1, "models": 2, "runs": 3}
+LOG_PARTITIONS = {"connections": 0, "warehouse": 1, "models": 2, "runs": 3, "task runs": 4}
 
 
 def utc_instant(value):
@@ -36,6 +36,8 @@ def utc_instant(value):
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
     return F.lit(value)
+
+
 ENTITY_ORDER = {"dataFlow": 0, "dataJob": 1}
 
 
@@ -83,8 +85,13 @@ def log_records(records: DataFrame, log: DataFrame, emitter: str, run_id: str, e
     mine = log.where(F.col("log_partition") == LOG_PARTITIONS[emitter])
     last = mine.agg(F.max("log_offset")).first()[0]
     missing = records.join(mine.where(F.col("run_id") == run_id).select("entity_urn", "aspect"), ["entity_urn", "aspect"], "left_anti")
-    numbered = with_sequence(missing.select("entity_urn", "entity_type", "aspect", "payload"), ["entity_urn", "aspect"],
-                             "log_offset", 0 if last is None else last + 1)
+    return numbered_records(missing, emitter, run_id, 0 if last is None else last + 1, emitted_at)
+
+
+def numbered_records(records: DataFrame, emitter: str, run_id: str, first_offset: int, emitted_at: dt.datetime | None = None) -> DataFrame:
+    """``records`` with all columns of a change log and offsets from ``first_offset`` on."""
+    numbered = with_sequence(records.select("entity_urn", "entity_type", "aspect", "payload"), ["entity_urn", "aspect"],
+                             "log_offset", first_offset)
     return numbered.withColumns({
         "log_partition": F.lit(LOG_PARTITIONS[emitter]), "change_type": F.lit("UPSERT"), "run_id": F.lit(run_id),
         "emitter": F.lit(emitter), "emitted_at": F.lit(emitted_at or dt.datetime.now(dt.timezone.utc)),

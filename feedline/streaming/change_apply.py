@@ -1,11 +1,11 @@
 """Streaming change-log apply: the current value of every entity aspect.
 
 Each micro-batch is reduced to its newest record per ``(entity_urn,
-aspect)`` (deletes included, as tombstones) and merged with the previous
-snapshot by the same struct maximum, then written as a new version.  The
-merge is associative and idempotent, so redelivered or out-of-order records
-and a replayed batch all give the batch result over the whole log.  State
-lives in the snapshots, bounded by the number of aspects, not by the log.
+aspect)`` (deletes included, as tombstones) and written as a version of its
+own; readers merge the versions by the same struct maximum.  The merge is
+associative and idempotent, so redelivered or out-of-order records and a
+replayed batch all give the batch result over the whole log.  A batch writes
+as much as it changes, and the state is bounded by the number of aspects.
 """
 
 from __future__ import annotations
@@ -25,13 +25,15 @@ STATE_SCHEMA = (
 CURRENT_COLUMNS = ["entity_urn", "aspect", "entity_type", "payload", "emitted_at", "log_partition", "log_offset"]
 
 
+def _state(root: str) -> S.State:
+    return S.State(root, STATE_SCHEMA, newest_per_aspect)
+
+
 def _merge_batch(root: str, checkpoint: str):
+    state = _state(root)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        writer = S.batch_writer(spark, checkpoint, batch_id)
-        previous = S.read_latest(spark, root, STATE_SCHEMA, before=writer)
-        merged = newest_per_aspect(previous.unionByName(newest_per_aspect(batch)))
-        S.write_version(merged, root, writer)
+        state.write(newest_per_aspect(batch), S.batch_writer(batch.sparkSession, checkpoint, batch_id))
 
     return merge
 
@@ -45,8 +47,7 @@ def start_change_apply(stream: DataFrame, checkpoint: str, snapshot_root: str, a
 
 def current_from_snapshot(spark: SparkSession, snapshot_root: str) -> DataFrame:
     """Current aspects from the newest snapshot: upsert winners only."""
-    state = S.read_latest(spark, snapshot_root, STATE_SCHEMA)
-    return state.filter(F.col("change_type") == "UPSERT").select(*CURRENT_COLUMNS)
+    return _state(snapshot_root).read(spark).filter(F.col("change_type") == "UPSERT").select(*CURRENT_COLUMNS)
 
 
 def apply_change_stream(spark: SparkSession, source_dir: str, checkpoint: str, snapshot_root: str,

@@ -2,15 +2,17 @@
 
 Events are filtered as the listener does (DAG level, DAG id present and
 allowed), events that cannot be processed go to a reject folder instead of
-failing the query, and every micro-batch's per-run partial (earliest start,
-latest terminal event) is merged into the previous snapshot with the same
-min/max fold.  The fold ignores order and duplicates, so the final snapshot
-equals the batch result; state is the snapshot itself, one row per run.
+failing the query, and every micro-batch adds its per-run partials (earliest
+start, latest terminal event) to a versioned state, which a min/max fold
+merges.  The fold ignores order and duplicates, so the final state equals the
+batch result; it has one row per run.
 Start and completion records of the runs that a batch changed go to a change log.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from feedline.session import new_work_dir
 from feedline.sources.tables import read_table_stream
 from feedline.streaming import snapshots as S
 
+#: Change-log offsets set aside for each version of the state.
+OFFSETS_PER_BATCH = 1 << 32
 PARTIAL_SCHEMA = "dag_id string, run_id string, started_at timestamp, terminal struct<ts:timestamp,failed:boolean>"
 
 
@@ -45,23 +49,39 @@ def run_notices(now: DataFrame, before: DataFrame, env: str = "prod") -> DataFra
         F.lit("dataProcessInstance").alias("entity_type"), F.inline(notices))
 
 
+def write_changes(state: S.State, partial: DataFrame, keys: list[str], notices: Callable[[DataFrame, DataFrame], DataFrame],
+                  change_log: str, emitter: str, writer: str) -> None:
+    """Add a batch to the state, and what it changed to the change log.
+
+    ``notices`` makes change records from the batch's keys after and before it.  Only these keys are read back from the
+    state.  Offsets follow from the number of the version, so the log isn't read, and a batch replayed after a failure
+    rewrites its own folder instead of adding copies.
+    """
+    partial = partial.persist()
+    before = state.read(partial.sparkSession, writer, partial.select(*keys))
+    number = state.write(partial, writer)
+    changed = notices(state.fold(before.unionByName(partial)), before)
+    CH.numbered_records(changed, emitter, writer, number * OFFSETS_PER_BATCH).write.mode("overwrite").parquet(
+        f"{change_log}/batch_id={writer}")
+    partial.unpersist()
+
+
+def _runs(root: str) -> S.State:
+    return S.State(root, PARTIAL_SCHEMA, R.merge_run_partials)
+
+
 def _process(root: str, rejects: str, change_log: str, checkpoint: str, dag_pattern: str, env: str):
+    state = _runs(root)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        writer = S.batch_writer(spark, checkpoint, batch_id)
+        writer = S.batch_writer(batch.sparkSession, checkpoint, batch_id)
         # The batch feeds two writes; read its files once.
         batch = batch.persist()
-        # Side outputs go to one folder per batch, so a batch replayed after
-        # a failure rewrites its own folder instead of adding copies.
         R.rejected_run_events(batch).write.mode("overwrite").parquet(f"{rejects}/batch_id={writer}")
         partial = R.run_partials(R.dag_level(R.filter_run_events(batch, True, dag_pattern)))
-        previous = S.read_latest(spark, root, PARTIAL_SCHEMA, before=writer)
-        S.write_version(R.merge_run_partials(previous.unionByName(partial)), root, writer)
         # From the merged state: a late event that changes nothing is not reported.
-        state = S.read_latest(spark, root, PARTIAL_SCHEMA)
-        notices = run_notices(R.run_records(state), R.run_records(previous), env)
-        earlier = CH.read_change_log(spark, change_log).where(F.col("run_id") != writer)
-        CH.log_records(notices, earlier, "runs", writer).write.mode("overwrite").parquet(f"{change_log}/batch_id={writer}")
+        write_changes(state, partial, ["dag_id", "run_id"],
+                      lambda now, before: run_notices(R.run_records(now), R.run_records(before), env), change_log, "runs", writer)
         batch.unpersist()
 
     return process
@@ -79,7 +99,7 @@ def start_run_listener(stream: DataFrame, checkpoint: str, out_dir: str, dag_pat
 
 def current_runs(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current run records from the newest snapshot."""
-    return R.run_records(S.read_latest(spark, f"{out_dir}/runs", PARTIAL_SCHEMA))
+    return R.run_records(_runs(f"{out_dir}/runs").read(spark))
 
 
 def listen_runs(spark: SparkSession, source_dir: str, checkpoint: str, out_dir: str, dag_pattern: str = ".*",
@@ -116,13 +136,16 @@ def _merge_instances(partials: DataFrame) -> DataFrame:
     )
 
 
+def _instances(root: str) -> S.State:
+    return S.State(root, INSTANCE_SCHEMA, _merge_instances)
+
+
 def _process_instances(root: str, checkpoint: str, dag_pattern: str):
+    state = _instances(root)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         partial = _instance_partials(R.filter_run_events(batch, True, dag_pattern))
-        writer = S.batch_writer(spark, checkpoint, batch_id)
-        previous = S.read_latest(spark, root, INSTANCE_SCHEMA, before=writer)
-        S.write_version(_merge_instances(previous.unionByName(partial)), root, writer)
+        state.write(partial, S.batch_writer(batch.sparkSession, checkpoint, batch_id))
 
     return process
 
@@ -139,7 +162,7 @@ def track_run_instances(spark: SparkSession, source_dir: str, checkpoint: str, o
     q = (stream.writeStream.foreachBatch(_process_instances(f"{out_dir}/instances", checkpoint, dag_pattern))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    state = S.read_latest(spark, f"{out_dir}/instances", INSTANCE_SCHEMA)
+    state = _instances(f"{out_dir}/instances").read(spark)
     return state.select("dag_id", "run_id", "task_id", F.size("event_ids").cast("bigint").alias("events"), "first_ts", "last_ts",
                         F.col("last.state").alias("final_state"), "tries")
 

@@ -12,7 +12,8 @@ from feedline.plans import changes as CH
 from feedline.plans import feeds as FD
 from feedline.plans import runs as RN
 from feedline.sources.tables import read_table
-from feedline.streaming import change_apply, raw_load, run_listener
+from feedline.streaming import change_apply, raw_load, run_listener, task_runs
+from feedline.streaming.snapshots import State, committed_versions
 
 
 def _split_source(spark, tables_set, name, tmp_path, order_col):
@@ -112,3 +113,43 @@ def test_only_changed_runs_are_reported(spark):
     assert sorted(r.aspect for r in found) == ["dataProcessInstanceProperties"] * 2 + ["dataProcessInstanceRunEvent"]
     assert len({r.entity_urn for r in found}) == 2
     assert run_listener.run_notices(now, now).count() == 0
+
+
+@pytest.mark.parametrize("tables_set", ["sf0.001", "odd"])
+def test_task_runs_restart_equals_batch(spark, tmp_path, tables_set):
+    src, add_rest = _split_source(spark, tables_set, "dag_run_events", tmp_path, "event_id")
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+    task_runs.follow_task_runs(spark, src, ck, out, max_files_per_trigger=1)
+    add_rest()
+    got = task_runs.follow_task_runs(spark, src, ck, out, max_files_per_trigger=1)
+    assert_same(got, tables(tables_set), task_runs.TASK_RUNS_SQL)
+    log = spark.read.parquet(f"{out}/change_log")
+    assert log.select("log_partition", "log_offset").distinct().count() == log.count()
+    newest = log.groupBy("entity_urn").agg(F.max_by("payload", "log_offset").alias("payload"))
+    assert newest.count() == got.count()
+    assert newest.where(F.get_json_object("payload", "$.result") == "FAILURE").count() == got.where("result = 'FAILURE'").count()
+    # Events that arrive once more change nothing, so nothing is reported.
+    task_runs.follow_task_runs(spark, src, str(tmp_path / "new"), out)
+    assert spark.read.parquet(f"{out}/change_log").count() == log.count()
+
+
+def test_state_folds_old_versions_and_keeps_what_readers_hold(spark, tmp_path):
+    """A batch writes its own rows only; every third one, all are folded, and only versions folded before go."""
+    root = str(tmp_path / "state")
+    state = State(root, "k int, v int", lambda rows: rows.groupBy("k").agg(F.max("v").alias("v")), fold_after=3)
+    held = None
+    for i in range(10):
+        rows = spark.createDataFrame([(i % 4, i), (100 + i, i)], "k int, v int")
+        assert state.write(rows, f"w.{i}") == i
+        assert state.write(rows, f"w.{i}") == i
+        assert state.read(spark).count() == i + 1 + min(i + 1, 4)
+        if held is not None:
+            assert held.count() == count
+        if i % 3 == 0:
+            held, count = state.read(spark), i + 1 + min(i + 1, 4)
+    versions = committed_versions(spark, root)
+    assert [v.number for v in versions if v.whole] == [5, 8] and min(v.number for v in versions) == 5
+    assert spark.read.parquet(f"{root}/{versions[-1].name}").count() == 2
+    assert state.read(spark, before="w.9").where("k = 109").count() == 0
+    keys = spark.createDataFrame([(1,), (999,)], "k int")
+    assert [tuple(r) for r in state.read(spark, keys=keys).collect()] == [(1, 9)]
