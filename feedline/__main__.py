@@ -17,8 +17,8 @@ from feedline.session import build_session
 
 def _jobs():
     from feedline.plans import articles, catalog, changes, feeds, lineage, sync
-    from feedline.sources.tables import table_path
-    from feedline.streaming import change_apply, raw_load, run_listener
+    from feedline.sources.tables import read_parquet, table_path
+    from feedline.streaming import change_apply, raw_load, run_listener, task_runs
 
     def ingest_feeds(spark, a):
         fetches = a.input or table_path(a.tables, "feed_fetches")
@@ -35,7 +35,14 @@ def _jobs():
         run = sync.ingest_connection_lineage(spark, a.tables, a.out)
         print(json.dumps(run.report.first().asDict()))
 
+    def merge_exports(spark, a):
+        exports = read_parquet(spark, a.input or table_path(a.tables, "sync_exports"), "sync_exports")
+        merged = sync.merge_sync_exports(spark, a.out, exports, a.rejects or f"{a.out}_rejected")
+        print(json.dumps({row["change"]: row["count"] for row in merged.groupBy("change").count().collect()}))
+
     return {
+        "merge-exports": merge_exports,
+        "follow-task-runs": lambda spark, a: task_runs.follow_task_runs(spark, a.tables, a.checkpoint, a.out),
         "ingest-feeds": ingest_feeds,
         "build-articles": build_articles,
         "ingest-connections": ingest_connections,
@@ -54,8 +61,10 @@ def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="feedline", description="Run one feedline job.")
     p.add_argument("job", choices=sorted(_jobs()))
     p.add_argument("--tables", help="folder holding the input tables")
-    p.add_argument("--input", help="input path overriding the table in --tables (feeds: fetched documents; articles: raw items)")
+    p.add_argument("--input", help="input path overriding the table in --tables (feeds: fetched documents; articles: raw items; "
+                                   "merge-exports: new exports)")
     p.add_argument("--out", required=True, help="output folder")
+    p.add_argument("--rejects", help="folder for input that can't be read (merge-exports; default: beside --out)")
     p.add_argument("--checkpoint", help="stream checkpoint folder (stream jobs)")
     p.add_argument("--mode", default="overwrite", choices=["overwrite", "append"], help="raw load mode")
     p.add_argument("--target", default="prod", help="build target")
@@ -63,7 +72,8 @@ def parser() -> argparse.ArgumentParser:
     return p
 
 
-STREAM_JOBS = {"load-raw-stream", "apply-changes", "listen-runs"}
+STREAM_JOBS = {"load-raw-stream", "apply-changes", "listen-runs", "follow-task-runs"}
+INPUT_JOBS = {"ingest-feeds", "build-articles", "merge-exports"}
 
 
 def main(argv=None) -> None:
@@ -72,7 +82,7 @@ def main(argv=None) -> None:
     args = p.parse_args(argv)
     if args.job in STREAM_JOBS and not args.checkpoint:
         p.error(f"{args.job} needs --checkpoint (a folder that survives restarts)")
-    if args.tables is None and not (args.input and args.job in {"ingest-feeds", "build-articles"}):
+    if args.tables is None and not (args.input and args.job in INPUT_JOBS):
         p.error(f"{args.job} needs --tables")
     spark = build_session(f"feedline-{args.job}")
     _jobs()[args.job](spark, args)

@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+JSON_OPTIONS = {"maxStringLen": "2147483647", "allowSingleQuotes": "false"}
+
+
 def col_(c) -> Column:
     """A column for a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
@@ -31,20 +34,30 @@ def is_json_object(text) -> Column:
     """
     text = col_(text)
     mark = F.xxhash64(text).cast("string")
-    parts = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>",
-                        {"maxStringLen": "2147483647", "allowSingleQuotes": "false"})
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", JSON_OPTIONS)
     return F.coalesce(text.rlike(r"^\s*\{") & (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark), F.lit(False))
 
 
-def json_object(text) -> Column:
-    """The text parsed as a variant when it is a JSON object, else null.
+def json_fields(text, fields: str) -> Column:
+    """The named ``fields`` (a schema in DDL form) of a text that is a JSON object, else null.
 
-    Objects that repeat a key or exceed the size of a variant are null too.
+    Fields of type ``variant`` keep their JSON type.  Of a repeated key the last value counts, and keys are
+    case-sensitive.
     """
     text = col_(text)
-    return F.when(is_json_object(text), F.try_parse_json(text))
+    return F.when(is_json_object(text), F.from_json(text, fields, JSON_OPTIONS))
 
 
-def json_type(variant, path: str) -> Column:
+def json_type(variant, path: str = "$") -> Column:
     """Variant type name at ``path`` (``STRING``, ``BIGINT``, ``VOID``...), null when absent."""
     return F.schema_of_variant(F.try_variant_get(col_(variant), path, "variant"))
+
+
+def json_text(variant, path: str = "$") -> Column:
+    """The string at ``path`` of a variant, null if there is none or it is no string."""
+    return F.when(json_type(variant, path) == "STRING", F.try_variant_get(col_(variant), path, "string"))
+
+
+def json_list(variant) -> Column:
+    """The elements of a variant that is an array, as variants, else null."""
+    return F.try_variant_get(col_(variant), "$", "array<variant>")

@@ -182,11 +182,11 @@ def connection_edges(bound: DataFrame) -> DataFrame:
 
 # Connection settings whose changes are reported, with the JSON path of each.
 TRACKED_CONNECTION_FIELDS = [
-    ("status", "$.status"),
-    ("prefix", "$.prefix"),
-    ("destinationId", "$.destinationId"),
-    ("namespaceDefinition", "$.namespaceDefinition"),
-    ("streams", "$.configurations.streams"),
+    ("status", "status"),
+    ("prefix", "prefix"),
+    ("destinationId", "destinationId"),
+    ("namespaceDefinition", "namespaceDefinition"),
+    ("streams", "configurations.streams"),
 ]
 
 
@@ -204,7 +204,7 @@ def connection_history(exports: DataFrame) -> DataFrame:
 
     v = parse_exports(exports).filter((F.col("kind") == "connection") & F.col("doc").isNotNull())
     def as_json(path):
-        v = F.try_variant_get(F.col("doc"), path, "variant")
+        v = F.col(f"doc.{path}")
         return F.when(F.schema_of_variant(v) != "VOID", F.to_json(v))
 
     values = F.struct(*[as_json(path).alias(name) for name, path in TRACKED_CONNECTION_FIELDS])

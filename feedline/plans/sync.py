@@ -23,6 +23,7 @@ from feedline.session import new_work_dir
 from feedline.sources import bindings as B
 from feedline.sources import sync_metadata as SM
 from feedline.sources.tables import read_table
+from feedline.streaming.snapshots import State
 
 
 @dataclass
@@ -58,21 +59,26 @@ def bound_ok(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bound_tasks(spark, tables_dir).filter(F.col("error").isNull())
 
 
-def merge_sync_exports(spark: SparkSession, current_path: str | None, exports: DataFrame, out_path: str,
-                       quarantine_path: str) -> DataFrame:
-    """Upsert new exports into a stored current table, as a new table at ``out_path``.
+STORED_RECORDS = "kind string, object_id string, export_id bigint, exported_at timestamp, body string, change string"
 
-    Unparseable bodies go to ``quarantine_path`` with their export id.  The
-    winner rule is an associative maximum, so merging the stored current
-    records with new exports equals recomputing over every export ever seen.
+
+def stored_sync_records(table_dir: str) -> State:
+    """The stored current table of sync objects, each marked with what the last merge did to it."""
+    return State(table_dir, STORED_RECORDS, lambda rows: rows)
+
+
+def merge_sync_exports(spark: SparkSession, table_dir: str, exports: DataFrame, quarantine_dir: str,
+                       run_id: str | None = None) -> DataFrame:
+    """Merge newly arrived exports into the stored current table and return it.
+
+    The table is replaced in one step: readers see the old version or the new one, never a part.  Bodies that are not
+    JSON objects go to ``quarantine_dir`` with their export id.  Merging the same exports again changes no record.
     """
-    SM.quarantined_exports(exports).write.mode("append").parquet(quarantine_path)
-    candidates = exports
-    if current_path is not None:
-        stored = spark.read.parquet(current_path).select(*exports.columns)
-        candidates = stored.unionByName(exports)
-    SM.current_records(candidates).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    run_id = run_id or uuid.uuid4().hex
+    SM.quarantined_exports(exports).write.mode("overwrite").parquet(f"{quarantine_dir}/run_id={run_id}")
+    table = stored_sync_records(table_dir)
+    table.replace(SM.merged_records(table.read(spark), exports), run_id)
+    return table.read(spark)
 
 
 # ------------------------------------------------------------------ queries

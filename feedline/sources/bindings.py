@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedline.functions.text import json_object, json_type
+from feedline.functions.text import json_fields, json_type
 
 # Keys a binding must carry, as strings.
 REQUIRED_KEYS = ["airflow_dag", "airflow_task", "airbyte_connection_id", "airbyte_client_id", "airbyte_client_secret"]
@@ -37,7 +37,7 @@ def validate_bindings(bindings: DataFrame) -> DataFrame:
     checks = [(~doc.isNotNull(), F.lit("config is not a JSON object"))]
     checks.append((F.size(missing) > 0, F.concat(F.lit("missing keys: "), F.array_join(missing, ","))))
     for k in REQUIRED_KEYS + OPTIONAL_KEYS:
-        t = json_type(doc, f"$.{k}")
+        t = json_type(doc[k])
         checks.append((t.isNotNull() & (t != "STRING"), F.lit(f"{k} is not a string")))
     unknown = F.array_sort(F.array_except(keys, known))
     checks.append((F.size(unknown) > 0, F.concat(F.lit("unknown keys: "), F.array_join(unknown, ","))))
@@ -47,10 +47,10 @@ def validate_bindings(bindings: DataFrame) -> DataFrame:
         reason = F.when(cond, text).otherwise(reason)
 
     def get(k):
-        return F.when(F.col("reason").isNull(), F.try_variant_get(doc, f"$.{k}", "string"))
+        return F.when(F.col("reason").isNull(), F.try_variant_get(doc[k], "$", "string"))
 
     return (
-        bindings.select("binding_id", json_object("config").alias("_doc"), "config")
+        bindings.select("binding_id", json_fields("config", ", ".join(f"{k} variant" for k in REQUIRED_KEYS + OPTIONAL_KEYS)).alias("_doc"), "config")
         .withColumn("reason", reason)
         .select(
             "binding_id",

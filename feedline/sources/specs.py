@@ -10,32 +10,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedline.functions.text import json_object, json_type
+from feedline.functions.text import json_fields, json_type
 
-DOC_STRING_PATHS = ["$.workspace.id", "$.workspace.name", "$.workspace.base_url", "$.environment", "$.datahub.server"]
+DOC_STRINGS = ["workspace.id", "workspace.name", "workspace.base_url", "environment", "datahub.server"]
+DOC_FIELDS = ("workspace struct<id: variant, name: variant, base_url: variant>, environment variant, "
+              "datahub struct<server: variant>, connections string")
 CONNECTION_KEYS = ["id", "name", "upstream_datajob", "downstream_dataset"]
 
 
+def _elements(doc):
+    """The declared connections as variants, or null; each is parsed by itself."""
+    texts = F.from_json(doc["connections"], "array<string>")
+    return F.transform(texts, lambda x: F.from_json(x, ", ".join(f"{k} variant" for k in CONNECTION_KEYS)))
+
+
 def _checked(specs: DataFrame) -> DataFrame:
     doc = F.col("_doc")
-    conns = F.try_variant_get(doc, "$.connections", "array<variant>")
-    conn_type = json_type(doc, "$.connections")
+    declared = F.array_contains(F.json_object_keys("doc"), "connections")
+    elements = _elements(doc)
+    is_array = elements.isNotNull() & ~F.coalesce(json_type(F.from_json("doc", "connections variant")["connections"]) == "STRING", F.lit(False))
 
     def element_ok(x):
-        ok = F.startswith(F.schema_of_variant(x), F.lit("OBJECT"))
+        ok = x.isNotNull()
         for k in CONNECTION_KEYS:
-            ok = ok & F.coalesce(json_type(x, f"$.{k}") == "STRING", F.lit(False))
+            ok = ok & F.coalesce(json_type(x[k]) == "STRING", F.lit(False))
         return ok
 
     checks = [(doc.isNull(), F.lit("doc is not a JSON object"))]
-    for p in DOC_STRING_PATHS:
-        checks.append((F.coalesce(json_type(doc, p) != "STRING", F.lit(True)), F.lit(f"{p[2:]} is not a string")))
-    checks.append((conn_type.isNotNull() & conns.isNull(), F.lit("connections is not an array")))
-    checks.append((conns.isNotNull() & ~F.forall(conns, element_ok), F.lit("a connection lacks a string id, name, upstream_datajob or downstream_dataset")))
+    for p in DOC_STRINGS:
+        checks.append((F.coalesce(json_type(F.col(f"_doc.{p}")) != "STRING", F.lit(True)), F.lit(f"{p} is not a string")))
+    checks.append((declared & ~is_array, F.lit("connections is not an array")))
+    checks.append((elements.isNotNull() & ~F.forall(elements, element_ok), F.lit("a connection lacks a string id, name, upstream_datajob or downstream_dataset")))
     reason = F.lit(None).cast("string")
     for cond, text in reversed(checks):
         reason = F.when(cond, text).otherwise(reason)
-    return specs.select("spec_id", json_object("doc").alias("_doc")).withColumn("reason", reason)
+    return specs.select("spec_id", "doc", json_fields("doc", DOC_FIELDS).alias("_doc")).withColumn("reason", reason).drop("doc")
 
 
 def rejected_specs(specs: DataFrame) -> DataFrame:
@@ -48,19 +57,16 @@ def spec_connections(specs: DataFrame) -> DataFrame:
     doc = F.col("_doc")
 
     def s(path):
-        return F.try_variant_get(doc, path, "string")
+        return F.try_variant_get(F.col(f"_doc.{path}"), "$", "string")
 
     accepted = _checked(specs).filter(F.col("reason").isNull()).select(
         "spec_id",
-        s("$.workspace.id").alias("workspace_id"),
-        s("$.workspace.name").alias("workspace_name"),
-        s("$.workspace.base_url").alias("base_url"),
-        s("$.environment").alias("environment"),
-        s("$.datahub.server").alias("datahub_server"),
-        F.coalesce(
-            F.try_variant_get(doc, "$.connections", "array<struct<id:string,name:string,upstream_datajob:string,downstream_dataset:string>>"),
-            F.array().cast("array<struct<id:string,name:string,upstream_datajob:string,downstream_dataset:string>>"),
-        ).alias("connections"),
+        s("workspace.id").alias("workspace_id"),
+        s("workspace.name").alias("workspace_name"),
+        s("workspace.base_url").alias("base_url"),
+        s("environment").alias("environment"),
+        s("datahub.server").alias("datahub_server"),
+        F.transform(_elements(doc), lambda x: F.struct(*[F.try_variant_get(x[k], "$", "string").alias(k) for k in CONNECTION_KEYS])).alias("connections"),
     )
     return accepted.select(
         "spec_id", F.posexplode("connections").alias("pos", "c"),

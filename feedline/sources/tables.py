@@ -19,7 +19,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch read of one input table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+    return read_parquet(spark, table_path(tables_dir, name), name)
+
+
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Batch read of the files at ``path`` with the declared schema of the table ``name``."""
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

@@ -111,3 +111,24 @@ def test_binding_history_reports_re_pointed_tasks(spark, tmp_path):
     got = [(r["binding_id"], r["previous_connection_id"], r["connection_id"])
            for r in SY.binding_changes(spark, str(tmp_path)).orderBy("binding_id").collect()]
     assert got == [(1, None, "c1"), (3, "c1", "c2")]
+
+
+def test_objects_with_repeated_keys_are_read(spark):
+    """The last value of a repeated key counts, at any depth that is read."""
+    export = '{"name":"a","name":"b","configurations":{"streams":[]},"configurations":{"streams":[{"name":"s"}]},"status":"x","x":1,"x":2}'
+    exports = _exports(spark, [(1, "connection", "c1", 0, export)])
+    found = SM.connections(SM.current_records(exports)).first()
+    assert (found["name"], found["status"], found["streams"][0]["name"]) == ("b", "x", "s") and SM.quarantined_exports(exports).count() == 0
+
+    keys = {k: "v" for k in B.REQUIRED_KEYS}
+    config = json.dumps(keys)[:-1] + ', "airflow_dag": "other"}'
+    found = B.validate_bindings(spark.createDataFrame([(1, config)], "binding_id bigint, config string")).first()
+    assert found["valid"] and found["dag_id"] == "other"
+
+    connection = '{"id":"old","id":"c","name":"n","upstream_datajob":"u","downstream_dataset":"d"}'
+    doc = ('{"workspace":{"id":"w","name":"n","base_url":"b"},"environment":"e","environment":"prod","datahub":{"server":"s"},'
+           '"connections":[' + connection + ']}')
+    docs = [(1, doc), (2, doc.replace("[" + connection + "]", '"[]"')), (3, doc.replace(connection, "5")), (4, doc.replace("[" + connection + "]", "null"))]
+    specs = spark.createDataFrame(docs, "spec_id bigint, doc string")
+    assert [(r["connection_id"], r["environment"]) for r in SP.spec_connections(specs).collect()] == [("c", "prod")]
+    assert {r["spec_id"] for r in SP.rejected_specs(specs).collect()} == {2, 3, 4}

@@ -8,6 +8,7 @@ from folders import tables
 from oracle import assert_same
 from pyspark.sql import functions as F
 
+from feedline.functions.text import is_json_object
 from feedline.plans import changes as CH
 from feedline.plans import feeds as FD
 from feedline.plans import runs as RN
@@ -88,10 +89,21 @@ def test_sync_exports_merge_equals_recompute(spark, tmp_path):
 
     exports = read_table(spark, tables("odd"), "sync_exports")
     early = F.col("export_id") % 2 == 0
-    first = SY.merge_sync_exports(spark, None, exports.filter(early), str(tmp_path / "v1"), str(tmp_path / "q"))
-    assert first.count() > 0
-    merged = SY.merge_sync_exports(spark, str(tmp_path / "v1"), exports.filter(~early), str(tmp_path / "v2"), str(tmp_path / "q"))
-    assert_same(merged, tables("odd"), SY.CURRENT_SYNC_RECORDS_SQL)
+    table, rejects = str(tmp_path / "table"), str(tmp_path / "rejects")
+    first = SY.merge_sync_exports(spark, table, exports.filter(early), rejects)
+    assert {r.change for r in first.select("change").distinct().collect()} == {"inserted"}
+    before = {(r.kind, r.object_id): r.export_id for r in first.collect()}
+    merged = SY.merge_sync_exports(spark, table, exports.filter(~early), rejects)
+    assert_same(merged.drop("change"), tables("odd"), SY.CURRENT_SYNC_RECORDS_SQL)
+    for r in merged.collect():
+        old = before.get((r.kind, r.object_id))
+        assert r.change == ("inserted" if old is None else "kept" if old == r.export_id else "updated")
+    assert first.count() == len(before)  # a reader of the replaced table is not disturbed
+    again = SY.merge_sync_exports(spark, table, exports.filter(~early), rejects)
+    assert {r.change for r in again.select("change").distinct().collect()} == {"kept"}
+    assert_same(again.drop("change"), tables("odd"), SY.CURRENT_SYNC_RECORDS_SQL)
+    rejected = spark.read.parquet(rejects).select("export_id").distinct().count()
+    assert rejected == exports.count() - exports.where(is_json_object("body")).count()
 
 
 def test_new_checkpoint_continues_from_stored_state(spark, tmp_path):
