@@ -16,7 +16,7 @@ from feedline.session import build_session
 
 
 def _jobs():
-    from feedline.plans import articles, catalog, changes, feeds, lineage, sync
+    from feedline.plans import articles, artifacts, catalog, changes, entities, feeds, history, lineage, sync
     from feedline.sources.tables import read_parquet, table_path
     from feedline.streaming import change_apply, raw_load, run_listener, task_runs
 
@@ -40,7 +40,15 @@ def _jobs():
         merged = sync.merge_sync_exports(spark, a.out, exports, a.rejects or f"{a.out}_rejected")
         print(json.dumps({row["change"]: row["count"] for row in merged.groupBy("change").count().collect()}))
 
+    def load_documents(spark, a):
+        tables = artifacts.load_artifacts(spark, a.out, a.manifest, a.catalog, a.results, a.target)
+        print(json.dumps({row["kind"]: row["count"] for row in tables.documents.read(spark).groupBy("kind").count().collect()}))
+
     return {
+        "load-artifacts": load_documents,
+        "snapshot-articles": lambda spark, a: history.snapshot_articles(spark, a.tables, a.out),
+        "retain-changes": lambda spark, a: history.retain_change_log(spark, a.tables, a.out, a.versions),
+        "build-index": lambda spark, a: entities.build_entity_index(spark, a.tables, a.out),
         "merge-exports": merge_exports,
         "follow-task-runs": lambda spark, a: task_runs.follow_task_runs(spark, a.tables, a.checkpoint, a.out),
         "ingest-feeds": ingest_feeds,
@@ -64,6 +72,9 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--input", help="input path overriding the table in --tables (feeds: fetched documents; articles: raw items; "
                                    "merge-exports: new exports)")
     p.add_argument("--out", required=True, help="output folder")
+    for kind in ("manifest", "catalog", "results"):
+        p.add_argument(f"--{kind}", nargs="*", default=[], help=f"locations of {kind} documents (load-artifacts)")
+    p.add_argument("--versions", type=int, default=20, help="versions to keep of each entity aspect (retain-changes)")
     p.add_argument("--rejects", help="folder for input that can't be read (merge-exports; default: beside --out)")
     p.add_argument("--checkpoint", help="stream checkpoint folder (stream jobs)")
     p.add_argument("--mode", default="overwrite", choices=["overwrite", "append"], help="raw load mode")
@@ -82,7 +93,10 @@ def main(argv=None) -> None:
     args = p.parse_args(argv)
     if args.job in STREAM_JOBS and not args.checkpoint:
         p.error(f"{args.job} needs --checkpoint (a folder that survives restarts)")
-    if args.tables is None and not (args.input and args.job in INPUT_JOBS):
+    if args.job == "load-artifacts":
+        if not args.manifest + args.catalog + args.results:
+            p.error("load-artifacts needs --manifest, --catalog or --results")
+    elif args.tables is None and not (args.input and args.job in INPUT_JOBS):
         p.error(f"{args.job} needs --tables")
     spark = build_session(f"feedline-{args.job}")
     _jobs()[args.job](spark, args)

@@ -1,9 +1,9 @@
-"""Build artifacts of the model tool: manifest and run results.
+"""Build artifacts of the model tool: manifest, catalog and run results.
 
 A manifest is one JSON document with ``nodes`` and ``sources`` maps keyed by
-node id; run results list one result per node for one invocation.  Both are
-flattened with ``from_json`` and ``explode`` into the ``model_nodes`` and
-``run_results`` tables the rest of the library reads.  Many artifacts (one
+node id; a catalog lists the columns the warehouse has for each node; run
+results list one result per node for one invocation.  They are flattened with
+``from_json`` and ``explode`` into the tables the rest of the library reads.  Many artifacts (one
 per project or per run) are read in one job, one document per file.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, MapType, StringType, StructField, StructType
 
+from feedline.functions.text import JSON_OPTIONS
 from feedline.sources.schemas import MODEL_NODES, NODE_COLUMN, RUN_RESULTS
 
 S = StringType()
@@ -42,7 +43,33 @@ RUN_RESULTS_DOC = StructType([
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per file under ``path``, its whole text in ``doc``."""
-    return spark.read.option("wholetext", "true").text(path).select(F.col("value").alias("doc"))
+    return spark.read.text(path, wholetext=True).select(F.col("value").alias("doc"))
+
+
+def read_artifacts(spark: SparkSession, kind: str, paths: list[str], per_line: bool = False) -> DataFrame:
+    """``kind, path, document, doc`` of every document under ``paths``; ``document`` is a hash of its text.
+
+    A document is a whole file, or a line with ``per_line``.
+    """
+    if not paths:
+        return spark.createDataFrame([], "kind string, path string, document string, doc string")
+    texts = spark.read.text(paths, wholetext=not per_line)
+    return texts.select(F.lit(kind).alias("kind"), F.col("_metadata.file_path").alias("path"), F.sha2("value", 256).alias("document"),
+                        F.col("value").alias("doc"))
+
+
+OBSERVED_COLUMNS = "array<struct<name:string,data_type:string,ordinal:int>>"
+_CATALOG_NODES = "map<string,struct<columns:map<string,struct<name:string,type:string,index:int>>>>"
+
+
+def catalog_nodes(docs: DataFrame) -> DataFrame:
+    """``node_id, observed``: the columns that every catalog in ``docs.doc`` lists for a node, in order."""
+    c = docs.select(F.from_json("doc", f"nodes {_CATALOG_NODES}, sources {_CATALOG_NODES}", JSON_OPTIONS).alias("c"))
+    entries = c.select(F.explode("c.nodes").alias("node_id", "n")).unionByName(c.select(F.explode("c.sources").alias("node_id", "n")))
+    listed = F.transform(F.map_values("n.columns"), lambda x: F.struct(
+        x["index"].alias("ordinal"), x["name"].alias("name"), x["type"].alias("data_type")))
+    return entries.select("node_id", F.transform(F.array_sort(listed), lambda x: F.struct(
+        x["name"].alias("name"), x["data_type"].alias("data_type"), x["ordinal"].alias("ordinal"))).alias("observed"))
 
 
 def manifest_nodes(docs: DataFrame, target_name: str, target_dataset: str, staging_dataset: str | None = None) -> DataFrame:
@@ -52,7 +79,7 @@ def manifest_nodes(docs: DataFrame, target_name: str, target_dataset: str, stagi
     the target the artifacts were built for.  A model's layer is the folder
     under its package in the node's fully qualified name.
     """
-    m = docs.select(F.from_json("doc", MANIFEST).alias("m"))
+    m = docs.select(F.from_json("doc", MANIFEST, JSON_OPTIONS).alias("m"))
     entries = m.select(F.explode("m.nodes").alias("k", "n")).unionByName(m.select(F.explode("m.sources").alias("k", "n")))
     n = F.col("n")
     kind = n["resource_type"]
@@ -83,7 +110,7 @@ def run_results(docs: DataFrame) -> DataFrame:
     Start and completion come from the ``execute`` timing step; a skipped
     node has none.
     """
-    r = docs.select(F.from_json("doc", RUN_RESULTS_DOC).alias("r")).select(
+    r = docs.select(F.from_json("doc", RUN_RESULTS_DOC, JSON_OPTIONS).alias("r")).select(
         F.col("r.metadata.invocation_id").alias("invocation_id"), F.explode("r.results").alias("x")
     )
     execute = F.filter(F.col("x.timing"), lambda t: t["name"] == "execute")

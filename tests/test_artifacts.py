@@ -46,7 +46,7 @@ RUN = {"metadata": {"invocation_id": "inv-1"}, "results": [
 
 def test_manifest_and_run_results_flatten(spark, tmp_path):
     (tmp_path / "manifest").mkdir()
-    (tmp_path / "manifest" / "manifest.json").write_text(json.dumps(MANIFEST))
+    (tmp_path / "manifest" / "manifest.json").write_text(json.dumps(MANIFEST, indent=1))
     (tmp_path / "runs").mkdir()
     (tmp_path / "runs" / "run_results.json").write_text(json.dumps(RUN))
     nodes = AR.manifest_nodes(AR.read_documents(spark, str(tmp_path / "manifest")), "prod", "feeds")
@@ -64,3 +64,38 @@ def test_manifest_and_run_results_flatten(spark, tmp_path):
     assert dim["invocation_id"] == "inv-1" and dim["rows_affected"] == 12
     assert (dim["completed_at"] - dim["started_at"]).total_seconds() == 1.5
     assert runs["test.feeds.unique_dim_articles_uid.abc"]["started_at"] is None
+
+
+CATALOG = {"nodes": {"model.feeds.dim_articles": {"columns": {"TITLE": {"name": "TITLE", "type": "STRING", "index": 2},
+                                                              "uid": {"name": "uid", "type": "STRING", "index": 1}}}},
+           "sources": {"source.feeds.raw.frontpage_items": {"columns": {}}}}
+
+
+def test_documents_are_loaded_once(spark, tmp_path):
+    from feedline.plans.artifacts import load_artifacts, loaded_nodes
+
+    for name, text in [("m/a.json", json.dumps(MANIFEST, indent=1)), ("m/bad.json", '{"nodes": '), ("c/c.json", json.dumps(CATALOG)),
+                       ("r/1.json", json.dumps(RUN)), ("r/copy.json", json.dumps(RUN))]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    out = str(tmp_path / "out")
+
+    def load(*names):
+        return load_artifacts(spark, out, *[[str(tmp_path / name)] if name in names else [] for name in "mcr"])
+
+    tables = load("m", "c", "r")
+    found = {r.node_id: r for r in loaded_nodes(spark, tables).collect()}
+    dim = found["model.feeds.dim_articles"]
+    assert len(found) == 4 and (dim.documented, dim.runs) == (6, 1) and [tuple(c) for c in dim.observed] == [("uid", "STRING", 1), ("TITLE", "STRING", 2)]
+    assert found["source.feeds.raw.frontpage_items"].observed is None
+    assert [r.path.rsplit("/", 1)[1] for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["bad.json"]
+    assert tables.documents.read(spark).count() == 3
+
+    load("m", "r")
+    assert {r.node_id: r for r in loaded_nodes(spark, tables).collect()} == found
+    assert tables.results.read(spark).agg({"load": "max"}).first()[0] == 1
+    changed = {"nodes": {"model.feeds.dim_articles": MANIFEST["nodes"]["model.feeds.dim_articles"] | {"columns": {}}}}
+    (tmp_path / "m" / "b.json").write_text(json.dumps(changed))
+    load("m")
+    after = {r.node_id: r.documented for r in loaded_nodes(spark, tables).collect()}
+    assert len(after) == 4 and after["model.feeds.dim_articles"] == 0

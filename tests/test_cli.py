@@ -17,3 +17,16 @@ def test_cli_builds_articles(tmp_path):
 def test_cli_rejects_unknown_jobs():
     run = subprocess.run([sys.executable, "-m", "feedline", "nope", "--out", "/x"], capture_output=True, text=True, timeout=120)
     assert run.returncode == 2 and "invalid choice" in run.stderr
+
+
+def test_cli_loads_artifacts_and_merges_exports(tmp_path):
+    (tmp_path / "m.json").write_text('{"nodes": {"model.a.b": {"resource_type": "model", "package_name": "a", "name": "b"}}}')
+
+    def run(*arguments):
+        done = subprocess.run([sys.executable, "-m", "feedline", *arguments], capture_output=True, text=True, timeout=600)
+        assert done.returncode == 0, done.stderr[-2000:]
+        return done.stdout
+
+    assert '{"manifest": 1}' in run("load-artifacts", "--manifest", str(tmp_path / "m.json"), "--out", str(tmp_path / "artifacts"))
+    merge = ["merge-exports", "--tables", tables("sf0.001"), "--out", str(tmp_path / "exports")]
+    assert "inserted" in run(*merge) and '{"kept": ' in run(*merge)
