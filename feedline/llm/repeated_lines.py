@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedline.llm.shingles import (HASH_BASE, SHINGLE_WORDS, Words, band_keys, distinct, hash_words, line_starts, mix, powers,
                                    shingles, text_bytes, word_edges)
-from feedline.llm.similar import (candidate_pairs, connected_components, mixed_keys, pairs_between_roots, rarest_first,
+from feedline.llm.similar import (candidate_pairs, connected_components, finished, mixed_keys, pairs_between_roots, rarest_first,
                                   similar_text_groups, stored, text_of_each, with_texts)
 from feedline.llm.tables import read_documents
 from feedline.llm.workers import bounded
@@ -136,8 +136,8 @@ def similar_line_groups(keys: DataFrame, texts: DataFrame, least: float) -> Data
     Rows ``id, key`` say which lines may be alike.  Each is compared with two others of its key first; where a key
     then still holds several groups, all links between them are searched.
     """
-    roots = connected_components(similar_lines(with_texts(candidate_pairs(keys), texts), least))
-    links = stored(similar_lines(with_texts(missed_pairs(keys, roots, texts, least), texts), least), "late-links")
+    roots = finished(lambda: connected_components(similar_lines(with_texts(candidate_pairs(keys), texts), least)), "roots")
+    links = finished(lambda: similar_lines(with_texts(missed_pairs(keys, roots, texts, least), texts), least), "late-links")
     if links.isEmpty():
         return roots
     return connected_components(links.union(roots.select("id", "root")))
@@ -302,9 +302,9 @@ def drop_repeated_paragraphs(docs: DataFrame, least: float = 0.8) -> DataFrame:
     Paragraphs are lines of five words or more and repeat when their shingle sets have similarity ``least``.  Then
     passages repeated inside the lines left go, so long lines and texts without line breaks are covered as well.
     """
-    kept = drop_repeats(docs, minhash_keys, lambda keys, texts: similar_text_groups(keys, texts, least), SHINGLE_WORDS,
-                        loose=False)
-    return drop_repeated_passages(stored(kept, "paragraphs"))
+    kept = finished(lambda: drop_repeats(
+        docs, minhash_keys, lambda keys, texts: similar_text_groups(keys, texts, least), SHINGLE_WORDS, loose=False), "paragraphs")
+    return drop_repeated_passages(kept)
 
 
 def documents_without_fuzzy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

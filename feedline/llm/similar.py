@@ -7,6 +7,7 @@ one item from the start and large groups of copies cost nothing extra.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,43 @@ from feedline.llm.workers import bounded
 from feedline.session import new_work_dir
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders of the tables stored by the innermost :func:`finished` that is running.
+_on_the_way: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to the shared work folder and read again, for what is costly to make and read more than once."""
-    folder = new_work_dir(df.sparkSession, job)
-    df.write.parquet(folder, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    """``df`` written to the shared work folder and read again, for what is costly to make and read more than once.
+
+    The shuffle files of the write are deleted with its end: nothing reads them again.
+    """
+    spark = df.sparkSession
+    folder = new_work_dir(spark, job)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    if (folders := _on_the_way.get()) is not None:
+        folders.append(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def finished(make: Callable[[], DataFrame], job: str) -> DataFrame:
+    """What ``make`` returns, stored; the tables that it stored on the way are deleted."""
+    folders: list[str] = []
+    token = _on_the_way.set(folders)
+    try:
+        made = make()
+    finally:
+        _on_the_way.reset(token)
+    result = stored(made, job)
+    jvm = result.sparkSession.sparkContext._jvm
+    for folder in folders:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(result.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return result
 
 
 def candidate_pairs(keys: DataFrame, close: Column | None = None) -> DataFrame:
@@ -37,6 +70,7 @@ def candidate_pairs(keys: DataFrame, close: Column | None = None) -> DataFrame:
     """
     place = F.col("id").bitwiseXOR(F.col("key"))
     ends = keys.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high")
+    ends = stored(ends, "ends")  # most keys occur once; the shuffle that tells makes room for the next
     met = keys.join(ends, "key").select(
         "id", F.explode(F.array(*[F.col(c).bitwiseXOR(F.col("key")) for c in ("low", "high")])).alias("end")).where("id <> end")
     if close is not None:
@@ -162,9 +196,9 @@ def similar_text_groups(keys: DataFrame, texts: DataFrame, least: float) -> Data
     several groups, links between them are searched by rare shingles, so no
     link between texts of one key is missed.
     """
-    roots = connected_components(similar_shingles(with_texts(candidate_pairs(keys), texts), least))
-    rest = rare_shingle_pairs(unsettled(keys, roots), texts, least)
-    links = stored(similar_shingles(with_texts(rest, texts), least), "late-links")
+    roots = finished(lambda: connected_components(similar_shingles(with_texts(candidate_pairs(keys), texts), least)), "roots")
+    links = finished(lambda: similar_shingles(with_texts(
+        rare_shingle_pairs(unsettled(keys, roots), texts, least), texts), least), "late-links")
     if links.isEmpty():
         return roots
     return connected_components(links.union(roots.select("id", "root")))
