@@ -24,13 +24,18 @@ from feedline.llm.workers import bounded, worker_state
 
 MARK = "▁"
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER_OR_SIGN = re.compile(r"[^\W\d_]")
 CACHED_WORDS = 400_000
 WIDTH = 32  # longer words are scored in parts of this many characters
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNSEEN = 1e-7  # probability of a character outside the vocabulary
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; number signs such as ² and Ⅷ are none."""
+    return any(match[0].isalpha() for match in LETTER_OR_SIGN.finditer(text))
+
+
 class PieceModel(NamedTuple):
     """Piece probabilities: one row per piece, one column per language."""
 
@@ -165,7 +170,7 @@ def identify(df: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
         scorer = worker_state(state, lambda: WordScorer(shared.value))
         languages = shared.value.languages
         for batch in bounded(batches, text):
-            texts = [x if x and languages and LETTER.search(x) else None for x in batch[text].to_pylist()]
+            texts = [x if x and languages and has_letter(x) else None for x in batch[text].to_pylist()]
             scored = iter(scorer.score([x for x in texts if x]))
             names, chances = [], []
             for x in texts:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from array import array
 from bisect import bisect_left, insort
@@ -45,6 +46,11 @@ def byte_level_ranks(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
 
 
+def added_tokens(tokenizer_json: str) -> dict[str, int]:
+    """Tokens outside the byte-level vocabulary, such as an end of text; written out in a text they are one token."""
+    return {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
+
+
 class WordIds(dict):
     """Token ids (as little-endian 32-bit integers) of the text between two spaces, with its leading space.
 
@@ -52,9 +58,12 @@ class WordIds(dict):
     a text can be encoded word by word and frequent words only once.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
         import tiktoken
 
+        self.added = {token: array("I", [i]).tobytes() for token, i in added.items()}
+        self.parted = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or r"(?!)")
+
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
@@ -69,6 +78,14 @@ class WordIds(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        found, start = b"", 0
+        for match in self.parted.finditer(text):
+            found += self.plain_ids(text[start:match.start()]) + self.added[match[0]]
+            start = match.end()
+        return found + self.plain_ids(text[start:])
+
+    def plain_ids(self, text: str) -> bytes:
+        """Ids of a text without added tokens."""
         first, *words = text.split(" ")
         if not first or first[-1].isspace():
             return self.encode(text)
@@ -78,17 +95,17 @@ class WordIds(dict):
             return self.encode(text)
 
 
-def token_pieces(docs: DataFrame, ranks: dict[bytes, int], size: int = 1024, end_id: int = 2) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: dict[bytes, int], added: dict[str, int], size: int = 1024, end_id: int = 2) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` of documents ``doc_id, text``, cut to at most ``size`` tokens.
 
     Every document ends with ``end_id``, so a null or empty text has one
     token.  Of a longer document the first piece takes what the full pieces
     leave over.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
+    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, added))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = worker_state("byte_level_words", lambda: WordIds(vocabulary.value))
+        words = worker_state("byte_level_words", lambda: WordIds(*vocabulary.value))
         end = array("I", [end_id]).tobytes()
         for batch in bounded(batches, "text"):
             rows = []
@@ -171,9 +188,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 1024) -> Da
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
-        ranks = byte_level_ranks(file.read())
+        tokenizer = file.read()
     stored = new_work_dir(spark, "token-pieces")
-    token_pieces(docs, ranks, size).write.parquet(stored)
+    token_pieces(docs, byte_level_ranks(tokenizer), added_tokens(tokenizer), size).write.parquet(stored)
     return pack_pieces(spark.read.schema(PIECES).parquet(stored), size)
 
 

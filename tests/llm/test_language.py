@@ -39,7 +39,7 @@ def test_held_out_accuracy(spark):
 @needs_vocabulary
 def test_odd_texts_and_missing_labels(spark):
     labelled = documents(spark, ["the of and", "der die das", None, "un"], ["en", "de", "en", None])
-    docs = documents(spark, [*ODD_TEXTS, "1234 !!", "x" * 5000]).withColumn("score", F.lit("taken"))
+    docs = documents(spark, [*ODD_TEXTS, "1234 !! ² ½ Ⅷ ①", "x" * 5000]).withColumn("score", F.lit("taken"))
     result = {r.doc_id: r for r in identify(docs, train(labelled, MODEL)).collect()}
     assert len(result) == docs.count()
     assert {result[i].lang_pred for i in (0, 1, 2, 5, len(ODD_TEXTS))} == {"und"}

@@ -16,7 +16,6 @@ def check(docs, size=1024):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     expected = {}
     for r in docs.collect():
         expected[r.doc_id] = [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2]
@@ -46,7 +45,8 @@ def check(docs, size=1024):
 
 def test_odd_texts(spark):
     check(documents(spark, ODD_TEXTS))
-    check(documents(spark, ["a  b", "a   b", "a \n \n b", "  x  y", "don't  'll x", " lead", "trail ", "a\n b"]), 4)
+    check(documents(spark, ["a  b", "a   b", "a \n \n b", "  x  y", "don't  'll x", " lead", "trail ", "a\n b",
+                            "a <|endoftext|> b<|endoftext|><|endoftext|>\n", "<|endoftext|"]), 4)
 
 
 def test_given_documents_fill_their_sequences(spark):
