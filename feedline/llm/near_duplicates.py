@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedline.llm.shingles import Words, band_keys, distinct, hash_words, mix, shingles, text_bytes
 from feedline.llm.similar import item_keys, similar_text_groups, stored
-from feedline.llm.tables import read_documents
+from feedline.llm.tables import on_texts, read_documents
 
 BANDS, BAND_ROWS = 25, 5  # finds 99.99 % of the pairs of similarity 0.8
 
@@ -67,14 +67,17 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Documents without words are kept.
+    Documents without words are kept, as are all columns, whatever their names.  Of repeated ids, the text of the
+    smallest hash stays.  An empty table stays empty.
     """
-    columns = docs.columns
-    grouped = near_duplicate_groups(docs, least)
-    row = F.struct(*columns)
-    first = grouped.where("group_id is not null").groupBy("group_id").agg(
-        F.min_by(row, F.struct("doc_id", "text_id")).alias("row")).select("row.*")
-    return first.union(grouped.where("group_id is null").select(*columns))
+
+    def drop(docs: DataFrame) -> DataFrame:
+        grouped = near_duplicate_groups(docs, least)
+        first = grouped.where("group_id is not null").groupBy("group_id").agg(
+            F.min_by(F.struct(*docs.columns), F.struct("doc_id", "text_id")).alias("row")).select("row.*")
+        return first.union(grouped.where("group_id is null").select(*docs.columns))
+
+    return on_texts(docs, drop)
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm.shingles import HASH_BASE, BYTE_HASHES, mix, powers, text_bytes
-from feedline.llm.tables import read_documents
+from feedline.llm.tables import on_texts, read_documents
 from feedline.llm.workers import BATCH_BYTES, bounded
 
 ANCHOR_BYTES = 32
@@ -219,9 +219,12 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
 
 def drop_repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
-    """``docs`` without the bytes that :func:`cut_repeats` removes; a character cut in two leaves a replacement mark."""
-    return cut_repeats(docs, length).withColumn(
-        "text", F.when(F.col("text").isNotNull(), F.make_valid_utf8(F.col("kept").cast("string")))).select(docs.columns)
+    """``docs`` without the bytes that :func:`cut_repeats` removes; a character cut in two leaves a replacement mark.
+
+    All other columns stay, whatever their names; a null text stays null.
+    """
+    text = F.when(F.col("text").isNotNull(), F.make_valid_utf8(F.col("kept").cast("string")))
+    return on_texts(docs, lambda docs: cut_repeats(docs, length).withColumn("text", text).select(docs.columns))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

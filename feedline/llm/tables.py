@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedline.sources.tables import table_path
 
@@ -26,3 +29,14 @@ def read_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``doc_id, toxic``: judgements of some documents, 1 for toxic ones."""
     return spark.read.schema("doc_id bigint, toxic int").parquet(table_path(tables_dir, "labels"))
+
+
+def on_texts(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` after ``change``, which sees only ``doc_id`` and ``text`` and may drop rows and rewrite texts.
+
+    All other columns travel in one, so their names can't clash with any that ``change`` uses.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    held = F.struct(F.lit(0).alias("row"), *[docs[f"`{c}`"].alias(f"c{i}") for i, c in enumerate(others)])
+    changed = change(docs.select("doc_id", "text", held.alias("_others")))
+    return changed.select(*[F.col(f"_others.c{others.index(c)}").alias(c) if c in others else c for c in docs.columns])
