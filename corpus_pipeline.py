@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame, which
 is written as Parquet and read again as the next stage's ``docs``.  All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``; further columns stay as they
+are, whatever their names.  An empty table passes through, and a null text
+fails the quality rules.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from feedline.llm.packing import pack_documents
 from feedline.llm.quality_rules import apply_quality_rules
 from feedline.llm.repeated_lines import drop_fuzzy_lines
 from feedline.llm.repeated_spans import drop_repeated_spans
-from feedline.llm.tables import read_documents
+from feedline.llm.tables import on_texts, read_documents
 from feedline.session import new_work_dir
 
 
@@ -28,12 +30,12 @@ def _with_size(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that meet the quality rules."""
-    return apply_quality_rules(docs).where("kept").select(docs.columns)
+    return on_texts(docs, lambda texts: apply_quality_rules(texts).where("kept").select(texts.columns))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without lines that an earlier document or line has."""
-    return _with_size(drop_fuzzy_lines(docs), docs.columns)
+    return _with_size(on_texts(docs, lambda texts: drop_fuzzy_lines(texts).select(texts.columns)), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
