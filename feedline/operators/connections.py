@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedline.functions.naming import connection_url, stream_table_name, table_fqn, workspace_slug
 from feedline.functions.urns import dataset_urn, flow_urn, job_urn
+from feedline.operators.history import with_previous
 
 SYNC_ORCHESTRATOR = "airbyte"
 TASK_ORCHESTRATOR = "airflow"
@@ -193,13 +194,10 @@ TRACKED_CONNECTION_FIELDS = [
 def connection_history(exports: DataFrame) -> DataFrame:
     """Every change of a tracked setting between consecutive valid exports of a connection.
 
-    Versions are ordered by ``(exported_at, export_id)`` per connection; the
-    window holds one connection's own versions.  Values are JSON text
+    Versions are ordered by ``(exported_at, export_id)`` per connection.  Values are JSON text
     (``streams`` as a whole array); an absent key and a JSON null both read
     as null.
     """
-    from pyspark.sql import Window
-
     from feedline.sources.sync_metadata import parse_exports
 
     v = parse_exports(exports).filter((F.col("kind") == "connection") & F.col("doc").isNotNull())
@@ -208,10 +206,10 @@ def connection_history(exports: DataFrame) -> DataFrame:
         return F.when(F.schema_of_variant(v) != "VOID", F.to_json(v))
 
     values = F.struct(*[as_json(path).alias(name) for name, path in TRACKED_CONNECTION_FIELDS])
-    w = Window.partitionBy("object_id").orderBy("exported_at", "export_id")
     versions = v.select("object_id", "export_id", "exported_at", values.alias("cur")).withColumn(
-        "prev", F.lag(F.struct("export_id", "exported_at", "cur")).over(w)
-    ).filter(F.col("prev").isNotNull())
+        "version", F.struct("export_id", "exported_at", "cur"))
+    versions = with_previous(versions, ["object_id"], ["exported_at", "export_id"], "version").withColumnRenamed(
+        "previous", "prev").filter(F.col("prev").isNotNull())
     changes = versions.select(
         F.col("object_id").alias("connection_id"), "export_id", "exported_at",
         F.col("prev.export_id").alias("previous_export_id"), F.col("prev.exported_at").alias("previous_exported_at"),

@@ -64,16 +64,19 @@ def merge_edges(*edge_sets: DataFrame) -> DataFrame:
 EDGE_ORIGINS = {"task": "orchestrator", "consumes": "sync", "produces": "sync", "table": "model"}
 
 
-def graph_nodes(edges: DataFrame) -> DataFrame:
-    """Each URN of an edge set once, with the sorted tools whose edges touch it.
+def graph_nodes(edges: DataFrame, declared: DataFrame | None = None) -> DataFrame:
+    """Each URN of an edge set once, with the sorted tools whose metadata names it.
 
     A table written by a sync and read by models is one node with origins
-    ``[model, sync]``.
+    ``[model, sync]``.  ``declared`` holds further ``urn, origin`` rows, for
+    what a tool declares without giving it an edge.
     """
     origin = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for kv in EDGE_ORIGINS.items() for x in kv]), F.col("edge_type")),
                         F.col("edge_type"))
     e = edges.withColumn("origin", origin)
     ends = e.select(F.col("src_urn").alias("urn"), "origin").unionByName(e.select(F.col("dst_urn").alias("urn"), "origin"))
+    if declared is not None:
+        ends = ends.unionByName(declared.select("urn", "origin"))
     return ends.groupBy("urn").agg(F.array_sort(F.collect_set("origin")).alias("origins"))
 
 

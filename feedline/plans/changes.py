@@ -3,6 +3,8 @@ publishing and declared pipeline documents."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,9 +70,13 @@ def declared_jobs(specs: DataFrame) -> DataFrame:
 
 
 def declared_job_records(jobs: DataFrame) -> DataFrame:
-    """Change records of declared flows (one per flow) and jobs (info and inputs/outputs)."""
+    """Change records of declared flows (one per flow) and jobs (info and inputs/outputs).
+
+    Of a job declared more than once, the declaration submitted last counts.
+    """
     flows = jobs.select("flow_urn", "flow_id").distinct()
-    j = jobs.groupBy("job_urn").agg(F.min(F.struct("spec_id", "position", "name", "url", "upstream_urn", "outlet_urn")).alias("f"))
+    newest = F.struct("submitted_at", "spec_id", "position")
+    j = jobs.groupBy("job_urn").agg(F.max_by(F.struct("name", "url", "upstream_urn", "outlet_urn"), newest).alias("f"))
     j = j.select(
         "job_urn", "f.name", "f.url",
         F.filter(F.array("f.upstream_urn"), lambda x: x.isNotNull()).alias("upstream_urns"),
@@ -82,6 +88,7 @@ def declared_job_records(jobs: DataFrame) -> DataFrame:
 def emit_declared_specs(spark: SparkSession, tables_dir: str, out_dir: str, send=None, batch_size: int = 100) -> DataFrame:
     """Register declared sync jobs and send their change records (flows, then jobs) in batches.
 
+    ``send`` takes a list of records; without it, every run writes its batches to a folder under ``<out_dir>/sent``.
     Rejected documents are written with their reason; the send report holds
     flow, job and total record counts.
     """
@@ -90,9 +97,12 @@ def emit_declared_specs(spark: SparkSession, tables_dir: str, out_dir: str, send
     jobs = declared_jobs(specs)
     jobs.write.mode("overwrite").parquet(f"{out_dir}/jobs")
     jobs = spark.read.parquet(f"{out_dir}/jobs")
-    records = declared_job_records(jobs.filter("valid"))
-    send = send or SK.FileSender(f"{out_dir}/sent")
-    counts = SK.emit_changes(records, send, batch_size)
+    submitted = specs.groupBy("spec_id").agg(F.max("submitted_at").alias("submitted_at"))
+    records = declared_job_records(jobs.filter("valid").join(submitted, "spec_id"))
+    if send:
+        counts = SK.emit_changes(records, send, batch_size)
+    else:
+        counts = SK.write_batches(records, f"{out_dir}/sent/load={uuid.uuid4().hex}", batch_size)
     spark.createDataFrame([(k, v) for k, v in counts.items()], "entity_type string, records bigint").write.mode("overwrite").parquet(f"{out_dir}/report")
     return jobs.drop("flow_id")
 
@@ -110,11 +120,12 @@ def publish_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def send_change_batches(spark: SparkSession, tables_dir: str, batch_size: int = 100) -> DataFrame:
-    """Send every distinct change-log record through a file sender and read back what was sent."""
+    """Write every distinct change-log record in batches and read back what was written."""
     out = new_work_dir(spark, "change_batch_sink")
-    SK.emit_changes(CH.distinct_records(_log(spark, tables_dir)), SK.FileSender(f"{out}/sent"), batch_size)
+    SK.write_batches(CH.distinct_records(_log(spark, tables_dir)), f"{out}/sent", batch_size)
     return spark.read.schema(
-        "entity_urn string, entity_type string, aspect string, change_type string, log_partition int, log_offset bigint, _phase int, _position bigint"
+        "entity_urn string, entity_type string, aspect string, change_type string, log_partition int, log_offset bigint, _phase int, "
+        "_partition int, _batch bigint, _position bigint"
     ).json(f"{out}/sent")
 
 

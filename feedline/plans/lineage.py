@@ -113,7 +113,8 @@ def build_lineage_graph(spark: SparkSession, tables_dir: str, out_dir: str) -> D
     """Write the merged edge table and a node table listing each URN once with its origins."""
     lineage_edges(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/edges")
     edges = spark.read.parquet(f"{out_dir}/edges")
-    L.graph_nodes(edges).write.mode("overwrite").parquet(f"{out_dir}/nodes")
+    relations = M.with_relations(_nodes(spark, tables_dir)).where("urn is not null").select("urn", F.lit("model").alias("origin"))
+    L.graph_nodes(edges, relations).write.mode("overwrite").parquet(f"{out_dir}/nodes")
     return edges
 
 

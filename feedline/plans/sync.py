@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from feedline.functions.naming import connection_url, table_prefix, workspace_slug
 from feedline.operators import changes as CH
 from feedline.operators import connections as C
+from feedline.operators.history import with_previous
 from feedline.session import new_work_dir
 from feedline.sources import bindings as B
 from feedline.sources import sync_metadata as SM
@@ -189,17 +190,12 @@ def binding_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Valid bindings of one ``(dag_id, task_id)`` are ordered by
     ``(submitted_at, binding_id)``; the first counts as a change from none.
-    The window holds one task's own resubmissions.
     """
-    from pyspark.sql import Window
-
     raw = read_table(spark, tables_dir, "task_bindings")
     valid = B.valid_bindings(raw).join(raw.select("binding_id", "submitted_at"), "binding_id")
-    w = Window.partitionBy("dag_id", "task_id").orderBy("submitted_at", "binding_id")
-    with_prev = valid.withColumn("previous_connection_id", F.lag("connection_id").over(w)).withColumn(
-        "n", F.row_number().over(w)
-    )
-    return with_prev.filter((F.col("n") == 1) | ~F.col("previous_connection_id").eqNullSafe(F.col("connection_id"))).select(
+    bound = with_previous(valid.withColumn("binding", F.struct("connection_id")), ["dag_id", "task_id"], ["submitted_at", "binding_id"], "binding")
+    with_prev = bound.withColumn("previous_connection_id", F.col("previous.connection_id"))
+    return with_prev.filter(F.col("previous").isNull() | ~F.col("previous_connection_id").eqNullSafe(F.col("connection_id"))).select(
         "dag_id", "task_id", "binding_id", "submitted_at", "previous_connection_id", "connection_id"
     )
 

@@ -7,26 +7,24 @@ With a Kafka connector on the classpath the same DataFrame goes to
 
 The batched sender hands records to a caller-supplied callable from the
 executors, partition by partition, so nothing is collected to the driver.
+Without a callable, batches are written by Spark to a folder that any of its
+file systems holds.
 """
 
 from __future__ import annotations
 
 import sys
-import json
-import os
-import uuid
-from urllib.parse import urlparse
 from collections.abc import Callable, Iterable
 
-from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel, TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Executors may not have this package installed: the code that runs inside
 # tasks is shipped with them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-RECORD_ORDER = ["entity_urn", "emitted_at", "log_partition", "log_offset"]
+RECORD_ORDER = ["entity_urn", "emitted_at", "log_offset", "log_partition"]
 
 
 def keyed_messages(records: DataFrame, key: str = "entity_urn") -> DataFrame:
@@ -56,31 +54,46 @@ def write_change_log(records: DataFrame, path: str, fmt: str = "json", partition
     keyed_messages(part.sortWithinPartitions(*cols)).write.format(fmt).options(**options).mode("append").save(path)
 
 
-class FileSender:
-    """A sender that writes each batch as one JSON-lines file in a local or mounted folder.
+PHASES = ["dataFlow", "dataJob"]
 
-    ``folder`` may be a plain path or a ``file:`` URI (as Spark settings often are).
+
+def _phase(phases: list[str]) -> Column:
+    """The place of a record's entity type in ``phases``; types not listed go last."""
+    place = F.array_position(F.array(*[F.lit(kind) for kind in phases]), F.col("entity_type"))
+    return F.when(place > 0, place.cast("int") - 1).otherwise(len(phases))
+
+
+def _send_order(records: DataFrame, order: list[str] | None) -> list[str]:
+    return [c for c in (order or ["entity_urn", "seq", *RECORD_ORDER[1:]]) if c in records.columns]
+
+
+def _counts(per_phase: dict[int, int], phases: list[str]) -> dict[str, int]:
+    counts = {kind: per_phase.get(i, 0) for i, kind in enumerate([*phases, "other"])}
+    return counts | {"total": sum(counts.values())}
+
+
+def write_batches(records: DataFrame, folder: str, batch_size: int = 100, phases: list[str] | None = None,
+                  order: list[str] | None = None) -> dict[str, int]:
+    """Write records as JSON lines in batches, all flow records before all job records, and count them per phase.
+
+    A batch is the records of one ``_phase``, ``_partition`` and ``_batch``; read in the order of these columns and
+    ``_position``, every entity's records are in order.  Ranges of that order are written side by side, so an entity
+    with most of the records uses many tasks, and Spark commits each task's files once however often it is retried.
     """
+    phases = phases or PHASES
+    order = ["_phase", *_send_order(records, order)]
+    ordered = records.withColumn("_phase", _phase(phases)).repartitionByRange(*order).sortWithinPartitions(*order)
+    # The lower 33 bits count the rows of a partition.
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    placed = ordered.withColumn("_partition", F.spark_partition_id()).withColumn("_position", position)
+    placed.withColumn("_batch", F.floor(F.col("_position") / batch_size)).write.json(folder)
+    written = _phase_counts(records.sparkSession.read.schema("_phase int").json(folder))
+    return _counts(written, phases)
+
 
-    def __init__(self, folder: str):
-        parsed = urlparse(folder)
-        self.folder = parsed.path if parsed.scheme == "file" else folder
-
-    def __call__(self, batch: list[dict]) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        first = batch[0]
-        if "_partition" in first:
-            # Records are partitioned and sorted deterministically, so a
-            # retried task produces the same batches under the same names and
-            # overwrites them: delivery stays exactly once.
-            stem = f"batch-{first['_phase']}-{first['_partition']:06d}-{first['_position']:09d}"
-        else:
-            stem = f"batch-{uuid.uuid4().hex}"
-        tmp = os.path.join(self.folder, f".{stem}.tmp")
-        with open(tmp, "w", encoding="utf-8") as f:
-            for rec in batch:
-                f.write(json.dumps(rec, default=str) + "\n")
-        os.replace(tmp, os.path.join(self.folder, f"{stem}.json"))
+def _phase_counts(sent: DataFrame) -> dict[int, int]:
+    """Records per sending phase."""
+    return {row["_phase"]: row["count"] for row in sent.groupBy("_phase").count().collect()}
 
 
 def _send_partition(send: Callable[[list[dict]], None], batch_size: int, phase: int):
@@ -117,17 +130,15 @@ def emit_changes(records: DataFrame, send: Callable[[list[dict]], None], batch_s
     keyed log (records of different entities are sent in parallel).  Returns
     record counts per phase and in total.
     """
-    phases = phases or ["dataFlow", "dataJob"]
-    order = [c for c in (order or ["entity_urn", "seq", *RECORD_ORDER[1:]]) if c in records.columns]
-    phase_of = F.lit(len(phases))
-    for i, kind in reversed(list(enumerate(phases))):
-        phase_of = F.when(F.col("entity_type") == kind, F.lit(i)).otherwise(phase_of)
-    staged = records.withColumn("_send_phase", phase_of)
-    per_phase = {r["_send_phase"]: r["n"] for r in staged.groupBy("_send_phase").agg(F.count(F.lit(1)).alias("n")).collect()}
-    counts: dict[str, int] = {}
-    for i, kind in enumerate([*phases, None]):
-        part = staged.filter(F.col("_send_phase") == i).drop("_send_phase")
-        part.repartition("entity_urn").sortWithinPartitions(*order).foreachPartition(_send_partition(send, batch_size, i))
-        counts[kind or "other"] = per_phase.get(i, 0)
-    counts["total"] = sum(counts.values())
+    phases = phases or PHASES
+    order = _send_order(records, order)
+    # Kept for the count and every phase, which would otherwise compute the records anew.
+    staged = records.withColumn("_phase", _phase(phases)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = _counts(_phase_counts(staged), phases)
+        for i in range(len(phases) + 1):
+            part = staged.where(F.col("_phase") == i).drop("_phase")
+            part.repartition("entity_urn").sortWithinPartitions(*order).foreachPartition(_send_partition(send, batch_size, i))
+    finally:
+        staged.unpersist()
     return counts

@@ -62,7 +62,7 @@ def test_raw_table_routing_keeps_case_and_odd_names(spark):
 def test_dimension_plans_one_shuffle_and_no_python(spark):
     df = P.dim_articles(spark, tables("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") <= 1 or "AdaptiveSparkPlan" in plan
+    assert plan.count("Exchange") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 

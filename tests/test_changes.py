@@ -1,7 +1,10 @@
 """Change records and their sinks."""
 
+import datetime as dt
 import glob
 import json
+import time
+from collections import Counter
 
 from folders import tables
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 from feedline.operators import changes as CH
 from feedline.plans import sync as SY
 from feedline.sources import sinks as SK
+from feedline.sources.schemas import PIPELINE_SPECS
 
 
 def test_change_records_number_flows_before_jobs(spark):
@@ -40,21 +44,66 @@ def test_emit_report_has_a_zero_total_for_an_empty_log(spark):
     assert [(r["entity_type"], r["records"]) for r in rows] == [(None, 0)]
 
 
-def test_batch_sender_sends_flows_first_and_keeps_entity_order(spark, tmp_path):
-    rows = [(f"urn:f{i % 3}", "dataFlow", "a", i) for i in range(9)] + [(f"urn:j{i % 4}", "dataJob", "b", 100 + i) for i in range(20)]
-    recs = spark.createDataFrame(rows, "entity_urn string, entity_type string, aspect string, seq bigint").repartition(4)
-    sent = []
-    counts = SK.emit_changes(recs, SK.FileSender(str(tmp_path / "sent")), batch_size=4)
-    assert counts["dataFlow"] == 9 and counts["dataJob"] == 20 and counts["total"] == 29
-    for path in glob.glob(str(tmp_path / "sent" / "*.json")):
-        batch = [json.loads(line) for line in open(path)]
-        assert len(batch) <= 4
-        assert len({b["_phase"] for b in batch}) == 1
-        sent.extend(batch)
-    assert len(sent) == 29
+def _records(spark):
+    # made up for the test: one flow and one job hold most of the records
+    rows = [(f"urn:f{i % 3 and i % 5 % 2}", "dataFlow", "a", i) for i in range(30)] + [("urn:j", "dataJob", "b", 100 + i) for i in range(70)]
+    rows += [("urn:d", "dataset", "c", 200)]
+    return rows, spark.createDataFrame(rows, "entity_urn string, entity_type string, aspect string, seq bigint").repartition(4)
+
+
+def _assert_in_order(sent, rows):
+    assert sorted(r["seq"] for r in sent) == sorted(r[3] for r in rows)
     for urn in {r[0] for r in rows}:
-        mine = sorted((b for b in sent if b["entity_urn"] == urn), key=lambda b: (b["_phase"], b["_position"]))
-        assert [b["seq"] for b in mine] == sorted(b["seq"] for b in mine)
+        mine = [r["seq"] for r in sent if r["entity_urn"] == urn]
+        assert mine == sorted(mine)
+
+
+def test_batch_sender_sends_flows_first_and_keeps_entity_order(spark, tmp_path):
+    rows, records = _records(spark)
+    folder = str(tmp_path)
+
+    def send(batch):
+        with open(f"{folder}/{time.time_ns():020d}-{batch[0]['_phase']}-{batch[0]['_partition']}-{batch[0]['_position']}", "w") as f:
+            json.dump(batch, f)
+
+    counts = SK.emit_changes(records, send, batch_size=4)
+    assert counts == {"dataFlow": 30, "dataJob": 70, "other": 1, "total": 101}
+    batches = [json.load(open(path)) for path in sorted(glob.glob(f"{folder}/*"))]
+    assert max(map(len, batches)) == 4
+    phases = [r["_phase"] for batch in batches for r in batch]
+    assert phases == sorted(phases)
+    _assert_in_order([r for batch in batches for r in batch], rows)
+
+
+def test_written_batches_keep_order_and_split_a_hot_entity(spark, tmp_path):
+    rows, records = _records(spark)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counts = SK.write_batches(records, str(tmp_path / "sent"), batch_size=4)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert counts == {"dataFlow": 30, "dataJob": 70, "other": 1, "total": 101}
+    sent = spark.read.json(str(tmp_path / "sent")).orderBy("_phase", "_partition", "_batch", "_position").collect()
+    _assert_in_order(sent, rows)
+    assert max(Counter((r["_phase"], r["_partition"], r["_batch"]) for r in sent).values()) == 4
+    assert len({r["_partition"] for r in sent if r["entity_urn"] == "urn:j"}) > 2
+
+
+def test_the_declaration_submitted_last_is_sent(spark, tmp_path):
+    from feedline.plans import changes as P
+
+    # made-up documents: the older one has the greater id
+    def document(name):
+        up, out = "urn:li:dataJob:(urn:li:dataFlow:(airflow,d,prod),t)", "urn:li:dataset:(urn:li:dataPlatform:bigquery,p.d.t,PROD)"
+        return json.dumps({"workspace": {"id": "w", "name": "n", "base_url": "u"}, "environment": "prod", "datahub": {"server": "s"},
+                           "connections": [{"id": "c", "name": name, "upstream_datajob": up, "downstream_dataset": out}]})
+
+    rows = [(2, dt.datetime(2026, 1, 1), document("old")), (1, dt.datetime(2026, 1, 2), document("new"))]
+    spark.createDataFrame(rows, PIPELINE_SPECS).write.parquet(str(tmp_path / "pipeline_specs.parquet"))
+    for _ in range(2):
+        assert P.emit_declared_specs(spark, str(tmp_path), str(tmp_path / "out")).count() == 2
+    payloads = [r["payload"] for r in spark.read.json(str(tmp_path / "out" / "sent" / "*")).where("aspect = 'dataJobInfo'").collect()]
+    assert len(payloads) == 2 and all('"new"' in p for p in payloads)
 
 
 def test_keyed_log_keeps_one_message_per_record(spark, tmp_path):

@@ -102,8 +102,10 @@ def test_items_per_document_match_item_elements(spark):
     raw = spark.read.parquet(f"{d}/feed_fetches.parquet")
     expected = raw.filter("http_status = 200 and body is not null").select(
         "fetch_id", (F.size(F.split("body", "<item>")) - 1).alias("items"))
-    joined = got.join(expected, "fetch_id", "left")
-    assert joined.filter("count <> items").count() == 0
+    # No document with items may be missing: only those rejected have none.
+    rejected = FD.rss.rejected_documents(FD.rss.parse_fetches(raw)).select("fetch_id")
+    joined = expected.join(rejected, "fetch_id", "left_anti").where("items > 0").join(got, "fetch_id", "full")
+    assert joined.count() > 0 and joined.filter("not (count <=> items)").count() == 0
 
 
 def test_ingest_overwrites_only_loaded_tables_and_appends(spark, tmp_path):

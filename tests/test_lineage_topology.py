@@ -86,6 +86,10 @@ def test_graph_nodes_list_each_urn_once_with_its_tools(spark):
     nodes = {r["urn"]: r["origins"] for r in L.graph_nodes(L.merge_edges(edges)).collect()}
     assert nodes == {"job:task": ["orchestrator", "sync"], "job:sync": ["sync"], "ds:raw": ["model", "sync"],
                      "ds:stg": ["model"], "job:a": ["orchestrator"]}
+    # a table that a sync writes and a model source declares, though no model reads it
+    declared = spark.createDataFrame([("ds:unread", "model"), ("ds:raw", "model")], "urn string, origin string")
+    unread = edges.unionByName(spark.createDataFrame([("job:sync", "ds:unread", "produces")], edges.schema))
+    assert {r["urn"]: r["origins"] for r in L.graph_nodes(unread, declared).collect()} == nodes | {"ds:unread": ["model", "sync"]}
 
 
 def test_components_match_a_brute_force_closure(spark):
