@@ -16,7 +16,7 @@ from feedline.session import build_session
 
 
 def _jobs():
-    from feedline.plans import articles, artifacts, catalog, changes, entities, feeds, history, lineage, sync
+    from feedline.plans import articles, artifacts, builds, catalog, changes, entities, feeds, history, lineage, sync, upkeep
     from feedline.sources.tables import read_parquet, table_path
     from feedline.streaming import change_apply, raw_load, run_listener, task_runs
 
@@ -31,6 +31,13 @@ def _jobs():
         if not build.passed:
             raise SystemExit(1)
 
+    def refresh_articles(spark, a):
+        fetches, items = a.input or table_path(a.tables, "feed_fetches"), a.items or table_path(a.tables, "feed_items")
+        build = articles.refresh_articles(spark, fetches, items, a.out, a.target)
+        print(json.dumps({"passed": build.passed, "core_schema": build.core_schema}))
+        if not build.passed:
+            raise SystemExit(1)
+
     def ingest_connections(spark, a):
         run = sync.ingest_connection_lineage(spark, a.tables, a.out)
         print(json.dumps(run.report.first().asDict()))
@@ -45,6 +52,10 @@ def _jobs():
         print(json.dumps({row["kind"]: row["count"] for row in tables.documents.read(spark).groupBy("kind").count().collect()}))
 
     return {
+        "refresh-articles": refresh_articles,
+        "roll-back": lambda spark, a: upkeep.roll_back(spark, a.tables, a.out, a.emitter, a.since),
+        "reconcile-catalog": lambda spark, a: upkeep.reconcile_catalog(spark, a.tables, a.out),
+        "build-docs": lambda spark, a: builds.build_model_docs(spark, a.tables, a.out),
         "load-artifacts": load_documents,
         "snapshot-articles": lambda spark, a: history.snapshot_articles(spark, a.tables, a.out),
         "retain-changes": lambda spark, a: history.retain_change_log(spark, a.tables, a.out, a.versions),
@@ -75,6 +86,9 @@ def parser() -> argparse.ArgumentParser:
     for kind in ("manifest", "catalog", "results"):
         p.add_argument(f"--{kind}", nargs="*", default=[], help=f"locations of {kind} documents (load-artifacts)")
     p.add_argument("--versions", type=int, default=20, help="versions to keep of each entity aspect (retain-changes)")
+    p.add_argument("--items", help="stored items, if not in --tables (refresh-articles)")
+    p.add_argument("--emitter", help="whose records to undo (roll-back)")
+    p.add_argument("--since", help="time in UTC from which on to undo them (roll-back)")
     p.add_argument("--rejects", help="folder for input that can't be read (merge-exports; default: beside --out)")
     p.add_argument("--checkpoint", help="stream checkpoint folder (stream jobs)")
     p.add_argument("--mode", default="overwrite", choices=["overwrite", "append"], help="raw load mode")
@@ -84,7 +98,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 STREAM_JOBS = {"load-raw-stream", "apply-changes", "listen-runs", "follow-task-runs"}
-INPUT_JOBS = {"ingest-feeds", "build-articles", "merge-exports"}
+INPUT_JOBS = {"ingest-feeds", "build-articles", "merge-exports", "refresh-articles"}
 
 
 def main(argv=None) -> None:
@@ -93,6 +107,10 @@ def main(argv=None) -> None:
     args = p.parse_args(argv)
     if args.job in STREAM_JOBS and not args.checkpoint:
         p.error(f"{args.job} needs --checkpoint (a folder that survives restarts)")
+    if args.job == "roll-back" and not (args.emitter and args.since):
+        p.error("roll-back needs --emitter and --since")
+    if args.job == "refresh-articles" and args.tables is None and not (args.input and args.items):
+        p.error("refresh-articles needs --tables, or both --input and --items")
     if args.job == "load-artifacts":
         if not args.manifest + args.catalog + args.results:
             p.error("load-artifacts needs --manifest, --catalog or --results")

@@ -8,7 +8,7 @@ sharing a ``uid`` (and fails the ``unique`` test on purpose).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedline.functions.keys import surrogate_key
@@ -92,9 +92,10 @@ def staged_articles(items: DataFrame) -> DataFrame:
     )
 
 
-def distinct_articles_with_counts(staged: DataFrame) -> DataFrame:
-    """The dimension's rows, each with how many rows of each staging set it stands for."""
+def distinct_articles_with_counts(staged: DataFrame, *further: Column) -> DataFrame:
+    """The dimension's rows, each with how many rows of each staging set it stands for, and ``further`` aggregates."""
     return staged.groupBy(*ARTICLE_COLUMNS).agg(
         F.count_if(F.col("model") == "stg_hot_articles").alias("hot_rows"),
         F.count_if(F.col("model") == "stg_newest_articles").alias("newest_rows"),
+        *further,
     )

@@ -19,10 +19,11 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from feedline.functions.text import is_json_object
 from feedline.operators.ordering import with_sequence
 from feedline.sources.schemas import CHANGE_LOG
+from feedline.sources.tables import read_stored
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 #: The log partition of each job that writes change records.
-LOG_PARTITIONS = {"connections": 0, "warehouse": 1, "models": 2, "runs": 3, "task runs": 4}
+LOG_PARTITIONS = {"connections": 0, "warehouse": 1, "models": 2, "runs": 3, "task runs": 4, "rollback": 5, "reconcile": 6}
 
 
 def utc_instant(value):
@@ -67,10 +68,7 @@ def entity_change_records(flows: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def read_change_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """All records of a change log folder; none if the folder does not exist yet."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log_dir)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return spark.createDataFrame([], CHANGE_LOG)
-    return spark.read.schema(CHANGE_LOG).parquet(log_dir)
+    return read_stored(spark, log_dir, CHANGE_LOG)
 
 
 def log_records(records: DataFrame, log: DataFrame, emitter: str, run_id: str, emitted_at: dt.datetime | None = None) -> DataFrame:
@@ -78,8 +76,7 @@ def log_records(records: DataFrame, log: DataFrame, emitter: str, run_id: str, e
 
     ``records`` has ``entity_urn, entity_type, aspect, payload``, one row per
     entity and aspect.  Every emitter has a log partition of its own, whose
-    offsets continue from its last record.  All records are upserts of one
-    time.  What the same run has in the log already is left out, so a job
+    offsets continue from its last record.  All records are of one time.  What the same run has in the log already is left out, so a job
     retried under its run id adds only what is missing.
     """
     mine = log.where(F.col("log_partition") == LOG_PARTITIONS[emitter])
@@ -89,11 +86,16 @@ def log_records(records: DataFrame, log: DataFrame, emitter: str, run_id: str, e
 
 
 def numbered_records(records: DataFrame, emitter: str, run_id: str, first_offset: int, emitted_at: dt.datetime | None = None) -> DataFrame:
-    """``records`` with all columns of a change log and offsets from ``first_offset`` on."""
-    numbered = with_sequence(records.select("entity_urn", "entity_type", "aspect", "payload"), ["entity_urn", "aspect"],
+    """``records`` with all columns of a change log and offsets from ``first_offset`` on.
+
+    Records are upserts unless they have a ``change_type``.
+    """
+    if "change_type" not in records.columns:
+        records = records.withColumn("change_type", F.lit("UPSERT"))
+    numbered = with_sequence(records.select("entity_urn", "entity_type", "aspect", "payload", "change_type"), ["entity_urn", "aspect"],
                              "log_offset", first_offset)
     return numbered.withColumns({
-        "log_partition": F.lit(LOG_PARTITIONS[emitter]), "change_type": F.lit("UPSERT"), "run_id": F.lit(run_id),
+        "log_partition": F.lit(LOG_PARTITIONS[emitter]), "run_id": F.lit(run_id),
         "emitter": F.lit(emitter), "emitted_at": F.lit(emitted_at or dt.datetime.now(dt.timezone.utc)),
     }).select(CHANGE_LOG.fieldNames())
 
@@ -107,6 +109,13 @@ def append_change_log(records: DataFrame, log_dir: str, emitter: str, run_id: st
     log_records(records, log, emitter, run_id, emitted_at).write.mode("append").parquet(log_dir)
 
 
+def append_newest(records: DataFrame, log: DataFrame, log_dir: str, emitter: str, run_id: str) -> None:
+    """Append records to ``log_dir`` as the newest of ``log``, which may hold times yet to come."""
+    latest = log.agg(F.max(F.unix_micros("emitted_at"))).first()[0] or 0
+    after = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=latest + 1)
+    log_records(records, log, emitter, run_id, max(after, dt.datetime.now(dt.timezone.utc))).write.mode("append").parquet(log_dir)
+
+
 def record_report(records: DataFrame) -> DataFrame:
     """Counts of flow records, job records and all records."""
     return records.agg(

@@ -36,6 +36,18 @@ def with_previous(rows: DataFrame, keys: list[str], order: list[str], value: str
     ).drop("_key", "_part", "_before")
 
 
+def with_latest(rows: DataFrame, keys: list[str], order: list[str], value: str, parts: int = PARTS) -> DataFrame:
+    """``rows`` with ``latest``: the last ``value`` that is not null, up to the row itself, in ``order`` within ``keys``."""
+    rows = _in_parts(rows, keys, order[0], parts)
+    ends = rows.where(F.col(value).isNotNull()).groupBy("_key", "_part").agg(F.max_by(value, F.struct(*order)).alias("_end"))
+    held = rows.select("_key", "_part").distinct().join(ends, ["_key", "_part"], "left")
+    earlier = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = held.select("_key", "_part", F.last("_end", ignorenulls=True).over(earlier).alias("_before"))
+    part = Window.partitionBy("_key", "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.join(before, ["_key", "_part"]).withColumn(
+        "latest", F.coalesce(F.last(value, ignorenulls=True).over(part), "_before")).drop("_key", "_part", "_before")
+
+
 def with_versions(rows: DataFrame, keys: list[str], order: list[str], value: str, parts: int = PARTS) -> DataFrame:
     """``rows`` with ``version``, which counts from 1 in ``order`` within ``keys`` and grows where ``value`` changes.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +19,16 @@ from feedline.functions.keys import NULL_KEY_SENTINEL, surrogate_key
 from feedline.functions.naming import resolved_schema, schema_override
 from feedline.operators import articles as A
 from feedline.operators import quality as Q
+from feedline.plans.feeds import load_raw, routed_items
 from feedline.session import new_work_dir
+from feedline.sources import rss
 from feedline.sources import warehouse as W
-from feedline.sources.tables import read_table, table_path
+from feedline.sources.schemas import FEED_FETCHES, FEED_ITEMS
+from feedline.sources.tables import read_stored, read_table, table_path
 
 DEFAULT_DATASET = "feeds"
+RAW_ITEMS = ("fetch_id bigint, item_index int, feed_name string, guid string, title string, author string, link string, "
+             "published string, raw_table string")
 
 # The staging model as SQL, for the published view; the same projection as
 # ``stage_articles``.
@@ -107,9 +113,54 @@ def build_articles(
     return build
 
 
+def refresh_articles(spark: SparkSession, fetches_path: str, items_path: str, out_dir: str, target: str = "prod",
+                     dataset: str = DEFAULT_DATASET, publish=None) -> ArticleBuild:
+    """Load newly fetched documents beside the stored items and rebuild ``dim_articles`` with their tests.
+
+    Items go to ``<out_dir>/raw`` by raw table and rejected documents to ``<out_dir>/rejected``, every document once
+    however often the job runs.  ``<out_dir>/articles`` holds the dimension's rows with ``change``: ``kept`` if the items
+    stored before give the row already, else ``added``.  Documents are marked as loaded last, so a run that broke off
+    is done again whole.  ``publish`` runs only when all fifteen tests pass.
+    """
+    fetches = spark.read.schema(FEED_FETCHES).parquet(fetches_path)
+    loaded = read_stored(spark, f"{out_dir}/raw", RAW_ITEMS)
+    rejected = read_stored(spark, f"{out_dir}/rejected", "fetch_id bigint, reason string")
+    known = loaded.select("fetch_id").unionByName(rejected.select("fetch_id")).distinct()
+    parsed = rss.parse_fetches(fetches.join(known, "fetch_id", "left_anti")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        arriving = routed_items(parsed)
+        stored = A.staged_articles(spark.read.schema(FEED_ITEMS).parquet(items_path)).unionByName(A.staged_articles(loaded))
+        staged = stored.withColumn("stored", F.lit(True)).unionByName(A.staged_articles(arriving).withColumn("stored", F.lit(False)))
+        change = F.when(F.max("stored"), "kept").otherwise("added").alias("change")
+        A.distinct_articles_with_counts(staged, change).write.mode("overwrite").parquet(f"{out_dir}/articles")
+        articles = spark.read.parquet(f"{out_dir}/articles")
+        schema = _schema_name(spark, target, "core", dataset)
+        W.ensure_schema(spark, schema, f"{out_dir}/{schema}.db")
+        W.publish_table(articles.select(A.ARTICLE_COLUMNS), schema, "dim_articles", f"{out_dir}/{schema}.db/dim_articles")
+        Q.article_test_results(articles).write.mode("overwrite").parquet(f"{out_dir}/test_results")
+        rss.rejected_documents(parsed).write.mode("append").parquet(f"{out_dir}/rejected")
+        load_raw(arriving, f"{out_dir}/raw", "append")
+    finally:
+        parsed.unpersist()
+    tests = spark.read.parquet(f"{out_dir}/test_results")
+    build = ArticleBuild(target, _schema_name(spark, target, "staging", dataset), schema, tests,
+                         passed=tests.where("status <> 'pass'").isEmpty(), published=False)
+    if build.passed and publish is not None:
+        publish(build)
+        build.published = True
+    return build
+
+
 # ------------------------------------------------------------------ queries
 
 
+def article_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the articles with all fetched documents into a fresh folder; the dimension's rows, each kept or added."""
+    out = new_work_dir(spark, "article_refresh")
+    refresh_articles(spark, table_path(tables_dir, "feed_fetches"), table_path(tables_dir, "feed_items"), out)
+    return spark.read.parquet(f"{out}/articles").select(*A.ARTICLE_COLUMNS, "change")
+
+
 def article_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the production build into a fresh folder and return ``dim_articles``."""
     out = new_work_dir(spark, "article_build")

@@ -65,7 +65,7 @@ def declared_jobs(specs: DataFrame) -> DataFrame:
         connection_url(F.col("base_url"), F.col("workspace_id"), F.col("connection_id"), origin=False).alias("url"),
         F.when(up["entity_type"] == "dataJob", F.col("upstream_datajob")).alias("upstream_urn"),
         F.when(out["entity_type"] == "dataset", F.col("downstream_dataset")).alias("outlet_urn"),
-        F.col("workspace_name").alias("flow_id"),
+        F.col("workspace_name").alias("flow_id"), "connection_id",
     ).withColumn("valid", F.col("upstream_urn").isNotNull() & F.col("outlet_urn").isNotNull())
 
 
@@ -104,7 +104,7 @@ def emit_declared_specs(spark: SparkSession, tables_dir: str, out_dir: str, send
     else:
         counts = SK.write_batches(records, f"{out_dir}/sent/load={uuid.uuid4().hex}", batch_size)
     spark.createDataFrame([(k, v) for k, v in counts.items()], "entity_type string, records bigint").write.mode("overwrite").parquet(f"{out_dir}/report")
-    return jobs.drop("flow_id")
+    return jobs.drop("flow_id", "connection_id")
 
 
 def declared_spec_emit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ filter pushdown to the Parquet scan intact.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedline.sources.schemas import TABLES
 
@@ -27,6 +28,14 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """What jobs have written to the folder ``path`` so far; no rows if it does not exist yet."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
