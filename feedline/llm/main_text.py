@@ -37,6 +37,10 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 ASIDE_NAMES = re.compile(
     r"\b(nav|navigation|menu|breadcrumbs?|header|footer|aside|sidebar|form|ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?"
     r"|consent|notice|newsletter|subscribe|share|social|related|comments?|replies|reply|respond|popup|modal|dialog)\b")
+#: Names of a layout that has or lacks such a thing, not of the thing.
+LAYOUT_NAMES = re.compile(r"\b(?:with|without|has|no|hide|show) \w+|\b\w+ free\b")
+#: Elements and names whose articles are not the page's own.
+OTHER_ARTICLES = re.compile(r"\b(nav|footer|aside|form|dialog|related|promo\w*|sponsor\w*|comments?|replies|reply|respond)\b")
 SPACE = re.compile(r"\s+")
 NUMBERED = re.compile(r"[^a-z]+")
 
@@ -47,7 +51,8 @@ class Tree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.parents, self.looks, self.texts = [-1], [("root",)], {}
-        self.open, self.hidden, self.links = [("", 0, False)], [], 0  # tag, node, whether in something beside the article
+        # Tag, node, whether in something beside the article, and whether an article in it would be as well.
+        self.open, self.hidden, self.links = [("", 0, False, False)], [], 0
         self.parts, self.size, self.linked = [], 0, 0
         self.feed(html)
         self.close()
@@ -75,7 +80,7 @@ class Tree(HTMLParser):
         elif tag == "br":
             self.parts.append(" ")
         elif tag == "a":
-            self.links = 1
+            self.links = int(any(name == "href" for name, _ in attrs))
         elif tag in BLOCKS:
             self.flush()
             if self.open[-1][0] == "p" or self.open[-1][0] in CLOSES.get(tag, ()):
@@ -84,8 +89,11 @@ class Tree(HTMLParser):
                 names = NUMBERED.sub(" ", " ".join([tag, *(v for k, v in attrs if v and k in ("class", "id", "role"))]).lower())
                 if tag in ("html", "body") or tag == "header" and any(x[0] == "article" for x in self.open):
                     names = ""  # an article's own header is part of it
-                aside = self.open[-1][2] or bool(ASIDE_NAMES.search(names))
-                self.open.append((tag, self.node((f"tag {tag}", f"aside {aside}")), aside))
+                names = LAYOUT_NAMES.sub(" ", names)
+                other = self.open[-1][3] or bool(OTHER_ARTICLES.search(names))
+                above = other if tag in ("article", "main") else self.open[-1][2]
+                aside = above or bool(ASIDE_NAMES.search(names))
+                self.open.append((tag, self.node((f"tag {tag}", f"aside {aside}")), aside, other))
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden and tag in self.hidden:

@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,54 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int, size: int) -> tu
     return hashes[at].view(np.int64), rows[starts[first]], at, starts[first], starts[last]
 
 
+class Anchors(NamedTuple):
+    """Places of anchors in some bytes: hash, row, position, and first and last start of the strings that picked it.
+
+    Where equal parts follow each other closely, as in a long run of one character, one place stands for all of them;
+    ``stops`` is then the end of the last one, else 0.
+    """
+
+    keys: np.ndarray
+    rows: np.ndarray
+    at: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    stops: np.ndarray
+
+
+def fold_runs(data: np.ndarray, found: tuple[np.ndarray, ...], length: int) -> Anchors:
+    """``found`` anchors with those whose part equals the part before, at most ``length`` bytes away, folded into it."""
+    keys, rows, at, first, last = found
+    step = np.diff(first)
+    alike = (np.diff(keys) == 0) & (np.diff(rows) == 0) & (np.diff(at) == step) & (np.diff(last) == step) & (step <= length)
+    pairs = np.flatnonzero(alike)
+    folded = np.zeros(len(keys), bool)
+    # Neighbouring pairs of one distance are compared at once: the bytes against themselves, that far on.
+    for group in np.split(pairs, np.flatnonzero((np.diff(pairs) > 1) | (np.diff(step[pairs]) != 0)) + 1):
+        if len(group):
+            start, stop, by = first[group[0]], last[group[-1]] + length, step[group[0]]
+            wrong = np.flatnonzero(data[start:stop] != data[start + by:stop + by]) + start
+            folded[group + 1] = np.searchsorted(wrong, first[group]) == np.searchsorted(wrong, last[group] + length)
+    kept = np.flatnonzero(~folded)
+    ends = np.append(kept[1:], len(keys))[:len(kept)] - 1
+    return Anchors(*(x[kept] for x in found), np.where(ends > kept, last[ends] + length, 0))
+
+
+def pieces(texts: pa.Array, length: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, int, Anchors]]:
+    """Bytes, row offsets, place in the text and anchors of some texts; a text over the size of a batch comes in pieces.
+
+    Pieces share the bytes of strings that start in one and end in the next, so every string is whole in one of them.
+    """
+    data, offsets = text_bytes(texts)
+    if len(offsets) > 2 or len(data) <= BATCH_BYTES:
+        yield data, offsets, 0, fold_runs(data, anchors(data, offsets, length, size), length)
+        return
+    for begin in range(0, len(data), BATCH_BYTES):
+        piece = data[begin:begin + BATCH_BYTES + length - 1]
+        ends = np.array([0, len(piece)])
+        yield piece, ends, begin, fold_runs(piece, anchors(piece, ends, length, size), length)
+
+
 def repeated_starts(rows: list[bytes], before: np.ndarray, length: int) -> np.ndarray:
     """Which columns of the aligned ``rows`` start a string of ``length`` bytes that another row has there too.
 
@@ -98,31 +147,35 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
-            data, offsets = text_bytes(batch["text"])
-            keys, rows, at, _, _ = anchors(data, offsets, length, size)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), batch["text_id"].take(pa.array(rows)), pa.array(at - offsets[rows])],
-                names=["key", "text_id", "at"])
+            for _, offsets, begin, found in pieces(batch["text"], length, size):
+                at = found.at - offsets[found.rows] + begin
+                run = found.stops > 0  # a run has its anchor more than once; the second place is no real one
+                rows = np.concatenate([found.rows, found.rows[run]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([found.keys, found.keys[run]])), batch["text_id"].take(pa.array(rows)),
+                     pa.array(np.concatenate([at, -1 - at[run]]))], names=["key", "text_id", "at"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
-            data, offsets = text_bytes(batch["text"])
-            whole = data.tobytes()
-            keys, rows, at, first, last = anchors(data, offsets, length, size)
             wanted = batch["places"]
             owner = np.repeat(np.arange(len(wanted)), pa.compute.list_value_length(wanted).to_numpy(zero_copy_only=False))
-            keep = np.isin(at, wanted.flatten().to_numpy() + offsets[owner])
-            keys, rows, at, first, last = (x[keep] for x in (keys, rows, at, first, last))
-            parts = [whole[a:b + length] for a, b in zip(first.tolist(), last.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), batch["text_id"].take(pa.array(rows)), pa.array(first - offsets[rows]),
-                 pa.array(at - first), pa.array(parts, pa.binary())],
-                names=["key", "text_id", "start", "before", "part"])
+            wanted = wanted.flatten().to_numpy()
+            owner, wanted = owner[wanted >= 0], wanted[wanted >= 0]
+            for data, offsets, begin, found in pieces(batch["text"], length, size):
+                keep = np.isin(found.at, wanted + offsets[owner] - begin)
+                keys, rows, at, first, last, stops = (x[keep] for x in found)
+                whole, before = data.tobytes(), begin - offsets[rows]
+                parts = [whole[a:b + length] for a, b in zip(first.tolist(), last.tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), batch["text_id"].take(pa.array(rows)), pa.array(first + before), pa.array(at - first),
+                     pa.array(parts, pa.binary()), pa.array(stops + before, mask=stops == 0)],
+                    names=["key", "text_id", "start", "before", "part", "stop"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by key; those of one key are compared together, small keys many at a time.
 
-        Equal parts are held once, so a group of copies takes a few numbers per row.
+        Equal parts are held once, so a group of copies takes a few numbers per row.  A row with ``stop`` is a run of
+        equal parts, repeated up to there whatever the others hold.
         """
         parts: dict[tuple[int, bytes], int] = {}
         owners, texts, starts, held, last = [], [], [], 0, None
@@ -150,6 +203,10 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
                 names=["text_id", "start", "stop"])
 
         for batch in batches:
+            runs = batch.filter(pa.compute.is_valid(batch["stop"]))
+            if runs.num_rows:
+                yield runs.select(["text_id", "start", "stop"])
+            batch = batch.drop_columns(["stop"])
             for key, text, start, before, part in zip(*(column.to_pylist() for column in batch.columns)):
                 if key != last and held >= BATCH_BYTES:
                     yield spans()
@@ -172,7 +229,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     # One copy speaks for all.  No equality here: the texts are then dealt out by text_id alone, as in cut_repeats,
     # and Spark shuffles them once for both joins.
     parts = docs.join(copies.join(places, "text_id"), "text_id").where(row <= F.col("first_row")).select(
-        "text_id", "text", "places").mapInArrow(gather, "key bigint, text_id bigint, start bigint, before bigint, part binary")
+        "text_id", "text", "places").mapInArrow(gather, "key bigint, text_id bigint, start bigint, before bigint, part binary, stop bigint")
     spans = parts.repartition("key").sortWithinPartitions("key").mapInArrow(
         compare, "text_id bigint, start bigint, stop bigint")
     spans = spans.groupBy("text_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))

@@ -17,6 +17,19 @@ def test_made_up_page():
         assert main_text(PAGE, model) == TEXT
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="page-with-sidebar">', "</div>"), ('<div class="ad-free-layout"><div>', "</div></div>"), ('<div class="sidebar-layout">', "</div>"),
+    ("<a name=top>", ""), ('<div id="header-and-content"><main>', "</main></div>")])
+def test_a_wrapper_does_not_hide_the_article(start, end):
+    page = PAGE.replace("<article>", f"{start}<article>").replace("</article>", f"</article>{end}")
+    assert main_text(page, train([(PAGE, TEXT)] * 20)) == TEXT
+
+
+def test_articles_of_readers_are_no_content():
+    page = PAGE.replace("<p>A reader says hello to all.</p>", "<article><p>A reader says hello to all.</p></article>")
+    assert main_text(page, train([(PAGE, TEXT)] * 20)) == TEXT
+
+
 def test_marginals_match_the_sum_over_all_states():
     tree = Tree("<div><p>one two.</p><ul><li>three</li></ul></div><aside>four</aside>")
     model = train([(PAGE, TEXT)])

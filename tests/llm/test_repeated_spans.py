@@ -43,6 +43,25 @@ def test_odd_texts_and_shared_passages(spark):
     assert check(documents(spark, [*ODD_TEXTS, *texts]), 200)
 
 
+def test_runs_of_short_periods(spark):
+    rng = random.Random(13)
+    texts = ["-" * 900, "x" + "-" * 450 + "y" * 30, "=-" * 300 + "end", "-" * 200, "=" * 199 + "-" * 199]
+    texts += ["".join(rng.choices("abc", k=rng.randint(0, 40))) + rng.choice(["ab", "c", "abcab"]) * rng.randint(1, 200) for _ in range(20)]
+    assert check(documents(spark, texts), 200)
+    assert check(documents(spark, texts), 12)
+
+
+def test_a_long_text_in_pieces(spark):
+    """Repeats and runs cross the borders of pieces."""
+    rng = random.Random(14)
+    own = "".join(rng.choices("abcdefghij", k=3 << 20))
+    border, passage = 1 << 20, "".join(rng.choices("klmno", k=400))
+    text = own[:border - 150] + passage + own[border + 250:2 * border - 5000] + "-" * 10000 + own[2 * border + 5000:]
+    rows = {r.doc_id: r for r in cut_repeats(documents(spark, [text, passage, "-" * 11_000_000]), 200).collect()}
+    kept = text.replace(passage, "").replace("-" * 10000, "")
+    assert [(bytes(r.kept).decode(), r.n_spans) for _, r in sorted(rows.items())] == [(kept, 2), ("", 1), ("", 1)]
+
+
 def test_given_documents(spark):
     assert check(given_documents(spark), 200)
 
