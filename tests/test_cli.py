@@ -30,3 +30,15 @@ def test_cli_loads_artifacts_and_merges_exports(tmp_path):
     assert '{"manifest": 1}' in run("load-artifacts", "--manifest", str(tmp_path / "m.json"), "--out", str(tmp_path / "artifacts"))
     merge = ["merge-exports", "--tables", tables("sf0.001"), "--out", str(tmp_path / "exports")]
     assert "inserted" in run(*merge) and '{"kept": ' in run(*merge)
+
+
+def test_cli_keeps_the_catalog_up(tmp_path):
+    def run(job, *arguments):
+        command = [sys.executable, "-m", "feedline", job, "--tables", tables("sf0.001"), "--out", str(tmp_path / job), *arguments]
+        return subprocess.run(command, capture_output=True, text=True, timeout=600)
+
+    assert run("roll-back").returncode == 2  # whose records, and since when?
+    for job, *arguments in (["roll-back", "--emitter", "model-artifacts", "--since", "2026-03-01"], ["refresh-articles"]):
+        done = run(job, *arguments)
+        assert done.returncode in ((0, 1) if job == "refresh-articles" else (0,)), done.stderr[-2000:]
+    assert (tmp_path / "roll-back" / "change_log").exists() and (tmp_path / "refresh-articles" / "raw").exists()
