@@ -8,7 +8,7 @@ and is never trimmed; a missing element gives null, an empty one ``''``.
 
 Well-formedness needs a strict XML parser, which Spark's record-oriented XML
 reader is not (it recovers from truncated input), so parsing runs as a small
-``mapInPandas`` step using the standard library's expat-based parser.
+``mapInArrow`` step using the standard library's expat-based parser.
 Everything around it (status filter, routing, loading) stays in Spark.
 """
 
@@ -18,7 +18,7 @@ import sys
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,10 @@ PARSED = StructType(
     + [StructField("categories", ArrayType(StringType())), StructField("reject_reason", StringType())]
 )
 
+ROWS = pa.schema([("fetch_id", pa.int64()), ("feed_name", pa.string()), ("item_index", pa.int32())]
+                 + [(f, pa.string()) for f in ITEM_FIELDS] + [("categories", pa.list_(pa.string())), ("reject_reason", pa.string())])
+CHARS_AT_ONCE, ROWS_AT_ONCE = 1_000_000, 10_000
+
 
 def _text(el) -> str | None:
     return None if el is None else "".join(el.itertext())
@@ -86,18 +90,22 @@ def _reject(out: dict, fetch_id: int, reason: str) -> None:
     out["reject_reason"].append(reason)
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of the documents ``fetch_id, feed_name, body, reason``, handed on after about ``CHARS_AT_ONCE`` of them are parsed."""
+    out, chars = {name: [] for name in ROWS.names}, 0
     for batch in batches:
-        out = {f.name: [] for f in PARSED.fields}
-        for fetch_id, feed, body, reason in zip(batch["fetch_id"], batch["feed_name"], batch["body"], batch["reason"]):
-            if isinstance(reason, str):
-                _reject(out, int(fetch_id), reason)
+        for row in zip(*batch.columns):
+            fetch_id, feed, body, reason = (value.as_py() for value in row)
+            if reason is not None:
+                _reject(out, fetch_id, reason)
             else:
-                _parse_document(int(fetch_id), body, out)
+                _parse_document(fetch_id, body, out)
+                chars += len(body)
             out["feed_name"] += [feed] * (len(out["fetch_id"]) - len(out["feed_name"]))
-        yield pd.DataFrame(out, columns=[f.name for f in PARSED.fields]).astype(
-            {"item_index": "Int32", "fetch_id": "int64"}
-        )
+            if chars >= CHARS_AT_ONCE or len(out["fetch_id"]) >= ROWS_AT_ONCE:
+                yield pa.RecordBatch.from_pydict(out, ROWS)
+                out, chars = {name: [] for name in ROWS.names}, 0
+    yield pa.RecordBatch.from_pydict(out, ROWS)
 
 
 def parse_fetches(fetches: DataFrame) -> DataFrame:
@@ -113,7 +121,7 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
     reason = F.concat(F.when(body.isNull(), "no body, ").otherwise(""), F.lit("http status "), F.coalesce(status.cast("string"), F.lit("unknown")))
     return fetches.select(
         "fetch_id", "feed_name", F.when(fetched, body).alias("body"), F.when(~fetched, reason).alias("reason")
-    ).mapInPandas(_parse_batches, PARSED)
+    ).mapInArrow(_parse_batches, PARSED)
 
 
 def feed_items(parsed: DataFrame) -> DataFrame:

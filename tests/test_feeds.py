@@ -6,6 +6,7 @@ are rendered into RSS documents, parsed, and compared with the rows.
 
 from xml.sax.saxutils import escape
 
+import pyarrow as pa
 import pytest
 from folders import tables
 from pyspark.sql import functions as F
@@ -169,3 +170,13 @@ def test_rejects_of_every_load_are_kept(spark, tmp_path):
         loaded = FD.ingest_feeds(spark, source, out)
         assert loaded.count() == (1 if number == 2 else 0)
     assert {r.fetch_id for r in spark.read.parquet(f"{out}/rejected").collect()} == {0, 1}
+
+
+def test_rows_are_handed_on_while_documents_are_parsed():
+    many = 300
+    body = render([{**ITEMS[0], "description": "long " * 2000}])
+    batch = pa.RecordBatch.from_pydict({"fetch_id": list(range(many)), "feed_name": ["a-b"] * many, "body": [body] * many,
+                                        "reason": pa.nulls(many, pa.string())})
+    sizes = [(out.num_rows, out.nbytes) for out in rss._parse_batches(iter([batch]))]
+    assert sum(rows for rows, _ in sizes) == many
+    assert max(size for _, size in sizes) < 2 * rss.CHARS_AT_ONCE < batch.nbytes
