@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedline.llm.shingles import (HASH_BASE, SHINGLE_WORDS, Words, band_keys, distinct, hash_words, line_starts, mix, powers,
                                    shingles, text_bytes, word_edges)
 from feedline.llm.similar import (candidate_pairs, connected_components, finished, mixed_keys, pairs_between_roots, rarest_first,
-                                  similar_text_groups, stored, text_of_each, with_texts)
+                                  shared_keys, similar_text_groups, stored, text_of_each, with_texts)
 from feedline.llm.tables import read_documents
 from feedline.llm.workers import bounded
 
@@ -24,6 +24,7 @@ BANDS, BAND_ROWS = 8, 3  # finds 99.7 % of the pairs of similarity 0.8
 LINE_BANDS = 16  # finds 99.8 % of the lines of 13 words that differ in one; shorter ones share a key for certain
 SHORT_WORDS = 12
 PASSAGE_WORDS = 20
+KEY_PARTS = 8  # columns that the keys of lines are dealt to, and compared by
 
 
 def line_ids(words: Words) -> np.ndarray:
@@ -82,11 +83,12 @@ def similar_lines(compared: DataFrame, least: float) -> DataFrame:
 
     The cost is the length times the distance allowed, so a small distance is
     tried first: it settles most pairs of long lines.  The pairs are few bytes
-    but much work, so they are dealt out to all tasks.
+    but much work, so they are dealt out to all tasks, without those whose
+    lengths alone differ by more.
     """
+    a, b = F.length("text_a"), F.length("text_b")
+    compared = compared.withColumn("_most", F.floor(F.greatest(a, b) * (1 - least)).cast("int")).where(F.abs(a - b) <= F.col("_most"))
     compared = compared.repartition(int(compared.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
-    longer = F.greatest(F.length("text_a"), F.length("text_b"))
-    compared = compared.withColumn("_most", F.floor(longer * (1 - least)).cast("int"))
     return compared.where(
         "levenshtein(text_a, text_b, least(_most, 20)) >= 0 or (_most > 20 and levenshtein(text_a, text_b, _most) >= 0)"
     ).select("a", "b")
@@ -153,6 +155,7 @@ def drop_repeats(docs: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndar
     Rows equal in id and text are treated alike; a null text stays null.
     """
     docs = docs.withColumn("_text_id", F.xxhash64("text"))
+    key_columns = [f"keys{part}" for part in range(KEY_PARTS)]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every line; the first of equal lines in a batch also has its text and keys."""
@@ -164,25 +167,32 @@ def drop_repeats(docs: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndar
             ids, row = line_ids(words)[some], pa.array(rows[some])
             new = np.zeros(len(some), bool)
             new[np.unique(ids, return_index=True)[1]] = True
-            keys = keys_of(words, some[new])
-            sizes = np.zeros(len(some), np.int64)
-            sizes[new] = (keys != 0).sum(axis=1)
-            ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+            keys, parts = keys_of(words, some[new]), []
+            for part in range(KEY_PARTS):
+                held = (keys != 0) & (keys % KEY_PARTS == part)
+                sizes = np.zeros(len(some), np.int64)
+                sizes[new] = held.sum(axis=1)
+                ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+                parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[held])))
             texts = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
             texts = pa.compute.utf8_rtrim(texts.take(pa.array(some, mask=~new)), "\n").cast(pa.string())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), batch["doc_id"].take(row), batch["_text_id"].take(row), pa.array(numbers[some]), texts,
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[keys != 0]))],
-                names=["id", "doc_id", "_text_id", "line", "text", "keys"])
-
-    lines = stored(docs.where("text is not null").select("doc_id", "_text_id", "text").mapInArrow(
-        sign, "id bigint, doc_id bigint, _text_id bigint, line bigint, text string, keys array<bigint>"), "lines")
-    roots = groups_of(lines.select("id", F.explode("keys").alias("key")), lines.where("text is not null").select("id", "text"))
-    found = lines.join(roots, "id", "left").select(
-        F.coalesce("root", "id").alias("root"), F.struct("doc_id", "_text_id", "line").alias("place"))
-    first = found.groupBy("root").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last")
-    removed = found.join(first.select("root", "first"), "root").where("place <> first").select("place.*").groupBy(
-        F.col("doc_id").alias("_doc_id"), "_text_id").agg(F.collect_set("line").alias("_removed"))
+                [pa.array(ids), batch["doc_id"].take(row), batch["_text_id"].take(row), pa.array(numbers[some]), texts, *parts],
+                names=["id", "doc_id", "_text_id", "line", "text", *key_columns])
+
+    def repeated() -> DataFrame:
+        lines = stored(docs.where("text is not null").select("doc_id", "_text_id", "text").mapInArrow(
+            sign, "id bigint, doc_id bigint, _text_id bigint, line bigint, text string, "
+            + ", ".join(f"{c} array<bigint>" for c in key_columns)), "lines")
+        keys = shared_keys([lines.select("id", F.explode(c).alias("key")) for c in key_columns])
+        texts = text_of_each(keys.select("id").distinct(), lines.where("text is not null").select("id", "text"))
+        found = lines.join(groups_of(keys, texts), "id", "left").select(
+            F.coalesce("root", "id").alias("root"), F.struct("doc_id", "_text_id", "line").alias("place"))
+        first = found.groupBy("root").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first <> last")
+        return found.join(first.select("root", "first"), "root").where("place <> first").select("place.*").groupBy(
+            F.col("doc_id").alias("_doc_id"), "_text_id").agg(F.collect_set("line").alias("_removed"))
+
+    removed = finished(repeated, "repeated")
     removed = removed.withColumnRenamed("_text_id", "_removed_id")
     joined = docs.drop("n_lines", "n_removed").join(
         removed, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text_id") == F.col("_removed_id")), "left")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextvars import ContextVar
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,19 @@ def candidate_pairs(keys: DataFrame, close: Column | None = None) -> DataFrame:
     return met.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
 
 
+def shared_keys(parts: list[DataFrame]) -> DataFrame:
+    """The different rows ``id, key`` whose key several ids have; no two of the ``parts`` have a key in common.
+
+    Most keys have one id, and a shuffle of all keys tells which.  It takes one part at a time, so it stays small on disk.
+    """
+
+    def shared(keys: DataFrame) -> DataFrame:
+        ends = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+        return stored(keys.join(ends.select("key").hint("shuffle_hash"), "key").select("id", "key"), "shared-part")
+
+    return finished(lambda: reduce(DataFrame.union, map(shared, parts)).distinct(), "shared")
+
+
 def text_of_each(ids: DataFrame, texts: DataFrame) -> DataFrame:
     """``id, text``: one text for each of the distinct ``ids``, stored."""
     return stored(texts.join(ids, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text")), "texts")

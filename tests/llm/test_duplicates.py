@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from feedline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from feedline.llm.repeated_lines import drop_fuzzy_lines, drop_repeated_paragraphs, missed_pairs, similar_line_groups
 from feedline.llm.shingles import jaccard
-from feedline.llm.similar import connected_components, rare_shingle_pairs
+from feedline.llm.similar import connected_components, rare_shingle_pairs, shared_keys
+from feedline.session import checkpoint_root
 
 RNG = random.Random(5)
 
@@ -191,3 +193,21 @@ def test_given_documents_keep_their_rows(spark):
 def test_empty_table(spark):
     nothing = documents(spark, ["x"]).where("false")
     assert [f(nothing).count() for f in (drop_near_duplicates, drop_fuzzy_lines, drop_repeated_paragraphs)] == [0, 0, 0]
+
+
+def test_shared_keys(spark):
+    rows = [[(1, 10), (1, 10), (2, 10), (3, 12)], [(1, 11), (1, 11), (4, 13), (5, 13)], []]
+    found = shared_keys([spark.createDataFrame(part, "id bigint, key bigint") for part in rows])
+    assert sorted(map(tuple, found.collect())) == [(1, 10), (2, 10), (4, 13), (5, 13)]
+
+
+def test_tables_of_all_lines_do_not_stay_on_disk(spark):
+    def held():
+        return sum(f.stat().st_size for f in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet"))
+
+    line = " ".join(prose(12))
+    texts = ["\n".join([line, *(" ".join(prose(12)) for _ in range(100))]) for _ in range(20)]
+    before = held()
+    found = drop_fuzzy_lines(documents(spark, texts))
+    assert held() - before < sum(map(len, texts)) / 10
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {i: int(i > 0) for i in range(20)}
