@@ -180,3 +180,10 @@ def test_rows_are_handed_on_while_documents_are_parsed():
     sizes = [(out.num_rows, out.nbytes) for out in rss._parse_batches(iter([batch]))]
     assert sum(rows for rows, _ in sizes) == many
     assert max(size for _, size in sizes) < 2 * rss.CHARS_AT_ONCE < batch.nbytes
+
+
+def test_ingest_loads_items_of_documents_parsed_in_several_steps(spark, tmp_path):
+    body = render([{**ITEMS[0], "description": "long " * 20000}, ITEMS[1]])
+    fetches(spark, [(i, "a-b", None, 200, "x", body) for i in range(30)]).coalesce(1).write.parquet(str(tmp_path / "in"))
+    loaded = FD.ingest_feeds(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sorted((r.fetch_id, r.item_index) for r in loaded.collect()) == [(i, k) for i in range(30) for k in (1, 2)]
