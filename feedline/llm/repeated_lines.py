@@ -6,17 +6,19 @@ for lines, and MinHash of longer word shingles for whole paragraphs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm.shingles import (HASH_BASE, SHINGLE_WORDS, Words, band_keys, distinct, hash_words, line_starts, mix, powers,
                                    shingles, text_bytes, word_edges)
-from feedline.llm.similar import (candidate_pairs, connected_components, finished, mixed_keys, pairs_between_roots, rarest_first,
-                                  shared_keys, similar_text_groups, stored, text_of_each, with_texts)
+from feedline.llm.similar import (candidate_pairs, connected_components, finished, mixed_keys, shared_keys, similar_text_groups,
+                                  stored, text_of_each, with_texts)
 from feedline.llm.tables import read_documents
 from feedline.llm.workers import bounded
 
@@ -78,58 +80,96 @@ def minhash_keys(words: Words, some: np.ndarray, size: int = SHINGLE_WORDS, band
     return band_keys(signatures, BAND_ROWS)
 
 
-def similar_lines(compared: DataFrame, least: float) -> DataFrame:
-    """The pairs whose edit distance is at most ``1 - least`` of the longer text.
+def without_common_start(a: str, b: str) -> tuple[str, str]:
+    """What follows the longest common beginning of two texts."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return a[low:], b[low:]
+
+
+def edit_distance(a: str, b: str) -> int:
+    """The number of characters to change, add or remove between two texts.
 
-    The cost is the length times the distance allowed, so a small distance is
-    tried first: it settles most pairs of long lines.  The pairs are few bytes
-    but much work, so they are dealt out to all tasks, without those whose
-    lengths alone differ by more.
+    A column of the usual table is held as two integers of ``len(a)`` bits, which say where it steps up and down
+    (Myers' bit vectors), so each character of ``b`` costs a few operations on whole columns.
     """
+    a, b = without_common_start(a, b)
+    a, b = without_common_start(a[::-1], b[::-1])
+    places, bit = {}, 1
+    for c in a:
+        places[c] = places.get(c, 0) | bit
+        bit <<= 1
+    full = bit - 1
+    up, down = full, 0
+    for c in b:
+        same = places.get(c, 0) | down
+        level = (((same & up) + up) ^ up | same) & full
+        right = (down | (full ^ (level | up))) << 1 | 1
+        down = right & level
+        up = ((up & level) << 1 | ~(right | level)) & full
+    return len(b) + up.bit_count() - down.bit_count()
+
+
+def similar_lines(compared: DataFrame, least: float) -> DataFrame:
+    """The pairs whose edit distance is at most ``1 - least`` of the longer text."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = zip(batch["text_a"], batch["text_b"], batch["most"].to_pylist())
+            keep = [edit_distance(a.as_py(), b.as_py()) <= most for a, b, most in texts]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
     a, b = F.length("text_a"), F.length("text_b")
-    compared = compared.withColumn("_most", F.floor(F.greatest(a, b) * (1 - least)).cast("int")).where(F.abs(a - b) <= F.col("_most"))
-    compared = compared.repartition(int(compared.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
-    return compared.where(
-        "levenshtein(text_a, text_b, least(_most, 20)) >= 0 or (_most > 20 and levenshtein(text_a, text_b, _most) >= 0)"
-    ).select("a", "b")
+    near = compared.withColumn("most", F.floor(F.greatest(a, b) * (1 - least)).cast("int")).where(F.abs(a - b) <= F.col("most"))
+    return near.mapInArrow(verify, "a bigint, b bigint")
+
 
+def pair_marks(column: pa.Array) -> np.ndarray:
+    """``8 * 64`` bits per text that tell how often pairs of neighbouring characters occur in it.
 
-def character_grams(column: pa.Array, size: int) -> Words:
-    """Hashes of all runs of ``size`` characters of each text; the second of two equal runs has another hash than the first."""
+    Pairs are counted in 128 classes, and each count has 4 bits of which a step up or down changes one.  An edit
+    takes away two pairs at most and adds two, so texts that are ``n`` edits apart differ in ``4 * n`` bits or fewer.
+    """
     texts = column.fill_null("").to_pylist()
     points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    found = shingles(Words(mix(points + np.uint64(1)), np.repeat(np.arange(len(texts)), list(map(len, texts))), len(texts)), size)
-    grams, times = distinct(found)
-    number = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    return Words(mix(np.repeat(grams.hashes, times) + number.astype(np.uint64)), np.repeat(grams.items, times), len(texts))
+    items = np.repeat(np.arange(len(texts)), list(map(len, texts)))
+    inside = items[1:] == items[:-1]
+    classes = (mix((points[:-1] << np.uint64(32)) + points[1:]) >> np.uint64(57)).astype(np.int64)
+    counts = np.bincount((items[:-1] * 128 + classes)[inside], minlength=len(texts) * 128)
+    steps = np.array([0b0000, 0b0001, 0b0011, 0b0111, 0b1111, 0b1110, 0b1100, 0b1000], np.uint64)[counts % 8]
+    return (steps.reshape(-1, 16) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=1, dtype=np.uint64).view(np.int64).reshape(-1, 8)
 
 
 def missed_pairs(keys: DataFrame, roots: DataFrame, texts: DataFrame, least: float, few: int = 100) -> DataFrame:
     """Every pair ``a < b`` of lines with a common key and different roots that can have the edit similarity ``least``.
 
-    All pairs of a key with up to ``few`` lines are given.  Under other keys, lines must also share one of their
-    rare runs of characters: an edit changes at most ``size`` runs, so one is left among the first
-    ``size * edits + 1`` of each line.  This holds for ``least`` above 0.5.
+    Lengths and :func:`pair_marks` rule out most pairs while they are joined, so only the others are ever held.
+    Under keys with more than ``few`` lines, a line meets only those of its own or a neighbouring class of lengths.
     """
     mixed = stored(mixed_keys(keys, roots), "mixed")
-    small = pairs_between_roots(mixed.where(F.col("n") <= few))
-    large = mixed.where(F.col("n") > few)
-    if large.isEmpty():
-        return small
-    edits = (1 - least) / least  # of the shorter line's length, at most
-    size = max(1, int(0.45 / edits))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
-            found = character_grams(batch["text"], size)
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(pa.array(found.items)), pa.array(found.hashes.view(np.int64))], names=["id", "shingle"])
-
-    held = text_of_each(large.select("id").distinct(), texts).mapInArrow(emit, "id bigint, shingle bigint")
-    most = F.floor((F.size("all") + size - 1) * edits + 1e-6).cast("int")
-    rare = rarest_first(held).select("id", F.explode(F.slice("all", F.lit(1), most * size + 1)).alias("x"))
-    met = large.join(rare, "id").select(F.xxhash64("key", "x.shingle").alias("key"), "id", "root")
-    return small.union(pairs_between_roots(stored(met, "rare"))).distinct()
+            marks = pa.FixedSizeListArray.from_arrays(pa.array(pair_marks(batch["text"]).ravel()), 8).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.compute.utf8_length(batch["text"]), marks], names=["id", "size", "marks"])
+
+    marked = stored(texts.join(mixed.select("id").distinct(), "id", "left_semi").mapInArrow(
+        emit, "id bigint, size int, marks array<bigint>"), "marked")
+    level = F.when(F.col("n") > few, F.floor(F.log("size") / -math.log(least)).cast("int")).otherwise(0)
+    items = mixed.join(marked, "id").select("key", "id", "root", "size", "marks", level.alias("level"), "n")
+    above = items.withColumn("meets", F.explode(F.when(F.col("n") > few, F.array("level", F.col("level") - 1)).otherwise(F.array("level"))))
+    a, b = items.alias("a"), above.alias("b")
+    edits = F.floor(F.greatest("a.size", "b.size") * (1 - least) + 1e-6)
+    differing = reduce(Column.__add__, [F.bit_count(F.get("a.marks", F.lit(i)).bitwiseXOR(F.get("b.marks", F.lit(i)))) for i in range(8)])
+    met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.level") == F.col("b.meets"))
+                 & F.when(F.col("a.level") == F.col("b.level"), F.col("a.root") < F.col("b.root")).otherwise(F.col("a.root") != F.col("b.root"))
+                 & (F.abs(F.col("a.size") - F.col("b.size")) <= edits) & (differing <= 4 * edits))
+    return met.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
 def similar_line_groups(keys: DataFrame, texts: DataFrame, least: float) -> DataFrame:

@@ -157,18 +157,6 @@ def unsettled(keys: DataFrame, roots: DataFrame) -> DataFrame:
     return stored(mixed_keys(keys, roots).select("id", "root").distinct(), "unsettled")
 
 
-def pairs_between_roots(items: DataFrame) -> DataFrame:
-    """Every pair ``a < b`` of the items ``key, id, root`` that have one key and different roots.
-
-    The roots of a key are paired first, so the items of a large group never meet each other.
-    """
-    roots = items.select("key", "root").distinct()
-    both = roots.withColumnRenamed("root", "low").join(roots.withColumnRenamed("root", "high"), "key").where("low < high")
-    left = both.join(items.select("key", F.col("root").alias("low"), F.col("id").alias("a")), ["key", "low"])
-    met = left.join(items.select("key", F.col("root").alias("high"), F.col("id").alias("b")), ["key", "high"])
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
 def rarest_first(held: DataFrame) -> DataFrame:
     """``id, all``: the different elements of each item, from rows ``id, shingle``, as structs in one order for all items."""
     common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))

@@ -8,7 +8,8 @@ from llm.rows import ODD_TEXTS, documents, given_documents
 from pyspark.sql import functions as F
 
 from feedline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from feedline.llm.repeated_lines import drop_fuzzy_lines, drop_repeated_paragraphs, missed_pairs, similar_line_groups
+from feedline.llm.repeated_lines import (drop_fuzzy_lines, drop_repeated_paragraphs, edit_distance as fast_distance, missed_pairs,
+                                         similar_line_groups)
 from feedline.llm.shingles import jaccard
 from feedline.llm.similar import connected_components, rare_shingle_pairs, shared_keys
 from feedline.session import checkpoint_root
@@ -153,6 +154,22 @@ def test_no_alike_lines_under_one_key_are_missed(spark):
     assert links <= {tuple(r) for r in missed_pairs(keys, alone, texts, 0.9, few=1).collect()}
 
 
+def test_edit_distance():
+    texts = ["", "a", "é🙂", "x" * 70, "x" * 64 + "y"] + ["".join(RNG.choices("abé", k=RNG.randint(0, 90))) for _ in range(40)]
+    assert all(fast_distance(a, b) == edit_distance(a, b) for a in texts for b in texts)
+
+
+def test_unlike_lines_under_one_key_are_not_paired(spark):
+    lines = [" ".join(prose(RNG.randint(8, 40))) for _ in range(90)]
+    lines += [" ".join(edited(line.split(), 1)) for line in lines[:5]]
+    links = {(i, j) for j, b in enumerate(lines) for i, a in enumerate(lines[:j]) if fast_distance(a, b) <= int(max(len(a), len(b)) * 0.1)}
+    texts = spark.createDataFrame(list(enumerate(lines)), "id bigint, text string")
+    alone = texts.select("id", F.col("id").alias("root"))
+    for few in (1, 100):
+        found = {tuple(r) for r in missed_pairs(texts.select("id", F.lit(7).cast("long").alias("key")), alone, texts, 0.9, few).collect()}
+        assert links <= found and len(found) < len(lines)
+
+
 def test_repeated_paragraphs(spark):
     passage = prose(60)
     own = [" ".join(prose(30)) for _ in range(3)]
