@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from feedline.functions.keys import NULL_KEY_SENTINEL, surrogate_key
 from feedline.functions.naming import resolved_schema, schema_override
 from feedline.operators import articles as A
 from feedline.operators import quality as Q
-from feedline.plans.feeds import load_raw, routed_items
+from feedline.plans.feeds import load_raw, parsed_documents, routed_items
 from feedline.session import new_work_dir
 from feedline.sources import rss
 from feedline.sources import warehouse as W
@@ -126,8 +125,7 @@ def refresh_articles(spark: SparkSession, fetches_path: str, items_path: str, ou
     loaded = read_stored(spark, f"{out_dir}/raw", RAW_ITEMS)
     rejected = read_stored(spark, f"{out_dir}/rejected", "fetch_id bigint, reason string")
     known = loaded.select("fetch_id").unionByName(rejected.select("fetch_id")).distinct()
-    parsed = rss.parse_fetches(fetches.join(known, "fetch_id", "left_anti")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with parsed_documents(fetches.join(known, "fetch_id", "left_anti")) as parsed:
         arriving = routed_items(parsed)
         stored = A.staged_articles(spark.read.schema(FEED_ITEMS).parquet(items_path)).unionByName(A.staged_articles(loaded))
         staged = stored.withColumn("stored", F.lit(True)).unionByName(A.staged_articles(arriving).withColumn("stored", F.lit(False)))
@@ -140,8 +138,6 @@ def refresh_articles(spark: SparkSession, fetches_path: str, items_path: str, ou
         Q.article_test_results(articles).write.mode("overwrite").parquet(f"{out_dir}/test_results")
         rss.rejected_documents(parsed).write.mode("append").parquet(f"{out_dir}/rejected")
         load_raw(arriving, f"{out_dir}/raw", "append")
-    finally:
-        parsed.unpersist()
     tests = spark.read.parquet(f"{out_dir}/test_results")
     build = ArticleBuild(target, _schema_name(spark, target, "staging", dataset), schema, tests,
                          passed=tests.where("status <> 'pass'").isEmpty(), published=False)

@@ -9,13 +9,15 @@ so loading one feed never drops another feed's table; append adds files.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions.naming import raw_table, table_prefix
-from feedline.session import new_work_dir
+from feedline.session import new_work_dir, small_batches
 from feedline.sources import rss
 from feedline.sources.schemas import FEED_FETCHES
 from feedline.sources.tables import read_table
@@ -35,6 +37,17 @@ def routed_items(parsed: DataFrame) -> DataFrame:
     return items.withColumn("raw_table", raw_table("feed_name")).select(*ITEM_COLUMNS)
 
 
+@contextmanager
+def parsed_documents(fetches: DataFrame) -> Iterator[DataFrame]:
+    """Items and rejects of every fetched document, persisted for the jobs that run inside, so parsing runs once."""
+    with small_batches(fetches.sparkSession):
+        parsed = rss.parse_fetches(fetches).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield parsed
+        finally:
+            parsed.unpersist()
+
+
 LOAD_MODES = ("overwrite", "append")
 
 
@@ -60,13 +73,10 @@ def ingest_feeds(spark: SparkSession, fetches_path: str, out_dir: str, mode: str
     """
     _check_mode(mode)
     fetches = spark.read.schema(FEED_FETCHES).parquet(fetches_path)
-    parsed = rss.parse_fetches(fetches).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with parsed_documents(fetches) as parsed:
         rss.rejected_documents(parsed).write.parquet(f"{out_dir}/rejected/load={uuid.uuid4().hex}")
         items = routed_items(parsed)
         load_raw(items, f"{out_dir}/raw", mode)
-    finally:
-        parsed.unpersist()
     return spark.read.schema(items.schema).parquet(f"{out_dir}/raw").select(*ITEM_COLUMNS)
 
 

@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def build_session(app_name: str = "feedline", master: str | None = None, shuffle_partitions: int | None = None,
@@ -35,7 +38,7 @@ def build_session(app_name: str = "feedline", master: str | None = None, shuffle
         .config("spark.sql.session.timeZone", "UTC")
         # Feed documents can be large: cap Arrow batches handed to Python by
         # bytes, not only by record count.
-        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
+        .config(BATCH_CONF, str(64 * 1024 * 1024))
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
@@ -71,6 +74,20 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/feedline/{job}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def small_batches(spark: SparkSession, most: int = 4 * 1024 * 1024) -> Iterator[None]:
+    """Jobs that run inside hand rows to Python in Arrow batches of about ``most`` bytes.
+
+    Memory of the Python workers then follows this size, not the size of the table.
+    """
+    before = spark.conf.get(BATCH_CONF)
+    spark.conf.set(BATCH_CONF, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_CONF, before)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and forget its plan.
 

@@ -187,3 +187,19 @@ def test_ingest_loads_items_of_documents_parsed_in_several_steps(spark, tmp_path
     fetches(spark, [(i, "a-b", None, 200, "x", body) for i in range(30)]).coalesce(1).write.parquet(str(tmp_path / "in"))
     loaded = FD.ingest_feeds(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert sorted((r.fetch_id, r.item_index) for r in loaded.collect()) == [(i, k) for i in range(30) for k in (1, 2)]
+
+
+def test_ingest_hands_documents_on_in_small_batches(spark, tmp_path, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            row = {name: [None] for name in rows.names} | {"fetch_id": [0], "reject_reason": [str(batch.nbytes)]}
+            yield pa.RecordBatch.from_pydict(row, rows)
+
+    rows = rss.ROWS
+    monkeypatch.setattr(rss, "_parse_batches", sizes)
+    fetches(spark, [(i, "a-b", None, 200, "x", "made up " * 50_000) for i in range(50)]).coalesce(1).write.parquet(str(tmp_path / "in"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    FD.ingest_feeds(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    found = [int(r.reason) for r in spark.read.parquet(f"{tmp_path}/out/rejected").collect()]
+    assert sum(found) > 20_000_000 and max(found) < 6_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
