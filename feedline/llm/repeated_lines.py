@@ -6,21 +6,20 @@ for lines, and MinHash of longer word shingles for whole paragraphs.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedline.llm.edits import within_edits
 from feedline.llm.shingles import (HASH_BASE, SHINGLE_WORDS, Words, band_keys, distinct, hash_words, line_starts, mix, powers,
                                    shingles, text_bytes, word_edges)
 from feedline.llm.similar import (candidate_pairs, connected_components, finished, mixed_keys, shared_keys, similar_text_groups,
                                   stored, text_of_each, with_texts)
 from feedline.llm.tables import read_documents
-from feedline.llm.workers import bounded
+from feedline.llm.workers import BATCH_BYTES, bounded, whole_groups
 
 BANDS, BAND_ROWS = 8, 3  # finds 99.7 % of the pairs of similarity 0.8
 LINE_BANDS = 16  # finds 99.8 % of the lines of 13 words that differ in one; shorter ones share a key for certain
@@ -80,52 +79,17 @@ def minhash_keys(words: Words, some: np.ndarray, size: int = SHINGLE_WORDS, band
     return band_keys(signatures, BAND_ROWS)
 
 
-def without_common_start(a: str, b: str) -> tuple[str, str]:
-    """What follows the longest common beginning of two texts."""
-    low, high = 0, min(len(a), len(b))
-    while low < high:
-        middle = (low + high + 1) // 2
-        if a[low:middle] == b[low:middle]:
-            low = middle
-        else:
-            high = middle - 1
-    return a[low:], b[low:]
-
-
-def edit_distance(a: str, b: str) -> int:
-    """The number of characters to change, add or remove between two texts.
-
-    A column of the usual table is held as two integers of ``len(a)`` bits, which say where it steps up and down
-    (Myers' bit vectors), so each character of ``b`` costs a few operations on whole columns.
-    """
-    a, b = without_common_start(a, b)
-    a, b = without_common_start(a[::-1], b[::-1])
-    places, bit = {}, 1
-    for c in a:
-        places[c] = places.get(c, 0) | bit
-        bit <<= 1
-    full = bit - 1
-    up, down = full, 0
-    for c in b:
-        same = places.get(c, 0) | down
-        level = (((same & up) + up) ^ up | same) & full
-        right = (down | (full ^ (level | up))) << 1 | 1
-        down = right & level
-        up = ((up & level) << 1 | ~(right | level)) & full
-    return len(b) + up.bit_count() - down.bit_count()
-
-
 def similar_lines(compared: DataFrame, least: float) -> DataFrame:
     """The pairs whose edit distance is at most ``1 - least`` of the longer text."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = zip(batch["text_a"], batch["text_b"], batch["most"].to_pylist())
-            keep = [edit_distance(a.as_py(), b.as_py()) <= most for a, b, most in texts]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        for batch in bounded(batches, "text_a", 4 * BATCH_BYTES):
+            n = np.arange(batch.num_rows)
+            keep = within_edits(pa.concat_arrays([batch["text_a"], batch["text_b"]]), n, n + len(n), batch["most"].to_numpy())
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     a, b = F.length("text_a"), F.length("text_b")
-    near = compared.withColumn("most", F.floor(F.greatest(a, b) * (1 - least)).cast("int")).where(F.abs(a - b) <= F.col("most"))
+    near = compared.withColumn("most", F.floor(F.greatest(a, b) * (1 - least)).cast("long")).where(F.abs(a - b) <= F.col("most"))
     return near.mapInArrow(verify, "a bigint, b bigint")
 
 
@@ -145,31 +109,70 @@ def pair_marks(column: pa.Array) -> np.ndarray:
     return (steps.reshape(-1, 16) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=1, dtype=np.uint64).view(np.int64).reshape(-1, 8)
 
 
-def missed_pairs(keys: DataFrame, roots: DataFrame, texts: DataFrame, least: float, few: int = 100) -> DataFrame:
-    """Every pair ``a < b`` of lines with a common key and different roots that can have the edit similarity ``least``.
+def pairs_within(groups: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of places with the same value in the sorted ``groups``, about ``most`` at a time."""
+    places = np.arange(len(groups))
+    after = np.searchsorted(groups, groups, side="right") - places - 1
+    ends = np.cumsum(after)
+    start = 0
+    while start < len(groups):
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - after[start] + most, side="right")))
+        n = after[start:stop]
+        first = np.repeat(places[start:stop], n)
+        yield first, first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(n) - n, n)
+        start = stop
+
+
+def missed_pairs(keys: DataFrame, roots: DataFrame, texts: DataFrame, least: float, few: int = 1000) -> DataFrame:
+    """Every pair ``a < b`` of lines with a common key, different roots and an edit similarity of at least ``least``.
 
-    Lengths and :func:`pair_marks` rule out most pairs while they are joined, so only the others are ever held.
-    Under keys with more than ``few`` lines, a line meets only those of its own or a neighbouring class of lengths.
+    Lines with a common key meet in one task and only pairs that are alike leave it.  Where more than ``few`` lines have a
+    key, they are dealt to parts of about that size, and any two parts meet by themselves.  Lengths and
+    :func:`pair_marks` rule out most pairs before texts are compared, and a pair is compared under one key only.
     """
     mixed = stored(mixed_keys(keys, roots), "mixed")
+    lines = mixed.groupBy("id").agg(F.first("root").alias("root"), F.sort_array(F.collect_list(F.struct("key", "n"))).alias("keys"))
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
-            marks = pa.FixedSizeListArray.from_arrays(pa.array(pair_marks(batch["text"]).ravel()), 8).cast(pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.compute.utf8_length(batch["text"]), marks], names=["id", "size", "marks"])
-
-    marked = stored(texts.join(mixed.select("id").distinct(), "id", "left_semi").mapInArrow(
-        emit, "id bigint, size int, marks array<bigint>"), "marked")
-    level = F.when(F.col("n") > few, F.floor(F.log("size") / -math.log(least)).cast("int")).otherwise(0)
-    items = mixed.join(marked, "id").select("key", "id", "root", "size", "marks", level.alias("level"), "n")
-    above = items.withColumn("meets", F.explode(F.when(F.col("n") > few, F.array("level", F.col("level") - 1)).otherwise(F.array("level"))))
-    a, b = items.alias("a"), above.alias("b")
-    edits = F.floor(F.greatest("a.size", "b.size") * (1 - least) + 1e-6)
-    differing = reduce(Column.__add__, [F.bit_count(F.get("a.marks", F.lit(i)).bitwiseXOR(F.get("b.marks", F.lit(i)))) for i in range(8)])
-    met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.level") == F.col("b.meets"))
-                 & F.when(F.col("a.level") == F.col("b.level"), F.col("a.root") < F.col("b.root")).otherwise(F.col("a.root") != F.col("b.root"))
-                 & (F.abs(F.col("a.size") - F.col("b.size")) <= edits) & (differing <= 4 * edits))
-    return met.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+            marks = pa.Array.from_buffers(pa.binary(64), batch.num_rows, [None, pa.py_buffer(pair_marks(batch["text"]))])
+            yield pa.RecordBatch.from_arrays([*batch.columns, marks.cast(pa.binary())], names=[*batch.schema.names, "marks"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, ["key", "low", "high"]):
+            ids, roots, key, low, high, part = (batch[c].to_numpy() for c in ("id", "root", "key", "low", "high", "part"))
+            sizes = pa.compute.utf8_length(batch["text"]).to_numpy()
+            marks = np.frombuffer(b"".join(batch["marks"].to_pylist()), np.uint64).reshape(-1, 8)
+            shared = batch["keys"]
+            counts = pa.compute.list_value_length(shared).to_numpy()
+            held = np.arange(counts.max(initial=0)) < counts[:, None]
+            smaller = np.zeros(held.shape, np.int64)
+            smaller[held] = shared.flatten().to_numpy()
+            held &= smaller < key[:, None]
+            new = (key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+            for a, b in pairs_within(np.append(0, np.cumsum(new))):
+                most = np.floor(np.maximum(sizes[a], sizes[b]) * (1 - least)).astype(np.int64)
+                keep = (roots[a] != roots[b]) & (np.abs(sizes[a] - sizes[b]) <= most) & ((part[a] != part[b]) | (low[a] == high[a]))
+                a, b, most = a[keep], b[keep], most[keep]
+                keep = np.bitwise_count(marks[a] ^ marks[b]).sum(axis=1, dtype=np.int64) <= 4 * most
+                a, b, most = a[keep], b[keep], most[keep]
+                before = np.zeros(len(a), bool)
+                for i in range(held.shape[1]):
+                    for_a = held[a, i]
+                    before[for_a] |= ((smaller[b[for_a]] == smaller[a[for_a], i][:, None]) & held[b[for_a]]).any(axis=1)
+                a, b, most = a[~before], b[~before], most[~before]
+                keep = within_edits(batch["text"], a, b, most)
+                found = np.sort(np.column_stack([ids[a[keep]], ids[b[keep]]]), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+
+    marked = texts.join(lines, "id").select("id", "root", "text", F.col("keys.key").alias("keys"), F.col("keys.n").alias("n"))
+    marked = marked.mapInArrow(mark, "id bigint, root bigint, text string, keys array<bigint>, n array<bigint>, marks binary")
+    parts = F.ceil(F.col("of.n") / few)
+    dealt = marked.withColumn("of", F.explode(F.arrays_zip(F.col("keys").alias("key"), "n"))).withColumn(
+        "part", F.pmod(F.xxhash64("id"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    group = [F.col("of.key"), F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
+    return dealt.select(*group, "part", "id", "root", "text", "keys", "marks").repartition("key", "low", "high").sortWithinPartitions(
+        "key", "low", "high").mapInArrow(compare, "a bigint, b bigint")
 
 
 def similar_line_groups(keys: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -179,7 +182,7 @@ def similar_line_groups(keys: DataFrame, texts: DataFrame, least: float) -> Data
     then still holds several groups, all links between them are searched.
     """
     roots = finished(lambda: connected_components(similar_lines(with_texts(candidate_pairs(keys), texts), least)), "roots")
-    links = finished(lambda: similar_lines(with_texts(missed_pairs(keys, roots, texts, least), texts), least), "late-links")
+    links = finished(lambda: missed_pairs(keys, roots, texts, least), "late-links")
     if links.isEmpty():
         return roots
     return connected_components(links.union(roots.select("id", "root")))

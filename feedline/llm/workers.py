@@ -6,6 +6,7 @@ import sys
 import types
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 
 BATCH_BYTES = 1024 * 1024
@@ -40,3 +41,19 @@ def bounded(batches: Iterator[pa.RecordBatch], column: str, most: int = BATCH_BY
             total += size
         if batch.num_rows > start:
             yield batch.slice(start)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """The same rows, sorted by the integers ``columns``, in batches that hold all rows of each group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        groups = np.column_stack([batch[c].to_numpy() for c in columns])
+        start = batch.num_rows - np.count_nonzero((groups == groups[-1]).all(axis=1))  # of the last group
+        if start or held and [held[-1][c][-1].as_py() for c in columns] != groups[-1].tolist():
+            yield pa.concat_batches([*held, batch.slice(0, start)])
+            held = []
+        held.append(batch.slice(start))
+    if held:
+        yield pa.concat_batches(held)

@@ -7,9 +7,9 @@ import pyarrow as pa
 from llm.rows import ODD_TEXTS, documents, given_documents
 from pyspark.sql import functions as F
 
+from feedline.llm.edits import edit_distance as fast_distance, within_edits
 from feedline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from feedline.llm.repeated_lines import (drop_fuzzy_lines, drop_repeated_paragraphs, edit_distance as fast_distance, missed_pairs,
-                                         similar_line_groups)
+from feedline.llm.repeated_lines import (drop_fuzzy_lines, drop_repeated_paragraphs, missed_pairs, similar_line_groups)
 from feedline.llm.shingles import jaccard
 from feedline.llm.similar import connected_components, rare_shingle_pairs, shared_keys
 from feedline.session import checkpoint_root
@@ -159,6 +159,36 @@ def test_edit_distance():
     assert all(fast_distance(a, b) == edit_distance(a, b) for a in texts for b in texts)
 
 
+def test_edit_distances_of_many_pairs():
+    # Letters at random, edited at random; made up for this test.
+    rng = random.Random(8)
+    texts = []
+    for size in [0, 1, 30, 200, 700, 900] * 40:
+        text = rng.choices("abé🙂 ", k=size)
+        texts += ["".join(text), "".join(rng.choice(["", c, c + "a"]) if rng.random() < 0.15 else c for c in text)]
+    a = np.arange(0, len(texts), 2)
+    exact = np.array([fast_distance(texts[i], texts[i + 1]) for i in a])
+    for more in (-1, 0, 1, 70):
+        most = np.maximum(exact + more, 0)
+        assert (within_edits(pa.array(texts), a, a + 1, most) == (exact <= most)).all()
+        assert all((fast_distance(texts[i], texts[i + 1], int(m)) <= m) == (d <= m) for i, d, m in zip(a, exact, most))
+
+
+def test_only_alike_lines_leave_a_large_group(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(900)]
+    shared = " ".join(words[:40])
+    lines = [f"{' '.join(rng.sample(words, 7))} {shared} {i}" for i in range(120)]
+    lines += [line.replace(" ", "  ", 3) for line in lines[:6]]
+    links = {(i, j) for j, b in enumerate(lines) for i, a in enumerate(lines[:j]) if fast_distance(a, b) < 0.1 * max(len(a), len(b))}
+    assert 6 <= len(links) < 200
+    texts = spark.createDataFrame(list(enumerate(lines)), "id bigint, text string")
+    keys = texts.select("id", F.explode(F.expr("array(7L, 8L)")).alias("key"))
+    for few in (50, 1000):
+        found = [tuple(r) for r in missed_pairs(keys, texts.select("id", F.col("id").alias("root")), texts, 0.9, few).collect()]
+        assert sorted(found) == sorted(links)
+
+
 def test_unlike_lines_under_one_key_are_not_paired(spark):
     lines = [" ".join(prose(RNG.randint(8, 40))) for _ in range(90)]
     lines += [" ".join(edited(line.split(), 1)) for line in lines[:5]]
