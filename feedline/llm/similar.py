@@ -79,17 +79,34 @@ def candidate_pairs(keys: DataFrame, close: Column | None = None) -> DataFrame:
     return met.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
 
 
+def in_company(values: np.ndarray) -> np.ndarray:
+    """Which of the sorted ``values`` have an equal neighbour."""
+    same = values[1:] == values[:-1]
+    return np.append(same, False)[:len(values)] | np.append(False, same)[:len(values)]
+
+
 def shared_keys(parts: list[DataFrame]) -> DataFrame:
     """The different rows ``id, key`` whose key several ids have; no two of the ``parts`` have a key in common.
 
     Most keys have one id, and a shuffle of all keys tells which.  It takes one part at a time, so it stays small on disk.
     """
 
-    def shared(keys: DataFrame) -> DataFrame:
-        ends = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-        return stored(keys.join(ends.select("key").hint("shuffle_hash"), "key").select("id", "key"), "shared-part")
-
-    return finished(lambda: reduce(DataFrame.union, map(shared, parts)).distinct(), "shared")
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task has all rows of its keys, 16 bytes each."""
+        held = [(batch["key"].to_numpy(), batch["id"].to_numpy()) for batch in batches]
+        if held:
+            keys, ids = map(np.concatenate, zip(*held))
+            order = np.argsort(keys)
+            order = order[in_company(keys[order])]
+            order = order[np.lexsort((ids[order], keys[order]))]
+            keys, ids = keys[order], ids[order]
+            new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))[:len(keys)]
+            keys, ids = keys[new], ids[new]
+            several = in_company(keys)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[several]), pa.array(keys[several])], names=["id", "key"])
+
+    return reduce(DataFrame.union, [
+        stored(keys.repartition("key").mapInArrow(pick, "id bigint, key bigint"), "shared") for keys in parts])
 
 
 def text_of_each(ids: DataFrame, texts: DataFrame) -> DataFrame:

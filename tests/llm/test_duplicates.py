@@ -11,7 +11,7 @@ from feedline.llm.edits import edit_distance as fast_distance, within_edits
 from feedline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from feedline.llm.repeated_lines import (drop_fuzzy_lines, drop_repeated_paragraphs, missed_pairs, similar_line_groups)
 from feedline.llm.shingles import jaccard
-from feedline.llm.similar import connected_components, rare_shingle_pairs, shared_keys
+from feedline.llm.similar import connected_components, in_company, rare_shingle_pairs, shared_keys
 from feedline.session import checkpoint_root
 
 RNG = random.Random(5)
@@ -248,6 +248,11 @@ def test_shared_keys(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 10), (2, 10), (4, 13), (5, 13)]
 
 
+def test_values_with_an_equal_neighbour():
+    for values in ([], [4], [4, 4], [1, 2, 2, 3], [1, 1, 1, 2, 5, 5]):
+        assert in_company(np.array(values, np.int64)).tolist() == [values.count(v) > 1 for v in values]
+
+
 def test_tables_of_all_lines_do_not_stay_on_disk(spark):
     def held():
         return sum(f.stat().st_size for f in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet"))
