@@ -151,7 +151,7 @@ def missed_pairs(keys: DataFrame, roots: DataFrame, texts: DataFrame, least: flo
             held &= smaller < key[:, None]
             new = (key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
             for a, b in pairs_within(np.append(0, np.cumsum(new))):
-                most = np.floor(np.maximum(sizes[a], sizes[b]) * (1 - least)).astype(np.int64)
+                most = np.floor(np.maximum(sizes[a], sizes[b]) * (1 - least) + 1e-6).astype(np.int64)
                 keep = (roots[a] != roots[b]) & (np.abs(sizes[a] - sizes[b]) <= most) & ((part[a] != part[b]) | (low[a] == high[a]))
                 a, b, most = a[keep], b[keep], most[keep]
                 keep = np.bitwise_count(marks[a] ^ marks[b]).sum(axis=1, dtype=np.int64) <= 4 * most
@@ -182,7 +182,7 @@ def similar_line_groups(keys: DataFrame, texts: DataFrame, least: float) -> Data
     then still holds several groups, all links between them are searched.
     """
     roots = finished(lambda: connected_components(similar_lines(with_texts(candidate_pairs(keys), texts), least)), "roots")
-    links = finished(lambda: missed_pairs(keys, roots, texts, least), "late-links")
+    links = finished(lambda: similar_lines(with_texts(missed_pairs(keys, roots, texts, least), texts), least), "late-links")
     if links.isEmpty():
         return roots
     return connected_components(links.union(roots.select("id", "root")))
