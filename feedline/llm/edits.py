@@ -7,6 +7,7 @@ import pyarrow as pa
 
 CHUNK_PAIRS = 2048
 CHUNK_CELLS = 8 * 1024 * 1024
+CHUNK_CHARACTERS = 1024 * 1024
 
 
 def without_common_start(a: str, b: str) -> tuple[str, str]:
@@ -107,9 +108,47 @@ def _near(a: list[np.ndarray], b: list[np.ndarray], most: np.ndarray, limbs: int
     return found
 
 
+def _steps(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``counts`` its place, as often as it says, and the numbers from 0 on."""
+    places = np.repeat(np.arange(len(counts)), counts)
+    return places, np.arange(len(places)) - (np.cumsum(counts) - counts)[places]
+
+
+def word_edits(points: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Edits that turn text ``a`` into ``b``, pair by pair, word by word: as many as the edit distance or more.
+
+    ``points`` has the characters of all texts, and ``sizes`` their lengths.  The first word becomes the first one of the
+    other text, and so on.  Characters are changed in place; what one word or text has more is added.
+    """
+    ends = np.cumsum(sizes)
+    spaces = np.flatnonzero(points == 32)
+    counts = np.bincount(np.searchsorted(ends, spaces, side="right"), minlength=len(sizes)) + 2
+    last = np.cumsum(counts) - 1
+    first = last - counts + 1
+    edges = np.zeros(int(counts.sum()), np.int64)  # of words: before the text, its spaces, its end
+    inner = np.ones(len(edges), bool)
+    inner[first] = inner[last] = False
+    edges[first], edges[last], edges[inner] = ends - sizes - 1, ends, spaces
+    edits = np.zeros(len(a), np.int64)
+    parts = np.cumsum(np.minimum(sizes[a], sizes[b])) // CHUNK_CHARACTERS
+    for some in np.split(np.arange(len(a)), np.flatnonzero(np.diff(parts)) + 1):
+        at_a, at_b = first[a[some]], first[b[some]]
+        words = np.minimum(counts[a[some]], counts[b[some]]) - 1
+        edits[some] = ends[a[some]] - edges[at_a + words] + ends[b[some]] - edges[at_b + words]
+        pair, word = _steps(words)
+        at_a, at_b = at_a[pair] + word, at_b[pair] + word
+        size_a, size_b = edges[at_a + 1] - edges[at_a], edges[at_b + 1] - edges[at_b]
+        place, step = _steps(np.minimum(size_a, size_b) - 1)
+        changed = points[edges[at_a][place] + 1 + step] != points[edges[at_b][place] + 1 + step]
+        edits[some] += np.bincount(pair, np.abs(size_a - size_b), len(some)).astype(np.int64)
+        edits[some] += np.bincount(pair[place[changed]], minlength=len(some))
+    return edits
+
+
 def within_edits(texts: pa.Array, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
     """Whether the texts at ``a`` and ``b`` have an edit distance of at most ``most``, pair by pair."""
-    texts = texts.to_pylist()
+    used, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    texts, (a, b) = texts.take(pa.array(used)).to_pylist(), np.split(places, 2)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
     known = np.zeros(int(points.max(initial=0)) + 1, bool)
@@ -121,6 +160,8 @@ def within_edits(texts: pa.Array, a: np.ndarray, b: np.ndarray, most: np.ndarray
     found = np.zeros(len(a), bool)
     limbs = most // 64 + 1
     left = np.flatnonzero(sizes[b] - sizes[a] <= most)
+    found[left] = word_edits(points, sizes, a[left], b[left]) <= most[left]
+    left = left[~found[left]]
     left = left[np.lexsort((sizes[b[left]], limbs[left]))]
     for some in np.split(left, np.flatnonzero(np.diff(limbs[left])) + 1):
         while len(some):

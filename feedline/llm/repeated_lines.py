@@ -25,7 +25,7 @@ BANDS, BAND_ROWS = 8, 3  # finds 99.7 % of the pairs of similarity 0.8
 LINE_BANDS = 16  # finds 99.8 % of the lines of 13 words that differ in one; shorter ones share a key for certain
 SHORT_WORDS = 12
 PASSAGE_WORDS = 20
-KEY_PARTS = 8  # columns that the keys of lines are dealt to, and compared by
+KEY_PARTS = 2  # columns that the keys of lines are dealt to, and compared by
 
 
 def line_ids(words: Words) -> np.ndarray:
@@ -215,8 +215,8 @@ def drop_repeats(docs: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndar
                 held = (keys != 0) & (keys % KEY_PARTS == part)
                 sizes = np.zeros(len(some), np.int64)
                 sizes[new] = held.sum(axis=1)
-                ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
-                parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[held])))
+                ends = np.append(0, 8 * np.cumsum(sizes)).astype(np.int32)
+                parts.append(pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(ends), pa.py_buffer(keys[held])]))
             texts = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
             texts = pa.compute.utf8_rtrim(texts.take(pa.array(some, mask=~new)), "\n").cast(pa.string())
             yield pa.RecordBatch.from_arrays(
@@ -226,8 +226,8 @@ def drop_repeats(docs: DataFrame, keys_of: Callable[[Words, np.ndarray], np.ndar
     def repeated() -> DataFrame:
         lines = stored(docs.where("text is not null").select("doc_id", "_text_id", "text").mapInArrow(
             sign, "id bigint, doc_id bigint, _text_id bigint, line bigint, text string, "
-            + ", ".join(f"{c} array<bigint>" for c in key_columns)), "lines")
-        keys = shared_keys([lines.select("id", F.explode(c).alias("key")) for c in key_columns])
+            + ", ".join(f"{c} binary" for c in key_columns)), "lines")
+        keys = shared_keys([lines.select("id", F.col(c).alias("key")) for c in key_columns])
         texts = text_of_each(keys.select("id").distinct(), lines.where("text is not null").select("id", "text"))
         found = lines.join(groups_of(keys, texts), "id", "left").select(
             F.coalesce("root", "id").alias("root"), F.struct("doc_id", "_text_id", "line").alias("place"))

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedline.llm.shingles import distinct, hash_words, jaccard, shingles, text_bytes
-from feedline.llm.workers import bounded
+from feedline.llm.workers import bounded, whole_groups
 from feedline.session import new_work_dir
 
 
+PACK_BITS = 10  # of a key, which tell its pack
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Folders of the tables stored by the innermost :func:`finished` that is running.
 _on_the_way: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
@@ -35,7 +36,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(folder, compression="zstd")
+        df.write.option("parquet.compression.codec.zstd.level", 1).parquet(folder, compression="zstd")
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     if (folders := _on_the_way.get()) is not None:
@@ -88,14 +89,30 @@ def in_company(values: np.ndarray) -> np.ndarray:
 def shared_keys(parts: list[DataFrame]) -> DataFrame:
     """The different rows ``id, key`` whose key several ids have; no two of the ``parts`` have a key in common.
 
-    Most keys have one id, and a shuffle of all keys tells which.  It takes one part at a time, so it stays small on disk.
+    ``key`` is a 64-bit hash, or several as binary.  Most keys have one id, and a shuffle of all keys tells
+    which.  It takes one part at a time, so it stays small on disk, and moves keys in packs, which are far fewer rows.
     """
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys = batch["id"].to_numpy(), batch["key"]
+            if pa.types.is_binary(keys.type):
+                ids = np.repeat(ids, pa.compute.binary_length(keys).to_numpy() // 8)
+                keys = np.frombuffer(b"".join(keys.to_pylist()), np.int64)
+            else:
+                keys = keys.to_numpy()
+            packs = (keys.view(np.uint64) >> np.uint64(64 - PACK_BITS)).astype(np.uint16)
+            order = np.argsort(packs, kind="stable")
+            sizes = np.bincount(packs, minlength=1 << PACK_BITS)
+            used = np.flatnonzero(sizes)
+            ends = pa.py_buffer(np.append(0, 8 * np.cumsum(sizes[used])).astype(np.int32))
+            packed = [pa.Array.from_buffers(pa.binary(), len(used), [None, ends, pa.py_buffer(x[order])]) for x in (ids, keys)]
+            yield pa.RecordBatch.from_arrays([pa.array(used), *packed], names=["pack", "ids", "keys"])
+
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A task has all rows of its keys, 16 bytes each."""
-        held = [(batch["key"].to_numpy(), batch["id"].to_numpy()) for batch in batches]
-        if held:
-            keys, ids = map(np.concatenate, zip(*held))
+        for batch in whole_groups(batches, ["pack"]):
+            ids, keys = (np.frombuffer(b"".join(batch[c].to_pylist()), np.int64) for c in ("ids", "keys"))
             order = np.argsort(keys)
             order = order[in_company(keys[order])]
             order = order[np.lexsort((ids[order], keys[order]))]
@@ -106,12 +123,16 @@ def shared_keys(parts: list[DataFrame]) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids[several]), pa.array(keys[several])], names=["id", "key"])
 
     return reduce(DataFrame.union, [
-        stored(keys.repartition("key").mapInArrow(pick, "id bigint, key bigint"), "shared") for keys in parts])
+        stored(keys.mapInArrow(pack, "pack bigint, ids binary, keys binary").repartition("pack").sortWithinPartitions("pack").mapInArrow(
+            pick, "id bigint, key bigint"), "shared") for keys in parts])
 
 
 def text_of_each(ids: DataFrame, texts: DataFrame) -> DataFrame:
-    """``id, text``: one text for each of the distinct ``ids``, stored."""
-    return stored(texts.join(ids, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text")), "texts")
+    """``id, text``: one text for each of the distinct ``ids``, stored.
+
+    The ids of a task are hashed, so that the texts, which take far more room, need not be sorted.
+    """
+    return stored(texts.join(ids.hint("shuffle_hash"), "id", "left_semi").groupBy("id").agg(F.first("text").alias("text")), "texts")
 
 
 def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:

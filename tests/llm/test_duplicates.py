@@ -7,7 +7,7 @@ import pyarrow as pa
 from llm.rows import ODD_TEXTS, documents, given_documents
 from pyspark.sql import functions as F
 
-from feedline.llm.edits import edit_distance as fast_distance, within_edits
+from feedline.llm.edits import edit_distance as fast_distance, within_edits, word_edits
 from feedline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from feedline.llm.repeated_lines import (drop_fuzzy_lines, drop_repeated_paragraphs, missed_pairs, similar_line_groups)
 from feedline.llm.shingles import jaccard
@@ -174,6 +174,18 @@ def test_edit_distances_of_many_pairs():
         assert all((fast_distance(texts[i], texts[i + 1], int(m)) <= m) == (d <= m) for i, d, m in zip(a, exact, most))
 
 
+def test_edits_word_by_word():
+    texts = ["one two three", "one 2 three", "one two three four", "", " ", "é🙂  x ", "one twos three"]
+    rng = random.Random(5)
+    texts += [" ".join(rng.choices(["a", "bc", "é🙂d", ""], k=rng.randint(0, 9))) for _ in range(40)]
+    a, b = (x.ravel() for x in np.indices((len(texts), len(texts))))
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    edits = word_edits(points, np.array([len(t) for t in texts]), a, b).reshape(len(texts), -1)
+    assert edits[0, :7].tolist() == [0, 3, 5, 13, 12, 12, 1]
+    assert (edits == edits.T).all()
+    assert all(edits[i, j] >= edit_distance(s, t) for i, s in enumerate(texts) for j, t in enumerate(texts))
+
+
 def test_only_alike_lines_leave_a_large_group(spark):
     rng = random.Random(9)
     words = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(900)]
@@ -248,6 +260,18 @@ def test_shared_keys(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 10), (2, 10), (4, 13), (5, 13)]
 
 
+def test_shared_keys_of_lines_with_many_keys(spark):
+    rng = np.random.default_rng(3)
+    keys = [rng.choice(rng.integers(-2**63, 2**63, 2000), rng.integers(0, 9)) for _ in range(500)]
+    ids = defaultdict(set)
+    for i, some in enumerate(keys):
+        for key in some.tolist():
+            ids[key].add(i)
+    lines = spark.createDataFrame([(i, some.tobytes()) for i, some in enumerate(keys)], "id bigint, key binary")
+    found = sorted(map(tuple, shared_keys([lines.repartition(3)]).collect()))
+    assert found == sorted((i, key) for key, held in ids.items() if len(held) > 1 for i in held)
+
+
 def test_values_with_an_equal_neighbour():
     for values in ([], [4], [4, 4], [1, 2, 2, 3], [1, 1, 1, 2, 5, 5]):
         assert in_company(np.array(values, np.int64)).tolist() == [values.count(v) > 1 for v in values]
